@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
 # Executors receive this module with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +31,7 @@ _ARROW_TYPES = {
     "bytes": pa.binary(),
     "string": pa.string(),
 }
+_WIDER_KINDS = {"int": "long", "float": "double"}
 _VARINT_SHIFTS = np.arange(0, 70, 7, dtype=np.uint64)
 
 
@@ -66,7 +68,7 @@ def _parse_field(name: str, declared: str | dict | list) -> Field:
     raise ValueError(f"field {name!r} has the unsupported Avro type {declared!r}")
 
 
-def spark_type(field: Field):
+def spark_type(field: Field) -> DataType:
     """The Spark type of a field as it is on the wire, before any logical type is applied."""
     return from_arrow_type(_ARROW_TYPES[field.kind])
 
@@ -159,16 +161,21 @@ def _binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
+def _identity(field: Field) -> tuple[str, str]:
+    return field.name, _WIDER_KINDS.get(field.kind, field.kind)
+
+
 def decode_batch(bodies: pa.Array, schema: Sequence[Field], wanted: Sequence[Field]) -> pa.Array:
     """The ``wanted`` fields of records written under ``schema``; null for a damaged record.
 
-    A wanted field that the schema lacks is null. Bytes after the record are ignored.
+    A wanted field is null if the schema lacks it or gives it an unrelated type. Bytes after the
+    record are ignored.
     """
     reader = _Reader(bodies)
-    values = {field.name: reader.read(field) for field in schema}
+    values = {_identity(field): reader.read(field) for field in schema}
     absent = pa.nulls(len(bodies))
     return pa.StructArray.from_arrays(
-        [values.get(field.name, absent).cast(_ARROW_TYPES[field.kind]) for field in wanted],
+        [values.get(_identity(field), absent).cast(_ARROW_TYPES[field.kind]) for field in wanted],
         names=[field.name for field in wanted],
         mask=pa.array(~reader.intact),
     )
@@ -209,7 +216,7 @@ def _varints(numbers: np.ndarray) -> pa.Array:
     return _binary_array(groups[needed], needed.sum(axis=1))
 
 
-def _record_type(fields: Sequence[Field]):
+def _record_type(fields: Sequence[Field]) -> DataType:
     return from_arrow_type(pa.struct([(field.name, _ARROW_TYPES[field.kind]) for field in fields]))
 
 

@@ -6,7 +6,7 @@ shift values around daylight-saving changes. Nothing here depends on that zone.
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NO_TIME = timedelta(0)
@@ -23,7 +23,8 @@ MAX_EPOCH_MILLIS = 253402300799999
 
 
 def column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    """A column, given as such or as SQL text."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def moment(value: date | None) -> Column:
@@ -35,6 +36,11 @@ def midnight(value: date) -> datetime:
     return datetime(value.year, value.month, value.day)
 
 
+def duration_text(span: timedelta) -> str:
+    """``span`` as triggers, windows and watermarks take it."""
+    return f"{span // MICROSECOND} microseconds"
+
+
 def steps_between(start: Column | str, end: Column | str, step: timedelta = MINUTE) -> Column:
     """The number of whole steps from ``start`` to ``end``."""
     return F.call_function("div", column(end) - column(start), F.lit(step))
@@ -44,8 +50,8 @@ def since_epoch(time: Column | str, unit: timedelta) -> Column:
     return steps_between(moment(EPOCH), time, unit)
 
 
-def from_epoch(count: Column, unit: timedelta) -> Column:
-    return moment(EPOCH) + F.lit(unit) * count
+def from_epoch(count: Column | str, unit: timedelta) -> Column:
+    return moment(EPOCH) + F.lit(unit) * column(count)
 
 
 def day_of(time: Column | str) -> Column:
@@ -53,24 +59,26 @@ def day_of(time: Column | str) -> Column:
     return column(time).cast("date").cast("timestamp_ntz")
 
 
-def floor_to(time: Column | str, step: timedelta) -> Column:
-    """The last multiple of ``step`` at or before ``time``."""
-    if step == DAY:
-        return day_of(time)
-    excess = F.pmod(since_epoch(time, MICROSECOND), F.lit(step // MICROSECOND))
-    return column(time) - F.lit(MICROSECOND) * excess
+def with_floor(rows: DataFrame, name: str, time: str, step: timedelta) -> DataFrame:
+    """Add the last multiple of ``step`` at or before ``time``. Rows without a time are dropped.
+
+    A time window is plain integer arithmetic, several times faster than subtracting intervals.
+    """
+    return rows.withColumn(name, F.window(time, duration_text(step))["start"])
 
 
-def ceil_to(time: Column | str, step: timedelta) -> Column:
-    """The first multiple of ``step`` at or after ``time``."""
-    shortfall = F.pmod(-since_epoch(time, MICROSECOND), F.lit(step // MICROSECOND))
-    return column(time) + F.lit(MICROSECOND) * shortfall
+def with_ceiling(rows: DataFrame, name: str, time: str, step: timedelta) -> DataFrame:
+    """Add the first multiple of ``step`` at or after ``time``. Rows without a time are dropped."""
+    length = duration_text(step)
+    just_past = F.window(time, length, length, duration_text(MICROSECOND))["end"]
+    return with_floor(rows.withColumn(name, just_past), name, name, step)
 
 
 def every(step: timedelta, first: Column | str, last: Column | str) -> Column:
     """One row for each step from ``first`` through ``last``, and none if ``last`` is earlier."""
     first, last = column(first), column(last)
-    return F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+    steps = F.when(first == last, F.array(first))
+    return F.explode(steps.when(first < last, F.sequence(first, last, F.lit(step))))
 
 
 def to_instant(time: Column | str) -> Column:
@@ -84,8 +92,3 @@ def from_instant(instant: Column | str) -> Column:
 
 def utc_now() -> Column:
     return from_instant(F.current_timestamp())
-
-
-def duration_text(span: timedelta) -> str:
-    """``span`` as triggers, windows and watermarks take it."""
-    return f"{span // MILLISECOND} milliseconds"

@@ -3,12 +3,12 @@
 Values are read as variants, which remember whether they were quoted, whole or null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickwork.functions.numbers import is_finite
+from wickwork.functions.clock import MINUTE, column
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -16,6 +16,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "damage",
 }
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# The groups are the local time and the sign, hours and minutes of its offset from UTC.
+_ISO_TIME = (
+    r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|([+-])(\d\d)(?::?([0-5]\d))?)?\z"
+)
 
 
 def parse_object(text: Column, keys: Mapping[str, str]) -> Column:
@@ -29,11 +33,10 @@ def parse_object(text: Column, keys: Mapping[str, str]) -> Column:
     """
     seal = F.xxhash64(text)
     seal_item = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
-    sealed = F.concat(
-        F.lit('{"items":['), F.concat_ws(",", seal_item, text, seal_item), F.lit("]}")
-    )
+    comma = F.lit(",")
+    sealed = F.concat(F.lit('{"items":['), seal_item, comma, text, comma, seal_item, F.lit("]}"))
 
-    def layout(names) -> str:
+    def layout(names: Iterable[str]) -> str:
         fields = ", ".join(f"`{name}`: variant" for name in names)
         return f"struct<items: array<struct<{fields}, _seal: bigint>>, damage: string>"
 
@@ -48,46 +51,58 @@ def parse_object(text: Column, keys: Mapping[str, str]) -> Column:
         return F.when(intact, F.get(items, 1))
 
     parsed = F.from_json(sealed, layout(keys.values()), _STRICT).cast(layout(keys))
-    return F.transform(F.array(parsed), unseal)[0]
+    return F.when(text.isNotNull(), F.transform(F.array(parsed), unseal)[0])
 
 
-def child(value: Column, key: str) -> Column:
+def child(value: Column | str, key: str) -> Column:
     """The value under ``key`` if ``value`` is an object, else null."""
     return F.try_variant_get(value, f"$.{key}", "variant")
 
 
-def is_present(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
+def is_present(value: Column | str) -> Column:
+    return F.isnotnull(value) & ~F.is_variant_null(value)
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: Column | str) -> Column:
     """A JSON string; null for every other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", column(value).try_cast("string"))
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: Column | str) -> Column:
     """A bare whole number that fits 64 bits; null for everything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", column(value).try_cast("bigint"))
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: Column | str) -> Column:
     """A bare number; null for every other type."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    return F.when(is_number, column(value).try_cast("double"))
 
 
-def as_decimal_number(value: Column) -> Column:
+def as_decimal_number(value: Column | str) -> Column:
     """A finite decimal number, quoted or bare; null for text such as ``7d`` that casts accept."""
-    text = value.try_cast("string")
+    text = column(value).try_cast("string")
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
-def as_list(value: Column) -> Column:
+def as_utc_time(value: Column | str) -> Column:
+    """An ISO 8601 date and time, in UTC; one without an offset is taken to be in UTC already."""
+    text = column(value).try_cast("string")
+    local, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, n) for n in (1, 2, 3, 4))
+
+    def signed(digits: Column) -> Column:
+        return F.coalesce(F.concat(sign, digits).try_cast("int"), F.lit(0))
+
+    offset = F.when(text.endswith("Z"), 0).otherwise(signed(hours) * 60 + signed(minutes))
+    return local.try_cast("timestamp_ntz") - F.lit(MINUTE) * offset
+
+
+def as_list(value: Column | str) -> Column:
     """The items of a JSON array; null for every other type."""
-    return value.try_cast("array<variant>")
+    return column(value).try_cast("array<variant>")
 
 
-def as_mapping(value: Column) -> Column:
+def as_mapping(value: Column | str) -> Column:
     """The entries of a JSON object; null for every other type."""
-    return value.try_cast("map<string, variant>")
+    return column(value).try_cast("map<string, variant>")

@@ -6,5 +6,5 @@ from pyspark.sql import functions as F
 
 def surrogate_key(*columns: str) -> Column:
     """The MD5 of the columns' text, joined by dashes, with null standing as empty text."""
-    texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
-    return F.md5(F.concat_ws("-", *texts))
+    texts = ", ".join(f"coalesce(string({name}), '')" for name in columns)
+    return F.expr(f"md5(concat_ws('-', {texts}))")

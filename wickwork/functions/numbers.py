@@ -1,4 +1,4 @@
-"""Comparisons and ratios that behave on computed doubles."""
+"""Comparisons and ratios that behave on computed doubles. Operands are SQL text or numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,32 +6,28 @@ from pyspark.sql import functions as F
 # Means of equal prices differ in their last bits, which must not read as a trend.
 RELATIVE_TOLERANCE = 1e-9
 
+Operand = str | float
 
-def _number(value: Column | str | float) -> Column:
-    return F.col(value) if isinstance(value, str) else F.lit(value)
 
-
-def is_above(left: Column | str | float, right: Column | str | float) -> Column:
+def is_above(left: Operand, right: Operand) -> Column:
     """Whether ``left`` exceeds ``right`` by more than the tolerance; false if either is null."""
-    left, right = _number(left), _number(right)
-    margin = F.greatest(F.abs(left), F.abs(right)) * RELATIVE_TOLERANCE
-    return F.coalesce(left - right > margin, F.lit(False))
+    margin = f"greatest(abs({left}), abs({right})) * {RELATIVE_TOLERANCE}"
+    return F.expr(f"coalesce(({left}) - ({right}) > {margin}, false)")
 
 
-def is_below(left: Column | str | float, right: Column | str | float) -> Column:
+def is_below(left: Operand, right: Operand) -> Column:
     return is_above(right, left)
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(value: str) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return F.abs(value) < float("inf")
+    return F.expr(f"abs({value}) < double('Infinity')")
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio(numerator: Operand, denominator: Operand) -> Column:
     """The quotient, or null unless the denominator is positive."""
-    denominator = _number(denominator)
-    return F.when(denominator > 0, _number(numerator) / denominator)
+    return F.expr(f"IF(({denominator}) > 0, ({numerator}) / ({denominator}), NULL)")
 
 
-def relative_change(before: Column | str, after: Column | str) -> Column:
-    return ratio(_number(after) - _number(before), before)
+def relative_change(before: str, after: str) -> Column:
+    return ratio(f"({after}) - ({before})", before)

@@ -1,56 +1,65 @@
 """Declared data-quality checks, and a runner that reads every table once."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.rows import stack
 
 
-@dataclass(frozen=True)
-class Check:
-    """A rule for one column of a model. A null fails only ``not_null``.
+class Rule(NamedTuple):
+    """What a column must satisfy. A null breaks only :data:`NOT_NULL`.
 
-    A rule for single rows has ``holds``, an SQL condition. ``parent`` names the model and column
-    in which a ``relationships`` check looks the value up.
+    A rule for single rows has a ``predicate`` that completes an SQL condition on the column.
+    ``parent`` names the model and column in which each value must be found.
     """
 
-    model: str
-    column: str
     name: str
-    holds: str | None = None
+    predicate: str | None = None
     parent: tuple[str, str] | None = None
 
-    def fails(self) -> Column:
-        return ~F.expr(self.holds)
 
+NOT_NULL = Rule("not_null", "IS NOT NULL")
+UNIQUE = Rule("unique")
 
-def not_null(model: str, column: str) -> Check:
-    return Check(model, column, "not_null", holds=f"`{column}` IS NOT NULL")
 
+def expression(predicate: str) -> Rule:
+    return Rule("expression", predicate)
 
-def expression(model: str, column: str, bounds: str) -> Check:
-    """``bounds`` completes a condition on the column, as in ``> 0`` or ``BETWEEN 0 AND 1``."""
-    return Check(model, column, "expression", holds=f"`{column}` {bounds}")
 
+def accepted_values(*values: str) -> Rule:
+    return Rule("accepted_values", f"IN ({', '.join(map(_quote, values))})")
 
-def accepted_values(model: str, column: str, values: Sequence[str]) -> Check:
-    quoted = ", ".join(map(_quote, values))
-    return Check(model, column, "accepted_values", holds=f"`{column}` IN ({quoted})")
 
+def relationships(model: str, column: str) -> Rule:
+    return Rule("relationships", parent=(model, column))
 
-def unique(model: str, column: str) -> Check:
-    return Check(model, column, "unique")
 
+class Check(NamedTuple):
+    model: str
+    column: str
+    rule: Rule
+
+    def models(self) -> set[str]:
+        """The models that the check reads."""
+        return {self.model, self.rule.parent[0]} if self.rule.parent else {self.model}
 
-def relationships(model: str, column: str, parent_model: str, parent_column: str) -> Check:
-    return Check(model, column, "relationships", parent=(parent_model, parent_column))
+    def violation(self) -> str:
+        """The SQL condition under which a row breaks a rule for single rows."""
+        return f"NOT (`{self.column}` {self.rule.predicate})"
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def declare(**models: Mapping[str, Sequence[Rule]]) -> list[Check]:
+    """The checks for the rules of each model's columns."""
+    return [
+        Check(model, column, rule)
+        for model, columns in models.items()
+        for column, rules in columns.items()
+        for rule in rules
+    ]
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
@@ -65,70 +74,72 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         for model, probes in _probes(checks).items()
     )
     values = (
-        evidence.where(F.col("probe").isNotNull())
+        evidence.where("probe IS NOT NULL")
         .groupBy("probe.check_no", "probe.value")
-        .agg(F.sum("probe.own").alias("rows"), F.min("probe.own").alias("orphaned"))
-    )
-    is_unique = F.col("check_no").isin([n for n, check in enumerate(checks) if check.name == "unique"])
-    failures = F.when(is_unique, (F.col("rows") > 1).cast("long")).otherwise(
-        F.col("rows") * F.col("orphaned")
-    )
-    described = ", ".join(
-        f"struct({_quote(check.model)} AS model, {_quote(check.column)} AS column_name,"
-        f" {_quote(check.name)} AS check_name)"
-        for check in checks
+        .agg(F.expr("sum(probe.own) AS copies"), F.expr("min(probe.own) AS orphaned"))
     )
+    unique_checks = [number for number, check in enumerate(checks) if check.rule == UNIQUE]
+    failures = F.when(F.col("check_no").isin(unique_checks), F.expr("bigint(copies > 1)"))
+    found = values.select(
+        "check_no", failures.otherwise(F.expr("copies * orphaned")).alias("failures")
+    ).where("failures > 0")
     declared = evidence.sparkSession.range(len(checks), numPartitions=1).selectExpr(
         "int(id) AS check_no", "0L AS failures"
     )
+    descriptions = ", ".join(
+        f"struct({_quote(check.model)} AS model, {_description(check)})" for check in checks
+    )
     return (
-        stack([values.select("check_no", failures.alias("failures")), declared])
+        stack([found, declared])
         .groupBy("check_no")
-        .agg(F.sum("failures").alias("failures"))
-        .selectExpr(f"array({described})[check_no] AS declared", "failures")
+        .agg(F.expr("sum(failures) AS failures"))
+        .selectExpr(f"array({descriptions})[check_no] AS declared", "failures")
         .selectExpr("declared.*", "failures", "failures = 0 AS passed")
     )
 
 
+def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Each row once for every single-row check that it fails.
+
+    Adds ``column_name``, ``check_name`` and, for a broken bound, the number as ``bad_value``.
+    """
+    checks = [check for check in checks if check.rule.predicate]
+
+    def verdict(check: Check) -> str:
+        value = f"`{check.column}`" if check.rule.name == "expression" else "NULL"
+        failure = f"struct({_description(check)}, double({value}) AS bad_value)"
+        return f"IF({check.violation()}, {failure}, NULL)"
+
+    return rows.where(" OR ".join(check.violation() for check in checks)).selectExpr(
+        "*", f"inline(array_compact(array({', '.join(map(verdict, checks))})))"
+    )
+
+
 def _probes(checks: Sequence[Check]) -> dict[str, list[str]]:
     """Per model, the SQL expressions that yield a row's evidence, or null if it has none."""
-    probes: dict[str, list[str]] = {}
+    probes = defaultdict(list)
 
-    def add(model: str, number: int, condition: str, value: str, own: int) -> None:
+    def probe(number: int, condition: str, value: str, own: int) -> str:
         evidence = f"struct({number} AS check_no, string({value}) AS value, {own} AS own)"
-        probes.setdefault(model, []).append(f"IF({condition}, {evidence}, NULL)")
+        return f"IF({condition}, {evidence}, NULL)"
+
+    def value_probe(number: int, column: str, own: int) -> str:
+        return probe(number, f"`{column}` IS NOT NULL", f"`{column}`", own)
 
     for number, check in enumerate(checks):
-        if check.holds:
-            add(check.model, number, f"NOT ({check.holds})", "NULL", own=1)
+        if check.rule.predicate:
+            probes[check.model].append(probe(number, check.violation(), "NULL", own=1))
         else:
-            add(check.model, number, f"`{check.column}` IS NOT NULL", f"`{check.column}`", own=1)
-        if check.parent:
-            model, column = check.parent
-            add(model, number, f"`{column}` IS NOT NULL", f"`{column}`", own=0)
+            probes[check.model].append(value_probe(number, check.column, own=1))
+        if check.rule.parent:
+            model, column = check.rule.parent
+            probes[model].append(value_probe(number, column, own=0))
     return probes
 
 
-def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Each row once for every single-row check that it fails.
+def _description(check: Check) -> str:
+    return f"{_quote(check.column)} AS column_name, {_quote(check.rule.name)} AS check_name"
 
-    Adds ``column_name``, ``check_name`` and, for a broken bound, the number as ``bad_value``.
-    """
 
-    def verdict(check: Check) -> Column:
-        value = F.col(check.column) if check.name == "expression" else F.lit(None)
-        return F.when(
-            check.fails(),
-            F.struct(
-                F.lit(check.column).alias("column_name"),
-                F.lit(check.name).alias("check_name"),
-                value.cast("double").alias("bad_value"),
-            ),
-        )
-
-    verdicts = F.array(*[verdict(check) for check in checks if check.holds])
-    return (
-        rows.withColumn("_failure", F.explode(verdicts))
-        .where(F.col("_failure").isNotNull())
-        .select(*rows.columns, "_failure.*")
-    )
+def _quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,56 +4,64 @@ A window partitioned by symbol alone hands a symbol's whole history to one core.
 is cut into chunks, usually days, which are worked on independently:
 
 * a calculation that looks a bounded distance back or ahead gets copies of the neighbouring
-  rows (:func:`with_margins`);
+  rows (:class:`Chunking`);
 * one that looks back without bound gets a one-row summary of all earlier chunks
   (:func:`running`).
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, MINUTE, NO_TIME, column, day_of, every, floor_to
+from wickwork.functions.clock import DAY, MINUTE, NO_TIME, column, day_of, duration_text
 from wickwork.operators.rows import stack
 
 
-class Chunking(NamedTuple):
-    """How series are cut: ``keys`` name a series, ``chunk`` holds the start of a row's chunk."""
+@dataclass(frozen=True)
+class Chunking:
+    """How series are cut: ``keys`` name a series, ``chunk`` holds the start of a row's chunk.
+
+    Each chunk also sees the margins ``before`` and ``after`` itself.
+    """
 
     keys: Sequence[str]
     time: str
     chunk: str = "chunk_start"
     length: timedelta = DAY
+    before: timedelta = NO_TIME
+    after: timedelta = NO_TIME
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Each row once for its own chunk, and once for each chunk in whose margin it lies."""
+        reach = F.window(
+            self.time,
+            windowDuration=duration_text(self.before + self.length + self.after),
+            slideDuration=duration_text(self.length),
+            startTime=duration_text(-self.before % self.length),
+        )
+        return rows.withColumn(self.chunk, reach["start"] + self.before)
 
     def window(self) -> WindowSpec:
         return Window.partitionBy(self.chunk, *self.keys).orderBy(self.time)
 
-
-def with_margins(
-    rows: DataFrame, chunking: Chunking, before: timedelta = NO_TIME, after: timedelta = NO_TIME
-) -> DataFrame:
-    """Assign rows to chunks, so that each chunk also sees ``before`` and ``after`` itself."""
-    time = F.col(chunking.time)
-    first = floor_to(time - after, chunking.length)
-    last = floor_to(time + before, chunking.length)
-    return rows.withColumn(chunking.chunk, every(chunking.length, first, last))
-
-
-def without_margins(rows: DataFrame, chunking: Chunking) -> DataFrame:
-    """Keep each row only in the chunk that it belongs to."""
-    time, start = F.col(chunking.time), F.col(chunking.chunk)
-    return rows.where((time >= start) & (time < start + chunking.length))
+    def own_rows(self, rows: DataFrame) -> DataFrame:
+        """Drop the margins, so that each row is left once."""
+        rows = rows.where(f"{self.time} >= {self.chunk}")
+        if self.after:
+            rows = rows.where(column(self.time) < column(self.chunk) + self.length)
+        return rows
 
 
 class Total(NamedTuple):
     """A running result: how a chunk is summed up, and how values accumulate in order."""
 
     value: Column
-    of_chunk: Callable[[Column, Column], Column]
-    in_order: Callable[[Column], Column]
+    of_chunk: Callable[[str, str], Column]
+    in_order: Callable[[str], Column]
 
 
 def running_sum(value: Column | str) -> Total:
@@ -68,7 +76,7 @@ def running_last(value: Column | str) -> Total:
     """The latest value that is not null."""
     return Total(
         column(value),
-        lambda values, order: F.max_by(values, F.when(values.isNotNull(), order)),
+        lambda values, order: F.expr(f"max_by({values}, nvl2({values}, {order}, NULL))"),
         lambda values: F.last(values, ignorenulls=True),
     )
 
@@ -77,7 +85,7 @@ def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    totals: dict[str, Total],
+    totals: Mapping[str, Total],
     *,
     chunk: Column | None = None,
     include_current: bool = True,
@@ -95,18 +103,18 @@ def running(
     def accumulate(frame: DataFrame, window: WindowSpec, last_row: int) -> DataFrame:
         so_far = window.rowsBetween(Window.unboundedPreceding, last_row)
         return frame.withColumns(
-            {name: total.in_order(F.col(name)).over(so_far) for name, total in totals.items()}
+            {name: total.in_order(name).over(so_far) for name, total in totals.items()}
         )
 
     summaries = rows.groupBy("_chunk", *keys).agg(
-        *[total.of_chunk(F.col(name), F.col(order)).alias(name) for name, total in totals.items()]
+        *[total.of_chunk(name, order).alias(name) for name, total in totals.items()]
     )
     carried_in = accumulate(summaries, Window.partitionBy(*keys).orderBy("_chunk"), -1)
     # The carried rows have no order value, which puts each at the head of its chunk.
-    within_chunk = Window.partitionBy("_chunk", *keys).orderBy(F.col(order).asc_nulls_first())
+    within_chunk = Window.partitionBy("_chunk", *keys).orderBy(F.asc_nulls_first(order))
     return (
         accumulate(stack([rows, carried_in]), within_chunk, 0 if include_current else -1)
-        .where(F.col(order).isNotNull())
+        .where(F.isnotnull(order))
         .drop("_chunk")
     )
 
@@ -122,14 +130,14 @@ def with_run_start(
     A row continues a run if its series has a row one minute earlier and ``continues`` holds.
     ``continues`` receives a function that gives a column's value in that earlier row.
     """
-    chunking = Chunking(keys, time)
+    chunking = Chunking(keys, time, before=MINUTE)
 
     def previous(name: str) -> Column:
         return F.lag(name).over(chunking.window())
 
     unbroken = (previous(time) == F.col(time) - MINUTE) & continues(previous)
-    marked = with_margins(rows, chunking, before=MINUTE).withColumn(
+    marked = chunking.spread(rows).withColumn(
         "run_start", F.when(unbroken, None).otherwise(F.col(time))
     )
-    marked = without_margins(marked, chunking).drop(chunking.chunk)
+    marked = chunking.own_rows(marked).drop(chunking.chunk)
     return running(marked, keys, time, {"run_start": running_max("run_start")})

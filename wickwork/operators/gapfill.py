@@ -5,13 +5,14 @@ brings in the close carried from earlier days. The minutes are generated after t
 the dense series never crosses the network and no group holds more than about a day.
 """
 
-from datetime import timedelta
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, MINUTE, NO_TIME, day_of, every, floor_to
-from wickwork.operators.chunks import Chunking, with_margins
+from wickwork.functions.clock import DAY, MINUTE, column, day_of, duration_text, every, with_floor
+from wickwork.operators.chunks import Chunking
 from wickwork.operators.rows import stack
 from wickwork.session import shuffle_partitions
 
@@ -19,116 +20,143 @@ SYMBOL_DAYS = Chunking(keys=["symbol"], time="window_start", chunk="trade_date")
 PRICES = ("open_price", "highest_price", "lowest_price", "close_price")
 
 
-def grid_candles(staged: DataFrame) -> DataFrame:
-    """The staged candles that have a place on the grid: a symbol, and a start on a whole minute."""
-    on_the_minute = F.col("start_time") == floor_to("start_time", MINUTE)
-    return staged.where(F.col("symbol").isNotNull() & on_the_minute).select(
-        "symbol",
-        F.col("start_time").alias("window_start"),
-        "end_time",
-        *PRICES,
-        "trade_volume",
-        "total_trades",
-    )
+def on_the_grid(candles: DataFrame) -> DataFrame:
+    """The candles that have a place in a series: a symbol, and a start on a whole minute."""
+    floored = with_floor(candles, "_minute", "window_start", MINUTE)
+    return floored.where("symbol IS NOT NULL AND window_start = _minute").drop("_minute")
 
 
-def day_summaries(candles: DataFrame, before: timedelta = NO_TIME) -> DataFrame:
-    """What other days need to know of each symbol-day that has candles.
+def day_summaries(candles: DataFrame, chunking: Chunking) -> DataFrame:
+    """What later days need to know of each symbol-day that has candles.
 
-    With a margin, the summarised day starts ``before`` midnight, like the chunk that it serves.
+    The summarised day starts where its chunk does, that is, with the margin before midnight.
     """
-    priced_minute = F.when(F.col("close_price").isNotNull(), F.col("window_start"))
-    return candles.groupBy(day_of(F.col("window_start") + before).alias("trade_date"), "symbol").agg(
-        F.min("window_start").alias("first_minute"),
-        F.max("window_start").alias("last_minute"),
-        F.min(priced_minute).alias("first_priced_minute"),
-        F.max_by("close_price", priced_minute).alias("last_close"),
-        F.max("end_time").alias("last_end"),
+    length = duration_text(DAY)
+    day = F.window("window_start", length, length, duration_text(-chunking.before % DAY))
+    return (
+        candles.groupBy(day["start"].alias("trade_date"), "symbol")
+        .agg(
+            F.expr("min(window_start) AS first_minute"),
+            F.expr("max(window_start) AS last_real_minute"),
+            F.expr("max_by(close_price, nvl2(close_price, window_start, NULL)) AS last_close"),
+            F.expr("max(end_time) AS end_time"),
+        )
+        .withColumn("trade_date", column("trade_date") + chunking.before)
     )
 
 
-def series_end(candles: DataFrame) -> Column:
-    """The minute on which all series end: the still-open one after the newest candle."""
-    return candles.agg(floor_to(F.max("end_time"), MINUTE)).scalar()
+def series_end(candles: DataFrame) -> DataFrame:
+    """One row with the minute on which all series end: the open one after the newest candle."""
+    return with_floor(candles, "minute", "end_time", MINUTE).selectExpr("max(minute) AS series_end")
 
 
-def day_openings(
-    summaries: DataFrame, end: Column, before: timedelta = NO_TIME, after: timedelta = NO_TIME
-) -> DataFrame:
-    """One row per symbol and day through ``end``: its span of minutes and the close carried in."""
+def day_openings(summaries: DataFrame, end: Column, chunking: Chunking) -> DataFrame:
+    """One row per symbol and day through ``end``: its span of minutes and what is carried in."""
     by_day = Window.partitionBy("symbol").orderBy("trade_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summarised, day = F.col("summarised_day"), F.col("trade_date")
+    summaries = summaries.withColumns(
+        {
+            "summarised_day": column("trade_date"),
+            "series_start": F.min("first_minute").over(so_far),
+            "last_close": F.last("last_close", ignorenulls=True).over(so_far),
+            "next_day": F.lead("trade_date").over(by_day),
+        }
+    ).withColumn("series_end", end)
     # A summary opens the days after it, through the next one; a symbol's first also opens its own.
-    stretches = summaries.select(
-        "symbol",
-        day.alias("summarised_day"),
-        (F.row_number().over(by_day) == 1).alias("is_first"),
-        F.min("first_minute").over(so_far).alias("series_start"),
-        F.last("last_close", ignorenulls=True).over(so_far).alias("close_price"),
-        F.lead("trade_date").over(by_day).alias("next_day"),
-        end.alias("series_end"),
+    first_day = F.when(F.expr("first_minute = series_start"), day_of("series_start")).otherwise(
+        column("summarised_day") + DAY
     )
-    first_day = F.when(F.col("is_first"), day_of("series_start")).otherwise(summarised + DAY)
-    last_day = F.least("next_day", day_of("series_end"))
-    return (
-        stretches.where(F.col("series_start") <= F.col("series_end"))
-        .withColumn("trade_date", every(DAY, first_day, last_day))
-        .select(
-            "symbol",
-            "trade_date",
-            F.greatest("series_start", day - before).alias("window_start"),
-            F.least("series_end", day + (DAY - MINUTE + after)).alias("last_minute"),
-            F.when(day > summarised, F.col("close_price")).alias("close_price"),
-        )
+    last_day = F.when(
+        F.expr("series_start <= series_end"), F.least("next_day", day_of("series_end"))
     )
-
-
-def fill_days(
-    candles: DataFrame, openings: DataFrame, before: timedelta = NO_TIME, after: timedelta = NO_TIME
-) -> DataFrame:
-    """Every minute of the symbol-days in ``openings``, with their margins."""
-    real = with_margins(candles.drop("end_time"), SYMBOL_DAYS, before, after)
-    rows = stack([real.withColumn("is_real", F.lit(True)), openings])
-    # The rows multiply after this shuffle, so it must not be coalesced by the size of its input.
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), "trade_date", "symbol")
-
-    in_order = SYMBOL_DAYS.window().orderBy("window_start", F.col("is_real").asc_nulls_first())
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretches = rows.withColumns(
-        {
-            "carried_close": F.last("close_price", ignorenulls=True).over(so_far),
-            "last_minute": F.max("last_minute").over(so_far),
-            "next_start": F.lead("window_start").over(in_order),
-        }
-    ).where(F.col("last_minute").isNotNull())
-    last_minute = F.least(F.col("next_start") - MINUTE, "last_minute")
-    minutes = stretches.withColumn("minute", every(MINUTE, "window_start", last_minute))
-
-    is_real = F.col("is_real").isNotNull() & (F.col("minute") == F.col("window_start"))
-
-    def own(name: str, otherwise: Column) -> Column:
-        return F.coalesce(F.when(is_real, F.col(name)), otherwise).alias(name)
-
-    return minutes.select(
+    day = column("trade_date")
+    return summaries.withColumn("trade_date", every(DAY, first_day, last_day)).select(
         "symbol",
         "trade_date",
-        F.col("minute").alias("window_start"),
-        (~is_real).alias("is_gap_filled"),
-        *[own(price, F.col("carried_close")) for price in PRICES],
-        own("trade_volume", F.lit(0.0)),
-        own("total_trades", F.lit(0)),
+        F.greatest("series_start", day - chunking.before).alias("window_start"),
+        F.least("series_end", day + (DAY - MINUTE + chunking.after)).alias("last_minute"),
+        F.expr("IF(trade_date > summarised_day, last_close, NULL) AS close_price"),
+        F.expr("IF(trade_date > summarised_day, last_real_minute, NULL) AS last_real_minute"),
     )
 
 
-def fill_minutes(
-    staged: DataFrame, before: timedelta = NO_TIME, after: timedelta = NO_TIME
-) -> DataFrame:
-    """The unbroken series of every symbol, cut into :data:`SYMBOL_DAYS` with the given margins.
+@dataclass(frozen=True)
+class MinuteGrid:
+    """The unbroken one-minute series of all symbols, as a plan that yields them day by day.
 
-    Windows over those chunks need no further shuffle, and a filter on ``trade_date`` stops the
-    other days from being generated at all.
+    It covers the symbol-days that have a row in ``openings``. Each day comes with the margins of
+    ``chunking``, so windows over ``chunking.window()`` need no further shuffle. A filter on
+    ``trade_date`` stops the other days from being generated at all.
     """
-    candles = grid_candles(staged)
-    openings = day_openings(day_summaries(candles, before), series_end(candles), before, after)
-    return fill_days(candles, openings, before, after)
+
+    candles: DataFrame
+    openings: DataFrame
+    chunking: Chunking
+
+    @classmethod
+    def of(cls, candles: DataFrame, chunking: Chunking = SYMBOL_DAYS) -> "MinuteGrid":
+        """The whole series of ``candles``, which must be :func:`on_the_grid`, one per minute."""
+        end = series_end(candles).scalar()
+        return cls(candles, day_openings(day_summaries(candles, chunking), end, chunking), chunking)
+
+    def only(self, symbol_days: DataFrame) -> "MinuteGrid":
+        """The part of the grid named by the ``(symbol, trade_date)`` rows."""
+        openings = self.openings.join(symbol_days, ["symbol", "trade_date"], "left_semi")
+        return replace(self, openings=openings)
+
+    @cached_property
+    def minutes(self) -> DataFrame:
+        """Every minute, margins included. A minute without a candle holds the carried close."""
+        return self._expand(every(MINUTE, "window_start", "last_minute"))
+
+    @cached_property
+    def outline(self) -> DataFrame:
+        """Like :attr:`minutes`, but with only the last minute of each gap within a day.
+
+        That is enough for a day's first, last, highest and lowest price and for its totals.
+        """
+        first = "greatest(window_start, trade_date)"
+        ends = f"IF({first} = last_minute, array(last_minute), array({first}, last_minute))"
+        return self._expand(F.expr(f"explode(IF({first} <= last_minute, {ends}, NULL))"))
+
+    def _stretches(self) -> DataFrame:
+        """Each opening and candle with ``last_minute``, the last one before the next candle."""
+        real = self.chunking.spread(self.candles.drop("end_time")).selectExpr(
+            "*", "true AS is_real", "window_start AS last_real_minute"
+        )
+        rows = stack([real, self.openings])
+        # The rows multiply after this shuffle, so it must not be coalesced by its input's size.
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "trade_date", "symbol")
+        in_order = self.chunking.window().orderBy("window_start", F.asc_nulls_first("is_real"))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            rows.withColumns(
+                {
+                    "carried_close": F.last("close_price", ignorenulls=True).over(so_far),
+                    "last_minute": F.max("last_minute").over(so_far),
+                    "next_start": F.lead("window_start").over(in_order),
+                }
+            )
+            .where("last_minute IS NOT NULL")
+            .withColumn("last_minute", F.expr("least(next_start - INTERVAL 1 MINUTE, last_minute)"))
+        )
+
+    def _expand(self, minutes: Column) -> DataFrame:
+        def own(name: str, otherwise: str) -> str:
+            return f"coalesce(IF(is_gap_filled, NULL, {name}), {otherwise}) AS {name}"
+
+        return (
+            self._stretches()
+            .withColumn("minute", minutes)
+            .selectExpr("*", "is_real IS NULL OR minute > window_start AS is_gap_filled")
+            .selectExpr(
+                "symbol",
+                "trade_date",
+                "minute AS window_start",
+                "is_gap_filled",
+                *[own(price, "carried_close") for price in PRICES],
+                own("trade_volume", "0D"),
+                own("total_trades", "0L"),
+                "last_real_minute",
+            )
+        )

@@ -5,38 +5,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import MINUTE, duration_text
+from wickwork.functions.clock import MINUTE, with_floor
 
 CANDLE_VALUES = ("open", "high", "low", "close", "volume", "num_trades")
 
 
-def candle_aggregates(order: Sequence[str]) -> list[Column]:
-    """Aggregates over ``price`` and ``quantity``; ``order`` decides the first and last trade."""
-    place = F.struct(*order)
-    return [
-        F.min_by("price", place).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", place).alias("close"),
-        F.sum("quantity").alias("volume"),
-        F.count("*").alias("num_trades"),
-    ]
+def aggregate_trades(
+    trades: DataFrame, keys: Sequence[Column | str], order: Sequence[str]
+) -> DataFrame:
+    """Sum up ``price`` and ``quantity`` by ``keys``.
 
+    ``first_trade`` and ``last_trade`` are structs of the ``order`` columns and then the price,
+    so that partial candles can be combined further.
+    """
+    return (
+        trades.withColumn("_trade", F.struct(*order, "price"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("min(_trade) AS first_trade"),
+            F.expr("max(price) AS high"),
+            F.expr("min(price) AS low"),
+            F.expr("max(_trade) AS last_trade"),
+            F.expr("sum(quantity) AS volume"),
+            F.expr("count(*) AS num_trades"),
+        )
+    )
 
-def minute_window(time: Column | str) -> Column:
-    return F.window(time, duration_text(MINUTE))
+
+def as_candles(aggregated: DataFrame, *identity: str) -> DataFrame:
+    """The ``identity`` expressions and the candle values of :func:`aggregate_trades` rows."""
+    return aggregated.selectExpr(
+        *identity,
+        "first_trade.price AS open",
+        "high",
+        "low",
+        "last_trade.price AS close",
+        "volume",
+        "num_trades",
+    )
 
 
 def minute_candles(trades: DataFrame, time: str, tie_break: Sequence[str]) -> DataFrame:
-    """One candle per symbol and minute; ``tie_break`` orders trades of the same instant."""
-    return (
-        trades.withColumn("window_start", minute_window(time)["start"])
-        .groupBy("window_start", "symbol")
-        .agg(*candle_aggregates([time, *tie_break]))
-        .select(
-            "symbol",
-            "window_start",
-            (F.col("window_start") + MINUTE).alias("window_end"),
-            *CANDLE_VALUES,
-        )
+    """One candle per symbol and minute; ``tie_break``, then price, orders simultaneous trades."""
+    trades = with_floor(trades, "window_start", time, MINUTE)
+    return as_candles(
+        aggregate_trades(trades, ["window_start", "symbol"], [time, *tie_break]),
+        "symbol",
+        "window_start",
+        "window_start + INTERVAL 1 MINUTE AS window_end",
     )

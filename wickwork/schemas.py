@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 BINARY = BinaryType()
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
@@ -27,6 +29,11 @@ def struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """``schema`` with further columns at its end."""
+    return StructType([*schema, *struct(**columns)])
+
+
 TRADE_MESSAGES = struct(message_id=LONG, feed=STRING, received_at=TIMESTAMP, payload=STRING)
 
 TRADE_FRAMES = struct(

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,7 @@ from wickwork.functions.clock import day_of, utc_now
 from wickwork.sources.files import Location
 from wickwork.sources.tables import DailyTable, Day
 
-_STORED = schemas.struct(
-    **{field.name: field.dataType for field in schemas.CANDLES_LOG}, trade_date=schemas.TIMESTAMP
-)
+_STORED = schemas.extended(schemas.CANDLES_LOG, trade_date=schemas.TIMESTAMP)
 
 
 class CandleStore(Protocol):
@@ -46,11 +44,11 @@ class CandleLog:
     def _table(self) -> DailyTable:
         return DailyTable(self.location)
 
-    def create(self) -> "CandleLog":
+    def create(self) -> Self:
         self._table.create(_STORED)
         return self
 
-    def append(self, rows: DataFrame) -> "CandleLog":
+    def append(self, rows: DataFrame) -> Self:
         dated = rows.select(*schemas.CANDLES_LOG.names, day_of("window_start").alias("trade_date"))
         self._table.append(dated)
         return self

@@ -28,6 +28,11 @@ def write_csv(rows: DataFrame, path: str, *, header: bool = False) -> None:
     rows.write.mode("overwrite").options(**_DIALECT, header=header, lineSep="\n").csv(path)
 
 
+def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless CSV as text, with as many columns as its first record has fields."""
+    return spark.read.options(**_DIALECT, multiLine=True, lineSep="\n").csv(path)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, *, header: bool = False
 ) -> DataFrame:

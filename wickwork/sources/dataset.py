@@ -15,7 +15,16 @@ TABLE_SCHEMAS = {
     "stream_progress": schemas.STREAM_PROGRESS,
     "bean_readings": schemas.BEAN_READINGS,
 }
+STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table's files as a stream, in no particular order and in batches that fit the cluster."""
+    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # A stream refuses the path of a single file, but takes a pattern that matches one.
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -15,12 +15,17 @@ class UnknownSubjectError(LookupError):
 
 
 class RecordSchema(NamedTuple):
-    """A registered version; ``number`` is what the headers of its records carry."""
+    """A registered version of a subject, with the ``number`` that the registry gave it."""
 
     version: int
     number: int
     fields: tuple[Field, ...]
 
+    @property
+    def header_number(self) -> int:
+        """``number`` as the four unsigned bytes of a record's header hold it."""
+        return self.number & 0xFFFFFFFF
+
 
 def registered_schemas(registry: DataFrame, subject: str = TRADES_SUBJECT) -> list[RecordSchema]:
     """All versions of a subject, oldest first. There is one per release, so they are few."""

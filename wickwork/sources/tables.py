@@ -3,41 +3,38 @@
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from urllib.parse import quote, unquote
+from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wickwork.operators.rows import first_per_key, stack
+from wickwork.operators.rows import first_per_key, no_rows, stack
 from wickwork.sources.files import Location
 
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Day = datetime | None
+Day = date | None
 
 
 def on_days(days: Collection[Day], column: str = "trade_date") -> Column:
-    """A condition that selects the given midnights; None stands for rows without a day."""
-    literals = [f"TIMESTAMP_NTZ '{day}'" for day in sorted(day for day in days if day)]
-    selected = F.expr(f"`{column}` IN ({', '.join(literals)})") if literals else F.lit(False)
-    return selected | F.col(column).isNull() if None in days else selected
+    """A condition that selects the times on the given days; None stands for rows without one."""
+    literals = [f"DATE '{day}'" for day in sorted(day for day in days if day)]
+    selected = f"date({column}) IN ({', '.join(literals)})" if literals else "false"
+    return F.expr(f"{selected} OR {column} IS NULL" if None in days else selected)
 
 
 def distinct_days(rows: DataFrame, column: str = "trade_date") -> set[Day]:
     """The days that occur in ``rows``. The calendar, not the data, bounds their number."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+    return {row[0] for row in rows.selectExpr(f"date({column})").distinct().collect()}
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet folder that remembers its schema, so it keeps its column order and can be empty.
-
-    The schema file is written last: a table exists only once its first write has finished.
-    """
+    """A Parquet folder that remembers its schema, so it keeps its column order and can be empty."""
 
     location: Location
     partition_by: Sequence[str] = ()
@@ -56,14 +53,13 @@ class ParquetTable:
             raise FileNotFoundError(f"there is no table at {self.location.path}")
         return StructType.fromJson(json.loads(text))
 
-    def create(self, schema: StructType) -> "ParquetTable":
+    def create(self, schema: StructType) -> Self:
         """Declare the table if it is missing, and refuse one that has other columns."""
         if not self.exists():
             self._declare(schema)
-        elif self.schema().simpleString() != schema.simpleString():
+        elif (stored := self.schema().simpleString()) != schema.simpleString():
             raise ValueError(
-                f"the table at {self.location.path} is {self.schema().simpleString()},"
-                f" not {schema.simpleString()}"
+                f"the table at {self.location.path} is {stored}, not {schema.simpleString()}"
             )
         return self
 
@@ -71,6 +67,14 @@ class ParquetTable:
         schema = self.schema()
         return self.spark.read.schema(schema).parquet(self.location.path).select(schema.names)
 
+    def read_folders(self, names: Collection[str]) -> DataFrame:
+        """The rows in some top-level partition folders. The others are not even listed."""
+        schema = self.schema()
+        if not names:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*[(self.location / name).path for name in names]).select(schema.names)
+
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         schema = self.schema()
         reader = self.spark.readStream.schema(schema)
@@ -78,17 +82,16 @@ class ParquetTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self.location.path).select(schema.names)
 
-    def overwrite(self, rows: DataFrame, *, laid_out: bool = False) -> "ParquetTable":
-        """Replace the whole table. ``laid_out`` rows are already spread as their files should be."""
-        self._writer(rows, laid_out).mode("overwrite").option(
-            "partitionOverwriteMode", "static"
-        ).save(self.location.path)
+    def overwrite(self, rows: DataFrame) -> Self:
+        """Replace the whole table. It exists again only once the write has finished."""
+        writer = self._writer(self._lay_out(rows)).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").save(self.location.path)
         self._declare(rows.schema)
         return self
 
-    def append(self, rows: DataFrame) -> "ParquetTable":
+    def append(self, rows: DataFrame) -> Self:
         self.create(rows.schema)
-        self._writer(rows).mode("append").save(self.location.path)
+        self._writer(self._lay_out(rows)).mode("append").save(self.location.path)
         return self
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
@@ -97,20 +100,24 @@ class ParquetTable:
         writer = rows.writeStream.format("parquet").outputMode("append")
         return writer.partitionBy(*self.partition_by).option("path", self.location.path)
 
-    def replace_partitions(self, rows: DataFrame, *, laid_out: bool = False) -> None:
-        """Replace the partitions that ``rows`` fall into, and leave the others alone."""
+    def replace_partitions(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
+        """Replace the partitions that ``rows`` fall into, and leave the others alone.
+
+        ``laid_out`` rows are already spread over the tasks as their files should be.
+        """
         self.create(rows.schema)
-        self._writer(rows, laid_out).mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).save(self.location.path)
+        writer = self._writer(rows if laid_out else self._lay_out(rows))
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.location.path)
+        return self
 
     def _declare(self, schema: StructType) -> None:
         (self.location / _SCHEMA_FILE).write_text(schema.json())
 
-    def _writer(self, rows: DataFrame, laid_out: bool = False) -> DataFrameWriter:
-        if self.partition_by and not laid_out:
-            # Gathers small partitions into few files and splits large ones over several tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        """Gather small partitions into few files and split large ones over several tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return rows.write.format("parquet").partitionBy(*self.partition_by)
@@ -118,49 +125,53 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class DailyTable(ParquetTable):
-    """A table with one partition per ``trade_date``, whose rows are identified by ``key``."""
+    """A table with one partition per ``trade_date``, whose rows are identified by ``key``.
+
+    ``trade_date`` is a midnight in the rows and a plain date in the folder names.
+    """
 
     partition_by: Sequence[str] = ("trade_date",)
     key: Sequence[str] = ()
 
     def days(self) -> set[Day]:
         """The days that have a partition, from the folder names alone."""
-        values = [unquote(name.partition("=")[2]) for name in self.location.folders()]
-        return {None if v == _NULL_PARTITION else datetime.fromisoformat(v) for v in values}
+        values = [name.partition("=")[2] for name in self.location.folders()]
+        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        """The rows of ``days``. The folders of other days are not even listed."""
-        schema = self.schema()
-        paths = [self._partition(day).path for day in self.days() & set(days)]
-        if not paths:
-            return self.spark.range(0).select(
-                [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            )
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*paths).select(schema.names)
+        return self.read_folders([_folder(day) for day in self.days() & set(days)])
 
-    def merge(
+    def merged(
         self, rows: DataFrame, days: Collection[Day], prefer: Sequence[Column] = ()
-    ) -> None:
-        """Insert ``rows``, which all lie on ``days``, replacing stored rows of the same key.
+    ) -> DataFrame:
+        """The content of ``days`` once ``rows``, which all lie on them, replace rows of their key.
 
         With ``prefer``, the row that comes first in that order stays, whether stored or new.
-        Other days are not rewritten. A crash while the new files are moved into place can lose
-        a day, so callers repeat an interrupted merge with :meth:`rebuild_days`.
         """
-        if self.exists() and self.days() & set(days):
-            both = stack([rows.withColumn("_is_new", F.lit(True)), self.read_days(days)])
-            order = [*prefer, F.col("_is_new").desc_nulls_last()]
-            rows = first_per_key(both, self.key, order).drop("_is_new")
-        self.replace_partitions(rows)
+        both = stack([rows.withColumn("_is_new", F.lit(True)), self.read_days(days)])
+        order = [*prefer, F.desc_nulls_last("_is_new")]
+        return first_per_key(both, self.key, order).drop("_is_new")
+
+    def merge(self, rows: DataFrame, days: Collection[Day]) -> Self:
+        """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is.
 
-    def rebuild_days(self, rows: DataFrame, days: Collection[Day]) -> None:
+        A crash while the new files are moved into place can lose a day, so an interrupted merge
+        is repeated with :meth:`rebuild_days`.
+        """
+        return self.replace_partitions(self.merged(rows, days) if self.days() & set(days) else rows)
+
+    def rebuild_days(self, rows: DataFrame, days: Collection[Day]) -> Self:
         """Make ``rows`` the whole content of ``days``, whatever state those were left in."""
+        stored = self.days() & set(days)
         self.replace_partitions(rows)
-        for day in (self.days() & set(days)) - distinct_days(rows):
-            empty = rows.drop("trade_date").limit(0)
-            empty.write.mode("overwrite").parquet(self._partition(day).path)
+        for day in stored and stored - distinct_days(rows):
+            nothing = rows.drop("trade_date").limit(0)
+            nothing.write.mode("overwrite").parquet((self.location / _folder(day)).path)
+        return self
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return super()._lay_out(rows.withColumn("trade_date", F.expr("date(trade_date)")))
+
 
-    def _partition(self, day: Day) -> Location:
-        value = _NULL_PARTITION if day is None else quote(str(day), safe=" ")
-        return self.location / f"trade_date={value}"
+def _folder(day: Day) -> str:
+    return f"trade_date={day or _NULL_PARTITION}"
