@@ -5,21 +5,20 @@ functions need none, turn a damaged record into null, and can follow each record
 """
 
 import json
-import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType
 
-# Executors receive this module with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from wickwork.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _ARROW_TYPES = {
     "null": pa.null(),

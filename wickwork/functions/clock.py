@@ -74,11 +74,19 @@ def with_ceiling(rows: DataFrame, name: str, time: str, step: timedelta) -> Data
     return with_floor(rows.withColumn(name, just_past), name, name, step)
 
 
-def every(step: timedelta, first: Column | str, last: Column | str) -> Column:
-    """One row for each step from ``first`` through ``last``, and none if ``last`` is earlier."""
+def steps(step: timedelta, first: Column | str, last: Column | str) -> Column:
+    """The array of all steps from ``first`` through ``last``, empty if ``last`` is earlier."""
     first, last = column(first), column(last)
-    steps = F.when(first == last, F.array(first))
-    return F.explode(steps.when(first < last, F.sequence(first, last, F.lit(step))))
+    return (
+        F.when(first == last, F.array(first))
+        .when(first < last, F.sequence(first, last, F.lit(step)))
+        .otherwise(F.array())
+    )
+
+
+def every(step: timedelta, first: Column | str, last: Column | str) -> Column:
+    """One row for each of the :func:`steps`."""
+    return F.explode(steps(step, first, last))
 
 
 def to_instant(time: Column | str) -> Column:

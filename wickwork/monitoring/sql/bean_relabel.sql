@@ -5,7 +5,12 @@ WITH matched AS (
             bean,
             '(?s)^metrics<name=spark\.driver\.spark\.streaming\.([^.]+)\.([^,].*)><>Value$',
             ['run_id', 'rest']
-        ) AS part,
+        ) AS part
+    FROM bean_readings
+),
+named AS (
+    SELECT
+        *,
         CASE
             WHEN starts_with(part.rest, 'inputRate-total') THEN 'input_rate'
             WHEN starts_with(part.rest, 'processingRate-total') THEN 'processing_rate'
@@ -14,7 +19,7 @@ WITH matched AS (
             WHEN starts_with(part.rest, 'states-usedBytes') THEN 'state_used_bytes'
             ELSE 'other'
         END AS suffix
-    FROM bean_readings
+    FROM matched
 )
 SELECT
     site, instance, ts,
@@ -22,5 +27,5 @@ SELECT
     part.run_id,
     if(suffix = 'other', split_part(part.rest, ',', 1), NULL) AS label_metric,
     reading
-FROM matched
+FROM named
 WHERE part.run_id != ''

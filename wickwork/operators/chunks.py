@@ -17,8 +17,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, MINUTE, NO_TIME, column, day_of, duration_text
+from wickwork.functions.clock import DAY, MINUTE, NO_TIME, column, day_of, duration_text, every
 from wickwork.operators.rows import stack
+from wickwork.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,30 @@ class Chunking:
         return rows
 
 
+def every_minute(rows: DataFrame, spans: DataFrame, days: Chunking) -> DataFrame:
+    """``rows`` spread over ``days``, with a row of nulls for each minute that has none.
+
+    ``spans`` has the ``first_minute`` and ``last_minute`` of each series, between which its rows
+    lie. One row per day is shuffled, and grows into minutes where the windows will run.
+    """
+    day, identity = column(days.chunk), [days.chunk, *days.keys]
+    values = [name for name in rows.columns if name not in (*days.keys, days.time)]
+    blanks = spans.withColumn(
+        days.chunk, every(DAY, day_of("first_minute"), day_of("last_minute"))
+    ).select(
+        *identity,
+        F.greatest("first_minute", day - days.before).alias(days.time),
+        F.least("last_minute", day + (DAY - MINUTE + days.after)).alias("last_minute"),
+    )
+    return (
+        stack([days.spread(rows), blanks])
+        .repartition(shuffle_partitions(rows.sparkSession), *identity)
+        .withColumn(days.time, every(MINUTE, days.time, f"coalesce(last_minute, {days.time})"))
+        .groupBy(*identity, days.time)
+        .agg(*[F.expr(f"max({name}) AS {name}") for name in values])
+    )
+
+
 class Total(NamedTuple):
     """A running result: how a chunk is summed up, and how values accumulate in order."""
 
@@ -139,5 +164,6 @@ def with_run_start(
     marked = chunking.spread(rows).withColumn(
         "run_start", F.when(unbroken, None).otherwise(F.col(time))
     )
-    marked = chunking.own_rows(marked).drop(chunking.chunk)
-    return running(marked, keys, time, {"run_start": running_max("run_start")})
+    latest = {"run_start": running_max("run_start")}
+    started = running(chunking.own_rows(marked), keys, time, latest, chunk=F.col(chunking.chunk))
+    return started.drop(chunking.chunk)

@@ -11,7 +11,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, MINUTE, column, day_of, duration_text, every, with_floor
+from wickwork.functions.clock import (
+    DAY,
+    MINUTE,
+    column,
+    day_of,
+    duration_text,
+    every,
+    steps,
+    with_floor,
+)
 from wickwork.operators.chunks import Chunking
 from wickwork.operators.rows import stack
 from wickwork.session import shuffle_partitions
@@ -92,12 +101,19 @@ class MinuteGrid:
     candles: DataFrame
     openings: DataFrame
     chunking: Chunking
+    end: Column
 
     @classmethod
     def of(cls, candles: DataFrame, chunking: Chunking = SYMBOL_DAYS) -> "MinuteGrid":
         """The whole series of ``candles``, which must be :func:`on_the_grid`, one per minute."""
         end = series_end(candles).scalar()
-        return cls(candles, day_openings(day_summaries(candles, chunking), end, chunking), chunking)
+        openings = day_openings(day_summaries(candles, chunking), end, chunking)
+        return cls(candles, openings, chunking, end)
+
+    def since(self, time: Column) -> "MinuteGrid":
+        """The days from that of ``time`` on, and in any case the last, which every symbol has."""
+        is_recent = column("trade_date") >= day_of(F.least(time, self.end))
+        return replace(self, openings=self.openings.where(is_recent))
 
     def only(self, symbol_days: DataFrame) -> "MinuteGrid":
         """The part of the grid named by the ``(symbol, trade_date)`` rows."""
@@ -109,6 +125,19 @@ class MinuteGrid:
         """Every minute, margins included. A minute without a candle holds the carried close."""
         return self._expand(every(MINUTE, "window_start", "last_minute"))
 
+    @cached_property
+    def near_candles(self) -> DataFrame:
+        """Like :attr:`minutes`, but only as far around each candle as the margins are wide.
+
+        Frames that count rows back or ahead from a candle find the same minutes as there.
+        """
+        chunking = self.chunking
+        head_end = F.least("last_minute", column("window_start") + chunking.after)
+        next_start = F.coalesce("next_start", column("last_minute") + (chunking.before + MINUTE))
+        tail_start = F.greatest(head_end + MINUTE, next_start - chunking.before)
+        head, tail = steps(MINUTE, "window_start", head_end), steps(MINUTE, tail_start, "last_minute")
+        return self._expand(F.explode(F.concat(head, tail)))
+
     @cached_property
     def outline(self) -> DataFrame:
         """Like :attr:`minutes`, but with only the last minute of each gap within a day.

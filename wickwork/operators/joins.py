@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.session import materialize
-
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 64
 _ROW_OVERHEAD_BYTES = 64
@@ -21,11 +19,10 @@ def join_lookup(
 ) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, so that no key overloads a task.
 
-    The lookup is computed first and measured. If it is small it is broadcast and ``facts`` are
-    not shuffled. Otherwise each key is salted by ``spread_by``, which must differ between the
-    facts of a key and be the same whenever a task is retried.
+    The lookup, which should be a stored table, is measured first. If it is small it is broadcast
+    and ``facts`` are not shuffled. Otherwise each key is salted by ``spread_by``, which must
+    differ between the facts of a key and be the same whenever a task is retried.
     """
-    lookup = materialize(lookup, "lookup")
     row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + _ROW_OVERHEAD_BYTES
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), "left")

@@ -1,13 +1,22 @@
 """Trades to candles. Streams and batches share the same aggregates."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import MINUTE, with_floor
+from wickwork.functions.clock import MINUTE, SECOND, with_floor
 
 CANDLE_VALUES = ("open", "high", "low", "close", "volume", "num_trades")
+# How often changed candles are logged, and how long after its end a minute still takes trades.
+CANDLE_INTERVAL = 10 * SECOND
+ALLOWED_LATENESS = MINUTE
+
+
+def is_on_time(arrival: str, lateness: timedelta = ALLOWED_LATENESS) -> Column:
+    """Whether a trade came while the minute of its ``window_start`` was still open."""
+    return F.col(arrival) < F.col("window_start") + (MINUTE + lateness)
 
 
 def aggregate_trades(

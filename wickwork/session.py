@@ -1,5 +1,6 @@
 """Session set-up, and scratch space in the folder that the cluster shares."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.sources.files import Location
@@ -29,6 +30,11 @@ def build_session(app_name: str = "wickwork") -> SparkSession:
     )
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

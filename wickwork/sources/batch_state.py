@@ -1,8 +1,10 @@
-"""State that a batch function hands from one batch of a stream to the next."""
+"""Tables that the batches of a stream write, safe against a batch that is repeated."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from wickwork.sources.files import Location
 from wickwork.sources.tables import ParquetTable
@@ -38,3 +40,23 @@ class BatchState:
 
     def _slot(self, batch_id: int) -> ParquetTable:
         return ParquetTable(self.location / ("odd" if batch_id % 2 else "even"))
+
+
+@dataclass(frozen=True)
+class BatchOutput:
+    """A table to which every batch adds a folder. A repeated batch replaces its own."""
+
+    location: Location
+
+    def create(self, schema: StructType) -> Self:
+        ParquetTable(self.location).create(schema)
+        return self
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of a batch and return them as stored."""
+        folder = f"batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet((self.location / folder).path)
+        return ParquetTable(self.location).read_folders([folder])
+
+    def read(self) -> DataFrame:
+        return ParquetTable(self.location).read()

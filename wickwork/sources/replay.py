@@ -1,14 +1,17 @@
 """Cut a captured table into the loads in which it could have arrived, to run a job over it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import moment
+from wickwork.sources.files import Location
+from wickwork.sources.tables import ParquetTable
 
-REPLAY_LOADS = 3
+REPLAY_LOADS = 2
 
 
 def loads_cut_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -27,3 +30,26 @@ def even_loads(rows: DataFrame, time: str, count: int = REPLAY_LOADS) -> list[Da
     shares = [load / count for load in range(1, count)]
     cuts = rows.agg(F.percentile_approx(time, shares, accuracy=100 * count)).first()[0]
     return loads_cut_at(rows, time, sorted(set(cuts or [])))
+
+
+def interleaved_loads(rows: DataFrame, time: str, count: int = REPLAY_LOADS) -> list[DataFrame]:
+    """``count`` loads that take turns minute by minute, so that each touches most days."""
+    return [rows.where(F.minute(time) % count == turn) for turn in range(count)]
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A captured table that arrives in the folder ``inbox`` again, in the order of ``time``."""
+
+    rows: DataFrame
+    time: str
+    inbox: Location
+
+    def stream(self) -> DataFrame:
+        return ParquetTable(self.inbox).create(self.rows.schema).read_stream()
+
+    def loads(self, count: int = REPLAY_LOADS) -> Iterator[DataFrame]:
+        """Deliver one load at each step of the iteration."""
+        for load in even_loads(self.rows, self.time, count):
+            ParquetTable(self.inbox).append(load)
+            yield load

@@ -4,6 +4,8 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import timedelta
+from functools import partial
+from typing import Self
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -16,33 +18,34 @@ from wickwork.sources.files import Location
 Interval = timedelta | None
 UNTIL_CAUGHT_UP = None
 
+Reporter = Callable[[StreamingQueryProgress], None]
+
 _WATCH_SECONDS = 1
 _STOP_POLL_SECONDS = 0.02
-# A job that ends when it has caught up leaves the release of old state to its next run.
-_CATCH_UP_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass
 class Job:
-    """Streaming queries that run and end together. ``one + other`` joins two jobs."""
+    """Streaming queries that run and end together."""
 
-    queries: list[StreamingQuery]
+    queries: list[StreamingQuery] = field(default_factory=list)
+    reporters: list[Reporter] = field(default_factory=list)
     _reported: dict[str, int] = field(default_factory=dict, repr=False)
 
-    def __add__(self, other: "Job") -> "Job":
-        return Job(self.queries + other.queries)
-
-    def wait(self, on_batch: Callable[[StreamingQueryProgress], None] | None = None) -> None:
-        """Block until all queries have ended. If one fails, stop the others and raise its error.
+    def reporting(self, reporter: Reporter) -> Self:
+        """Have :meth:`wait` pass the progress report of every finished batch to ``reporter``."""
+        self.reporters.append(reporter)
+        return self
 
-        ``on_batch`` receives the progress report of every finished batch.
-        """
+    def wait(self) -> None:
+        """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
-            running = True
-            while running:
-                running = not all([query.awaitTermination(_WATCH_SECONDS) for query in self.queries])
-                for report in self._new_reports() if on_batch else ():
-                    on_batch(report)
+            ended = False
+            while not ended:
+                ended = all([query.awaitTermination(_WATCH_SECONDS) for query in self.queries])
+                for report in self._new_reports() if self.reporters else ():
+                    for reporter in self.reporters:
+                        reporter(report)
         finally:
             self.stop()
 
@@ -64,19 +67,40 @@ class Job:
 
 
 def start_job(checkpoint: Location, interval: Interval, **writers: DataStreamWriter) -> Job:
-    """Start each writer with its own checkpoint, in a folder named after its keyword."""
-    catch_up = interval is UNTIL_CAUGHT_UP
-    trigger = {"availableNow": True} if catch_up else {"processingTime": duration_text(interval)}
-    job = Job([])
+    """Start each writer with its own checkpoint, in a folder named after its keyword.
+
+    The shuffles of a stream keep the number of partitions of its first start, so they get one per
+    core unless the session sets a number. A job that ends when it has caught up leaves the
+    release of old state to its next run.
+    """
+    spark = checkpoint.spark
+    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if interval is UNTIL_CAUGHT_UP:
+        trigger = {"availableNow": True}
+        defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    else:
+        trigger = {"processingTime": duration_text(interval)}
+
+    def start(name: str, writer: DataStreamWriter) -> Job:
+        writer = writer.option("checkpointLocation", (checkpoint / name).path)
+        return Job([writer.trigger(**trigger).start()])
+
+    with settings(spark, defaults):
+        return start_together(*[partial(start, name, writer) for name, writer in writers.items()])
+
+
+def start_together(*starts: Callable[[], Job]) -> Job:
+    """Start several jobs as one. If one can't start, the earlier ones are stopped again."""
+    whole = Job()
     try:
-        with settings(checkpoint.spark, _CATCH_UP_SETTINGS if catch_up else {}):
-            for name, writer in writers.items():
-                writer = writer.option("checkpointLocation", (checkpoint / name).path)
-                job.queries.append(writer.trigger(**trigger).start())
+        for start in starts:
+            part = start()
+            whole.queries += part.queries
+            whole.reporters += part.reporters
     except Exception:
-        job.stop()
+        whole.stop()
         raise
-    return job
+    return whole
 
 
 def _is_busy(query: StreamingQuery) -> bool:

@@ -44,7 +44,7 @@ def newest_first(columns: Iterable[str] = VERSION_ORDER) -> list[Column]:
 
 def newest_versions(log: DataFrame) -> DataFrame:
     """The newest row of each symbol and minute, under the log's own column names."""
-    return first_per_key(log, ["window_start", "symbol"], newest_first())
+    return _with_wide_count(first_per_key(log, ["window_start", "symbol"], newest_first()))
 
 
 def with_business_names(log: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class IncrementalUpdate:
         self.stages = stages_of({*models, *implied} - {"dim_symbols"})
         self.tables = {name: warehouse.table(name) for stage in self.stages for name in stage}
         self.progress: Location = warehouse.location / "_progress" / "+".join(self.tables)
-        self.ledger = Ledger(BatchState(self.progress / "day_summaries"), self._staged)
+        self.ledger = Ledger(BatchState(self.progress / "day_summaries"), warehouse.log)
 
     def run(self, listings: DataFrame | None = None) -> set[date]:
         """Apply all new log files, and return the days that were written.
@@ -115,7 +115,7 @@ class IncrementalUpdate:
         if not change.days:
             return
         with cached(self.ledger.candles(change.days)) as candles:
-            grid = MinuteGrid(candles, change.openings.where(on_days(change.days)), INDICATOR_DAYS)
+            grid = MinuteGrid(candles, change.openings.where(on_days(change.days)), INDICATOR_DAYS, None)
             for stage in self.stages:
                 side_by_side(self.warehouse.spark, partial(self._update, change, grid), stage)
 

@@ -6,7 +6,7 @@ ledger keeps the one-row summaries from which the openings follow. A load theref
 days that it has candles for and those whose opening differs afterwards, and no others.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
@@ -15,10 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY, MINUTE, moment
-from wickwork.operators.gapfill import day_openings, day_summaries, on_the_grid, series_end
+from wickwork.operators.gapfill import (
+    MinuteGrid,
+    day_openings,
+    day_summaries,
+    on_the_grid,
+    series_end,
+)
 from wickwork.operators.rows import stack
 from wickwork.sources.batch_state import BatchState
+from wickwork.sources.candle_log import CandleLog
 from wickwork.sources.tables import on_days
+from wickwork.warehouse.bronze import staged_candles
 from wickwork.warehouse.silver import INDICATOR_DAYS, WARM_UP, grid_candles
 
 SYMBOL_DAY = ("symbol", "trade_date")
@@ -51,10 +59,10 @@ class Calendar:
 
 @dataclass(frozen=True)
 class Ledger:
-    """Keeps the :class:`Calendar` of the staged candles that ``read_staged`` gives by day."""
+    """Keeps the :class:`Calendar` of a log from one batch to the next."""
 
     state: BatchState
-    read_staged: Callable[[Collection[date]], DataFrame]
+    log: CandleLog
 
     def before(self, batch_id: int) -> Calendar | None:
         summaries = self.state.before(batch_id)
@@ -67,9 +75,14 @@ class Ledger:
             summaries = stack([summaries, earlier.summaries.where(~on_days(days))])
         return Calendar(self.state.save(batch_id, summaries.hint("rebalance")))
 
+    def grid(self, calendar: Calendar, days: Collection[date]) -> MinuteGrid:
+        """The series on ``days``, for which no other day's candles are read."""
+        openings = calendar.openings.where(on_days(days))
+        return MinuteGrid(self.candles(days), openings, INDICATOR_DAYS, moment(calendar.end))
+
     def candles(self, days: Collection[date]) -> DataFrame:
         """The candles of ``days`` and of the margin before each."""
-        staged = self.read_staged({*days, *(day - DAY for day in days)})
+        staged = staged_candles(self.log.read_days({*days, *(day - DAY for day in days)}))
         in_margin = on_days(days, f"window_start + INTERVAL {WARM_UP // MINUTE} MINUTES")
         return grid_candles(staged).where(on_days(days, "window_start") | in_margin)
 

@@ -1,12 +1,12 @@
 """Silver models: the unbroken minute series, its indicators and its daily candles."""
 
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import MINUTE, NO_TIME
+from wickwork.functions.clock import MINUTE
 from wickwork.functions.keys import surrogate_key
 from wickwork.operators.gapfill import PRICES, SYMBOL_DAYS, MinuteGrid, on_the_grid
 
@@ -55,16 +55,9 @@ def grid_candles(staged: DataFrame) -> DataFrame:
     )
 
 
-def minute_grid(
-    staged: DataFrame, look_back: timedelta = NO_TIME, look_ahead: timedelta = NO_TIME
-) -> MinuteGrid:
-    """Every symbol's series from its first candle through the market's still-open minute.
-
-    Its days reach far enough that indicators are right ``look_back`` before and ``look_ahead``
-    after each of them.
-    """
-    chunking = replace(INDICATOR_DAYS, before=WARM_UP + look_back, after=look_ahead)
-    return MinuteGrid.of(grid_candles(staged), chunking)
+def minute_grid(staged: DataFrame) -> MinuteGrid:
+    """Every symbol's series from its first candle through the market's still-open minute."""
+    return MinuteGrid.of(grid_candles(staged), INDICATOR_DAYS)
 
 
 def continuous_candles(grid: MinuteGrid) -> DataFrame:
@@ -74,21 +67,41 @@ def continuous_candles(grid: MinuteGrid) -> DataFrame:
 
 def technical_indicators(grid: MinuteGrid) -> DataFrame:
     """The continuous candles with their price change, moving averages and RSI."""
-    return _as_candles(grid, indicator_minutes(grid)).select(*CANDLE_COLUMNS, *INDICATOR_COLUMNS)
+    minutes = _with_indicators(grid.minutes)
+    return _as_candles(grid, minutes).select(*CANDLE_COLUMNS, *INDICATOR_COLUMNS)
+
+
+def traded_minutes(staged: DataFrame, closes_after: Sequence[int] = ()) -> DataFrame:
+    """The :func:`traded_indicators` of the whole series."""
+    chunking = replace(INDICATOR_DAYS, after=max([1, *closes_after]) * MINUTE)
+    return traded_indicators(MinuteGrid.of(grid_candles(staged), chunking), closes_after)
+
+
+def traded_indicators(grid: MinuteGrid, closes_after: Sequence[int] = ()) -> DataFrame:
+    """The indicators of the minutes that are not gap-filled. Long gaps are never generated.
+
+    ``close_after_N`` is the close ``N`` minutes later, and ``trades_go_on`` says whether the next
+    minute has a candle. Both reach as far past midnight as the grid's margin.
+    """
+    in_order = SYMBOL_DAYS.window()
+    ahead = {f"close_after_{n}": F.lead("close_price", n).over(in_order) for n in closes_after}
+    ahead["trades_go_on"] = ~F.lead("is_gap_filled").over(in_order)
+    minutes = _with_indicators(grid.near_candles.withColumns(ahead))
+    return grid.chunking.own_rows(minutes).where("NOT is_gap_filled")
 
 
-def indicator_minutes(grid: MinuteGrid) -> DataFrame:
-    """The grid's minutes with their indicators, margins included.
+def _with_indicators(minutes: DataFrame) -> DataFrame:
+    """Add the indicators to a grid's minutes, margins included.
 
     Frames shrink at the start of a series. RSI rests on plain means, and is 100 without a loss.
     """
-    in_order = grid.chunking.window()
+    in_order = SYMBOL_DAYS.window()
 
     def mean(name: str, minutes: int) -> Column:
         return F.avg(name).over(in_order.rowsBetween(1 - minutes, 0))
 
     return (
-        grid.minutes.withColumn("prev_price", F.lag("close_price").over(in_order))
+        minutes.withColumn("prev_price", F.lag("close_price").over(in_order))
         .selectExpr("*", "close_price - prev_price AS diff")
         .selectExpr("*", "IF(diff > 0, diff, 0) AS gain", "IF(diff < 0, -diff, 0) AS loss")
         .withColumns(
