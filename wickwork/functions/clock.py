@@ -36,6 +36,11 @@ def midnight(value: date) -> datetime:
     return datetime(value.year, value.month, value.day)
 
 
+def interval(span: timedelta) -> str:
+    """``span`` as SQL text."""
+    return f"INTERVAL '{span / SECOND:f}' SECOND"
+
+
 def duration_text(span: timedelta) -> str:
     """``span`` as triggers, windows and watermarks take it."""
     return f"{span // MICROSECOND} microseconds"

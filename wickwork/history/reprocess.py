@@ -14,4 +14,5 @@ def signals_from_messages(messages: DataFrame, listings: DataFrame) -> DataFrame
     # The series read their candles more than once, and the messages should be parsed only once.
     candles = materialize(minute_candles(trades, "event_time", ["message_id"]), "candles")
     grid = silver.minute_grid(candles.withColumnsRenamed(bronze.BUSINESS_NAMES))
-    return gold.technical_analysis(silver.technical_indicators(grid), gold.dim_symbols(listings))
+    indicators = silver.technical_indicators(silver.minute_runs(grid))
+    return gold.technical_analysis(indicators, gold.dim_symbols(listings))

@@ -1,26 +1,20 @@
 """Turn sparse one-minute candles into unbroken series, one symbol-day at a time.
 
 Only the sparse candles are shuffled, together with one opening row per symbol and day that
-brings in the close carried from earlier days. The minutes are generated after that shuffle, so
-the dense series never crosses the network and no group holds more than about a day.
+brings in the close carried from earlier days. No group holds more than about a day.
+
+The series comes as *runs*: a row stands for all minutes from its ``window_start`` through its
+``last_minute``. A gap is spelled out only as far as a moving frame can tell its minutes apart,
+so windows cost as much as there is trading. :func:`unfold` generates the rest at the very end.
 """
 
 from dataclasses import dataclass, replace
-from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import (
-    DAY,
-    MINUTE,
-    column,
-    day_of,
-    duration_text,
-    every,
-    steps,
-    with_floor,
-)
+from wickwork.functions.clock import DAY, MINUTE, column, day_of, every, interval, with_floor
 from wickwork.operators.chunks import Chunking
 from wickwork.operators.rows import stack
 from wickwork.session import shuffle_partitions
@@ -31,8 +25,7 @@ PRICES = ("open_price", "highest_price", "lowest_price", "close_price")
 
 def on_the_grid(candles: DataFrame) -> DataFrame:
     """The candles that have a place in a series: a symbol, and a start on a whole minute."""
-    floored = with_floor(candles, "_minute", "window_start", MINUTE)
-    return floored.where("symbol IS NOT NULL AND window_start = _minute").drop("_minute")
+    return candles.where("symbol IS NOT NULL AND extract(SECOND FROM window_start) = 0")
 
 
 def day_summaries(candles: DataFrame, chunking: Chunking) -> DataFrame:
@@ -40,62 +33,57 @@ def day_summaries(candles: DataFrame, chunking: Chunking) -> DataFrame:
 
     The summarised day starts where its chunk does, that is, with the margin before midnight.
     """
-    length = duration_text(DAY)
-    day = F.window("window_start", length, length, duration_text(-chunking.before % DAY))
-    return (
-        candles.groupBy(day["start"].alias("trade_date"), "symbol")
-        .agg(
-            F.expr("min(window_start) AS first_minute"),
-            F.expr("max(window_start) AS last_real_minute"),
-            F.expr("max_by(close_price, nvl2(close_price, window_start, NULL)) AS last_close"),
-            F.expr("max(end_time) AS end_time"),
-        )
-        .withColumn("trade_date", column("trade_date") + chunking.before)
+    day = day_of(f"window_start + {interval(chunking.before)}")
+    return candles.groupBy(day.alias("trade_date"), "symbol").agg(
+        F.expr("min(window_start) AS first_minute"),
+        F.expr("max(window_start) AS last_real_minute"),
+        F.expr("max_by(close_price, nvl2(close_price, window_start, NULL)) AS last_close"),
+        F.expr("max(end_time) AS end_time"),
     )
 
 
 def series_end(candles: DataFrame) -> DataFrame:
-    """One row with the minute on which all series end: the open one after the newest candle."""
-    return with_floor(candles, "minute", "end_time", MINUTE).selectExpr("max(minute) AS series_end")
+    """The minute on which all series end, the open one after the newest candle, if there is one."""
+    newest = candles.selectExpr("max(end_time) AS series_end")
+    return with_floor(newest, "series_end", "series_end", MINUTE)
 
 
 def day_openings(summaries: DataFrame, end: Column, chunking: Chunking) -> DataFrame:
-    """One row per symbol and day through ``end``: its span of minutes and what is carried in."""
-    by_day = Window.partitionBy("symbol").orderBy("trade_date")
-    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summaries = summaries.withColumns(
-        {
-            "summarised_day": column("trade_date"),
-            "series_start": F.min("first_minute").over(so_far),
-            "last_close": F.last("last_close", ignorenulls=True).over(so_far),
-            "next_day": F.lead("trade_date").over(by_day),
-        }
-    ).withColumn("series_end", end)
-    # A summary opens the days after it, through the next one; a symbol's first also opens its own.
-    first_day = F.when(F.expr("first_minute = series_start"), day_of("series_start")).otherwise(
-        column("summarised_day") + DAY
-    )
-    last_day = F.when(
-        F.expr("series_start <= series_end"), F.least("next_day", day_of("series_end"))
+    """One row per symbol and day through ``end``: its span of minutes and the close carried in."""
+    by_day = "OVER (PARTITION BY symbol ORDER BY trade_date)"
+    history = summaries.select(
+        "symbol",
+        "first_minute",
+        end.alias("series_end"),
+        F.expr("trade_date AS summarised_day"),
+        F.expr(f"min(first_minute) {by_day} AS series_start"),
+        F.expr(f"last(last_close, true) {by_day} AS last_close"),
+        F.expr(f"lead(trade_date) {by_day} AS next_day"),
     )
-    day = column("trade_date")
-    return summaries.withColumn("trade_date", every(DAY, first_day, last_day)).select(
+    # A summary opens the days after it, through the next one; a symbol's first also opens its own.
+    first_day = day_of("IF(first_minute = series_start, series_start, summarised_day + INTERVAL 1 DAY)")
+    last_day = "IF(series_start <= series_end, least(next_day, series_end), NULL)"
+    reach = interval(DAY - MINUTE + chunking.after)
+    return history.withColumn("trade_date", every(DAY, first_day, last_day)).selectExpr(
         "symbol",
         "trade_date",
-        F.greatest("series_start", day - chunking.before).alias("window_start"),
-        F.least("series_end", day + (DAY - MINUTE + chunking.after)).alias("last_minute"),
-        F.expr("IF(trade_date > summarised_day, last_close, NULL) AS close_price"),
-        F.expr("IF(trade_date > summarised_day, last_real_minute, NULL) AS last_real_minute"),
+        f"greatest(series_start, trade_date - {interval(chunking.before)}) AS window_start",
+        f"least(series_end, trade_date + {reach}) AS chunk_end",
+        "IF(trade_date > summarised_day, last_close, NULL) AS close_price",
     )
 
 
+def unfold(runs: DataFrame) -> DataFrame:
+    """One row for each minute of each run."""
+    return runs.withColumn("window_start", every(MINUTE, "window_start", "last_minute"))
+
+
 @dataclass(frozen=True)
 class MinuteGrid:
-    """The unbroken one-minute series of all symbols, as a plan that yields them day by day.
+    """The unbroken one-minute series of all symbols through ``end``, as a plan.
 
-    It covers the symbol-days that have a row in ``openings``. Each day comes with the margins of
-    ``chunking``, so windows over ``chunking.window()`` need no further shuffle. A filter on
-    ``trade_date`` stops the other days from being generated at all.
+    It covers the symbol-days that have a row in ``openings``. A filter on ``trade_date`` stops
+    the other days from being computed at all.
     """
 
     candles: DataFrame
@@ -104,88 +92,69 @@ class MinuteGrid:
     end: Column
 
     @classmethod
-    def of(cls, candles: DataFrame, chunking: Chunking = SYMBOL_DAYS) -> "MinuteGrid":
+    def of(cls, candles: DataFrame, chunking: Chunking = SYMBOL_DAYS) -> Self:
         """The whole series of ``candles``, which must be :func:`on_the_grid`, one per minute."""
         end = series_end(candles).scalar()
         openings = day_openings(day_summaries(candles, chunking), end, chunking)
         return cls(candles, openings, chunking, end)
 
-    def since(self, time: Column) -> "MinuteGrid":
+    def since(self, time: Column) -> Self:
         """The days from that of ``time`` on, and in any case the last, which every symbol has."""
-        is_recent = column("trade_date") >= day_of(F.least(time, self.end))
-        return replace(self, openings=self.openings.where(is_recent))
+        first_day = day_of(F.least(time, self.end))
+        return replace(
+            self,
+            candles=self.candles.where(column("window_start") >= first_day - self.chunking.before),
+            openings=self.openings.where(column("trade_date") >= first_day),
+        )
 
-    def only(self, symbol_days: DataFrame) -> "MinuteGrid":
+    def only(self, symbol_days: DataFrame) -> Self:
         """The part of the grid named by the ``(symbol, trade_date)`` rows."""
-        openings = self.openings.join(symbol_days, ["symbol", "trade_date"], "left_semi")
+        openings = self.openings.join(symbol_days, ["symbol", "trade_date"], "semi")
         return replace(self, openings=openings)
 
-    @cached_property
-    def minutes(self) -> DataFrame:
-        """Every minute, margins included. A minute without a candle holds the carried close."""
-        return self._expand(every(MINUTE, "window_start", "last_minute"))
+    def runs(self) -> DataFrame:
+        """The runs of each day and its margins. A minute without a candle holds the carried close.
 
-    @cached_property
-    def near_candles(self) -> DataFrame:
-        """Like :attr:`minutes`, but only as far around each candle as the margins are wide.
-
-        Frames that count rows back or ahead from a candle find the same minutes as there.
-        """
-        chunking = self.chunking
-        head_end = F.least("last_minute", column("window_start") + chunking.after)
-        next_start = F.coalesce("next_start", column("last_minute") + (chunking.before + MINUTE))
-        tail_start = F.greatest(head_end + MINUTE, next_start - chunking.before)
-        head, tail = steps(MINUTE, "window_start", head_end), steps(MINUTE, tail_start, "last_minute")
-        return self._expand(F.explode(F.concat(head, tail)))
-
-    @cached_property
-    def outline(self) -> DataFrame:
-        """Like :attr:`minutes`, but with only the last minute of each gap within a day.
-
-        That is enough for a day's first, last, highest and lowest price and for its totals.
+        Windows over ``chunking.window()`` need no further shuffle, and frames that count rows are
+        exact as far back as the margin reaches, and as far ahead from a candle.
         """
-        first = "greatest(window_start, trade_date)"
-        ends = f"IF({first} = last_minute, array(last_minute), array({first}, last_minute))"
-        return self._expand(F.expr(f"explode(IF({first} <= last_minute, {ends}, NULL))"))
-
-    def _stretches(self) -> DataFrame:
-        """Each opening and candle with ``last_minute``, the last one before the next candle."""
-        real = self.chunking.spread(self.candles.drop("end_time")).selectExpr(
-            "*", "true AS is_real", "window_start AS last_real_minute"
-        )
-        rows = stack([real, self.openings])
-        # The rows multiply after this shuffle, so it must not be coalesced by its input's size.
-        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "trade_date", "symbol")
-        in_order = self.chunking.window().orderBy("window_start", F.asc_nulls_first("is_real"))
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            rows.withColumns(
-                {
-                    "carried_close": F.last("close_price", ignorenulls=True).over(so_far),
-                    "last_minute": F.max("last_minute").over(so_far),
-                    "next_start": F.lead("window_start").over(in_order),
-                }
-            )
-            .where("last_minute IS NOT NULL")
-            .withColumn("last_minute", F.expr("least(next_start - INTERVAL 1 MINUTE, last_minute)"))
-        )
+        depth = interval(max(self.chunking.before, self.chunking.after, MINUTE))
+        last_spelled = f"least(stretch_end, window_start + {depth})"
+        is_candle = "chunk_end IS NULL AND minute = window_start"
 
-    def _expand(self, minutes: Column) -> DataFrame:
         def own(name: str, otherwise: str) -> str:
-            return f"coalesce(IF(is_gap_filled, NULL, {name}), {otherwise}) AS {name}"
+            return f"coalesce(IF({is_candle}, {name}, NULL), {otherwise}) AS {name}"
 
         return (
             self._stretches()
-            .withColumn("minute", minutes)
-            .selectExpr("*", "is_real IS NULL OR minute > window_start AS is_gap_filled")
+            .withColumn("minute", every(MINUTE, "window_start", last_spelled))
             .selectExpr(
                 "symbol",
                 "trade_date",
                 "minute AS window_start",
-                "is_gap_filled",
+                f"IF(minute = {last_spelled}, stretch_end, minute) AS last_minute",
+                f"NOT ({is_candle}) AS is_gap_filled",
                 *[own(price, "carried_close") for price in PRICES],
                 own("trade_volume", "0D"),
                 own("total_trades", "0L"),
-                "last_real_minute",
             )
         )
+
+    def _stretches(self) -> DataFrame:
+        """Each opening and candle with ``stretch_end``, the last minute before the next candle."""
+        rows = stack([self.chunking.spread(self.candles), self.openings])
+        # The rows multiply after this shuffle, so it must not be coalesced by its input's size.
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "trade_date", "symbol")
+        opening_first = self.chunking.window().orderBy("window_start", F.asc_nulls_last("chunk_end"))
+        so_far = opening_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return (
+            rows.withColumns(
+                {
+                    "carried_close": F.last("close_price", ignorenulls=True).over(so_far),
+                    "day_end": F.max("chunk_end").over(so_far),
+                    "next_start": F.lead("window_start").over(opening_first),
+                }
+            )
+            .where("day_end IS NOT NULL")
+            .selectExpr("*", "least(next_start - INTERVAL 1 MINUTE, day_end) AS stretch_end")
+        )

@@ -16,6 +16,10 @@ def grid(spark: SparkSession, data_dir: str) -> MinuteGrid:
     return silver.minute_grid(staged(spark, data_dir))
 
 
+def runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.minute_runs(grid(spark, data_dir))
+
+
 def symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.dim_symbols(read_table(spark, data_dir, "symbol_listings"))
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY, HOUR, MINUTE, moment
 from wickwork.plans import inputs
@@ -15,7 +16,7 @@ from wickwork.warehouse import gold, silver
 def report_market_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current mood of the market."""
     grid = inputs.grid(spark, data_dir)
-    indicators = silver.technical_indicators(grid.since(grid.end))
+    indicators = silver.technical_indicators(silver.minute_runs(grid.since(grid.end)))
     return panels.market_sentiment(gold.market_breadth(indicators))
 
 
@@ -26,7 +27,7 @@ def report_market_series(
     end: datetime = DASHBOARD_END,
 ) -> DataFrame:
     """Leader dominance, market breadth and total turnover over a time range."""
-    indicators = silver.technical_indicators(inputs.grid(spark, data_dir))
+    indicators = silver.technical_indicators(inputs.runs(spark, data_dir))
     return panels.market_series(gold.market_breadth(indicators), start, end)
 
 
@@ -34,7 +35,8 @@ def report_data_lag(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, symbol: str | None = None
 ) -> DataFrame:
     """How old each symbol's newest candle is."""
-    return panels.data_lag(inputs.grid(spark, data_dir).outline, now, symbol)
+    last_of_each_run = inputs.runs(spark, data_dir).withColumn("window_start", F.col("last_minute"))
+    return panels.data_lag(last_of_each_run, now, symbol)
 
 
 def report_completeness(
@@ -42,7 +44,7 @@ def report_completeness(
 ) -> DataFrame:
     """How many candles each symbol has for the last hour, against a target of 60."""
     grid = inputs.grid(spark, data_dir).since(moment(now - HOUR))
-    return panels.completeness(silver.continuous_candles(grid), now, symbol)
+    return panels.completeness(silver.continuous_candles(silver.minute_runs(grid)), now, symbol)
 
 
 def report_price_action(
@@ -53,14 +55,15 @@ def report_price_action(
     symbol: str | None = None,
 ) -> DataFrame:
     """Candlesticks with volume, moving averages and RSI over a time range."""
-    indicators = silver.technical_indicators(inputs.grid(spark, data_dir))
+    indicators = silver.technical_indicators(inputs.runs(spark, data_dir))
     return panels.price_action(indicators, start, end, symbol)
 
 
 def report_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed symbols ranked by their weekly return on the latest day."""
     grid = inputs.grid(spark, data_dir)
-    daily = silver.daily_candles(grid.since(grid.end - gold.PERFORMANCE_MEMORY_DAYS * DAY).outline)
+    recent = silver.minute_runs(grid.since(grid.end - gold.PERFORMANCE_MEMORY_DAYS * DAY))
+    daily = silver.daily_candles(recent)
     performance = gold.periodic_performance(daily, inputs.symbols(spark, data_dir))
     return panels.top_movers(materialize(performance, "performance"))
 
@@ -68,7 +71,7 @@ def report_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_live_signals(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
     """Each symbol's ten newest trade signals."""
     grid = inputs.grid(spark, data_dir)
-    recent = grid.since(grid.end - panels.LIVE_SIGNAL_ROWS * MINUTE)
+    recent = silver.minute_runs(grid.since(grid.end - panels.LIVE_SIGNAL_ROWS * MINUTE))
     return panels.live_signals(gold.with_signals(silver.technical_indicators(recent)), symbol)
 
 

@@ -1,20 +1,22 @@
 """The warehouse models, and the jobs that store, update, check and export them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork import schemas
-from wickwork.operators.gapfill import MinuteGrid
+from wickwork.functions.clock import DAY
 from wickwork.operators.rows import stack
+from wickwork.plans import inputs
 from wickwork.plans.defaults import EXPORT_DAY, LOAD_CUTS
-from wickwork.session import cached, materialize, scratch_folder
+from wickwork.session import materialize, scratch_folder
 from wickwork.sources.csv_files import read_csv
 from wickwork.sources.dataset import read_table
 from wickwork.sources.layers import ViewLayer
 from wickwork.sources.replay import loads_cut_at
+from wickwork.sources.tables import on_days
 from wickwork.warehouse import bronze, export, gold, quality, refresh, serving, silver
 from wickwork.warehouse.incremental import IncrementalUpdate
 from wickwork.warehouse.models import GOLD_MODELS, STORED_MODELS, Blueprint, Warehouse, describe
@@ -32,17 +34,17 @@ def candles_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver model: every symbol's unbroken minute series, with the last close through gaps."""
-    return silver.continuous_candles(_grid(spark, data_dir))
+    return silver.continuous_candles(inputs.runs(spark, data_dir))
 
 
 def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver model: price changes, moving averages and RSI of every symbol and minute."""
-    return silver.technical_indicators(_grid(spark, data_dir))
+    return silver.technical_indicators(inputs.runs(spark, data_dir))
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver model: daily candles with their intraday volatility."""
-    return silver.daily_candles(_grid(spark, data_dir).outline)
+    return silver.daily_candles(inputs.runs(spark, data_dir))
 
 
 def dim_symbols(spark: SparkSession, data_dir: str, listings_csv: str | None = None) -> DataFrame:
@@ -51,12 +53,13 @@ def dim_symbols(spark: SparkSession, data_dir: str, listings_csv: str | None = N
         listings = read_csv(spark, listings_csv, schemas.SYMBOL_LISTINGS, header=True)
     else:
         listings = read_table(spark, data_dir, "symbol_listings")
-    return _new_warehouse(spark).table("dim_symbols").overwrite(gold.dim_symbols(listings)).read()
+    return _new_warehouse(spark).store_symbols(listings).symbols()
 
 
 def technical_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold mart: every minute with its symbol's attributes, signals and recommendation."""
-    return _blueprint(spark, data_dir).build("technical_analysis")
+    indicators = technical_indicators(spark, data_dir)
+    return gold.technical_analysis(indicators, inputs.symbols(spark, data_dir))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,8 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def periodic_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold mart: returns, volatility and liquidity of every listed symbol and day."""
-    return _blueprint(spark, data_dir).build("periodic_performance")
+    daily = daily_candles(spark, data_dir)
+    return gold.periodic_performance(daily, inputs.symbols(spark, data_dir))
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +85,10 @@ def warehouse_incremental_run(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = LOAD_CUTS
 ) -> DataFrame:
     """Feed the log to a warehouse in loads, and update, check and describe it after each."""
-    warehouse = _new_warehouse(spark)
-    update = IncrementalUpdate(warehouse)
-    listings = read_table(spark, data_dir, "symbol_listings")
+    update = IncrementalUpdate(_listed_warehouse(spark, data_dir))
     descriptions = []
-    for load_no, load in enumerate(_loads(spark, data_dir, cuts), start=1):
-        warehouse.log.append(load)
-        update.check(update.run(listings))
+    for load_no, written_days in enumerate(_run_in_loads(update, data_dir, cuts), start=1):
+        update.check(written_days)
         described = describe(update.models()).select(F.lit(load_no).alias("load_no"), "*")
         descriptions.append(materialize(described, "description"))
     return stack(descriptions)
@@ -95,61 +96,58 @@ def warehouse_incremental_run(
 
 def upsert_continuous_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored minute series after the log has been merged into it load by load."""
-    return _merged_in_loads(spark, data_dir, "continuous_candles")
+    return _merged_in_loads(_new_warehouse(spark), data_dir, "continuous_candles")
 
 
 def upsert_technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored indicators after the log has been merged into them load by load."""
-    return _merged_in_loads(spark, data_dir, "technical_indicators")
+    return _merged_in_loads(_new_warehouse(spark), data_dir, "technical_indicators")
 
 
 def upsert_daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily candles after the log has been merged into them load by load."""
-    return _merged_in_loads(spark, data_dir, "daily_candles")
+    return _merged_in_loads(_new_warehouse(spark), data_dir, "daily_candles")
 
 
 def upsert_technical_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored signal mart after the log has been merged into it load by load."""
-    listings = read_table(spark, data_dir, "symbol_listings")
-    return _merged_in_loads(spark, data_dir, "technical_analysis", listings)
+    return _merged_in_loads(_listed_warehouse(spark, data_dir), data_dir, "technical_analysis")
 
 
 def upsert_market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored breadth mart after the log has been merged into it load by load."""
-    return _merged_in_loads(spark, data_dir, "market_breadth")
+    return _merged_in_loads(_new_warehouse(spark), data_dir, "market_breadth")
 
 
 def upsert_periodic_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored performance mart after the log has been merged into it load by load."""
-    listings = read_table(spark, data_dir, "symbol_listings")
-    return _merged_in_loads(spark, data_dir, "periodic_performance", listings)
+    return _merged_in_loads(_listed_warehouse(spark, data_dir), data_dir, "periodic_performance")
 
 
 def warehouse_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all declared checks on the eight models and count the failures of each."""
-    with cached(staged_candles(spark, data_dir)) as staged:
-        listings = read_table(spark, data_dir, "symbol_listings")
-        blueprint = Blueprint(silver.minute_grid(staged), listings)
-        models = {name: blueprint.build(name) for name in STORED_MODELS}
-        return quality.check_models({"staged_candles": staged} | models).results
+    runs = materialize(inputs.runs(spark, data_dir), "minute-runs")
+    blueprint = Blueprint(runs, inputs.symbols(spark, data_dir))
+    models = {name: blueprint.build(name) for name in STORED_MODELS}
+    return quality.check_models({"staged_candles": inputs.staged(spark, data_dir)} | models).results
 
 
 def quality_failing_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze candles that break a declared check, once for each check."""
-    return quality.failing_candles(staged_candles(spark, data_dir))
+    return quality.failing_candles(inputs.staged(spark, data_dir))
 
 
 def gold_daily_export(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Export one day of every gold table as CSV, and count what the files hold."""
     lake = scratch_folder(spark, "lake")
-    snapshots = export.export_layer(_gold_views(spark, data_dir, GOLD_MODELS), lake, day)
+    snapshots = export.export_layer(_gold_views(spark, data_dir, GOLD_MODELS, day), lake, day)
     return export.describe_snapshots(lake, snapshots)
 
 
 def gold_snapshot_restore(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Export one day of the signal mart as CSV, and load it back as a typed table."""
     lake, mart = scratch_folder(spark, "lake"), "technical_analysis"
-    layer = _gold_views(spark, data_dir, [mart])
+    layer = _gold_views(spark, data_dir, [mart], day)
     export.export_table(layer, mart, lake, day)
     return export.restore_table(lake, day, layer.name, mart, layer.read(mart).schema)
 
@@ -162,38 +160,37 @@ def serving_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.describe_days({name: stored[name] for name in serving.MARTS})
 
 
-def _grid(spark: SparkSession, data_dir: str) -> MinuteGrid:
-    return silver.minute_grid(bronze.staged_candles(read_table(spark, data_dir, "candles_log")))
-
-
-def _blueprint(spark: SparkSession, data_dir: str) -> Blueprint:
-    return Blueprint(_grid(spark, data_dir), read_table(spark, data_dir, "symbol_listings"))
-
-
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(scratch_folder(spark, "warehouse"))
 
 
-def _gold_views(spark: SparkSession, data_dir: str, models: Collection[str]) -> ViewLayer:
-    """The gold layer as views, from which an export computes no other day than its own."""
-    layer, blueprint = ViewLayer(spark, "gold"), _blueprint(spark, data_dir)
+def _listed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    return _new_warehouse(spark).store_symbols(read_table(spark, data_dir, "symbol_listings"))
+
+
+def _gold_views(
+    spark: SparkSession, data_dir: str, models: Collection[str], day: date
+) -> ViewLayer:
+    """The gold layer as views, over the days on which its rows of ``day`` depend."""
+    days = [day - distance * DAY for distance in range(gold.PERFORMANCE_MEMORY_DAYS + 1)]
+    needed = on_days(days if "periodic_performance" in models else [day])
+    runs = materialize(inputs.runs(spark, data_dir).where(needed), "minute-runs")
+    layer, blueprint = ViewLayer(spark, "gold"), Blueprint(runs, inputs.symbols(spark, data_dir))
     for name in models:
         layer.expose(name, blueprint.build(name))
     return layer
 
 
-def _loads(spark: SparkSession, data_dir: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    return loads_cut_at(read_table(spark, data_dir, "candles_log"), "updated_at", cuts)
+def _run_in_loads(
+    update: IncrementalUpdate, data_dir: str, cuts: Sequence[datetime]
+) -> Iterator[set[date]]:
+    """Append one load to the raw log at each step, run the update and yield the written days."""
+    log = read_table(update.warehouse.spark, data_dir, "candles_log")
+    for load in loads_cut_at(log, "updated_at", cuts):
+        update.warehouse.log.append(load)
+        yield update.run()
 
 
-def _merged_in_loads(
-    spark: SparkSession, data_dir: str, model: str, listings: DataFrame | None = None
-) -> DataFrame:
-    warehouse = _new_warehouse(spark)
-    if listings is not None:
-        warehouse.table("dim_symbols").overwrite(gold.dim_symbols(listings))
-    update = IncrementalUpdate(warehouse, [model])
-    for load in _loads(spark, data_dir, LOAD_CUTS):
-        warehouse.log.append(load)
-        update.run()
+def _merged_in_loads(warehouse: Warehouse, data_dir: str, model: str) -> DataFrame:
+    list(_run_in_loads(IncrementalUpdate(warehouse, [model]), data_dir, LOAD_CUTS))
     return warehouse.table(model).read()

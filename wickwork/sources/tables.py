@@ -6,16 +6,19 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wickwork.operators.rows import first_per_key, no_rows, stack
+from wickwork.operators.rows import no_rows, stack
+from wickwork.session import settings
 from wickwork.sources.files import Location
 
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Creating a file takes time however small it is, so few rows are no reason for few tasks.
+_WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 Day = date | None
 
@@ -84,14 +87,12 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Replace the whole table. It exists again only once the write has finished."""
-        writer = self._writer(self._lay_out(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.location.path)
+        self._write(self._lay_out(rows), "overwrite", partitionOverwriteMode="static")
         self._declare(rows.schema)
         return self
 
     def append(self, rows: DataFrame) -> Self:
-        self.create(rows.schema)
-        self._writer(self._lay_out(rows)).mode("append").save(self.location.path)
+        self.create(rows.schema)._write(self._lay_out(rows), "append")
         return self
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
@@ -106,8 +107,8 @@ class ParquetTable:
         ``laid_out`` rows are already spread over the tasks as their files should be.
         """
         self.create(rows.schema)
-        writer = self._writer(rows if laid_out else self._lay_out(rows))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.location.path)
+        rows = rows if laid_out else self._lay_out(rows)
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         return self
 
     def _declare(self, schema: StructType) -> None:
@@ -117,10 +118,12 @@ class ParquetTable:
         """Gather small partitions into few files and split large ones over several tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.write.format("parquet").partitionBy(*self.partition_by)
+        writer = rows.write.partitionBy(*self.partition_by).mode(mode).options(**options)
+        with settings(self.spark, _WRITE_ON_ALL_CORES if self.partition_by else {}):
+            writer.parquet(self.location.path)
 
 
 @dataclass(frozen=True)
@@ -146,11 +149,18 @@ class DailyTable(ParquetTable):
     ) -> DataFrame:
         """The content of ``days`` once ``rows``, which all lie on them, replace rows of their key.
 
-        With ``prefer``, the row that comes first in that order stays, whether stored or new.
+        With ``prefer``, the row that comes first in that order stays, whether stored or new. The
+        one shuffle that brings a key's rows together also lays the result out for writing.
         """
         both = stack([rows.withColumn("_is_new", F.lit(True)), self.read_days(days)])
-        order = [*prefer, F.desc_nulls_last("_is_new")]
-        return first_per_key(both, self.key, order).drop("_is_new")
+        by_key = Window.partitionBy(*dict.fromkeys(["trade_date", *self.sort_by, *self.key]))
+        has_better = F.lag(F.lit(True)).over(by_key.orderBy(*prefer, F.desc_nulls_last("_is_new")))
+        return (
+            both.repartitionByRange("trade_date", *self.sort_by[:1])
+            .withColumn("_has_better", has_better)
+            .where("_has_better IS NULL")
+            .select(rows.columns)
+        )
 
     def merge(self, rows: DataFrame, days: Collection[Day]) -> Self:
         """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is.
@@ -158,7 +168,9 @@ class DailyTable(ParquetTable):
         A crash while the new files are moved into place can lose a day, so an interrupted merge
         is repeated with :meth:`rebuild_days`.
         """
-        return self.replace_partitions(self.merged(rows, days) if self.days() & set(days) else rows)
+        if self.days().isdisjoint(days):
+            return self.replace_partitions(rows)
+        return self.replace_partitions(self.merged(rows, days), laid_out=True)
 
     def rebuild_days(self, rows: DataFrame, days: Collection[Day]) -> Self:
         """Make ``rows`` the whole content of ``days``, whatever state those were left in."""
@@ -169,8 +181,8 @@ class DailyTable(ParquetTable):
             nothing.write.mode("overwrite").parquet((self.location / _folder(day)).path)
         return self
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        return super()._lay_out(rows.withColumn("trade_date", F.expr("date(trade_date)")))
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        super()._write(rows.withColumn("trade_date", F.expr("date(trade_date)")), mode, **options)
 
 
 def _folder(day: Day) -> str:

@@ -31,9 +31,10 @@ def start_dedup(
     keeps the earliest and collapses the copies first. It is passed on in the batch that brought it.
     """
     trades = accepted_trades(classify_messages(messages), "feed", "trade_no", "received_at")
-    arrival = "current_timestamp() AS batch_time, received_at, message_id"
+    arrival = "batch_time, received_at, message_id"
     firsts = (
-        trades.groupBy("trade_no", "feed", "symbol", F.expr("nvl2(trade_no, NULL, message_id)"))
+        trades.withColumn("batch_time", F.current_timestamp())
+        .groupBy("trade_no", "feed", "symbol", F.expr("nvl2(trade_no, NULL, message_id)"))
         .agg(F.expr(f"min(struct({arrival}, price, quantity, event_time)) AS first"))
         .where("first.batch_time = current_timestamp()")
         .select(

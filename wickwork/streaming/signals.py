@@ -65,7 +65,8 @@ class LiveSignals:
 
         last_days = _last_trading_days(summaries, calendar)
         grid = ledger.grid(calendar, distinct_days(last_days)).only(last_days)
-        newest = first_per_key(silver.traded_indicators(grid), ["symbol"], [F.desc("window_start")])
+        traded = silver.minute_runs(grid).where("NOT is_gap_filled")
+        newest = first_per_key(traded, ["symbol"], [F.desc("window_start")])
         signals = self.emitted.write(gold.with_signals(newest).select(SIGNALS.names), batch_id)
         self._current.save(batch_id, stack([signals, *unchanged]).hint("rebalance"))
 

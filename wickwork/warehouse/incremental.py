@@ -1,7 +1,7 @@
 """The scheduled update: merge what is new in the raw log into the stored models.
 
 After every run each table equals a full refresh over all rows that have arrived, however old the
-minutes that they touch. Only the changed symbol-days are computed and only their days rewritten.
+minutes that they touch. Only the changed symbol-days are merged and only their days rewritten.
 The log is read as a stream, whose checkpoint remembers which files are done.
 """
 
@@ -13,26 +13,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wickwork.functions.clock import DAY
-from wickwork.operators.gapfill import MinuteGrid
-from wickwork.operators.rows import stack
-from wickwork.session import cached, side_by_side
+from wickwork.session import side_by_side
 from wickwork.sources.batch_state import BatchState
-from wickwork.sources.files import Location
 from wickwork.sources.tables import ParquetTable, distinct_days, on_days
 from wickwork.streaming.jobs import UNTIL_CAUGHT_UP, start_job
-from wickwork.warehouse import bronze, gold
-from wickwork.warehouse.ledger import SYMBOL_DAY, Ledger, touched_days
+from wickwork.warehouse import bronze, gold, silver
+from wickwork.warehouse.ledger import SYMBOL_DAY, Calendar, Ledger, touched_days
 from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, stages_of
 from wickwork.warehouse.quality import QualityReport, check_models
-from wickwork.warehouse.silver import INDICATOR_DAYS, minute_grid
 
 
 @dataclass(frozen=True)
 class Change:
     """What a load affects. Without ``symbol_days``, the ``days`` are rebuilt for all symbols."""
 
+    calendar: Calendar
     days: set[date]
-    openings: DataFrame
     symbol_days: DataFrame | None = None
 
 
@@ -48,17 +44,11 @@ class IncrementalUpdate:
         self.warehouse = warehouse
         self.stages = stages_of({*models, *implied} - {"dim_symbols"})
         self.tables = {name: warehouse.table(name) for stage in self.stages for name in stage}
-        self.progress: Location = warehouse.location / "_progress" / "+".join(self.tables)
+        self.progress = warehouse.location / "progress" / "-".join(self.tables)
         self.ledger = Ledger(BatchState(self.progress / "day_summaries"), warehouse.log)
 
-    def run(self, listings: DataFrame | None = None) -> set[date]:
-        """Apply all new log files, and return the days that were written.
-
-        ``listings`` replaces the symbol dimension, which the marts with symbol attributes need.
-        """
-        if listings is not None:
-            symbols = gold.dim_symbols(self.warehouse.load_listings(listings))
-            self.warehouse.table("dim_symbols").overwrite(symbols)
+    def run(self) -> set[date]:
+        """Apply all new log files, and return the days that were written."""
         log = self.warehouse.log.create()
         if self.ledger.state.latest_batch() is not None:
             self._create_missing_tables()
@@ -66,8 +56,10 @@ class IncrementalUpdate:
 
         def apply_load(versions: DataFrame, batch_id: int) -> None:
             change = self._assess(versions, batch_id)
-            self._apply(change)
-            written.update(change.days)
+            if change.days:
+                update = partial(self._update, change, self._runs(change))
+                for stage in self.stages:
+                    written.update(*side_by_side(self.warehouse.spark, update, stage))
 
         writer = log.read_stream().writeStream.foreachBatch(apply_load)
         start_job(self.progress, UNTIL_CAUGHT_UP, loads=writer).wait()
@@ -76,21 +68,19 @@ class IncrementalUpdate:
 
     def check(self, days: Collection[date]) -> QualityReport:
         """Run the quality checks on ``days``. Every key holds its day, so none can span two."""
-        models = {name: table.read_days(days) for name, table in self.tables.items()}
-        return check_models(models | self._dimension() | {"staged_candles": self._staged({*days, None})})
+        staged = bronze.staged_candles(self.warehouse.log.read_days({*days, None}))
+        tables = {name: table.read_days(days) for name, table in self.tables.items()}
+        return check_models(self._with_sources(staged, tables))
 
     def models(self) -> dict[str, DataFrame]:
         """The bronze view and the tables as they are now."""
         staged = bronze.expose_staged_candles(self.warehouse.log.read())
         tables = {name: table.read() for name, table in self.tables.items()}
-        return {"staged_candles": staged} | tables | self._dimension()
-
-    def _dimension(self) -> dict[str, DataFrame]:
-        table = self.warehouse.table("dim_symbols")
-        return {"dim_symbols": table.read()} if table.exists() else {}
+        return self._with_sources(staged, tables)
 
-    def _staged(self, days: Collection[date | None]) -> DataFrame:
-        return bronze.staged_candles(self.warehouse.log.read_days(days))
+    def _with_sources(self, staged: DataFrame, tables: dict) -> dict[str, DataFrame]:
+        symbols = self.warehouse.symbols()
+        return {"staged_candles": staged} | tables | ({"dim_symbols": symbols} if symbols else {})
 
     def _assess(self, versions: DataFrame, batch_id: int) -> Change:
         """Bring the ledger up to date with a load, and find out what the load changes."""
@@ -103,57 +93,48 @@ class IncrementalUpdate:
         calendar = self.ledger.advance(batch_id, distinct_days(touched))
         if earlier is None:
             stale = {day for table in self.tables.values() for day in table.days()}
-            return Change(distinct_days(calendar.openings) | stale, calendar.openings)
+            return Change(calendar, calendar.days() | stale)
 
-        changed = stack([calendar.days_that_differ(earlier), touched]).distinct()
+        changed = calendar.changed_since(earlier, touched)
         changed = ParquetTable(self.progress / "changed_days").overwrite(changed).read()
         # A merge can neither remove minutes nor trust days whose last rewrite broke off.
         can_merge = not is_repeat and not calendar.ends_before(earlier)
-        return Change(distinct_days(changed), calendar.openings, changed if can_merge else None)
-
-    def _apply(self, change: Change) -> None:
-        if not change.days:
-            return
-        with cached(self.ledger.candles(change.days)) as candles:
-            grid = MinuteGrid(candles, change.openings.where(on_days(change.days)), INDICATOR_DAYS, None)
-            for stage in self.stages:
-                side_by_side(self.warehouse.spark, partial(self._update, change, grid), stage)
-
-    def _update(self, change: Change, grid: MinuteGrid, name: str) -> None:
-        days = input_days = change.days
-        symbol_days = change.symbol_days
-        if name == "market_breadth":
-            symbol_days = None
-        elif name == "periodic_performance":
-            reach = range(gold.PERFORMANCE_MEMORY_DAYS + 1)
-            days = _shifted(days, reach) & self.tables["daily_candles"].days()
-            input_days = _shifted(days, (-distance for distance in reach))
-            symbol_days = None
-
-        def read(upstream: str) -> DataFrame:
-            rows = self.tables[upstream].read_days(input_days)
-            if symbol_days is None:
-                return rows
-            return rows.join(symbol_days, list(SYMBOL_DAY), "left_semi")
-
-        stored = {upstream: partial(read, upstream) for upstream in self.tables}
-        grid = grid if symbol_days is None else grid.only(symbol_days)
-        rows = self._blueprint(grid, stored).build(name).where(on_days(days))
-        if change.symbol_days is None:
-            self.tables[name].rebuild_days(rows, days)
+        return Change(calendar, distinct_days(changed), changed if can_merge else None)
+
+    def _runs(self, change: Change) -> DataFrame:
+        """The series that all models are updated from. Breadth needs every symbol of a day."""
+        grid = self.ledger.grid(change.calendar, change.days)
+        if change.symbol_days and "market_breadth" not in self.tables:
+            grid = grid.only(change.symbol_days)
+        return ParquetTable(self.progress / "runs").overwrite(silver.minute_runs(grid)).read()
+
+    def _update(self, change: Change, runs: DataFrame, name: str) -> set[date]:
+        """Bring one table up to date, and return the days that were written."""
+        days = change.days
+        if name == "periodic_performance":
+            daily, reach = self.tables["daily_candles"], range(gold.PERFORMANCE_MEMORY_DAYS + 1)
+            days = _shifted(days, reach) & daily.days()
+            history = daily.read_days(_shifted(days, (-distance for distance in reach)))
+            rows = gold.periodic_performance(history, self.warehouse.symbols()).where(on_days(days))
         else:
+            if change.symbol_days and "market_breadth" in self.tables.keys() - {name}:
+                runs = runs.join(change.symbol_days, list(SYMBOL_DAY), "semi")
+            rows = self._blueprint(runs).build(name)
+        if change.symbol_days:
             self.tables[name].merge(rows, days)
+        else:
+            self.tables[name].rebuild_days(rows, days)
+        return days
 
     def _create_missing_tables(self) -> None:
         """Build from the whole log any table that no load has written or that was lost."""
         for name, table in self.tables.items():
             if not table.exists():
-                grid = minute_grid(bronze.staged_candles(self.warehouse.log.read()))
-                table.overwrite(self._blueprint(grid, {}).build(name))
+                grid = silver.minute_grid(bronze.staged_candles(self.warehouse.log.read()))
+                table.overwrite(self._blueprint(silver.minute_runs(grid)).build(name))
 
-    def _blueprint(self, grid: MinuteGrid, stored: dict) -> Blueprint:
-        stored = stored | {"dim_symbols": self.warehouse.table("dim_symbols").read}
-        return Blueprint(grid, None, self.warehouse.leader, stored)
+    def _blueprint(self, runs: DataFrame) -> Blueprint:
+        return Blueprint(runs, self.warehouse.symbols(), self.warehouse.leader)
 
 
 def _shifted(days: Collection[date], distances: Iterable[int]) -> set[date]:

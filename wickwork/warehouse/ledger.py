@@ -10,18 +10,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from wickwork.functions.clock import DAY, MINUTE, moment
-from wickwork.operators.gapfill import (
-    MinuteGrid,
-    day_openings,
-    day_summaries,
-    on_the_grid,
-    series_end,
-)
+from pyspark.sql import DataFrame, Row
+
+from wickwork.functions.clock import DAY, interval, moment
+from wickwork.operators.gapfill import MinuteGrid, day_openings, day_summaries, on_the_grid
 from wickwork.operators.rows import stack
 from wickwork.sources.batch_state import BatchState
 from wickwork.sources.candle_log import CandleLog
@@ -39,22 +33,34 @@ class Calendar:
     summaries: DataFrame
 
     @cached_property
+    def _extent(self) -> Row:
+        return self.summaries.selectExpr("min(first_minute) AS start", "max(end_time) AS end").first()
+
+    @property
     def end(self) -> datetime | None:
-        return series_end(self.summaries).first()[0]
+        """The minute on which all series end."""
+        return self._extent.end and self._extent.end.replace(second=0, microsecond=0)
+
+    def days(self) -> set[date]:
+        """The days from the start of the oldest series through their common end."""
+        if self.end is None:
+            return set()
+        first = self._extent.start.date()
+        return {first + distance * DAY for distance in range((self.end.date() - first).days + 1)}
 
     @cached_property
     def openings(self) -> DataFrame:
         return day_openings(self.summaries, moment(self.end), INDICATOR_DAYS)
 
-    def ends_before(self, other: "Calendar") -> bool:
+    def ends_before(self, other: Self) -> bool:
         """Whether the series are shorter, as when a correction withdraws the newest end time."""
         return other.end is not None and (self.end is None or self.end < other.end)
 
-    def days_that_differ(self, other: "Calendar") -> DataFrame:
-        """The symbol-days that open differently here and there, or that only one side has."""
-        both = stack([self.openings, other.openings]).drop("last_real_minute")
-        sides = both.groupBy(*both.columns).agg(F.expr("count(*) AS sides"))
-        return sides.where("sides = 1").select(*SYMBOL_DAY)
+    def changed_since(self, earlier: Self, touched: DataFrame) -> DataFrame:
+        """The ``touched`` symbol-days, and those that open differently or on one side only."""
+        both = self.openings.union(earlier.openings)
+        unmatched = both.groupBy(*both.columns).count().where("count = 1")
+        return unmatched.select(*SYMBOL_DAY).union(touched).distinct()
 
 
 @dataclass(frozen=True)
@@ -83,7 +89,7 @@ class Ledger:
     def candles(self, days: Collection[date]) -> DataFrame:
         """The candles of ``days`` and of the margin before each."""
         staged = staged_candles(self.log.read_days({*days, *(day - DAY for day in days)}))
-        in_margin = on_days(days, f"window_start + INTERVAL {WARM_UP // MINUTE} MINUTES")
+        in_margin = on_days(days, f"window_start + {interval(WARM_UP)}")
         return grid_candles(staged).where(on_days(days, "window_start") | in_margin)
 
 

@@ -1,11 +1,11 @@
 """The eight models: where each is stored, how it is keyed, and what it is built from."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.operators.gapfill import MinuteGrid
 from wickwork.operators.rows import stack
 from wickwork.sources.candle_log import CandleLog
 from wickwork.sources.files import Location
@@ -45,11 +45,10 @@ MODELS = {
         ),
     )
 }
-# The stored models in dependency order. Those of one stage don't read each other.
+# The stored models in dependency order. Those of one stage don't depend on each other.
 STAGES = (
-    ("continuous_candles", "technical_indicators", "dim_symbols"),
-    ("daily_candles", "technical_analysis", "market_breadth"),
-    ("periodic_performance",),
+    ("continuous_candles", "technical_indicators", "daily_candles", "dim_symbols"),
+    ("technical_analysis", "market_breadth", "periodic_performance"),
 )
 STORED_MODELS = tuple(name for stage in STAGES for name in stage)
 GOLD_MODELS = tuple(name for name, model in MODELS.items() if model.layer == "gold")
@@ -64,42 +63,32 @@ def stages_of(models: Collection[str]) -> list[list[str]]:
 
 @dataclass(frozen=True)
 class Blueprint:
-    """The plan of every silver and gold model.
+    """The plan of every silver and gold model, given the minute runs and the symbol dimension."""
 
-    A model reads its inputs from ``stored`` where they are kept there, and otherwise takes their
-    plan into its own.
-    """
-
-    grid: MinuteGrid
-    listings: DataFrame | None
+    runs: DataFrame
+    symbols: DataFrame | None
     leader: str = gold.MARKET_LEADER
-    stored: Mapping[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def build(self, name: str) -> DataFrame:
         match name:
             case "continuous_candles":
-                return silver.continuous_candles(self.grid)
+                return silver.continuous_candles(self.runs)
             case "technical_indicators":
-                return silver.technical_indicators(self.grid)
-            case "daily_candles" if "continuous_candles" in self.stored:
-                return silver.daily_candles(self._input("continuous_candles"))
+                return silver.technical_indicators(self.runs)
             case "daily_candles":
-                return silver.daily_candles(self.grid.outline)
-            case "dim_symbols" if self.listings is not None:
-                return gold.dim_symbols(self.listings)
+                return silver.daily_candles(self.runs)
+            case "dim_symbols" if self.symbols:
+                return self.symbols
             case "technical_analysis":
-                indicators = self._input("technical_indicators")
-                return gold.technical_analysis(indicators, self._input("dim_symbols"))
+                indicators = self.build("technical_indicators")
+                return gold.technical_analysis(indicators, self.build("dim_symbols"))
             case "market_breadth":
-                return gold.market_breadth(self._input("technical_indicators"), self.leader)
+                return gold.market_breadth(self.build("technical_indicators"), self.leader)
             case "periodic_performance":
-                daily = self._input("daily_candles")
-                return gold.periodic_performance(daily, self._input("dim_symbols"))
+                daily = self.build("daily_candles")
+                return gold.periodic_performance(daily, self.build("dim_symbols"))
         raise ValueError(f"{name} can't be built from the given inputs")
 
-    def _input(self, name: str) -> DataFrame:
-        return self.stored[name]() if name in self.stored else self.build(name)
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -130,6 +119,16 @@ class Warehouse:
         """Replace the symbol list in the raw layer and return it as stored."""
         return ParquetTable(self.location / "raw" / "symbol_listings").overwrite(listings).read()
 
+    def store_symbols(self, listings: DataFrame) -> Self:
+        """Replace the symbol dimension."""
+        self.table("dim_symbols").overwrite(gold.dim_symbols(listings))
+        return self
+
+    def symbols(self) -> DataFrame | None:
+        """The symbol dimension, if one has been stored."""
+        table = self.table("dim_symbols")
+        return table.read() if table.exists() else None
+
 
 def describe(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model, even an empty one, with its ``row_count`` and ``control_sum``."""

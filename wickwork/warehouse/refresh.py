@@ -5,9 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.gapfill import MinuteGrid
-from wickwork.session import cached, side_by_side
-from wickwork.warehouse import bronze, silver
+from wickwork.session import materialize, side_by_side
+from wickwork.warehouse import bronze, gold, silver
 from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, describe, stages_of
 from wickwork.warehouse.quality import QualityReport, check_models
 
@@ -20,20 +19,17 @@ def build_models(
 ) -> dict[str, DataFrame]:
     """Replace the tables of ``models``. Returns them as stored, together with the bronze view."""
     staged = bronze.expose_staged_candles(log)
-    with cached(silver.grid_candles(staged)) as candles:
-        blueprint = Blueprint(
-            MinuteGrid.of(candles, silver.INDICATOR_DAYS),
-            warehouse.load_listings(listings),
-            warehouse.leader,
-            stored={name: warehouse.table(name).read for name in models},
-        )
-
-        def rebuild(name: str) -> None:
-            warehouse.table(name).overwrite(blueprint.build(name))
-
-        for stage in stages_of(models):
-            side_by_side(warehouse.spark, rebuild, stage)
-    return {"staged_candles": staged} | {name: warehouse.table(name).read() for name in models}
+    runs = materialize(silver.minute_runs(silver.minute_grid(staged)), "minute-runs")
+    symbols = gold.dim_symbols(warehouse.load_listings(listings))
+    blueprint = Blueprint(runs, symbols, warehouse.leader)
+    built = {"staged_candles": staged}
+
+    def rebuild(name: str) -> DataFrame:
+        return warehouse.table(name).overwrite(blueprint.build(name)).read()
+
+    for stage in stages_of(models):
+        built.update(zip(stage, side_by_side(warehouse.spark, rebuild, stage)))
+    return built
 
 
 def full_refresh(

@@ -1,4 +1,8 @@
-"""Silver models: the unbroken minute series, its indicators and its daily candles."""
+"""Silver models: the unbroken minute series, its indicators and its daily candles.
+
+All three are views of one intermediate result, :func:`minute_runs`. The optimizer drops the
+indicator windows from the plan of a model that doesn't use them.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import MINUTE
 from wickwork.functions.keys import surrogate_key
-from wickwork.operators.gapfill import PRICES, SYMBOL_DAYS, MinuteGrid, on_the_grid
+from wickwork.operators.gapfill import PRICES, SYMBOL_DAYS, MinuteGrid, on_the_grid, unfold
 
 FAST_MINUTES = 5
 SLOW_MINUTES = 20
@@ -17,17 +21,6 @@ RSI_MINUTES = 14
 WARM_UP = (SLOW_MINUTES - 1) * MINUTE
 INDICATOR_DAYS = replace(SYMBOL_DAYS, before=WARM_UP)
 
-CANDLE_COLUMNS = (
-    "candle_id",
-    "symbol",
-    "trade_date",
-    "window_start",
-    "window_end",
-    "is_gap_filled",
-    *PRICES,
-    "trade_volume",
-    "total_trades",
-)
 INDICATOR_COLUMNS = (
     "prev_price",
     "diff",
@@ -39,19 +32,13 @@ INDICATOR_COLUMNS = (
     "avg_loss_14",
     "rsi_14",
 )
+_VALUES = (*PRICES, "trade_volume", "total_trades")
 
 
 def grid_candles(staged: DataFrame) -> DataFrame:
     """The staged candles that the minute series is made of."""
     return on_the_grid(
-        staged.selectExpr(
-            "symbol",
-            "start_time AS window_start",
-            "end_time",
-            *PRICES,
-            "trade_volume",
-            "total_trades",
-        )
+        staged.selectExpr("symbol", "start_time AS window_start", "end_time", *_VALUES)
     )
 
 
@@ -60,50 +47,71 @@ def minute_grid(staged: DataFrame) -> MinuteGrid:
     return MinuteGrid.of(grid_candles(staged), INDICATOR_DAYS)
 
 
-def continuous_candles(grid: MinuteGrid) -> DataFrame:
+def minute_runs(grid: MinuteGrid) -> DataFrame:
+    """The series with its indicators, with one row for each run of minutes that are all alike."""
+    return grid.chunking.own_rows(_with_indicators(grid.runs()))
+
+
+def continuous_candles(runs: DataFrame) -> DataFrame:
     """One candle per symbol and minute. Missing prices are the last close, however old."""
-    return _as_candles(grid, grid.minutes).select(*CANDLE_COLUMNS)
+    return _as_candles(runs)
 
 
-def technical_indicators(grid: MinuteGrid) -> DataFrame:
+def technical_indicators(runs: DataFrame) -> DataFrame:
     """The continuous candles with their price change, moving averages and RSI."""
-    minutes = _with_indicators(grid.minutes)
-    return _as_candles(grid, minutes).select(*CANDLE_COLUMNS, *INDICATOR_COLUMNS)
+    return _as_candles(runs, *INDICATOR_COLUMNS)
 
 
-def traded_minutes(staged: DataFrame, closes_after: Sequence[int] = ()) -> DataFrame:
-    """The :func:`traded_indicators` of the whole series."""
-    chunking = replace(INDICATOR_DAYS, after=max([1, *closes_after]) * MINUTE)
-    return traded_indicators(MinuteGrid.of(grid_candles(staged), chunking), closes_after)
+def daily_candles(runs: DataFrame) -> DataFrame:
+    """One candle per symbol and day. Continuous candles can stand in for the runs."""
+    volatility = "IF(daily_low > 0, (daily_high - daily_low) / daily_low, 0)"
+    return (
+        runs.groupBy("symbol", "trade_date")
+        .agg(
+            F.expr("min_by(open_price, window_start) AS daily_open"),
+            F.expr("max(highest_price) AS daily_high"),
+            F.expr("min(lowest_price) AS daily_low"),
+            F.expr("max_by(close_price, window_start) AS daily_close"),
+            F.expr("sum(trade_volume) AS daily_volume"),
+            F.expr("sum(total_trades) AS daily_trades"),
+        )
+        .select(
+            surrogate_key("symbol", "trade_date").alias("daily_candle_id"),
+            "*",
+            F.expr(f"{volatility} AS intraday_volatility"),
+        )
+    )
 
 
-def traded_indicators(grid: MinuteGrid, closes_after: Sequence[int] = ()) -> DataFrame:
-    """The indicators of the minutes that are not gap-filled. Long gaps are never generated.
+def traded_minutes(staged: DataFrame, closes_after: Sequence[int] = ()) -> DataFrame:
+    """The indicators of the minutes that are not gap-filled, with a look at what came next.
 
     ``close_after_N`` is the close ``N`` minutes later, and ``trades_go_on`` says whether the next
-    minute has a candle. Both reach as far past midnight as the grid's margin.
+    minute has a candle.
     """
-    in_order = SYMBOL_DAYS.window()
+    days = replace(INDICATOR_DAYS, after=max([1, *closes_after]) * MINUTE)
+    in_order = days.window()
     ahead = {f"close_after_{n}": F.lead("close_price", n).over(in_order) for n in closes_after}
     ahead["trades_go_on"] = ~F.lead("is_gap_filled").over(in_order)
-    minutes = _with_indicators(grid.near_candles.withColumns(ahead))
-    return grid.chunking.own_rows(minutes).where("NOT is_gap_filled")
+    runs = MinuteGrid.of(grid_candles(staged), days).runs().withColumns(ahead)
+    return days.own_rows(_with_indicators(runs)).where("NOT is_gap_filled")
 
 
-def _with_indicators(minutes: DataFrame) -> DataFrame:
-    """Add the indicators to a grid's minutes, margins included.
-
-    Frames shrink at the start of a series. RSI rests on plain means, and is 100 without a loss.
-    """
+def _with_indicators(runs: DataFrame) -> DataFrame:
+    """Frames shrink at the start of a series. RSI takes plain means and is 100 without a loss."""
     in_order = SYMBOL_DAYS.window()
 
     def mean(name: str, minutes: int) -> Column:
         return F.avg(name).over(in_order.rowsBetween(1 - minutes, 0))
 
     return (
-        minutes.withColumn("prev_price", F.lag("close_price").over(in_order))
-        .selectExpr("*", "close_price - prev_price AS diff")
-        .selectExpr("*", "IF(diff > 0, diff, 0) AS gain", "IF(diff < 0, -diff, 0) AS loss")
+        runs.withColumn("prev_price", F.lag("close_price").over(in_order))
+        .selectExpr(
+            "*",
+            "close_price - prev_price AS diff",
+            "IF(close_price > prev_price, close_price - prev_price, 0) AS gain",
+            "IF(close_price < prev_price, prev_price - close_price, 0) AS loss",
+        )
         .withColumns(
             {
                 "sma_5": mean("close_price", FAST_MINUTES),
@@ -118,32 +126,14 @@ def _with_indicators(minutes: DataFrame) -> DataFrame:
     )
 
 
-def daily_candles(minutes: DataFrame) -> DataFrame:
-    """One candle per symbol and day, from continuous candles or from the outline of a grid."""
-    return (
-        minutes.groupBy("symbol", "trade_date")
-        .agg(
-            F.expr("min_by(open_price, window_start) AS daily_open"),
-            F.expr("max(highest_price) AS daily_high"),
-            F.expr("min(lowest_price) AS daily_low"),
-            F.expr("max_by(close_price, window_start) AS daily_close"),
-            F.expr("sum(trade_volume) AS daily_volume"),
-            F.expr("sum(total_trades) AS daily_trades"),
-        )
-        .select(
-            surrogate_key("symbol", "trade_date").alias("daily_candle_id"),
-            "*",
-            F.expr(
-                "IF(daily_low > 0, (daily_high - daily_low) / daily_low, 0) AS intraday_volatility"
-            ),
-        )
-    )
-
-
-def _as_candles(grid: MinuteGrid, minutes: DataFrame) -> DataFrame:
-    return grid.chunking.own_rows(minutes).withColumns(
-        {
-            "candle_id": surrogate_key("symbol", "window_start"),
-            "window_end": F.expr("window_start + INTERVAL 1 MINUTE"),
-        }
+def _as_candles(runs: DataFrame, *extra_columns: str) -> DataFrame:
+    return unfold(runs).select(
+        surrogate_key("symbol", "window_start").alias("candle_id"),
+        "symbol",
+        "trade_date",
+        "window_start",
+        F.expr("window_start + INTERVAL 1 MINUTE AS window_end"),
+        "is_gap_filled",
+        *_VALUES,
+        *extra_columns,
     )
