@@ -9,6 +9,7 @@ so windows cost as much as there is trading. :func:`unfold` generates the rest a
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +29,7 @@ def on_the_grid(candles: DataFrame) -> DataFrame:
     return candles.where("symbol IS NOT NULL AND extract(SECOND FROM window_start) = 0")
 
 
-def day_summaries(candles: DataFrame, chunking: Chunking) -> DataFrame:
+def day_summaries(candles: DataFrame, chunking: Chunking, *further: Column) -> DataFrame:
     """What later days need to know of each symbol-day that has candles.
 
     The summarised day starts where its chunk does, that is, with the margin before midnight.
@@ -39,6 +40,7 @@ def day_summaries(candles: DataFrame, chunking: Chunking) -> DataFrame:
         F.expr("max(window_start) AS last_real_minute"),
         F.expr("max_by(close_price, nvl2(close_price, window_start, NULL)) AS last_close"),
         F.expr("max(end_time) AS end_time"),
+        *further,
     )
 
 
@@ -80,7 +82,7 @@ def unfold(runs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MinuteGrid:
-    """The unbroken one-minute series of all symbols through ``end``, as a plan.
+    """The unbroken one-minute series of all symbols, as a plan.
 
     It covers the symbol-days that have a row in ``openings``. A filter on ``trade_date`` stops
     the other days from being computed at all.
@@ -89,14 +91,17 @@ class MinuteGrid:
     candles: DataFrame
     openings: DataFrame
     chunking: Chunking
-    end: Column
 
     @classmethod
     def of(cls, candles: DataFrame, chunking: Chunking = SYMBOL_DAYS) -> Self:
         """The whole series of ``candles``, which must be :func:`on_the_grid`, one per minute."""
         end = series_end(candles).scalar()
-        openings = day_openings(day_summaries(candles, chunking), end, chunking)
-        return cls(candles, openings, chunking, end)
+        return cls(candles, day_openings(day_summaries(candles, chunking), end, chunking), chunking)
+
+    @cached_property
+    def end(self) -> Column:
+        """The last minute of a grid that covers the whole series."""
+        return series_end(self.candles).scalar()
 
     def since(self, time: Column) -> Self:
         """The days from that of ``time`` on, and in any case the last, which every symbol has."""
@@ -107,11 +112,6 @@ class MinuteGrid:
             openings=self.openings.where(column("trade_date") >= first_day),
         )
 
-    def only(self, symbol_days: DataFrame) -> Self:
-        """The part of the grid named by the ``(symbol, trade_date)`` rows."""
-        openings = self.openings.join(symbol_days, ["symbol", "trade_date"], "semi")
-        return replace(self, openings=openings)
-
     def runs(self) -> DataFrame:
         """The runs of each day and its margins. A minute without a candle holds the carried close.
 

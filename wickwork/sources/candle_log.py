@@ -56,6 +56,9 @@ class CandleLog:
     def read(self) -> DataFrame:
         return self._table.read().drop("trade_date")
 
+    def day_sizes(self) -> dict[Day, int]:
+        return self._table.day_sizes()
+
     def read_days(self, days: Collection[Day]) -> DataFrame:
         return self._table.read_days(days).drop("trade_date")
 

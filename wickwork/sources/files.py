@@ -16,8 +16,8 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         file_system, path = self._resolve()
@@ -34,6 +34,11 @@ class Location:
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def read_text(self) -> str | None:
         """The text of a marker file, or None if it is missing or was left empty by a crash."""
         file_system, path = self._resolve()

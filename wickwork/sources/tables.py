@@ -141,6 +141,10 @@ class DailyTable(ParquetTable):
         values = [name.partition("=")[2] for name in self.location.folders()]
         return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
 
+    def day_sizes(self) -> dict[Day, int]:
+        """The bytes in each day's folder."""
+        return {day: (self.location / _folder(day)).size() for day in self.days()}
+
     def read_days(self, days: Collection[Day]) -> DataFrame:
         return self.read_folders([_folder(day) for day in self.days() & set(days)])
 

@@ -10,6 +10,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def names() -> set[str]:
+    return set(_FILES)
+
+
 def statement(name: str) -> str:
     """The statement ``name``, with everything it builds on inlined."""
     text = _FILES[name].read_text(encoding="utf-8")

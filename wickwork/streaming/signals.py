@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork import schemas
-from wickwork.functions.clock import DAY, day_of, every, moment
+from wickwork.functions.clock import DAY, day_of, every
+from wickwork.operators.gapfill import series_end
 from wickwork.operators.ohlcv import CANDLE_INTERVAL
 from wickwork.operators.rows import first_per_key, no_rows, stack
 from wickwork.sources.batch_state import BatchOutput, BatchState
 from wickwork.sources.candle_log import CandleLog
 from wickwork.sources.files import Location
-from wickwork.sources.tables import distinct_days
+from wickwork.sources.tables import ParquetTable, distinct_days
 from wickwork.streaming.jobs import Interval, Job, start_job
-from wickwork.warehouse import gold, silver
-from wickwork.warehouse.ledger import Calendar, Ledger, touched_days
+from wickwork.warehouse import gold, ledger, silver
 
 SIGNALS = schemas.struct(
     symbol=schemas.STRING,
@@ -41,7 +41,7 @@ class LiveSignals:
 
     @property
     def emitted(self) -> BatchOutput:
-        """After every batch, the signal of each symbol that the batch may have changed."""
+        """After every batch, the signal of each symbol whose series the batch changed."""
         return BatchOutput(self.location / "emitted")
 
     def start(self, log: DataFrame, interval: Interval = CANDLE_INTERVAL) -> Job:
@@ -55,16 +55,18 @@ class LiveSignals:
 
     def advance(self, versions: DataFrame, batch_id: int) -> None:
         log = CandleLog(self.location / "versions").append(versions)
-        ledger = Ledger(BatchState(self.location / "day_summaries"), log)
-        calendar = ledger.advance(batch_id, distinct_days(touched_days(versions)))
-        summaries, unchanged = calendar.summaries, []
-        if earlier := ledger.before(batch_id):
-            changed = stack([versions.select("symbol"), _cut_short(calendar, earlier)]).distinct()
-            summaries = summaries.join(changed, "symbol", "semi")
+        ledgers = BatchState(self.location / "ledger")
+        earlier, grown = ledgers.before(batch_id), distinct_days(versions, "window_start")
+        current = ledgers.save(batch_id, ledger.updated_ledger(earlier, log, grown))
+        last_days, unchanged = _last_trading_days(current), []
+        if earlier:
+            changed = ledger.compared_openings(current, earlier).where("is_changed")
+            changed = ParquetTable(self.location / "changed").overwrite(changed).read()
+            last_days = last_days.join(changed, "symbol", "semi")
             unchanged = [self._current.before(batch_id).join(changed, "symbol", "anti")]
 
-        last_days = _last_trading_days(summaries, calendar)
-        grid = ledger.grid(calendar, distinct_days(last_days)).only(last_days)
+        openings = ledger.openings(current).join(last_days, ["symbol", "trade_date"], "semi")
+        grid = ledger.grid_on(log, openings, distinct_days(last_days))
         traded = silver.minute_runs(grid).where("NOT is_gap_filled")
         newest = first_per_key(traded, ["symbol"], [F.desc("window_start")])
         signals = self.emitted.write(gold.with_signals(newest).select(SIGNALS.names), batch_id)
@@ -75,18 +77,10 @@ class LiveSignals:
         return BatchState(self.location / "current")
 
 
-def _cut_short(calendar: Calendar, earlier: Calendar) -> DataFrame:
-    """The symbols with a candle past the common end of the series, as it is or as it was."""
-    last = F.col("last_real_minute")
-    always_inside = (last <= moment(calendar.end)) & (last <= moment(earlier.end))
-    return calendar.summaries.where(~always_inside.eqNullSafe(True)).select("symbol")
-
-
-def _last_trading_days(summaries: DataFrame, calendar: Calendar) -> DataFrame:
+def _last_trading_days(summaries: DataFrame) -> DataFrame:
     """The one or two days that each symbol's last summary within its series spans."""
-    end = moment(calendar.end)
     last = (
-        summaries.where(F.col("first_minute") <= end)
+        summaries.where(F.col("first_minute") <= series_end(summaries).scalar())
         .groupBy("symbol")
         .agg(F.expr("max(first_minute) AS first"), F.expr("max(last_real_minute) AS last"))
     )

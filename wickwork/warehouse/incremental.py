@@ -2,38 +2,60 @@
 
 After every run each table equals a full refresh over all rows that have arrived, however old the
 minutes that they touch. Only the changed symbol-days are merged and only their days rewritten.
-The log is read as a stream, whose checkpoint remembers which files are done.
+The log is append-only, so the days with new rows are those whose folders have grown.
 """
 
+import json
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY
 from wickwork.session import side_by_side
 from wickwork.sources.batch_state import BatchState
-from wickwork.sources.tables import ParquetTable, distinct_days, on_days
-from wickwork.streaming.jobs import UNTIL_CAUGHT_UP, start_job
-from wickwork.warehouse import bronze, gold, silver
-from wickwork.warehouse.ledger import SYMBOL_DAY, Calendar, Ledger, touched_days
+from wickwork.sources.files import Location
+from wickwork.sources.tables import ParquetTable, on_days
+from wickwork.warehouse import bronze, gold, ledger, silver
 from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, stages_of
 from wickwork.warehouse.quality import QualityReport, check_models
 
 
+@dataclass(frozen=True)
+class Progress:
+    """What the finished runs have seen of the log, and the days that an unfinished one began."""
+
+    finished_runs: int = 0
+    log_bytes: dict[str, int] = field(default_factory=dict)
+    unfinished_days: list[str] = field(default_factory=list)
+
+    @classmethod
+    def load(cls, file: Location) -> Self:
+        return cls(**json.loads(file.read_text() or "{}"))
+
+    def save(self, file: Location) -> None:
+        file.write_text(json.dumps(asdict(self)))
+
+
 @dataclass(frozen=True)
 class Change:
-    """What a load affects. Without ``symbol_days``, the ``days`` are rebuilt for all symbols."""
+    """The ``days`` to write, and the compared ``openings``.
+
+    A merge can neither remove minutes nor trust days whose last rewrite broke off. Unless
+    ``can_merge``, the days are therefore rebuilt for all symbols.
+    """
 
-    calendar: Calendar
     days: set[date]
-    symbol_days: DataFrame | None = None
+    openings: DataFrame
+    can_merge: bool
 
 
 class IncrementalUpdate:
-    """Keeps the tables of ``models`` in step with the warehouse's raw log.
+    """Keeps the tables of ``models`` in step with the warehouse's raw log, one run at a time.
 
     A change to the symbol list reaches earlier days only with a full refresh.
     """
@@ -44,26 +66,27 @@ class IncrementalUpdate:
         self.warehouse = warehouse
         self.stages = stages_of({*models, *implied} - {"dim_symbols"})
         self.tables = {name: warehouse.table(name) for stage in self.stages for name in stage}
-        self.progress = warehouse.location / "progress" / "-".join(self.tables)
-        self.ledger = Ledger(BatchState(self.progress / "day_summaries"), warehouse.log)
+        self.work = warehouse.location / "updates" / "-".join(self.tables)
 
     def run(self) -> set[date]:
-        """Apply all new log files, and return the days that were written."""
-        log = self.warehouse.log.create()
-        if self.ledger.state.latest_batch() is not None:
-            self._create_missing_tables()
+        """Apply what has been added to the log, and return the days that were written."""
+        marker = self.work / "progress.json"
+        has_tables = all(table.exists() for table in self.tables.values())
+        progress = Progress.load(marker) if has_tables else Progress()
+        sizes = self.warehouse.log.create().day_sizes()
+        grown = {day for day, size in sizes.items() if size != progress.log_bytes.get(str(day))}
+        if progress.finished_runs and not grown:
+            return set()
+
+        change = self._assess(progress, grown)
+        replace(progress, unfinished_days=sorted(map(str, change.days))).save(marker)
         written: set[date] = set()
-
-        def apply_load(versions: DataFrame, batch_id: int) -> None:
-            change = self._assess(versions, batch_id)
-            if change.days:
-                update = partial(self._update, change, self._runs(change))
-                for stage in self.stages:
-                    written.update(*side_by_side(self.warehouse.spark, update, stage))
-
-        writer = log.read_stream().writeStream.foreachBatch(apply_load)
-        start_job(self.progress, UNTIL_CAUGHT_UP, loads=writer).wait()
-        self._create_missing_tables()
+        if change.days or not has_tables:
+            update = partial(self._update, change, self._runs(change))
+            for stage in self.stages:
+                written.update(*side_by_side(self.warehouse.spark, update, stage))
+        seen = {str(day): size for day, size in sizes.items()}
+        Progress(progress.finished_runs + 1, seen).save(marker)
         return written
 
     def check(self, days: Collection[date]) -> QualityReport:
@@ -82,59 +105,51 @@ class IncrementalUpdate:
         symbols = self.warehouse.symbols()
         return {"staged_candles": staged} | tables | ({"dim_symbols": symbols} if symbols else {})
 
-    def _assess(self, versions: DataFrame, batch_id: int) -> Change:
-        """Bring the ledger up to date with a load, and find out what the load changes."""
-        attempt = self.progress / "last_started_load"
-        is_repeat = attempt.exists() and attempt.read_text() != str(batch_id - 1)
-        attempt.write_text(str(batch_id))
-
-        touched = touched_days(versions)
-        earlier = self.ledger.before(batch_id)
-        calendar = self.ledger.advance(batch_id, distinct_days(touched))
-        if earlier is None:
-            stale = {day for table in self.tables.values() for day in table.days()}
-            return Change(calendar, calendar.days() | stale)
-
-        changed = calendar.changed_since(earlier, touched)
-        changed = ParquetTable(self.progress / "changed_days").overwrite(changed).read()
-        # A merge can neither remove minutes nor trust days whose last rewrite broke off.
-        can_merge = not is_repeat and not calendar.ends_before(earlier)
-        return Change(calendar, distinct_days(changed), changed if can_merge else None)
+    def _assess(self, progress: Progress, grown: Collection[date]) -> Change:
+        ledgers, run_no = BatchState(self.work / "ledger"), progress.finished_runs
+        earlier = ledgers.before(run_no)
+        current = ledgers.save(run_no, ledger.updated_ledger(earlier, self.warehouse.log, grown))
+        openings = self._keep("openings", ledger.compared_openings(current, earlier))
+        by_day = openings.where("is_changed").groupBy(F.expr("date(trade_date)"))
+        is_cut_short = dict(by_day.agg(F.expr("bool_or(is_cut_short)")).collect())
+
+        doubtful = set(map(date.fromisoformat, progress.unfinished_days))
+        if not earlier:
+            doubtful.update(*(table.days() for table in self.tables.values()))
+        can_merge = bool(earlier) and not doubtful and not any(is_cut_short.values())
+        return Change(doubtful | is_cut_short.keys(), openings, can_merge)
 
     def _runs(self, change: Change) -> DataFrame:
-        """The series that all models are updated from. Breadth needs every symbol of a day."""
-        grid = self.ledger.grid(change.calendar, change.days)
-        if change.symbol_days and "market_breadth" not in self.tables:
-            grid = grid.only(change.symbol_days)
-        return ParquetTable(self.progress / "runs").overwrite(silver.minute_runs(grid)).read()
+        """The series that the models are updated from. Breadth needs every symbol of a day."""
+        openings = change.openings
+        if change.can_merge and "market_breadth" not in self.tables:
+            openings = openings.where("is_changed")
+        runs = silver.minute_runs(ledger.grid_on(self.warehouse.log, openings, change.days))
+        readers = self.tables.keys() - {"periodic_performance"}
+        return self._keep("runs", runs) if len(readers) > 1 else runs
 
     def _update(self, change: Change, runs: DataFrame, name: str) -> set[date]:
         """Bring one table up to date, and return the days that were written."""
-        days = change.days
+        days, symbols = change.days, self.warehouse.symbols()
         if name == "periodic_performance":
             daily, reach = self.tables["daily_candles"], range(gold.PERFORMANCE_MEMORY_DAYS + 1)
-            days = _shifted(days, reach) & daily.days()
+            days = days | (_shifted(days, reach) & daily.days())
             history = daily.read_days(_shifted(days, (-distance for distance in reach)))
-            rows = gold.periodic_performance(history, self.warehouse.symbols()).where(on_days(days))
+            rows = gold.periodic_performance(history, symbols).where(on_days(days))
         else:
-            if change.symbol_days and "market_breadth" in self.tables.keys() - {name}:
-                runs = runs.join(change.symbol_days, list(SYMBOL_DAY), "semi")
-            rows = self._blueprint(runs).build(name)
-        if change.symbol_days:
+            if change.can_merge and "market_breadth" in self.tables.keys() - {name}:
+                changed = change.openings.where("is_changed")
+                runs = runs.join(changed, ["symbol", "trade_date"], "semi")
+            rows = Blueprint(runs, symbols, self.warehouse.leader).build(name)
+        if change.can_merge:
             self.tables[name].merge(rows, days)
         else:
             self.tables[name].rebuild_days(rows, days)
         return days
 
-    def _create_missing_tables(self) -> None:
-        """Build from the whole log any table that no load has written or that was lost."""
-        for name, table in self.tables.items():
-            if not table.exists():
-                grid = silver.minute_grid(bronze.staged_candles(self.warehouse.log.read()))
-                table.overwrite(self._blueprint(silver.minute_runs(grid)).build(name))
-
-    def _blueprint(self, runs: DataFrame) -> Blueprint:
-        return Blueprint(runs, self.warehouse.symbols(), self.warehouse.leader)
+    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store an intermediate result in place of the last run's."""
+        return ParquetTable(self.work / name).overwrite(rows).read()
 
 
 def _shifted(days: Collection[date], distances: Iterable[int]) -> set[date]:

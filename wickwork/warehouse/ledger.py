@@ -1,99 +1,91 @@
-"""Which symbol-days a load of candle versions changes.
+"""Which symbol-days new rows of the candle log change.
 
 A day of a symbol's series depends on two things only: its candles, margin included, and its
 opening row, which says where the series starts and ends and which close is carried in. The
-ledger keeps the one-row summaries from which the openings follow. A load therefore changes the
-days that it has candles for and those whose opening differs afterwards, and no others.
+ledger has a one-row summary per symbol-day, with a fingerprint of the candles, and the openings
+follow from those summaries. So comparing two ledgers gives exactly the days to compute again.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date, datetime
-from functools import cached_property
-from typing import Self
+from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, interval, moment
-from wickwork.operators.gapfill import MinuteGrid, day_openings, day_summaries, on_the_grid
+from wickwork.functions.clock import DAY, interval
+from wickwork.operators.gapfill import MinuteGrid, day_openings, day_summaries, series_end
 from wickwork.operators.rows import stack
-from wickwork.sources.batch_state import BatchState
 from wickwork.sources.candle_log import CandleLog
-from wickwork.sources.tables import on_days
+from wickwork.sources.tables import Day, on_days
 from wickwork.warehouse.bronze import staged_candles
 from wickwork.warehouse.silver import INDICATOR_DAYS, WARM_UP, grid_candles
 
-SYMBOL_DAY = ("symbol", "trade_date")
-
-
-@dataclass(frozen=True)
-class Calendar:
-    """The day summaries of all symbols at one point in time, and what follows from them."""
-
-    summaries: DataFrame
-
-    @cached_property
-    def _extent(self) -> Row:
-        return self.summaries.selectExpr("min(first_minute) AS start", "max(end_time) AS end").first()
-
-    @property
-    def end(self) -> datetime | None:
-        """The minute on which all series end."""
-        return self._extent.end and self._extent.end.replace(second=0, microsecond=0)
-
-    def days(self) -> set[date]:
-        """The days from the start of the oldest series through their common end."""
-        if self.end is None:
-            return set()
-        first = self._extent.start.date()
-        return {first + distance * DAY for distance in range((self.end.date() - first).days + 1)}
-
-    @cached_property
-    def openings(self) -> DataFrame:
-        return day_openings(self.summaries, moment(self.end), INDICATOR_DAYS)
-
-    def ends_before(self, other: Self) -> bool:
-        """Whether the series are shorter, as when a correction withdraws the newest end time."""
-        return other.end is not None and (self.end is None or self.end < other.end)
-
-    def changed_since(self, earlier: Self, touched: DataFrame) -> DataFrame:
-        """The ``touched`` symbol-days, and those that open differently or on one side only."""
-        both = self.openings.union(earlier.openings)
-        unmatched = both.groupBy(*both.columns).count().where("count = 1")
-        return unmatched.select(*SYMBOL_DAY).union(touched).distinct()
-
-
-@dataclass(frozen=True)
-class Ledger:
-    """Keeps the :class:`Calendar` of a log from one batch to the next."""
-
-    state: BatchState
-    log: CandleLog
-
-    def before(self, batch_id: int) -> Calendar | None:
-        summaries = self.state.before(batch_id)
-        return None if summaries is None else Calendar(summaries)
-
-    def advance(self, batch_id: int, days: Collection[date]) -> Calendar:
-        """Summarise ``days`` anew and store the result as that of a batch."""
-        summaries = day_summaries(self.candles(days), INDICATOR_DAYS).where(on_days(days))
-        if earlier := self.before(batch_id):
-            summaries = stack([summaries, earlier.summaries.where(~on_days(days))])
-        return Calendar(self.state.save(batch_id, summaries.hint("rebalance")))
-
-    def grid(self, calendar: Calendar, days: Collection[date]) -> MinuteGrid:
-        """The series on ``days``, for which no other day's candles are read."""
-        openings = calendar.openings.where(on_days(days))
-        return MinuteGrid(self.candles(days), openings, INDICATOR_DAYS, moment(calendar.end))
-
-    def candles(self, days: Collection[date]) -> DataFrame:
-        """The candles of ``days`` and of the margin before each."""
-        staged = staged_candles(self.log.read_days({*days, *(day - DAY for day in days)}))
-        in_margin = on_days(days, f"window_start + {interval(WARM_UP)}")
-        return grid_candles(staged).where(on_days(days, "window_start") | in_margin)
-
-
-def touched_days(versions: DataFrame) -> DataFrame:
-    """The symbol-days that some of the log rows lie on or in the margin of, with repeats."""
-    minutes = on_the_grid(versions.select("symbol", "window_start"))
-    return INDICATOR_DAYS.spread(minutes).select(*SYMBOL_DAY)
+_SUMMARISED_TIME = f"window_start + {interval(WARM_UP)}"
+_OPENING = ("window_start", "chunk_end", "close_price")
+
+
+def updated_ledger(earlier: DataFrame | None, log: CandleLog, grown: Collection[Day]) -> DataFrame:
+    """The ledger of ``log``, for which only the ``grown`` days and their neighbours are read."""
+    days = {day + later * DAY for day in grown if day for later in (0, 1)}
+    candles = _candles_around(log, days).where(on_days(days, _SUMMARISED_TIME))
+    fingerprint = f"bit_xor({_hash_of(candles.columns)})"
+    before_midnight = f"date(window_start) < date({_SUMMARISED_TIME})"
+    fresh = day_summaries(
+        candles,
+        INDICATOR_DAYS,
+        F.expr(f"{fingerprint} AS fingerprint"),
+        F.expr(f"{fingerprint} FILTER (WHERE {before_midnight}) AS margin_fingerprint"),
+    )
+    return stack([fresh, earlier.where(~on_days(days))]).hint("rebalance") if earlier else fresh
+
+
+def openings(ledger: DataFrame) -> DataFrame:
+    return day_openings(ledger, series_end(ledger).scalar(), INDICATOR_DAYS)
+
+
+def compared_openings(ledger: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The openings, with whether each symbol-day ``is_changed`` and whether it ``is_cut_short``.
+
+    A day that only the earlier ledger had is among them too, without a span of minutes.
+    """
+    evidence = [openings(ledger).selectExpr("*", "true AS is_new"), _candle_prints(ledger)]
+    if earlier:
+        evidence += [openings(earlier), _candle_prints(earlier)]
+    return (
+        stack(evidence)
+        .groupBy("symbol", "trade_date")
+        .agg(
+            *[F.expr(f"max({name}) FILTER (WHERE is_new) AS {name}") for name in _OPENING],
+            F.expr(f"bit_xor(coalesce(fingerprint, {_hash_of(_OPENING)})) != 0 AS is_changed"),
+            F.expr("max(chunk_end) AS furthest_end"),
+        )
+        .where("furthest_end IS NOT NULL")
+        .selectExpr("* EXCEPT (furthest_end)", "NOT chunk_end <=> furthest_end AS is_cut_short")
+    )
+
+
+def grid_on(log: CandleLog, day_starts: DataFrame, days: Collection[date]) -> MinuteGrid:
+    """The series of those openings that lie on ``days``. Older candles are not read."""
+    needed = on_days(days, "window_start") | on_days(days, _SUMMARISED_TIME)
+    day_starts = day_starts.where(on_days(days) & F.isnotnull("chunk_end"))
+    return MinuteGrid(
+        _candles_around(log, days).where(needed),
+        day_starts.selectExpr("symbol", "trade_date", *_OPENING),
+        INDICATOR_DAYS,
+    )
+
+
+def _candles_around(log: CandleLog, days: Collection[date]) -> DataFrame:
+    return grid_candles(staged_candles(log.read_days({*days, *(day - DAY for day in days)})))
+
+
+def _candle_prints(ledger: DataFrame) -> DataFrame:
+    """The fingerprints by the day that they bear on. A margin is also the end of the day before."""
+    prints = "trade_date, fingerprint, trade_date - INTERVAL 24 HOURS, margin_fingerprint"
+    both = ledger.selectExpr("symbol", f"stack(2, {prints}) AS (trade_date, fingerprint)")
+    return both.where("fingerprint IS NOT NULL")
+
+
+def _hash_of(columns: Collection[str]) -> str:
+    """The hash skips nulls, so it is also told where they are."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
