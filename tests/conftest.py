@@ -35,6 +35,12 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path / uuid.uuid4().hex))
 
 
+@pytest.fixture
+def database_url():
+    """An empty database in the memory of the session's own process."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

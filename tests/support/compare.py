@@ -1,5 +1,8 @@
 """Comparing results with their SQL statements, in any row order."""
 
+import io
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +45,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def assert_rows(actual: DataFrame, expected: Iterable[Mapping]) -> None:
+    """Like :func:`assert_same_rows`. Missing keys stand for null, and further ones are ignored."""
+    table = actual.toArrow()
+    schema = pa.schema(field.with_nullable(True) for field in table.schema)
+    assert_same_rows(table, pa.Table.from_pylist(list(expected), schema))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     doubles_last = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))

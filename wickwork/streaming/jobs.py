@@ -31,6 +31,7 @@ class Job:
     queries: list[StreamingQuery] = field(default_factory=list)
     reporters: list[Reporter] = field(default_factory=list)
     _reported: dict[str, int] = field(default_factory=dict, repr=False)
+    _stop_requested: bool = False
 
     def reporting(self, reporter: Reporter) -> Self:
         """Have :meth:`wait` pass the progress report of every finished batch to ``reporter``."""
@@ -41,7 +42,7 @@ class Job:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
             ended = False
-            while not ended:
+            while not ended and not self._stop_requested:
                 ended = all([query.awaitTermination(_WATCH_SECONDS) for query in self.queries])
                 for report in self._new_reports() if self.reporters else ():
                     for reporter in self.reporters:
@@ -49,6 +50,10 @@ class Job:
         finally:
             self.stop()
 
+    def request_stop(self) -> None:
+        """Have :meth:`wait` stop the job. This is safe to call from a signal handler."""
+        self._stop_requested = True
+
     def stop(self) -> None:
         """Let every query finish the batch that it is working on, and then stop it."""
         for query in self.queries:

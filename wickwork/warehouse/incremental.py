@@ -29,6 +29,7 @@ from wickwork.warehouse.quality import QualityReport, check_models
 class Progress:
     """What the finished runs have seen of the log, and the days that an unfinished one began."""
 
+    refresh_mark: str | None = None
     finished_runs: int = 0
     log_bytes: dict[str, int] = field(default_factory=dict)
     unfinished_days: list[str] = field(default_factory=list)
@@ -57,7 +58,8 @@ class Change:
 class IncrementalUpdate:
     """Keeps the tables of ``models`` in step with the warehouse's raw log, one run at a time.
 
-    A change to the symbol list reaches earlier days only with a full refresh.
+    A change to the symbol list reaches earlier days only with a full refresh. The first run after
+    one, or after a table was lost, rebuilds all days.
     """
 
     def __init__(self, warehouse: Warehouse, models: Collection[str] = STORED_MODELS):
@@ -72,7 +74,9 @@ class IncrementalUpdate:
         """Apply what has been added to the log, and return the days that were written."""
         marker = self.work / "progress.json"
         has_tables = all(table.exists() for table in self.tables.values())
-        progress = Progress.load(marker) if has_tables else Progress()
+        progress, refresh_mark = Progress.load(marker), self.warehouse.refresh_mark.read_text()
+        if not has_tables or progress.refresh_mark != refresh_mark:
+            progress = Progress(refresh_mark)
         sizes = self.warehouse.log.create().day_sizes()
         grown = {day for day, size in sizes.items() if size != progress.log_bytes.get(str(day))}
         if progress.finished_runs and not grown:
@@ -86,7 +90,7 @@ class IncrementalUpdate:
             for stage in self.stages:
                 written.update(*side_by_side(self.warehouse.spark, update, stage))
         seen = {str(day): size for day, size in sizes.items()}
-        Progress(progress.finished_runs + 1, seen).save(marker)
+        Progress(refresh_mark, progress.finished_runs + 1, seen).save(marker)
         return written
 
     def check(self, days: Collection[date]) -> QualityReport:

@@ -105,6 +105,11 @@ class Warehouse:
     def log(self) -> CandleLog:
         return CandleLog(self.location / "raw" / "candles_log")
 
+    @property
+    def refresh_mark(self) -> Location:
+        """A file that every full refresh rewrites, so that updates know their progress is void."""
+        return self.location / "last_refresh"
+
     def layer(self, name: str) -> FolderLayer:
         return FolderLayer(self.location, name)
 

@@ -1,5 +1,6 @@
 """The full refresh: rebuild the layers from the raw log, whatever the tables held before."""
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ def build_models(
     def rebuild(name: str) -> DataFrame:
         return warehouse.table(name).overwrite(blueprint.build(name)).read()
 
+    warehouse.refresh_mark.write_text(uuid.uuid4().hex)
     for stage in stages_of(models):
         built.update(zip(stage, side_by_side(warehouse.spark, rebuild, stage)))
     return built

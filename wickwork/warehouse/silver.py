@@ -42,9 +42,15 @@ def grid_candles(staged: DataFrame) -> DataFrame:
     )
 
 
-def minute_grid(staged: DataFrame) -> MinuteGrid:
-    """Every symbol's series from its first candle through the market's still-open minute."""
-    return MinuteGrid.of(grid_candles(staged), INDICATOR_DAYS)
+def minute_grid(staged: DataFrame, include_open_end: bool = True) -> MinuteGrid:
+    """Every symbol's series from its first candle through the market's still-open minute.
+
+    Without ``include_open_end``, the series stop at the last finished minute.
+    """
+    candles = grid_candles(staged)
+    if not include_open_end:
+        candles = candles.withColumn("end_time", F.col("end_time") - MINUTE)
+    return MinuteGrid.of(candles, INDICATOR_DAYS)
 
 
 def minute_runs(grid: MinuteGrid) -> DataFrame:
