@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.chunks import running, running_last, running_sum
-from wickwork.operators.gapfill import series_end
 from wickwork.operators.smoothing import decaying_sums
 from wickwork.session import materialize
-from wickwork.warehouse.silver import RSI_MINUTES, grid_candles
+from wickwork.warehouse.silver import RSI_MINUTES
 
 
-def wilder_rsi(staged: DataFrame, period: int = RSI_MINUTES) -> DataFrame:
-    """One row per candle with a close. Changes are taken across gaps.
+def wilder_rsi(minutes: DataFrame, period: int = RSI_MINUTES) -> DataFrame:
+    """One row per minute that has trades and a close, own or carried. Changes are taken across gaps.
 
     The averages start as the plain means of the first ``period`` changes. After that each change
     enters with weight ``1 / period`` and weakens the rest accordingly.
     """
-    candles = grid_candles(staged).select("symbol", "window_start", "end_time", "close_price")
-    candles = materialize(candles, "candles")
-    in_series = F.col("window_start") <= series_end(candles).scalar()
+    closes = minutes.where("NOT is_gap_filled AND close_price IS NOT NULL")
     numbered = running(
-        candles.where(in_series).where("close_price IS NOT NULL").drop("end_time"),
+        materialize(closes.select("symbol", "window_start", "close_price"), "closes"),
         ["symbol"],
         "window_start",
         {"earlier_close": running_last("close_price"), "changes": running_sum("1")},

@@ -35,7 +35,8 @@ def compact(
     """
     if source.location == target.location:
         raise ValueError("an archive can't be compacted into itself")
-    trades = source.read_stored(first_day, last_day).selectExpr(
+    stored = source.read_stored(first_day, last_day)
+    trades = stored.selectExpr(
         "*", "_metadata.file_name", "_metadata.file_size", "_metadata.row_index"
     )
     folders = materialize(_plan_folders(trades, file_bytes), "compaction")
@@ -43,8 +44,7 @@ def compact(
     split = folders.where("files > 1").select(*PARTITIONS, "files")
     dealt = (
         join_lookup(trades, split, PARTITIONS, spread_by=place)
-        .withColumn("file_no", F.pmod(place, F.col("files")))
-        .drop("file_name", "file_size", "row_index", "files")
+        .select(*stored.columns, F.pmod(place, F.col("files")).alias("file_no"))
         .repartition(*PARTITIONS, "file_no")
     )
     target.table.replace_partitions(dealt.drop("file_no"), laid_out=True)

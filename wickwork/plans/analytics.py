@@ -46,7 +46,7 @@ def rsi_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wilder_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI with Wilder's recursive smoothing over each symbol's whole history."""
-    return wilder.wilder_rsi(inputs.staged(spark, data_dir))
+    return wilder.wilder_rsi(inputs.runs(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
