@@ -11,6 +11,7 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import DAY_MINUTES, at, candle
 from wickwork import schemas, sql
 from wickwork.sources.tables import DailyTable
+from wickwork.warehouse.bronze import staged_candles
 from wickwork.warehouse.incremental import IncrementalUpdate
 from wickwork.warehouse.models import Warehouse
 from wickwork.warehouse.refresh import build_models
@@ -109,7 +110,8 @@ def test_an_update_is_not_misled_by_a_refresh_in_between(folder):
     loads = Loads(folder, "daily_candles")
     loads.run(FOUR_DAYS)
     loads.add([candle("A", 600, 99, updated_at=LATER)])
-    build_models(loads.warehouse, loads.warehouse.log.read(), loads.listings, loads.models)
+    staged = staged_candles(loads.warehouse.log.read())
+    build_models(loads.warehouse, staged, loads.listings, loads.models)
     loads.assert_current()
     loads.run([candle("A", 600, 10, updated_at=None)])
     loads.assert_current()

@@ -5,7 +5,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +66,7 @@ def forecast_moves(examples: DataFrame) -> Forecast:
         logger.warning("no model was fitted, because the training examples lack an outcome")
         return Forecast(examples.selectExpr("*", "double(NULL) AS p_up").drop(*FEATURES))
 
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+    vectors = training.select("label", array_to_vector(F.array(*FEATURES)).alias("features"))
     model = LogisticRegression(family="binomial").fit(vectors)
     terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
     p_up = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,8 +1,10 @@
 """Typical trading regimes, learned from the hours in which symbols traded."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import HOUR, with_floor
@@ -13,6 +15,10 @@ FEATURES = ("momentum", "trend_share", "activity")
 REGIMES = 5
 # k-means ends in the local optimum nearest to its start, so the best of several fits is kept.
 STARTS = 8
+# The fits run on the cells of a fine grid, whose number doesn't grow with the data. Only if the
+# hours crowd into too few cells do they run on the distinct points.
+GRID_STEPS = 50
+CELLS_PER_REGIME = 20
 
 
 def symbol_hours(traded: DataFrame) -> DataFrame:
@@ -34,10 +40,12 @@ def with_regimes(hours: DataFrame, regimes: int = REGIMES, starts: int = STARTS)
     hours = materialize(hours, "symbol-hours")
     if hours.isEmpty():
         return hours.withColumn("regime", F.lit(0))
-    points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(hours)
+    points = _weighted_points(hours, [F.floor(F.col(name) * GRID_STEPS) for name in FEATURES])
+    if points.count() < CELLS_PER_REGIME * regimes:
+        points = _weighted_points(hours, FEATURES)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=regimes, seed=seed, tol=2e-3).fit(points)
+        return KMeans(k=regimes, seed=seed, weightCol="hours", tol=0.1 / GRID_STEPS).fit(points)
 
     models = side_by_side(hours.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -49,5 +57,11 @@ def with_regimes(hours: DataFrame, regimes: int = REGIMES, starts: int = STARTS)
     return hours.selectExpr("*", f"array_min(array({', '.join(candidates)})).regime AS regime")
 
 
+def _weighted_points(hours: DataFrame, cell: Sequence[Column | str]) -> DataFrame:
+    centre = array_to_vector(F.array(*map(F.avg, FEATURES))).alias("features")
+    cells = hours.groupBy(*cell).agg(centre, F.expr("count(*) AS hours"))
+    return materialize(cells.select("features", "hours"), "points")
+
+
 def _squared_distance(centre: list[float]) -> str:
     return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre))

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import MINUTE, day_of, with_floor
+from wickwork.operators.rows import greatest_per_key
 from wickwork.warehouse.bronze import VERSION_ORDER
 
 _CANDLE = ["window_start", "symbol"]
+# The part of the version order that decides the newest trade count.
+_COUNT_ORDER = VERSION_ORDER[: VERSION_ORDER.index("num_trades") + 1]
 
 
 def candle_log_audit(log: DataFrame) -> DataFrame:
@@ -29,7 +32,9 @@ def reconcile(log: DataFrame, trades: DataFrame) -> DataFrame:
         .groupBy(_CANDLE)
         .agg(F.expr("count(*) AS archived"))
     )
-    logged = _logged_candles(log).selectExpr(*_CANDLE, "newest_trades", "true AS is_logged")
+    logged = greatest_per_key(log.dropna(subset=_CANDLE), _CANDLE, _COUNT_ORDER).selectExpr(
+        *_CANDLE, "num_trades AS newest_trades", "true AS is_logged"
+    )
     return _by_symbol_and_day(logged.join(archived, _CANDLE, "full")).agg(
         F.expr("count_if(archived IS NULL) AS log_only"),
         F.expr("count_if(is_logged IS NULL) AS archive_only"),
@@ -42,15 +47,14 @@ def reconcile(log: DataFrame, trades: DataFrame) -> DataFrame:
 
 def _logged_candles(log: DataFrame) -> DataFrame:
     """Each candle with its numbers of versions and batches, and its newest and greatest count."""
-    deciding = VERSION_ORDER[: VERSION_ORDER.index("num_trades") + 1]
-    rank = ", ".join(f"{name} IS NULL, {name}" for name in deciding)
+    null_highest = ", ".join(f"{name} IS NULL, {name}" for name in _COUNT_ORDER)
     return (
-        log.where("symbol IS NOT NULL AND window_start IS NOT NULL")
+        log.dropna(subset=_CANDLE)
         .groupBy(_CANDLE)
         .agg(
             F.expr("count(*) AS versions"),
             F.expr("count(DISTINCT batch_id) + max(int(batch_id IS NULL)) AS batches"),
-            F.expr(f"bigint(max(struct({rank})).num_trades) AS newest_trades"),
+            F.expr(f"bigint(max(struct({null_highest})).num_trades) AS newest_trades"),
             F.expr("max(num_trades) AS most_trades"),
         )
     )

@@ -46,6 +46,7 @@ def compact(
         join_lookup(trades, split, PARTITIONS, spread_by=place)
         .select(*stored.columns, F.pmod(place, F.col("files")).alias("file_no"))
         .repartition(*PARTITIONS, "file_no")
+        .sortWithinPartitions(*PARTITIONS, "event_timestamp")
     )
     target.table.replace_partitions(dealt.drop("file_no"), laid_out=True)
     _compare_counts(folders, target.read_stored(first_day, last_day))

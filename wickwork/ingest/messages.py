@@ -21,7 +21,7 @@ MESSAGE_KEYS = {
 }
 
 # A valid trade exactly as the exchange lays it out. Nearly all messages look like this, and
-# cutting them at their quotes is five times faster than parsing them.
+# cutting them at their quotes is several times faster than parsing them.
 _PLAIN_TRADE = (
     r'\A\{"e":"trade","E":[1-9][0-9]{0,17}+,"s":"[A-Za-z0-9]*+","t":[1-9][0-9]{0,17}+,'
     r'"p":"[0-9]{1,18}+\.[0-9]++","q":"[0-9]{1,18}+\.[0-9]++","T":[1-9][0-9]{0,13}+,'
@@ -44,11 +44,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
     ``processing_time`` is the arrival, cut to milliseconds like the trade time.
     """
-    plain_pieces = F.when(F.col("payload").rlike(_PLAIN_TRADE), F.split("payload", '"', 24))
-    rows = evaluate_once(messages, "pieces", plain_pieces)
-    other_text = F.expr("IF(pieces IS NULL, payload, NULL)")
+    rows = messages.withColumn("is_plain", F.col("payload").rlike(_PLAIN_TRADE))
+    other_text = F.expr("IF(is_plain, NULL, payload)")
     rows = evaluate_once(rows, "fields", json.parse_object(other_text, MESSAGE_KEYS))
-    outcome = F.when(F.isnull("pieces"), _parsed_outcome()).otherwise(F.expr(_PLAIN_OUTCOME))
+    rows = evaluate_once(rows, "pieces", F.when(F.col("is_plain"), F.split("payload", '"', 24)))
+    outcome = F.when(F.col("is_plain"), F.expr(_PLAIN_OUTCOME)).otherwise(_parsed_outcome())
     rows = evaluate_once(rows, "outcome", outcome).select(*messages.columns, "outcome.*")
     rows = rows.withColumn("event_time", from_epoch("event_millis", MILLISECOND))
     return with_floor(rows, "processing_time", "received_at", MILLISECOND).drop("event_millis")

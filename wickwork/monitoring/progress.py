@@ -1,7 +1,7 @@
 """The JSON progress reports that streaming jobs log after each batch.
 
-Reports are parsed where they are read. Only a digest and the extracted figures are shuffled to
-drop the repeated ones, never the text.
+Reports are parsed first, so that dropping the repeated ones shuffles only a digest and the
+extracted figures instead of the text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions import json
 from wickwork.functions.clock import MILLISECOND, since_epoch
-from wickwork.operators.rows import evaluate_once
+from wickwork.operators.rows import evaluate_once, on_all_cores
 
 # The metrics that are summed over a report's state operators, and their keys there.
 STATE_METRICS = {
@@ -67,7 +67,8 @@ def true_lag(progress: DataFrame) -> DataFrame:
 def _reports(progress: DataFrame, *keys: str) -> DataFrame:
     """The well-formed reports that name their run and time, with the values under ``keys``."""
     wanted = {key: key for key in ("runId", "timestamp", *keys)}
-    parsed = evaluate_once(progress, "fields", json.parse_object(F.col("report"), wanted))
+    fields = json.parse_object(F.col("report"), wanted)
+    parsed = evaluate_once(on_all_cores(progress), "fields", fields)
     identity = F.struct(
         json.as_text("fields.runId").alias("run_id"),
         json.as_utc_time("fields.timestamp").alias("ts"),

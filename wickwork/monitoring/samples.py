@@ -35,11 +35,6 @@ def usable_samples(samples: DataFrame, selection: str = "true") -> DataFrame:
     return with_ceiling(flat.where(is_finite("reading")).where(selection), "tick", "ts", MINUTE)
 
 
-def distinct_samples(usable: DataFrame) -> DataFrame:
-    """One sample per series and instant. Copies collapse before they are shuffled."""
-    return usable.groupBy("ts", "tick", *SERIES).agg(F.expr("max(reading) AS reading"))
-
-
 def minute_readings(usable: DataFrame) -> DataFrame:
     """The newest sample of each series and tick, with the columns of a usable sample."""
     newest = usable.groupBy("tick", *SERIES).agg(F.expr(f"{NEWEST_SAMPLE} AS newest"))
@@ -47,18 +42,23 @@ def minute_readings(usable: DataFrame) -> DataFrame:
 
 
 def counted_minute_readings(usable: DataFrame) -> DataFrame:
-    """The newest reading of each series and tick, and how many samples fell on that tick."""
-    return (
-        distinct_samples(usable)
-        .groupBy(*SERIES, "tick")
-        .agg(F.expr("max_by(reading, ts) AS reading"), F.expr("count(*) AS samples"))
+    """The newest reading of each series and tick, and how many samples fell on that tick.
+
+    The set holds the distinct instants of a single minute, and saves shuffling every sample.
+    """
+    readings = usable.groupBy("tick", *SERIES).agg(
+        F.expr(f"{NEWEST_SAMPLE}.reading AS reading"),
+        F.expr("bigint(size(collect_set(ts))) AS samples"),
     )
+    return readings.select(*SERIES, "tick", "reading", "samples")
 
 
 def counter_increases(usable: DataFrame) -> DataFrame:
     """Counter samples with their ``increase``. A counter that fell has restarted from zero."""
+    # Copies of a sample collapse before they are shuffled, so they can't crowd one window.
+    distinct = usable.groupBy("ts", "tick", *SERIES).agg(F.expr("max(reading) AS reading"))
     in_order = _COUNTER_HOURS.window()
-    steps = _COUNTER_HOURS.spread(distinct_samples(usable)).withColumns(
+    steps = _COUNTER_HOURS.spread(distinct).withColumns(
         {"earlier_ts": F.lag("ts").over(in_order), "earlier": F.lag("reading").over(in_order)}
     )
     return (

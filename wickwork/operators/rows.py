@@ -17,12 +17,23 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key. Every task drops its own losers before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def greatest_first(columns: Iterable[str]) -> list[Column]:
+    """A falling order in which null ranks above every value."""
+    return [F.desc_nulls_first(name) for name in columns]
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest by ``order``. Tasks drop their losers before shuffling."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*greatest_first(order)))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan of a few small files before costly work. A larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name, with null for columns that one lacks."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

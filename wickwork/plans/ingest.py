@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.ingest import frames, messages
+from wickwork.plans import inputs
 from wickwork.session import scratch_folder
 from wickwork.sources.dataset import read_table
-from wickwork.sources.registry import newest_schema, registered_schemas
+from wickwork.sources.registry import registered_schemas
 from wickwork.sources.tables import ParquetTable
 
 
@@ -24,7 +25,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades from the topic records, all read under the newest registered schema."""
-    schema = newest_schema(read_table(spark, data_dir, "schema_versions"))
+    schema = inputs.trade_schema(spark, data_dir)
     return frames.decode_frames(read_table(spark, data_dir, "trade_frames"), schema)
 
 
@@ -36,7 +37,7 @@ def frame_decode_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the undecodable topic records with their bytes, and list them with the reason."""
-    schema = newest_schema(read_table(spark, data_dir, "schema_versions"))
+    schema = inputs.trade_schema(spark, data_dir)
     rejected = frames.rejected_frames(read_table(spark, data_dir, "trade_frames"), schema)
     quarantine = ParquetTable(scratch_folder(spark, "rejected-frames")).overwrite(rejected)
     return quarantine.read().drop("appended_at", "msg_key", "msg_value")

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from wickwork.functions.clock import DAY
 from wickwork.operators.rows import stack
 from wickwork.plans import inputs
 from wickwork.plans.defaults import EXPORT_DAY, LOAD_CUTS
-from wickwork.session import materialize, scratch_folder
+from wickwork.session import materialize, meanwhile, scratch_folder
 from wickwork.sources.csv_files import read_csv
 from wickwork.sources.dataset import read_table
 from wickwork.sources.layers import ViewLayer
@@ -88,9 +89,9 @@ def warehouse_incremental_run(
     update = IncrementalUpdate(_listed_warehouse(spark, data_dir))
     descriptions = []
     for load_no, written_days in enumerate(_run_in_loads(update, data_dir, cuts), start=1):
-        update.check(written_days)
-        described = describe(update.models()).select(F.lit(load_no).alias("load_no"), "*")
-        descriptions.append(materialize(described, "description"))
+        with meanwhile(spark, partial(update.check, written_days)):
+            described = materialize(describe(update.models()), "description")
+        descriptions.append(described.select(F.lit(load_no).alias("load_no"), "*"))
     return stack(descriptions)
 
 
@@ -129,7 +130,8 @@ def warehouse_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = materialize(inputs.runs(spark, data_dir), "minute-runs")
     blueprint = Blueprint(runs, inputs.symbols(spark, data_dir))
     models = {name: blueprint.build(name) for name in STORED_MODELS}
-    return quality.check_models({"staged_candles": inputs.staged(spark, data_dir)} | models).results
+    models["staged_candles"] = inputs.staged(spark, data_dir)
+    return quality.check_models(models, _new_warehouse(spark).check_results).results
 
 
 def quality_failing_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +156,10 @@ def gold_snapshot_restore(spark: SparkSession, data_dir: str, day: date = EXPORT
 
 def serving_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three marts by day, symbol and time, and describe each stored day."""
-    log = read_table(spark, data_dir, "candles_log")
+    staged = inputs.staged(spark, data_dir)
     listings = read_table(spark, data_dir, "symbol_listings")
-    stored = refresh.build_models(_new_warehouse(spark), log, listings, serving.MARTS)
-    return serving.describe_days({name: stored[name] for name in serving.MARTS})
+    stored = refresh.build_models(_new_warehouse(spark), staged, listings, serving.MARTS)
+    return serving.describe_days(stored)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:

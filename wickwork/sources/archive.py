@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +11,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork import schemas
 from wickwork.sources.files import Location
-from wickwork.sources.tables import ParquetTable
+from wickwork.sources.tables import NULL_PARTITION, ParquetTable
 
 PARTITIONS = ("event_date", "symbol")
 
-# A folder name can't be empty or very long, hold a zero byte, or be Spark's name for null.
-_FITS_A_FOLDER_NAME = r"\A(?!__HIVE_DEFAULT_PARTITION__\z)[^\x00]{1,50}\z"
-_STORED = schemas.struct(
-    **{field.name: field.dataType for field in schemas.TRADE_ARCHIVE}, full_symbol=schemas.STRING
-)
+_STORED = schemas.extended(schemas.TRADE_ARCHIVE, full_symbol=schemas.STRING)
+_LONGEST_FOLDER_SYMBOL = 50
+
+
+def _can_name_a_folder(symbol: Column) -> Column:
+    fits = F.length(symbol).between(1, _LONGEST_FOLDER_SYMBOL)
+    return fits & ~symbol.contains("\0") & (symbol != NULL_PARTITION)
 
 
 def _folder_name(symbol: Column) -> Column:
-    return F.when(symbol.rlike(_FITS_A_FOLDER_NAME), symbol).otherwise(F.md5(symbol))
+    return F.when(_can_name_a_folder(symbol), symbol).otherwise(F.md5(symbol))
 
 
 def _to_stored(trades: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def _to_stored(trades: DataFrame) -> DataFrame:
     return trades.select(schemas.TRADE_ARCHIVE.names).withColumns(
         {
             "symbol": _folder_name(symbol),
-            "full_symbol": F.when(~symbol.rlike(_FITS_A_FOLDER_NAME), symbol),
+            "full_symbol": F.when(~_can_name_a_folder(symbol), symbol),
         }
     )
 
@@ -54,13 +57,13 @@ class TradeArchive:
 
     @property
     def table(self) -> ParquetTable:
-        return ParquetTable(self.location, PARTITIONS, sort_by=["event_timestamp"])
+        return ParquetTable(self.location, PARTITIONS)
 
-    def create(self) -> "TradeArchive":
+    def create(self) -> Self:
         self.table.create(_STORED)
         return self
 
-    def append(self, trades: DataFrame) -> "TradeArchive":
+    def append(self, trades: DataFrame) -> Self:
         self.table.append(_to_stored(trades))
         return self
 

@@ -1,10 +1,11 @@
 """The raw candle log: every version of every candle, as the candle job appended it."""
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Protocol, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork import schemas
@@ -13,6 +14,7 @@ from wickwork.sources.files import Location
 from wickwork.sources.tables import DailyTable, Day
 
 _STORED = schemas.extended(schemas.CANDLES_LOG, trade_date=schemas.TIMESTAMP)
+_CANDLES_PER_TASK = 500_000
 
 
 class CandleStore(Protocol):
@@ -20,17 +22,27 @@ class CandleStore(Protocol):
 
     def create(self) -> object: ...
 
-    def append(self, rows: DataFrame) -> object: ...
+    def append(self, rows: DataFrame, *, laid_out: bool = False) -> object:
+        """Add rows. ``laid_out`` ones are written by the tasks that hold them, unshuffled."""
 
     def read(self) -> DataFrame: ...
 
 
-def as_log_rows(candles: DataFrame, batch_id: int | Column) -> DataFrame:
+def as_log_rows(candles: DataFrame, batch_id: int) -> DataFrame:
     """Stamp candles with their batch and the time of writing, in the log's declared schema."""
     stamped = candles.withColumns({"batch_id": F.lit(batch_id), "updated_at": utc_now()})
     return stamped.select([F.col(field.name).cast(field.dataType) for field in schemas.CANDLES_LOG])
 
 
+def append_batch(log: CandleStore, candles: DataFrame, batch_id: int) -> None:
+    """Log the cached candles of a streaming batch, with as few tasks as their number allows.
+
+    Stateful streams run without adaptive execution, which would otherwise choose that number.
+    """
+    if tasks := math.ceil(candles.count() / _CANDLES_PER_TASK):
+        log.append(as_log_rows(candles, batch_id).coalesce(tasks), laid_out=True)
+
+
 @dataclass(frozen=True)
 class CandleLog:
     """The log as a Parquet folder, partitioned by the day of the candle.
@@ -48,9 +60,9 @@ class CandleLog:
         self._table.create(_STORED)
         return self
 
-    def append(self, rows: DataFrame) -> Self:
+    def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
         dated = rows.select(*schemas.CANDLES_LOG.names, day_of("window_start").alias("trade_date"))
-        self._table.append(dated)
+        self._table.append(dated, laid_out=laid_out)
         return self
 
     def read(self) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickwork.operators.rows import no_rows
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -28,13 +31,14 @@ class JdbcTable:
     def _declared(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in self.schema])
 
-    def create(self) -> "JdbcTable":
+    def create(self) -> Self:
         """Create the table if it is missing. Fails at once if the database can't be reached."""
-        no_rows = self.spark.range(0).select([F.lit(None).alias(c) for c in self.schema.names])
-        return self.append(no_rows)
+        return self.append(no_rows(self.spark, self.schema))
 
-    def append(self, rows: DataFrame) -> "JdbcTable":
-        self._declared(rows).write.format("jdbc").options(**self._options()).mode("append").save()
+    def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
+        """Every task opens a connection, so rows are evened out unless they are ``laid_out``."""
+        rows = self._declared(rows if laid_out else rows.hint("rebalance"))
+        rows.write.format("jdbc").options(**self._options()).mode("append").save()
         return self
 
     def read(self) -> DataFrame:

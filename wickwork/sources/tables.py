@@ -1,6 +1,7 @@
 """Parquet tables: full replacement, appends, and keyed merges into daily partitions."""
 
 import json
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,13 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wickwork.operators.rows import no_rows, stack
-from wickwork.session import settings
+from wickwork.session import settings, shuffle_partitions
 from wickwork.sources.files import Location
 
 _SCHEMA_FILE = "_schema.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Creating a file takes time however small it is, so few rows are no reason for few tasks.
 _WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_SLICES_PER_TASK = 4
 
 Day = date | None
 
@@ -91,8 +93,9 @@ class ParquetTable:
         self._declare(rows.schema)
         return self
 
-    def append(self, rows: DataFrame) -> Self:
-        self.create(rows.schema)._write(self._lay_out(rows), "append")
+    def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
+        """``laid_out`` rows are already spread over the tasks as their files should be."""
+        self.create(rows.schema)._write(rows if laid_out else self._lay_out(rows), "append")
         return self
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
@@ -102,10 +105,7 @@ class ParquetTable:
         return writer.partitionBy(*self.partition_by).option("path", self.location.path)
 
     def replace_partitions(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
-        """Replace the partitions that ``rows`` fall into, and leave the others alone.
-
-        ``laid_out`` rows are already spread over the tasks as their files should be.
-        """
+        """Replace the partitions that ``rows`` fall into, and leave the others alone."""
         self.create(rows.schema)
         rows = rows if laid_out else self._lay_out(rows)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
@@ -139,7 +139,7 @@ class DailyTable(ParquetTable):
     def days(self) -> set[Day]:
         """The days that have a partition, from the folder names alone."""
         values = [name.partition("=")[2] for name in self.location.folders()]
-        return {None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values}
+        return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
     def day_sizes(self) -> dict[Day, int]:
         """The bytes in each day's folder."""
@@ -154,13 +154,17 @@ class DailyTable(ParquetTable):
         """The content of ``days`` once ``rows``, which all lie on them, replace rows of their key.
 
         With ``prefer``, the row that comes first in that order stays, whether stored or new. The
-        one shuffle that brings a key's rows together also lays the result out for writing.
+        one shuffle that brings a key's rows together also lays the result out for writing: a day
+        is cut into just enough slices to keep all tasks busy.
         """
         both = stack([rows.withColumn("_is_new", F.lit(True)), self.read_days(days)])
-        by_key = Window.partitionBy(*dict.fromkeys(["trade_date", *self.sort_by, *self.key]))
+        order = list(dict.fromkeys([*self.sort_by, *self.key]))
+        slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(self.spark) / len(days))
+        by_key = Window.partitionBy("trade_date", "_slice", *order)
         has_better = F.lag(F.lit(True)).over(by_key.orderBy(*prefer, F.desc_nulls_last("_is_new")))
         return (
-            both.repartitionByRange("trade_date", *self.sort_by[:1])
+            both.withColumn("_slice", F.expr(f"pmod(xxhash64({order[0]}), {slices})"))
+            .repartition("trade_date", "_slice")
             .withColumn("_has_better", has_better)
             .where("_has_better IS NULL")
             .select(rows.columns)
@@ -190,4 +194,4 @@ class DailyTable(ParquetTable):
 
 
 def _folder(day: Day) -> str:
-    return f"trade_date={day or _NULL_PARTITION}"
+    return f"trade_date={day or NULL_PARTITION}"

@@ -6,7 +6,7 @@ and publish streams of ``(message_id, received_at, msg_key, msg_value)``.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Literal, Protocol
+from typing import Literal, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ class KafkaTopic:
         address = {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.name}
         return address | PRODUCER_OPTIONS | dict(self.options)
 
-    def create(self) -> "KafkaTopic":
+    def create(self) -> Self:
         """Topics belong to the broker's operators; this only makes sure that it can be read."""
         options = self.source_options(Subscription())
         self.spark.read.format("kafka").options(**options).load().isEmpty()
@@ -121,14 +121,14 @@ class FolderTopic:
     def _table(self) -> ParquetTable:
         return ParquetTable(self.location)
 
-    def create(self) -> "FolderTopic":
+    def create(self) -> Self:
         self._table.create(schemas.TRADE_FRAMES)
         return self
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def append(self, frames: DataFrame) -> "FolderTopic":
+    def append(self, frames: DataFrame) -> Self:
         """Add records captured from another topic, with their own offsets and times."""
         self.create()
         writer = frames.write.mode("append").option("maxRecordsPerFile", self.segment_records)

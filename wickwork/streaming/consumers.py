@@ -20,7 +20,7 @@ from wickwork.operators.ohlcv import (
 )
 from wickwork.session import cached
 from wickwork.sources.archive import TradeArchive, as_archive_rows
-from wickwork.sources.candle_log import CandleStore, as_log_rows
+from wickwork.sources.candle_log import CandleStore, append_batch
 from wickwork.sources.files import Location
 from wickwork.sources.registry import RecordSchema
 from wickwork.sources.tables import ParquetTable
@@ -71,7 +71,8 @@ def start_candle_log(
     trades = _with_minute(stream.trades()).where(is_on_time("appended_at", lateness))
 
     def append(candles: DataFrame, batch_id: int) -> None:
-        log.append(as_log_rows(candles, batch_id))
+        with cached(candles):
+            append_batch(log, candles, batch_id)
 
     writer = _changing_candles(trades, "appended_at", lateness + drift).foreachBatch(append)
     return stream.start(checkpoint, interval, candles=writer).reporting(_report_late_rows)
@@ -95,7 +96,7 @@ def start_console_candles(
             shown = candles.withColumnRenamed("num_trades", "number_of_trades")
             shown.show(rows_shown, truncate=False)
             if transcript:
-                transcript.append(as_log_rows(candles, batch_id))
+                append_batch(transcript, candles, batch_id)
 
     writer = _changing_candles(_with_minute(stream.trades()), "event_time", ALLOWED_LATENESS)
     job = stream.start(checkpoint, interval, console=writer.foreachBatch(show))

@@ -14,7 +14,7 @@ from wickwork import schemas
 from wickwork.functions.clock import DAY, day_of, every
 from wickwork.operators.gapfill import series_end
 from wickwork.operators.ohlcv import CANDLE_INTERVAL
-from wickwork.operators.rows import first_per_key, no_rows, stack
+from wickwork.operators.rows import greatest_per_key, no_rows, stack
 from wickwork.sources.batch_state import BatchOutput, BatchState
 from wickwork.sources.candle_log import CandleLog
 from wickwork.sources.files import Location
@@ -68,8 +68,8 @@ class LiveSignals:
         openings = ledger.openings(current).join(last_days, ["symbol", "trade_date"], "semi")
         grid = ledger.grid_on(log, openings, distinct_days(last_days))
         traded = silver.minute_runs(grid).where("NOT is_gap_filled")
-        newest = first_per_key(traded, ["symbol"], [F.desc("window_start")])
-        signals = self.emitted.write(gold.with_signals(newest).select(SIGNALS.names), batch_id)
+        signals = gold.with_signals(traded).select(SIGNALS.names)
+        signals = self.emitted.write(greatest_per_key(signals, ["symbol"], ["window_start"]), batch_id)
         self._current.save(batch_id, stack([signals, *unchanged]).hint("rebalance"))
 
     @property

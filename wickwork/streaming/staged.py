@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wickwork.functions.clock import day_of
 from wickwork.operators.ohlcv import CANDLE_INTERVAL
+from wickwork.operators.rows import greatest_first
 from wickwork.sources.batch_state import BatchState
 from wickwork.sources.files import Location
 from wickwork.sources.tables import DailyTable, distinct_days
@@ -25,7 +26,7 @@ class StagedCandles:
         return DailyTable(self.location / "candles", sort_by=order, key=order[::-1])
 
     def start(self, log: DataFrame, interval: Interval = CANDLE_INTERVAL) -> Job:
-        self.table.create(_dated(bronze.with_business_names(log)).schema)
+        self.table.create(_dated(bronze.staged_candles(log)).schema)
         writer = log.writeStream.foreachBatch(self.merge)
         return start_job(self.location / "checkpoint", interval, merge=writer)
 
@@ -44,9 +45,10 @@ class StagedCandles:
         else:
             content = _dated(bronze.staged_candles(versions))
             stored = table.days()
-            if days := stored and stored & distinct_days(versions, "window_start"):
-                ranking = bronze.newest_first(map(bronze.BUSINESS_NAMES.get, bronze.VERSION_ORDER))
-                content = journal.save(batch_id, table.merged(content, days, ranking))
+            days = distinct_days(versions, "window_start") if stored else set()
+            if stored & days:
+                newest = greatest_first(map(bronze.BUSINESS_NAMES.get, bronze.VERSION_ORDER))
+                content = journal.save(batch_id, table.merged(content, days, prefer=newest))
         table.replace_partitions(content)
 
 

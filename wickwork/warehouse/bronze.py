@@ -1,12 +1,10 @@
 """Bronze models: one version of each candle out of the at-least-once log."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.keys import surrogate_key
-from wickwork.operators.rows import first_per_key
+from wickwork.operators.rows import greatest_per_key
 from wickwork.sources.layers import ViewLayer
 
 # The log's columns and their names in the warehouse.
@@ -37,27 +35,15 @@ VERSION_ORDER = (
 )
 
 
-def newest_first(columns: Iterable[str] = VERSION_ORDER) -> list[Column]:
-    """The order of versions. A missing value ranks above every other."""
-    return [F.desc_nulls_first(name) for name in columns]
-
-
 def newest_versions(log: DataFrame) -> DataFrame:
     """The newest row of each symbol and minute, under the log's own column names."""
-    return _with_wide_count(first_per_key(log, ["window_start", "symbol"], newest_first()))
-
-
-def with_business_names(log: DataFrame) -> DataFrame:
-    """Log rows under the warehouse's column names, with their surrogate key."""
-    renamed = _with_wide_count(log).selectExpr(
-        *[f"{raw} AS {name}" for raw, name in BUSINESS_NAMES.items()]
-    )
-    return renamed.select(surrogate_key("symbol", "start_time").alias("candle_id"), "*")
+    return _with_wide_count(greatest_per_key(log, ["window_start", "symbol"], VERSION_ORDER))
 
 
 def staged_candles(log: DataFrame) -> DataFrame:
     """The newest version of every candle. Rows without a symbol or a start are kept too."""
-    return with_business_names(newest_versions(log))
+    renamed = newest_versions(log).selectExpr(*map(" AS ".join, BUSINESS_NAMES.items()))
+    return renamed.select(surrogate_key("symbol", "start_time").alias("candle_id"), "*")
 
 
 def expose_staged_candles(log: DataFrame) -> DataFrame:
@@ -68,8 +54,7 @@ def expose_staged_candles(log: DataFrame) -> DataFrame:
 def candles_latest(log: DataFrame) -> DataFrame:
     """How each candle moved: one version per batch, with replayed inserts collapsed."""
     keys = ["window_start", "symbol", "batch_id"]
-    order = newest_first(name for name in VERSION_ORDER if name not in keys)
-    return _with_wide_count(first_per_key(log, keys, order))
+    return _with_wide_count(greatest_per_key(log, keys, VERSION_ORDER))
 
 
 def _with_wide_count(log: DataFrame) -> DataFrame:

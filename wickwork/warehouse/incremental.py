@@ -97,7 +97,7 @@ class IncrementalUpdate:
         """Run the quality checks on ``days``. Every key holds its day, so none can span two."""
         staged = bronze.staged_candles(self.warehouse.log.read_days({*days, None}))
         tables = {name: table.read_days(days) for name, table in self.tables.items()}
-        return check_models(self._with_sources(staged, tables))
+        return check_models(self._with_sources(staged, tables), self.warehouse.check_results)
 
     def models(self) -> dict[str, DataFrame]:
         """The bronze view and the tables as they are now."""

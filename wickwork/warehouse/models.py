@@ -110,6 +110,11 @@ class Warehouse:
         """A file that every full refresh rewrites, so that updates know their progress is void."""
         return self.location / "last_refresh"
 
+    @property
+    def check_results(self) -> ParquetTable:
+        """The outcome of the latest quality checks."""
+        return ParquetTable(self.location / "check_results")
+
     def layer(self, name: str) -> FolderLayer:
         return FolderLayer(self.location, name)
 

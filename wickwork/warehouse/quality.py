@@ -14,7 +14,7 @@ from wickwork.operators.checks import (
     expression,
     relationships,
 )
-from wickwork.session import materialize
+from wickwork.sources.tables import ParquetTable
 
 logger = logging.getLogger(__name__)
 
@@ -85,10 +85,10 @@ class QualityReport(NamedTuple):
         return not self.failed
 
 
-def check_models(models: Mapping[str, DataFrame]) -> QualityReport:
-    """Run every check that ``models`` allow, whether or not others fail, and log the outcome."""
+def check_models(models: Mapping[str, DataFrame], outcome: ParquetTable) -> QualityReport:
+    """Run every check that ``models`` allow, whether or not others fail, and store the outcome."""
     applicable = [check for check in CHECKS if check.models() <= models.keys()]
-    results = materialize(checks.run_checks(models, applicable), "quality")
+    results = outcome.overwrite(checks.run_checks(models, applicable)).read()
     failures = results.where("NOT passed").collect()
     failed = sorted(f"{row.model}.{row.column_name} {row.check_name}" for row in failures)
     if failed:

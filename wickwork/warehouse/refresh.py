@@ -14,16 +14,15 @@ from wickwork.warehouse.quality import QualityReport, check_models
 
 def build_models(
     warehouse: Warehouse,
-    log: DataFrame,
+    staged: DataFrame,
     listings: DataFrame,
     models: Collection[str] = STORED_MODELS,
 ) -> dict[str, DataFrame]:
-    """Replace the tables of ``models``. Returns them as stored, together with the bronze view."""
-    staged = bronze.expose_staged_candles(log)
+    """Replace the tables of ``models`` in dependency order, and return them as stored."""
     runs = materialize(silver.minute_runs(silver.minute_grid(staged)), "minute-runs")
     symbols = gold.dim_symbols(warehouse.load_listings(listings))
     blueprint = Blueprint(runs, symbols, warehouse.leader)
-    built = {"staged_candles": staged}
+    built = {}
 
     def rebuild(name: str) -> DataFrame:
         return warehouse.table(name).overwrite(blueprint.build(name)).read()
@@ -38,8 +37,10 @@ def full_refresh(
     warehouse: Warehouse, log: DataFrame, listings: DataFrame
 ) -> tuple[DataFrame, QualityReport]:
     """Build all models and then check them. Returns one summary row per model, and the checks."""
-    models = build_models(warehouse, log, listings)
-    report = check_models(models)
+    # The log may grow meanwhile, so everything works from one reading of the bronze view.
+    staged = materialize(bronze.expose_staged_candles(log), "staged")
+    models = {"staged_candles": staged} | build_models(warehouse, staged, listings)
+    report = check_models(models, warehouse.check_results)
     failed = report.results.groupBy("model").agg(F.expr("count_if(NOT passed) AS failed_checks"))
     described = describe(models)
     return described.join(failed, "model").select(*described.columns, "failed_checks"), report
