@@ -37,7 +37,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         "trade_frames": _frames(chance),
         "schema_versions": _registry(),
         "trade_archive": _archive(chance),
-        "candles_log": candle_log(chance, SESSIONS),
+        "candles_log": candle_log(chance, SESSIONS, per_session=250),
         "symbol_listings": _listings(),
         "metric_samples": metric_samples(chance),
         "stream_progress": _progress(chance),
@@ -49,7 +49,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     return str(folder)
 
 
-def candle_log(chance: random.Random, sessions: list[datetime], per_session: int = 250) -> list[dict]:
+def candle_log(chance: random.Random, sessions: list[datetime], per_session: int) -> list[dict]:
     log = []
     for session in sessions:
         symbols = chance.sample(SYMBOLS, 3) + SYMBOLS[:1]
@@ -147,7 +147,8 @@ def _frames(chance: random.Random) -> list[dict]:
     for offset in chance.sample(range(65_000, 66_000), 800):
         time, symbol = _trade_time(chance), chance.choice(TRADED)
         body = wire.trade_body(symbol, time, chance.uniform(9, 11), chance.random())
-        value = wire.header(chance.choice([11, 14, 300, 17, 2**32 - 1])) + body + chance.choice(tails)
+        header = wire.header(chance.choice([11, 14, 300, 17, 2**32 - 1]))
+        value = header + body + chance.choice(tails)
         damaged = [
             None,
             value[: chance.randrange(7)],

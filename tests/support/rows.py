@@ -81,7 +81,9 @@ def record(offset: int, value: bytes | None, appended_at: datetime = START, part
     return address | {"appended_at": appended_at, "msg_value": value}
 
 
-def sample(metric: str, ts: datetime, reading: float | None, site: str = "a", **labels: str) -> dict:
+def sample(
+    metric: str, ts: datetime, reading: float | None, site: str = "a", **labels: str
+) -> dict:
     target = {"site": site, "job": "scrape", "instance": labels.pop("instance", "host-1")}
     labels["metric"] = labels.pop("label_metric", None)
     return target | {"metric": metric, "labels": labels, "ts": ts, "reading": reading}

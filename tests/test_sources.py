@@ -1,6 +1,5 @@
 import uuid
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -103,7 +102,8 @@ def test_a_catalog_database_can_be_exported(spark, folder):
 
 def test_a_database_table_keeps_rows_and_takes_filters(spark, database_url):
     table = JdbcTable(spark, database_url, "log", schemas.CANDLES_LOG).create().create()
-    log = rows.frame(spark, schemas.CANDLES_LOG, [rows.candle("星 ", 0, 0.1), rows.candle("B", 1, 2)])
+    candles = [rows.candle("星 ", 0, 0.1), rows.candle("B", 1, 2)]
+    log = rows.frame(spark, schemas.CANDLES_LOG, candles)
     assert_same_rows(table.append(log).read(), log)
     assert "GreaterThan(close,1.0)" in physical_plan(table.read().where("close > 1"))
 

@@ -223,8 +223,8 @@ def test_staged_candles_ignore_order_repeats_and_a_crash(folder, monkeypatch):
 def test_signals_follow_corrections_of_any_age(spark, folder):
     today = 9 * DAY_MINUTES
     batches = [
-        [candle("A", 0, 50), candle("A", 3000, 20), candle("A", today + 2, 30), candle("B", 1439, 1)]
-        + [candle("B", today + 9, 2, window_end=None)],
+        [candle("A", 0, 50), candle("A", 3000, 20), candle("A", today + 2, 30)]
+        + [candle("B", 1439, 1), candle("B", today + 9, 2, window_end=None)],
         [candle("A", 3000, None, updated_at=at(today))],
         [candle("C", today + 9, 7)],
     ]

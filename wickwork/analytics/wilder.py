@@ -1,7 +1,6 @@
 """RSI with Wilder's smoothing, in which every earlier candle of a symbol still has a say."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wickwork.operators.chunks import running, running_last, running_sum
 from wickwork.operators.smoothing import decaying_sums
@@ -10,7 +9,7 @@ from wickwork.warehouse.silver import RSI_MINUTES
 
 
 def wilder_rsi(minutes: DataFrame, period: int = RSI_MINUTES) -> DataFrame:
-    """One row per minute that has trades and a close, own or carried. Changes are taken across gaps.
+    """One row per minute that has trades and a close, own or carried. Changes span the gaps.
 
     The averages start as the plain means of the first ``period`` changes. After that each change
     enters with weight ``1 / period`` and weakens the rest accordingly.

@@ -1,4 +1,6 @@
-"""Holes in the data: lost offsets in the topics, and minutes without a candle."""
+"""Holes in the data: skipped trade numbers, lost offsets and minutes without a candle."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +12,24 @@ from wickwork.operators.rows import stack
 from wickwork.session import materialize
 from wickwork.warehouse.silver import grid_candles
 
-OFFSETS_PER_CHUNK = 1 << 16
+NUMBERS_PER_CHUNK = 1 << 16
 
 
-def offset_gaps(frames: DataFrame, offsets_per_chunk: int = OFFSETS_PER_CHUNK) -> DataFrame:
+def offset_gaps(frames: DataFrame) -> DataFrame:
     """The offset ranges that are missing between two records of a partition."""
-    neighbours = running(
-        frames.select("topic", "partition_no", "log_offset", "appended_at"),
-        ["topic", "partition_no"],
-        "log_offset",
-        {"earlier": running_max("log_offset"), "appended_before": running_last("appended_at")},
-        chunk=F.expr(f"log_offset div {offsets_per_chunk}"),
-        include_current=False,
+    gaps = _missing_ranges(frames, ["topic", "partition_no"], "log_offset", "appended_at")
+    return gaps.withColumnsRenamed(
+        {"missing": "missing_offsets", "before": "appended_before", "after": "appended_after"}
     )
-    return neighbours.where("log_offset > earlier + 1").selectExpr(
-        "topic",
-        "partition_no",
-        "earlier + 1 AS first_missing",
-        "log_offset - 1 AS last_missing",
-        "log_offset - 1 - earlier AS missing_offsets",
-        "appended_before",
-        "appended_at AS appended_after",
+
+
+def trade_number_gaps(trades: DataFrame) -> DataFrame:
+    """The trade numbers that a feed skipped, or sent only in messages that could not be used."""
+    series = ["feed", "symbol"]
+    numbered = trades.where("trade_no IS NOT NULL").groupBy("trade_no", *series)
+    distinct = numbered.agg(F.expr("min(event_time) AS event_time"))
+    return _missing_ranges(distinct, series, "trade_no", "event_time").withColumnsRenamed(
+        {"missing": "missing_trades", "before": "traded_before", "after": "traded_after"}
     )
 
 
@@ -74,3 +73,23 @@ def candle_gaps(staged: DataFrame) -> DataFrame:
             "gap_minutes - (stop_no - earlier_stop_no - 1) AS market_silent_minutes",
         )
     )
+
+
+def _missing_ranges(rows: DataFrame, keys: Sequence[str], number: str, time: str) -> DataFrame:
+    """The holes in each series' distinct numbers, with the ``time`` on either side."""
+    neighbours = running(
+        rows.select(*keys, number, time),
+        keys,
+        number,
+        {"earlier": running_max(number), "before": running_last(time)},
+        chunk=F.expr(f"{number} div {NUMBERS_PER_CHUNK}"),
+        include_current=False,
+    )
+    return neighbours.where(f"{number} > earlier + 1").selectExpr(
+        *keys,
+        "earlier + 1 AS first_missing",
+        f"{number} - 1 AS last_missing",
+        f"try_subtract({number} - 1, earlier) AS missing",
+        "before",
+        f"{time} AS after",
+    )

@@ -1,18 +1,20 @@
 """How late trades arrive, and what a watermark would do to them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import MICROSECOND, MINUTE, steps_between, with_floor
+from wickwork.functions.clock import MICROSECOND, MINUTE, SECOND, steps_between, with_floor
 from wickwork.operators.chunks import running, running_max
-from wickwork.operators.ohlcv import ALLOWED_LATENESS, CANDLE_INTERVAL
+from wickwork.operators.ohlcv import ALLOWED_LATENESS, CANDLE_INTERVAL, is_on_time
 from wickwork.session import materialize
 
 DELAY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # An estimated quantile is off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2_000
+LATENESS_CHOICES = (0, 10, 30, 60, 120, 300, 900, 3600)
 
 
 def delay_quantiles(trades: DataFrame) -> DataFrame:
@@ -32,6 +34,29 @@ def delay_quantiles(trades: DataFrame) -> DataFrame:
     )
 
 
+def lateness_tradeoff(trades: DataFrame, choices: Sequence[int] = LATENESS_CHOICES) -> DataFrame:
+    """Per day and allowed lateness in seconds: the trades and candles that the log would miss."""
+    lost = [
+        F.count_if(~is_on_time("processing_timestamp", seconds * SECOND)).alias(f"lost_{seconds}")
+        for seconds in choices
+    ]
+    outcomes = ", ".join(f"{seconds}, lost_{seconds}" for seconds in choices)
+    return (
+        with_floor(trades, "window_start", "event_timestamp", MINUTE)
+        .groupBy("window_start", "symbol", "event_date")
+        .agg(F.expr("count(*) AS trades"), *lost)
+        .selectExpr("*", f"stack({len(choices)}, {outcomes}) AS (lateness_seconds, lost)")
+        .groupBy("event_date", "lateness_seconds")
+        .agg(
+            F.expr("sum(trades) AS trades"),
+            F.expr("sum(lost) AS lost_trades"),
+            F.expr("count(*) AS candles"),
+            F.expr("count_if(lost BETWEEN 1 AND trades - 1) AS incomplete_candles"),
+            F.expr("count_if(lost = trades) AS missing_candles"),
+        )
+    )
+
+
 def late_trades(
     trades: DataFrame, interval: timedelta = CANDLE_INTERVAL, lateness: timedelta = ALLOWED_LATENESS
 ) -> DataFrame:

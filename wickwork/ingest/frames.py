@@ -106,7 +106,7 @@ def check_against(classified: DataFrame, schema: RecordSchema) -> DataFrame:
 
 
 def with_frame(trades: DataFrame, schema: RecordSchema) -> DataFrame:
-    """Add the topic record of each trade: its symbol as ``msg_key`` and the framed ``msg_value``."""
+    """Add each trade's topic record: its symbol as ``msg_key`` and the framed ``msg_value``."""
     header = b"\x00" + schema.header_number.to_bytes(HEADER_BYTES - 1, "big")
     body = avro.encode([_to_wire(field) for field in schema.fields], schema.fields)
     return trades.withColumns(

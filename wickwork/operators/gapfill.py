@@ -63,7 +63,8 @@ def day_openings(summaries: DataFrame, end: Column, chunking: Chunking) -> DataF
         F.expr(f"lead(trade_date) {by_day} AS next_day"),
     )
     # A summary opens the days after it, through the next one; a symbol's first also opens its own.
-    first_day = day_of("IF(first_minute = series_start, series_start, summarised_day + INTERVAL 1 DAY)")
+    day_after = f"summarised_day + {interval(DAY)}"
+    first_day = day_of(f"IF(first_minute = series_start, series_start, {day_after})")
     last_day = "IF(series_start <= series_end, least(next_day, series_end), NULL)"
     reach = interval(DAY - MINUTE + chunking.after)
     return history.withColumn("trade_date", every(DAY, first_day, last_day)).selectExpr(
@@ -145,14 +146,15 @@ class MinuteGrid:
         rows = stack([self.chunking.spread(self.candles), self.openings])
         # The rows multiply after this shuffle, so it must not be coalesced by its input's size.
         rows = rows.repartition(shuffle_partitions(rows.sparkSession), "trade_date", "symbol")
-        opening_first = self.chunking.window().orderBy("window_start", F.asc_nulls_last("chunk_end"))
-        so_far = opening_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        opening_first = F.asc_nulls_last("chunk_end")
+        in_order = self.chunking.window().orderBy("window_start", opening_first)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return (
             rows.withColumns(
                 {
                     "carried_close": F.last("close_price", ignorenulls=True).over(so_far),
                     "day_end": F.max("chunk_end").over(so_far),
-                    "next_start": F.lead("window_start").over(opening_first),
+                    "next_start": F.lead("window_start").over(in_order),
                 }
             )
             .where("day_end IS NOT NULL")

@@ -23,7 +23,7 @@ def greatest_first(columns: Iterable[str]) -> list[Column]:
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest by ``order``. Tasks drop their losers before shuffling."""
+    """Each key's greatest row by ``order``. Every task drops its own losers before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*greatest_first(order)))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 

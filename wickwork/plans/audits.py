@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.audits import delivery, gaps, lateness
+from wickwork.ingest.messages import accepted_trades, classify_messages
 from wickwork.plans import inputs
 from wickwork.sources.dataset import read_table
 
@@ -12,6 +13,11 @@ def late_trade_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_trades(read_table(spark, data_dir, "trade_archive"))
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trades and candles the candle job would miss under each choice of lateness."""
+    return lateness.lateness_tradeoff(read_table(spark, data_dir, "trade_archive"))
+
+
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the delay between trade and ingestion, for tuning the watermark."""
     return lateness.delay_quantiles(read_table(spark, data_dir, "trade_archive"))
@@ -28,6 +34,12 @@ def archive_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.reconcile(log, read_table(spark, data_dir, "trade_archive"))
 
 
+def trade_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that never reached the topic, from the holes in each feed's trade numbers."""
+    classified = classify_messages(read_table(spark, data_dir, "trade_messages"))
+    return gaps.trade_number_gaps(accepted_trades(classified, "feed", "trade_no"))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges lost from the trade topics, which the streaming jobs skip silently."""
     return gaps.offset_gaps(read_table(spark, data_dir, "trade_frames"))

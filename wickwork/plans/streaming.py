@@ -84,7 +84,7 @@ def stream_trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the exchange messages through producer, candle job and archive, and compare the stores."""
+    """Run the messages through producer, candle job and archive, and compare the two stores."""
     work = scratch_folder(spark, "live")
     ingest = LiveIngest(
         inputs.trade_schema(spark, data_dir),

@@ -1,6 +1,6 @@
 """The warehouse models, and the jobs that store, update, check and export them."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -12,10 +12,10 @@ from wickwork.functions.clock import DAY
 from wickwork.operators.rows import stack
 from wickwork.plans import inputs
 from wickwork.plans.defaults import EXPORT_DAY, LOAD_CUTS
-from wickwork.session import materialize, meanwhile, scratch_folder
+from wickwork.session import materialize, meanwhile, scratch_folder, side_by_side
 from wickwork.sources.csv_files import read_csv
 from wickwork.sources.dataset import read_table
-from wickwork.sources.layers import ViewLayer
+from wickwork.sources.layers import FolderLayer, ViewLayer
 from wickwork.sources.replay import loads_cut_at
 from wickwork.sources.tables import on_days
 from wickwork.warehouse import bronze, export, gold, quality, refresh, serving, silver
@@ -142,14 +142,14 @@ def quality_failing_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_daily_export(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Export one day of every gold table as CSV, and count what the files hold."""
     lake = scratch_folder(spark, "lake")
-    snapshots = export.export_layer(_gold_views(spark, data_dir, GOLD_MODELS, day), lake, day)
+    snapshots = export.export_layer(_stored_gold(spark, data_dir, day), lake, day)
     return export.describe_snapshots(lake, snapshots)
 
 
 def gold_snapshot_restore(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Export one day of the signal mart as CSV, and load it back as a typed table."""
     lake, mart = scratch_folder(spark, "lake"), "technical_analysis"
-    layer = _gold_views(spark, data_dir, [mart], day)
+    layer = ViewLayer("gold", {mart: technical_analysis(spark, data_dir)})
     export.export_table(layer, mart, lake, day)
     return export.restore_table(lake, day, layer.name, mart, layer.read(mart).schema)
 
@@ -170,17 +170,20 @@ def _listed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return _new_warehouse(spark).store_symbols(read_table(spark, data_dir, "symbol_listings"))
 
 
-def _gold_views(
-    spark: SparkSession, data_dir: str, models: Collection[str], day: date
-) -> ViewLayer:
-    """The gold layer as views, over the days on which its rows of ``day`` depend."""
-    days = [day - distance * DAY for distance in range(gold.PERFORMANCE_MEMORY_DAYS + 1)]
-    needed = on_days(days if "periodic_performance" in models else [day])
-    runs = materialize(inputs.runs(spark, data_dir).where(needed), "minute-runs")
-    layer, blueprint = ViewLayer(spark, "gold"), Blueprint(runs, inputs.symbols(spark, data_dir))
-    for name in models:
-        layer.expose(name, blueprint.build(name))
-    return layer
+def _stored_gold(spark: SparkSession, data_dir: str, day: date) -> FolderLayer:
+    """The gold layer for ``day`` and the day before, from the month of history that they need."""
+    days = {day - DAY, day}
+    history = {day - distance * DAY for distance in range(gold.PERFORMANCE_MEMORY_DAYS + 2)}
+    runs = materialize(inputs.runs(spark, data_dir).where(on_days(history)), "minute-runs")
+    warehouse, blueprint = _new_warehouse(spark), Blueprint(runs, inputs.symbols(spark, data_dir))
+
+    def store(name: str) -> None:
+        rows = blueprint.build(name)
+        rows = rows.where(on_days(days)) if "trade_date" in rows.columns else rows
+        warehouse.table(name).overwrite(rows)
+
+    side_by_side(spark, store, GOLD_MODELS)
+    return warehouse.layer("gold")
 
 
 def _run_in_loads(

@@ -23,10 +23,6 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def make_folder(self) -> None:
-        file_system, path = self._resolve()
-        file_system.mkdirs(path)
-
     def folders(self) -> list[str]:
         """The names of the folders inside, without the hidden ones that Spark skips too."""
         file_system, path = self._resolve()

@@ -1,5 +1,6 @@
 """Layers: named groups of tables that can be listed and read, wherever they are kept."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -38,24 +39,19 @@ class FolderLayer:
 
 @dataclass(frozen=True)
 class ViewLayer:
-    """The session's views called ``name_TABLE``, which are computed when they are read."""
+    """Tables that are not stored, but computed as far as a reader asks for them."""
 
-    spark: SparkSession
     name: str
-
-    def expose(self, table: str, rows: DataFrame) -> DataFrame:
-        rows.createOrReplaceTempView(f"{self.name}_{table}")
-        return self.read(table)
+    views: Mapping[str, DataFrame]
 
     def exists(self) -> bool:
-        return bool(self.tables())
+        return bool(self.views)
 
     def tables(self) -> list[str]:
-        views = self.spark.sql(f"SHOW VIEWS LIKE '{self.name}_*'").collect()
-        return sorted(view.viewName.removeprefix(f"{self.name}_") for view in views)
+        return sorted(self.views)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(f"{self.name}_{table}")
+        return self.views[table]
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wickwork.functions.clock import DAY
 from wickwork.operators.rows import no_rows, stack
 from wickwork.session import settings, shuffle_partitions
 from wickwork.sources.files import Location
@@ -27,9 +28,14 @@ Day = date | None
 
 def on_days(days: Collection[Day], column: str = "trade_date") -> Column:
     """A condition that selects the times on the given days; None stands for rows without one."""
-    literals = [f"DATE '{day}'" for day in sorted(day for day in days if day)]
-    selected = f"date({column}) IN ({', '.join(literals)})" if literals else "false"
-    return F.expr(f"{selected} OR {column} IS NULL" if None in days else selected)
+    dated = {day for day in days if day}
+    firsts = sorted(day for day in dated if day - DAY not in dated)
+    lasts = sorted(day for day in dated if day + DAY not in dated)
+    spans = [
+        f"date({column}) >= DATE '{first}' AND date({column}) <= DATE '{last}'"
+        for first, last in zip(firsts, lasts)
+    ]
+    return F.expr(" OR ".join([*spans, f"{column} IS NULL" if None in days else "false"]))
 
 
 def distinct_days(rows: DataFrame, column: str = "trade_date") -> set[Day]:

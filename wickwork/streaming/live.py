@@ -32,7 +32,7 @@ class LiveIngest:
     subscription: Subscription = Subscription()
 
     def set_up(self) -> Self:
-        """Create the stores that are missing. Fails if one can't be reached or has other columns."""
+        """Create the missing stores. Fails if one can't be reached or has other columns."""
         for store in (self.topic, self.log, self.archive):
             store.create()
         return self

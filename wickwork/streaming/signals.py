@@ -18,9 +18,10 @@ from wickwork.operators.rows import greatest_per_key, no_rows, stack
 from wickwork.sources.batch_state import BatchOutput, BatchState
 from wickwork.sources.candle_log import CandleLog
 from wickwork.sources.files import Location
-from wickwork.sources.tables import ParquetTable, distinct_days
+from wickwork.sources.tables import distinct_days
 from wickwork.streaming.jobs import Interval, Job, start_job
-from wickwork.warehouse import gold, ledger, silver
+from wickwork.warehouse import gold, silver
+from wickwork.warehouse.ledger import Ledger
 
 SIGNALS = schemas.struct(
     symbol=schemas.STRING,
@@ -55,21 +56,18 @@ class LiveSignals:
 
     def advance(self, versions: DataFrame, batch_id: int) -> None:
         log = CandleLog(self.location / "versions").append(versions)
-        ledgers = BatchState(self.location / "ledger")
-        earlier, grown = ledgers.before(batch_id), distinct_days(versions, "window_start")
-        current = ledgers.save(batch_id, ledger.updated_ledger(earlier, log, grown))
-        last_days, unchanged = _last_trading_days(current), []
-        if earlier:
-            changed = ledger.compared_openings(current, earlier).where("is_changed")
-            changed = ParquetTable(self.location / "changed").overwrite(changed).read()
+        ledger = Ledger(self.location / "ledger", log)
+        summaries, openings = ledger.advance(batch_id, distinct_days(versions, "window_start"))
+        last_days, unchanged = _last_trading_days(summaries), []
+        if earlier := self._current.before(batch_id):
+            changed = openings.where("is_changed").select("symbol")
             last_days = last_days.join(changed, "symbol", "semi")
-            unchanged = [self._current.before(batch_id).join(changed, "symbol", "anti")]
+            unchanged = [earlier.join(changed, "symbol", "anti")]
 
-        openings = ledger.openings(current).join(last_days, ["symbol", "trade_date"], "semi")
-        grid = ledger.grid_on(log, openings, distinct_days(last_days))
-        traded = silver.minute_runs(grid).where("NOT is_gap_filled")
-        signals = gold.with_signals(traded).select(SIGNALS.names)
-        signals = self.emitted.write(greatest_per_key(signals, ["symbol"], ["window_start"]), batch_id)
+        openings = openings.join(last_days, ["symbol", "trade_date"], "semi")
+        runs = silver.minute_runs(ledger.grid(openings, distinct_days(last_days)))
+        newest = greatest_per_key(runs.where("NOT is_gap_filled"), ["symbol"], ["window_start"])
+        signals = self.emitted.write(gold.with_signals(newest).select(SIGNALS.names), batch_id)
         self._current.save(batch_id, stack([signals, *unchanged]).hint("rebalance"))
 
     @property

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.keys import surrogate_key
 from wickwork.operators.rows import greatest_per_key
-from wickwork.sources.layers import ViewLayer
 
+STAGED_VIEW = "bronze_staged_candles"
 # The log's columns and their names in the warehouse.
 BUSINESS_NAMES = {
     "batch_id": "batch_number",
@@ -47,8 +47,9 @@ def staged_candles(log: DataFrame) -> DataFrame:
 
 
 def expose_staged_candles(log: DataFrame) -> DataFrame:
-    """Define the view ``bronze_staged_candles`` over ``log`` and return it."""
-    return ViewLayer(log.sparkSession, "bronze").expose("staged_candles", staged_candles(log))
+    """Define the session's view of the staged candles over ``log`` and return it."""
+    staged_candles(log).createOrReplaceTempView(STAGED_VIEW)
+    return log.sparkSession.table(STAGED_VIEW)
 
 
 def candles_latest(log: DataFrame) -> DataFrame:

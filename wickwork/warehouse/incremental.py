@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY
 from wickwork.session import side_by_side
-from wickwork.sources.batch_state import BatchState
 from wickwork.sources.files import Location
 from wickwork.sources.tables import ParquetTable, on_days
-from wickwork.warehouse import bronze, gold, ledger, silver
+from wickwork.warehouse import bronze, gold, silver
+from wickwork.warehouse.ledger import Ledger
 from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, stages_of
 from wickwork.warehouse.quality import QualityReport, check_models
 
@@ -69,6 +69,7 @@ class IncrementalUpdate:
         self.stages = stages_of({*models, *implied} - {"dim_symbols"})
         self.tables = {name: warehouse.table(name) for stage in self.stages for name in stage}
         self.work = warehouse.location / "updates" / "-".join(self.tables)
+        self.ledger = Ledger(self.work / "ledger", warehouse.log)
 
     def run(self) -> set[date]:
         """Apply what has been added to the log, and return the days that were written."""
@@ -110,17 +111,14 @@ class IncrementalUpdate:
         return {"staged_candles": staged} | tables | ({"dim_symbols": symbols} if symbols else {})
 
     def _assess(self, progress: Progress, grown: Collection[date]) -> Change:
-        ledgers, run_no = BatchState(self.work / "ledger"), progress.finished_runs
-        earlier = ledgers.before(run_no)
-        current = ledgers.save(run_no, ledger.updated_ledger(earlier, self.warehouse.log, grown))
-        openings = self._keep("openings", ledger.compared_openings(current, earlier))
+        _, openings = self.ledger.advance(progress.finished_runs, grown)
         by_day = openings.where("is_changed").groupBy(F.expr("date(trade_date)"))
         is_cut_short = dict(by_day.agg(F.expr("bool_or(is_cut_short)")).collect())
 
         doubtful = set(map(date.fromisoformat, progress.unfinished_days))
-        if not earlier:
+        if not progress.finished_runs:
             doubtful.update(*(table.days() for table in self.tables.values()))
-        can_merge = bool(earlier) and not doubtful and not any(is_cut_short.values())
+        can_merge = progress.finished_runs > 0 and not doubtful and not any(is_cut_short.values())
         return Change(doubtful | is_cut_short.keys(), openings, can_merge)
 
     def _runs(self, change: Change) -> DataFrame:
@@ -128,9 +126,9 @@ class IncrementalUpdate:
         openings = change.openings
         if change.can_merge and "market_breadth" not in self.tables:
             openings = openings.where("is_changed")
-        runs = silver.minute_runs(ledger.grid_on(self.warehouse.log, openings, change.days))
-        readers = self.tables.keys() - {"periodic_performance"}
-        return self._keep("runs", runs) if len(readers) > 1 else runs
+        runs = silver.minute_runs(self.ledger.grid(openings, change.days))
+        is_shared = len(self.tables.keys() - {"periodic_performance"}) > 1
+        return ParquetTable(self.work / "runs").overwrite(runs).read() if is_shared else runs
 
     def _update(self, change: Change, runs: DataFrame, name: str) -> set[date]:
         """Bring one table up to date, and return the days that were written."""
@@ -151,10 +149,6 @@ class IncrementalUpdate:
             self.tables[name].rebuild_days(rows, days)
         return days
 
-    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store an intermediate result in place of the last run's."""
-        return ParquetTable(self.work / name).overwrite(rows).read()
-
 
 def _shifted(days: Collection[date], distances: Iterable[int]) -> set[date]:
     return {day + distance * DAY for distance in distances for day in days}

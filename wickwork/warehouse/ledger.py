@@ -3,10 +3,11 @@
 A day of a symbol's series depends on two things only: its candles, margin included, and its
 opening row, which says where the series starts and ends and which close is carried in. The
 ledger has a one-row summary per symbol-day, with a fingerprint of the candles, and the openings
-follow from those summaries. So comparing two ledgers gives exactly the days to compute again.
+follow from those summaries. Comparing both with the last run's gives the days to compute again.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import DAY, interval
 from wickwork.operators.gapfill import MinuteGrid, day_openings, day_summaries, series_end
 from wickwork.operators.rows import stack
+from wickwork.sources.batch_state import BatchState
 from wickwork.sources.candle_log import CandleLog
+from wickwork.sources.files import Location
 from wickwork.sources.tables import Day, on_days
 from wickwork.warehouse.bronze import staged_candles
 from wickwork.warehouse.silver import INDICATOR_DAYS, WARM_UP, grid_candles
@@ -24,8 +27,33 @@ _SUMMARISED_TIME = f"window_start + {interval(WARM_UP)}"
 _OPENING = ("window_start", "chunk_end", "close_price")
 
 
-def updated_ledger(earlier: DataFrame | None, log: CandleLog, grown: Collection[Day]) -> DataFrame:
-    """The ledger of ``log``, for which only the ``grown`` days and their neighbours are read."""
+@dataclass(frozen=True)
+class Ledger:
+    """The summaries and openings of ``log``, kept in ``location`` from one run to the next."""
+
+    location: Location
+    log: CandleLog
+
+    def advance(self, run_no: int, grown: Collection[Day]) -> tuple[DataFrame, DataFrame]:
+        """Take in the days that have ``grown``. Returns the summaries and the compared openings."""
+        summaries = BatchState(self.location / "summaries")
+        openings = BatchState(self.location / "openings")
+        now = summaries.save(run_no, _summarise(summaries.before(run_no), self.log, grown))
+        return now, openings.save(run_no, _compared_openings(now, openings.before(run_no)))
+
+    def grid(self, openings: DataFrame, days: Collection[date]) -> MinuteGrid:
+        """The series of those openings that lie on ``days``. Older candles are not read."""
+        needed = on_days(days, "window_start") | on_days(days, _SUMMARISED_TIME)
+        openings = openings.where(on_days(days) & F.isnotnull("chunk_end"))
+        return MinuteGrid(
+            _candles_around(self.log, days).where(needed),
+            openings.selectExpr("symbol", "trade_date", *_OPENING),
+            INDICATOR_DAYS,
+        )
+
+
+def _summarise(earlier: DataFrame | None, log: CandleLog, grown: Collection[Day]) -> DataFrame:
+    """The summaries of ``log``, for which only the ``grown`` days and their neighbours are read."""
     days = {day + later * DAY for day in grown if day for later in (0, 1)}
     candles = _candles_around(log, days).where(on_days(days, _SUMMARISED_TIME))
     fingerprint = f"bit_xor({_hash_of(candles.columns)})"
@@ -39,39 +67,30 @@ def updated_ledger(earlier: DataFrame | None, log: CandleLog, grown: Collection[
     return stack([fresh, earlier.where(~on_days(days))]).hint("rebalance") if earlier else fresh
 
 
-def openings(ledger: DataFrame) -> DataFrame:
-    return day_openings(ledger, series_end(ledger).scalar(), INDICATOR_DAYS)
+def _compared_openings(summaries: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The openings, each with a ``fingerprint`` of all that its symbol-day depends on.
 
-
-def compared_openings(ledger: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The openings, with whether each symbol-day ``is_changed`` and whether it ``is_cut_short``.
-
-    A day that only the earlier ledger had is among them too, without a span of minutes.
+    Against ``earlier`` rows of this kind, a day ``is_changed`` or even ``is_cut_short``. A day
+    that is gone altogether still gets a row, without a span of minutes.
     """
-    evidence = [openings(ledger).selectExpr("*", "true AS is_new"), _candle_prints(ledger)]
-    if earlier:
-        evidence += [openings(earlier), _candle_prints(earlier)]
+    openings = day_openings(summaries, series_end(summaries).scalar(), INDICATOR_DAYS)
+    openings = openings.selectExpr("*", f"{_hash_of(_OPENING)} AS fingerprint")
+    # A summary's margin is also the end of the day before.
+    prints = f"trade_date, fingerprint, trade_date - {interval(DAY)}, margin_fingerprint"
+    candles = summaries.selectExpr("symbol", f"stack(2, {prints}) AS (trade_date, fingerprint)")
+    known = (earlier or openings.limit(0)).selectExpr(
+        "symbol", "trade_date", "chunk_end AS earlier_end", "fingerprint AS earlier_print"
+    )
     return (
-        stack(evidence)
+        stack([openings, candles, known])
         .groupBy("symbol", "trade_date")
         .agg(
-            *[F.expr(f"max({name}) FILTER (WHERE is_new) AS {name}") for name in _OPENING],
-            F.expr(f"bit_xor(coalesce(fingerprint, {_hash_of(_OPENING)})) != 0 AS is_changed"),
-            F.expr("max(chunk_end) AS furthest_end"),
+            *[F.expr(f"max({name}) AS {name}") for name in _OPENING],
+            F.expr("bit_xor(fingerprint) AS fingerprint"),
+            F.expr("NOT bit_xor(fingerprint) <=> max(earlier_print) AS is_changed"),
+            F.expr("NOT max(chunk_end) <=> max(greatest(chunk_end, earlier_end)) AS is_cut_short"),
         )
-        .where("furthest_end IS NOT NULL")
-        .selectExpr("* EXCEPT (furthest_end)", "NOT chunk_end <=> furthest_end AS is_cut_short")
-    )
-
-
-def grid_on(log: CandleLog, day_starts: DataFrame, days: Collection[date]) -> MinuteGrid:
-    """The series of those openings that lie on ``days``. Older candles are not read."""
-    needed = on_days(days, "window_start") | on_days(days, _SUMMARISED_TIME)
-    day_starts = day_starts.where(on_days(days) & F.isnotnull("chunk_end"))
-    return MinuteGrid(
-        _candles_around(log, days).where(needed),
-        day_starts.selectExpr("symbol", "trade_date", *_OPENING),
-        INDICATOR_DAYS,
+        .where("chunk_end IS NOT NULL OR is_cut_short")
     )
 
 
@@ -79,13 +98,6 @@ def _candles_around(log: CandleLog, days: Collection[date]) -> DataFrame:
     return grid_candles(staged_candles(log.read_days({*days, *(day - DAY for day in days)})))
 
 
-def _candle_prints(ledger: DataFrame) -> DataFrame:
-    """The fingerprints by the day that they bear on. A margin is also the end of the day before."""
-    prints = "trade_date, fingerprint, trade_date - INTERVAL 24 HOURS, margin_fingerprint"
-    both = ledger.selectExpr("symbol", f"stack(2, {prints}) AS (trade_date, fingerprint)")
-    return both.where("fingerprint IS NOT NULL")
-
-
 def _hash_of(columns: Collection[str]) -> str:
     """The hash skips nulls, so it is also told where they are."""
     return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"

@@ -92,7 +92,7 @@ def check_models(models: Mapping[str, DataFrame], outcome: ParquetTable) -> Qual
     failures = results.where("NOT passed").collect()
     failed = sorted(f"{row.model}.{row.column_name} {row.check_name}" for row in failures)
     if failed:
-        logger.warning("%d of %d checks failed: %s", len(failed), len(applicable), ", ".join(failed))
+        logger.warning("%d of %d checks failed: %s", len(failed), len(applicable), failed)
     else:
         logger.info("all %d checks passed", len(applicable))
     return QualityReport(results, failed)
