@@ -95,7 +95,7 @@ def test_rounding_noise_and_null_are_not_above(spark):
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, limit, join):
     facts = spark.range(900).selectExpr("IF(id % 3 = 0, 0, id % 50) AS key", "id")
     lookup = spark.range(40).selectExpr("id AS key", "string(id) AS name")
-    joined = join_lookup(facts, lookup, ["key"], F.col("id"), limit)
+    joined = join_lookup(facts, lookup, ["key"], limit)
     assert join in physical_plan(joined)
     assert_same_rows(joined, facts.join(lookup, "key", "left"))
 

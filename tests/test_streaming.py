@@ -1,6 +1,5 @@
 """The streaming jobs under different batch sizes, restarts and repeated batches."""
 
-import logging
 import random
 import time
 
@@ -147,15 +146,15 @@ def test_a_failed_write_fails_the_batch_which_is_then_repeated(folder, monkeypat
     assert rows.values(log.read(), "num_trades") == [1]
 
 
-def test_the_console_prints_whole_values_and_reports_dropped_rows(folder, capsys, caplog):
+def test_the_console_prints_whole_values_and_reports_dropped_rows(folder, capsys):
     times = [at(0, 30), at(2, 10), at(2, 20), at(0, 50)]
     batches = [[framed(offset, time, 5)] for offset, time in enumerate(times)]
     inbox = Inbox(folder, schemas.TRADE_FRAMES).put(*batches)
     stream = consumers.TradeStream(inbox.stream, wire.TRADE_SCHEMA)
     consumers.start_console_candles(stream, folder, UNTIL_CAUGHT_UP).wait()
-    assert "|2025-03-08 00:02:00|2025-03-08 00:03:00|" in capsys.readouterr().out
-    warnings = [entry.message for entry in caplog.records if entry.levelno == logging.WARNING]
-    assert warnings == ["batch 3 dropped 1 late rows"]
+    printed = capsys.readouterr().out
+    assert "|2025-03-08 00:02:00|2025-03-08 00:03:00|" in printed
+    assert "Batch 2: 0 late rows dropped" in printed and "Batch 3: 1 late rows dropped" in printed
 
 
 @pytest.mark.parametrize("start, first_offset", [("earliest", 0), ("latest", 100)])

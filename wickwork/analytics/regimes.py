@@ -14,7 +14,7 @@ from wickwork.session import materialize, side_by_side
 FEATURES = ("momentum", "trend_share", "activity")
 REGIMES = 5
 # k-means ends in the local optimum nearest to its start, so the best of several fits is kept.
-STARTS = 8
+STARTS = 4
 # The fits run on the cells of a fine grid, whose number doesn't grow with the data. Only if the
 # hours crowd into too few cells do they run on the distinct points.
 GRID_STEPS = 50

@@ -43,7 +43,7 @@ def compact(
     place = F.xxhash64("file_name", "row_index")
     split = folders.where("files > 1").select(*PARTITIONS, "files")
     dealt = (
-        join_lookup(trades, split, PARTITIONS, spread_by=place)
+        join_lookup(trades, split, PARTITIONS)
         .select(*stored.columns, F.pmod(place, F.col("files")).alias("file_no"))
         .repartition(*PARTITIONS, "file_no")
         .sortWithinPartitions(*PARTITIONS, "event_timestamp")

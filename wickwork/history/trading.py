@@ -39,13 +39,13 @@ def large_trade_profile(trades: DataFrame, quantile: float = LARGE_TRADE_QUANTIL
 
     The first pass merges a sketch of bounded size per symbol, the second counts against it.
     """
-    sizes = trades.selectExpr("symbol", "price * quantity AS size", "event_timestamp")
+    sizes = trades.selectExpr("symbol", "price * quantity AS size")
     thresholds = sizes.groupBy("symbol").agg(
         F.percentile_approx("size", quantile, QUANTILE_ACCURACY).alias("threshold")
     )
     thresholds = materialize(thresholds, "thresholds")
     return (
-        join_lookup(sizes, thresholds, ["symbol"], spread_by=F.col("event_timestamp"))
+        join_lookup(sizes, thresholds, ["symbol"])
         .groupBy("symbol")
         .agg(
             F.expr("count(*) AS trades"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -14,18 +14,17 @@ def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: Column,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, so that no key overloads a task.
 
     The lookup, which should be a stored table, is measured first. If it is small it is broadcast
-    and ``facts`` are not shuffled. Otherwise each key is salted by ``spread_by``, which must
-    differ between the facts of a key and be the same whenever a task is retried.
+    and ``facts`` are not shuffled. Otherwise each key is salted by the task that reads it, which
+    spreads even equal rows and stays the same when that task is retried.
     """
     row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + _ROW_OVERHEAD_BYTES
     if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), "left")
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")

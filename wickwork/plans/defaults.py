@@ -11,6 +11,9 @@ EXPORT_DAY = date(2025, 4, 3)
 HISTORY_FIRST_DAY = date(2025, 3, 24)
 HISTORY_LAST_DAY = date(2025, 4, 3)
 
+# The number of appends in which a captured archive is stored before it is compacted.
+ARCHIVE_APPENDS = 3
+
 # The insert times at which a captured candle log is cut into loads.
 LOAD_CUTS = (datetime(2025, 3, 20), datetime(2025, 4, 4, 11, 45, 30))
 

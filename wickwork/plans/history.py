@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.history import backfill, candles, compaction, reprocess, trading
-from wickwork.plans.defaults import HISTORY_FIRST_DAY, HISTORY_LAST_DAY
+from wickwork.plans.defaults import ARCHIVE_APPENDS, HISTORY_FIRST_DAY, HISTORY_LAST_DAY
 from wickwork.session import scratch_folder
 from wickwork.sources.archive import TradeArchive
 from wickwork.sources.candle_log import CandleLog
@@ -37,7 +37,7 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "archive")
     live = TradeArchive(folder / "live")
     trades = read_table(spark, data_dir, "trade_archive")
-    for load in interleaved_loads(trades, "processing_timestamp"):
+    for load in interleaved_loads(trades, "processing_timestamp", ARCHIVE_APPENDS):
         live.append(load)
     compacted = compaction.compact(live, TradeArchive(folder / "compacted"))
     return trading.archive_contents(compacted.read())

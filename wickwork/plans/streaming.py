@@ -15,7 +15,7 @@ from wickwork.sources.archive import TradeArchive
 from wickwork.sources.batch_state import BatchOutput
 from wickwork.sources.candle_log import CandleLog
 from wickwork.sources.dataset import read_table, stream_table
-from wickwork.sources.replay import Replay
+from wickwork.sources.replay import replay
 from wickwork.sources.tables import ParquetTable
 from wickwork.sources.topics import FolderTopic, StartingPoint, Subscription
 from wickwork.streaming import consumers, dedup, producer
@@ -27,7 +27,7 @@ from wickwork.streaming.signals import LiveSignals
 from wickwork.streaming.staged import StagedCandles
 from wickwork.warehouse.bronze import newest_versions
 
-CATCH_UP_BATCHES = 3
+FEWEST_CATCH_UP_BATCHES = 3
 
 
 def stream_publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +51,13 @@ def stream_candle_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the changing one-minute candles of the trade topic, and list their newest versions."""
     work = scratch_folder(spark, "candle-job")
     log = CandleLog(work / "log")
-    replay = Replay(read_table(spark, data_dir, "trade_frames"), "appended_at", work / "topic")
     schema = inputs.trade_schema(spark, data_dir)
-    stream = TradeStream(replay.stream(), schema, ParquetTable(work / "rejected"))
-    for _ in replay.loads():
+
+    def consume(frames: DataFrame) -> None:
+        stream = TradeStream(frames, schema, ParquetTable(work / "rejected"))
         consumers.start_candle_log(stream, log, work / "checkpoint", UNTIL_CAUGHT_UP).wait()
+
+    replay(data_dir, "trade_frames", "appended_at", work, consume)
     return _final_candles(log)
 
 
@@ -63,10 +65,13 @@ def stream_console_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the changing candles under a live watermark, and list the last version of each."""
     work = scratch_folder(spark, "console-job")
     shown = CandleLog(work / "transcript").create()
-    replay = Replay(read_table(spark, data_dir, "trade_frames"), "appended_at", work / "topic")
-    stream = TradeStream(replay.stream(), inputs.trade_schema(spark, data_dir))
-    for _ in replay.loads():
+    schema = inputs.trade_schema(spark, data_dir)
+
+    def consume(frames: DataFrame) -> None:
+        stream = TradeStream(frames, schema)
         consumers.start_console_candles(stream, work / "checkpoint", UNTIL_CAUGHT_UP, shown).wait()
+
+    replay(data_dir, "trade_frames", "appended_at", work, consume)
     return _final_candles(shown).withColumnRenamed("num_trades", "number_of_trades")
 
 
@@ -93,9 +98,7 @@ def live_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
         TradeArchive(work / "archive"),
         work,
     )
-    replay = Replay(read_table(spark, data_dir, "trade_messages"), "received_at", work / "feed")
-    for _ in replay.loads():
-        ingest.catch_up(replay.stream()).wait()
+    replay(data_dir, "trade_messages", "received_at", work, lambda new: ingest.catch_up(new).wait())
     return ingest.describe()
 
 
@@ -108,7 +111,7 @@ def stream_catch_up(
     """Work off the topic in limited batches with a stop on the way, and describe what arrived."""
     work = scratch_folder(spark, "catch-up")
     backlog = read_table(spark, data_dir, "trade_frames")
-    limit = max_records_per_batch or math.ceil(backlog.count() / CATCH_UP_BATCHES) or 1
+    limit = max_records_per_batch or _catch_up_limit(backlog)
     topic = FolderTopic(work / "topic", segment_records=min(limit, FolderTopic.segment_records))
     frames = topic.append(backlog).read_stream(Subscription(starting_point, limit), work)
     store = ParquetTable(work / "delivered")
@@ -121,9 +124,11 @@ def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades of the exchange messages, without those that a feed sent again."""
     work = scratch_folder(spark, "dedup")
     kept = BatchOutput(work / "kept")
-    replay = Replay(read_table(spark, data_dir, "trade_messages"), "received_at", work / "feed")
-    for _ in replay.loads():
-        dedup.start_dedup(replay.stream(), kept, work / "checkpoint", UNTIL_CAUGHT_UP).wait()
+
+    def consume(messages: DataFrame) -> None:
+        dedup.start_dedup(messages, kept, work / "checkpoint", UNTIL_CAUGHT_UP).wait()
+
+    replay(data_dir, "trade_messages", "received_at", work, consume)
     return kept.read()
 
 
@@ -145,12 +150,21 @@ def stream_alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every site's alerts, after the samples have been streamed through."""
     work = scratch_folder(spark, "alerts")
     tracker = AlertTracker(work)
-    replay = Replay(read_table(spark, data_dir, "metric_samples"), "ts", work / "samples")
-    for _ in replay.loads():
-        tracker.start(replay.stream(), UNTIL_CAUGHT_UP).wait()
+
+    def consume(samples: DataFrame) -> None:
+        tracker.start(samples, UNTIL_CAUGHT_UP).wait()
+
+    replay(data_dir, "metric_samples", "ts", work, consume)
     return tracker.states()
 
 
+def _catch_up_limit(backlog: DataFrame) -> int:
+    """One segment per core, or less if the backlog would not last for several batches."""
+    cores = backlog.sparkSession.sparkContext.defaultParallelism
+    share = math.ceil(backlog.count() / FEWEST_CATCH_UP_BATCHES)
+    return max(1, min(share, cores * FolderTopic.segment_records))
+
+
 def _final_candles(log: CandleLog) -> DataFrame:
     candles = newest_versions(log.read())
     return candles.select("symbol", "window_start", "window_end", *CANDLE_VALUES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork import schemas
+from wickwork.sources.files import Location
 
 TABLE_SCHEMAS = {
     "trade_messages": schemas.TRADE_MESSAGES,
@@ -15,16 +16,26 @@ TABLE_SCHEMAS = {
     "stream_progress": schemas.STREAM_PROGRESS,
     "bean_readings": schemas.BEAN_READINGS,
 }
-STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
+STREAM_BYTES_PER_CORE = 128 * 1024 * 1024
+
+
+def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    return Location(spark, str(data_dir)) / f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    location = table_location(spark, data_dir, name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(location.path)
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a table one batch of a stream takes."""
+    return STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table's files as a stream, in no particular order and in batches that fit the cluster."""
-    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    """The table's files as a stream, oldest file first and in batches that fit the cluster."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    pattern = table_location(spark, data_dir, f"{{{name}}}").path
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)).parquet(pattern)

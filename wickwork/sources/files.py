@@ -35,6 +35,14 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def move_into(self, folder: "Location") -> None:
+        """Move this file or folder into ``folder``, which must have nothing of that name."""
+        file_system, path = self._resolve()
+        _, target = (folder / path.getName())._resolve()
+        file_system.mkdirs(target.getParent())
+        if file_system.exists(target) or not file_system.rename(path, target):
+            raise OSError(f"{self.path} could not be moved into {folder.path}")
+
     def read_text(self) -> str | None:
         """The text of a marker file, or None if it is missing or was left empty by a crash."""
         file_system, path = self._resolve()

@@ -1,17 +1,17 @@
 """Cut a captured table into the loads in which it could have arrived, to run a job over it."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import moment
+from wickwork.sources.dataset import batch_bytes, read_table, table_location
 from wickwork.sources.files import Location
-from wickwork.sources.tables import ParquetTable
 
-REPLAY_LOADS = 2
+FEWEST_LOADS = 2
 
 
 def loads_cut_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -23,33 +23,41 @@ def loads_cut_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[D
     return [*loads, rows]
 
 
-def even_loads(rows: DataFrame, time: str, count: int = REPLAY_LOADS) -> list[DataFrame]:
-    """About ``count`` loads of similar size in time order. Rows of one instant stay together."""
-    if count == 1:
-        return [rows]
-    shares = [load / count for load in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(time, shares, accuracy=100 * count)).first()[0]
-    return loads_cut_at(rows, time, sorted(set(cuts or [])))
-
-
-def interleaved_loads(rows: DataFrame, time: str, count: int = REPLAY_LOADS) -> list[DataFrame]:
+def interleaved_loads(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """``count`` loads that take turns minute by minute, so that each touches most days."""
     return [rows.where(F.minute(time) % count == turn) for turn in range(count)]
 
 
-@dataclass(frozen=True)
-class Replay:
-    """A captured table that arrives in the folder ``inbox`` again, in the order of ``time``."""
+def replay(
+    data_dir: str, table: str, time: str, work: Location, consume: Callable[[DataFrame], None]
+) -> None:
+    """Let a table arrive again as a stream in the order of ``time``, in loads that fit a batch.
 
-    rows: DataFrame
-    time: str
-    inbox: Location
-
-    def stream(self) -> DataFrame:
-        return ParquetTable(self.inbox).create(self.rows.schema).read_stream()
-
-    def loads(self, count: int = REPLAY_LOADS) -> Iterator[DataFrame]:
-        """Deliver one load at each step of the iteration."""
-        for load in even_loads(self.rows, self.time, count):
-            ParquetTable(self.inbox).append(load)
-            yield load
+    ``consume`` is called with the stream after each load, and must return when it has caught up.
+    The loads are cut in one pass without a shuffle. Rows of one instant arrive together.
+    """
+    spark = work.spark
+    rows = read_table(spark, data_dir, table)
+    size = table_location(spark, data_dir, table).size()
+    count = max(FEWEST_LOADS, math.ceil(size / batch_bytes(spark)))
+    shares = [load / count for load in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(time, shares, accuracy=10 * count)).first()[0] or []
+
+    waiting, inbox = work / "waiting", work / "inbox"
+    numbered = rows.withColumn("load_no", _cuts_passed(F.col(time), cuts))
+    numbered.write.partitionBy("load_no").parquet(waiting.path)
+    stream = spark.readStream.schema(rows.schema).parquet((inbox / "*").path)
+    for load_no in range(len(cuts) + 1):
+        if (load := waiting / f"load_no={load_no}").exists():
+            load.move_into(inbox)
+        consume(stream)
+
+
+def _cuts_passed(time: Column, cuts: Sequence[datetime], earlier: int = 0) -> Column:
+    """How many of the sorted ``cuts`` lie at or before ``time``, by binary search."""
+    if not cuts:
+        return F.lit(earlier)
+    middle = len(cuts) // 2
+    before = _cuts_passed(time, cuts[:middle], earlier)
+    after = _cuts_passed(time, cuts[middle + 1 :], earlier + middle + 1)
+    return F.when(time < moment(cuts[middle]), before).otherwise(after)

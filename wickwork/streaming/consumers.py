@@ -75,7 +75,7 @@ def start_candle_log(
             append_batch(log, candles, batch_id)
 
     writer = _changing_candles(trades, "appended_at", lateness + drift).foreachBatch(append)
-    return stream.start(checkpoint, interval, candles=writer).reporting(_report_late_rows)
+    return stream.start(checkpoint, interval, candles=writer).reporting(_warn_of_drift)
 
 
 def start_console_candles(
@@ -85,7 +85,7 @@ def start_console_candles(
     transcript: CandleStore | None = None,
     rows_shown: int = CONSOLE_ROWS,
 ) -> Job:
-    """Print the changing candles under a watermark on trade time, and log what that drops.
+    """Print the changing candles under a watermark on trade time, and what that drops.
 
     A ``transcript`` keeps all emitted versions, also those that don't fit on the screen.
     """
@@ -100,7 +100,7 @@ def start_console_candles(
 
     writer = _changing_candles(_with_minute(stream.trades()), "event_time", ALLOWED_LATENESS)
     job = stream.start(checkpoint, interval, console=writer.foreachBatch(show))
-    return job.reporting(_report_late_rows)
+    return job.reporting(_print_dropped_rows)
 
 
 def start_trade_archive(
@@ -154,7 +154,14 @@ def _changing_candles(trades: DataFrame, clock: str, delay: timedelta) -> DataSt
     return as_candles(candles, *identity).writeStream.outputMode("update")
 
 
-def _report_late_rows(report: StreamingQueryProgress) -> None:
-    dropped = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
-    level = logging.WARNING if dropped else logging.INFO
-    logger.log(level, "batch %d dropped %d late rows", report.batchId, dropped)
+def _dropped_rows(report: StreamingQueryProgress) -> int:
+    return sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+
+
+def _print_dropped_rows(report: StreamingQueryProgress) -> None:
+    print(f"Batch {report.batchId}: {_dropped_rows(report)} late rows dropped")
+
+
+def _warn_of_drift(report: StreamingQueryProgress) -> None:
+    if dropped := _dropped_rows(report):
+        logger.warning("%d timely rows found their minute released; allow more drift", dropped)
