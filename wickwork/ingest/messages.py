@@ -19,6 +19,7 @@ MESSAGE_KEYS = {
     "quantity": "q",
     "event_millis": "T",
 }
+_REQUIRED = ("symbol", "price", "quantity", "event_millis")
 
 # A valid trade exactly as the exchange lays it out. Nearly all messages look like this, and
 # cutting them at their quotes is several times faster than parsing them.
@@ -29,7 +30,7 @@ _PLAIN_TRADE = (
 )
 _PLAIN_OUTCOME = """
     struct(
-        string(NULL) AS reason,
+        string(NULL) AS fault,
         pieces[9] AS symbol,
         bigint(btrim(pieces[12], ':,')) AS trade_no,
         double(pieces[15]) AS price,
@@ -49,30 +50,34 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     rows = evaluate_once(rows, "fields", json.parse_object(other_text, MESSAGE_KEYS))
     rows = evaluate_once(rows, "pieces", F.when(F.col("is_plain"), F.split("payload", '"', 24)))
     outcome = F.when(F.col("is_plain"), F.expr(_PLAIN_OUTCOME)).otherwise(_parsed_outcome())
-    rows = evaluate_once(rows, "outcome", outcome).select(*messages.columns, "outcome.*")
-    rows = rows.withColumn("event_time", from_epoch("event_millis", MILLISECOND))
-    return with_floor(rows, "processing_time", "received_at", MILLISECOND).drop("event_millis")
+    is_valid = " AND ".join(f"outcome.{name} IS NOT NULL" for name in _REQUIRED)
+    rows = evaluate_once(rows, "outcome", outcome).select(
+        *messages.columns,
+        "outcome.*",
+        F.expr(f"coalesce(outcome.fault, IF({is_valid}, NULL, 'bad_value')) AS reason"),
+        from_epoch("outcome.event_millis", MILLISECOND).alias("event_time"),
+    )
+    rows = with_floor(rows, "processing_time", "received_at", MILLISECOND)
+    return rows.drop("fault", "event_millis")
 
 
 def _parsed_outcome() -> Column:
-    millis = json.as_integer("fields.event_millis")
-    required = {
-        "symbol": json.as_text("fields.symbol"),
-        "price": json.as_decimal_number("fields.price"),
-        "quantity": json.as_decimal_number("fields.quantity"),
-        "event_millis": F.when(millis.between(0, MAX_EPOCH_MILLIS), millis),
-    }
-    all_present = reduce(and_, [json.is_present(f"fields.{name}") for name in required])
-    all_valid = reduce(and_, map(F.isnotnull, required.values()))
-    reason = (
+    """What is wrong with the message as a whole, and its values, each null unless it is valid."""
+    all_present = reduce(and_, [json.is_present(f"fields.{name}") for name in _REQUIRED])
+    fault = (
         F.when(F.isnull("fields"), "not_json_object")
         .when(~json.as_text("fields.event_type").eqNullSafe("trade"), "not_trade")
         .when(~all_present, "missing_field")
-        .when(~all_valid, "bad_value")
     )
-    values = {"reason": reason, "trade_no": json.as_integer("fields.trade_no"), **required}
-    names = ("reason", "symbol", "trade_no", "price", "quantity", "event_millis")
-    return F.struct(*[values[name].alias(name) for name in names])
+    millis = json.as_integer("fields.event_millis")
+    return F.struct(
+        fault.alias("fault"),
+        json.as_text("fields.symbol").alias("symbol"),
+        json.as_integer("fields.trade_no").alias("trade_no"),
+        json.as_decimal_number("fields.price").alias("price"),
+        json.as_decimal_number("fields.quantity").alias("quantity"),
+        F.when(millis.between(0, MAX_EPOCH_MILLIS), millis).alias("event_millis"),
+    )
 
 
 def accepted_trades(classified: DataFrame, *extra_columns: str) -> DataFrame:

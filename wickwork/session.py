@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 4
 
 
@@ -43,7 +44,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_one_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wickwork-"))
         folder = context.getCheckpointDir()
@@ -90,7 +91,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number for a shuffle that is not coalesced at run time.
+
+    That is the session's if it sets one. Otherwise it is one per core, and on a cluster, which
+    may still be growing, no less than Spark's default.
+    """
+    chosen = spark.conf.get(SHUFFLE_SETTING, None)
+    fewest = 1 if is_one_machine(spark) else int(spark.conf.get(SHUFFLE_SETTING))
+    return int(chosen or max(fewest, spark.sparkContext.defaultParallelism))
 
 
 def side_by_side(
@@ -109,3 +117,7 @@ def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]
         future = pool.submit(inheritable_thread_target(spark)(work))
         yield
         future.result()
+
+
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

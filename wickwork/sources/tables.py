@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wickwork import schemas
 from wickwork.functions.clock import DAY
 from wickwork.operators.rows import no_rows, stack
-from wickwork.session import settings, shuffle_partitions
+from wickwork.session import is_one_machine, settings, shuffle_partitions
 from wickwork.sources.files import Location
 
 _SCHEMA_FILE = "_schema.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Creating a file takes time however small it is, so few rows are no reason for few tasks.
 _WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# On one machine, a job that lists folders takes longer to start than the listing does.
+_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 _SLICES_PER_TASK = 4
 
 Day = date | None
@@ -75,16 +78,13 @@ class ParquetTable:
         return self
 
     def read(self) -> DataFrame:
-        schema = self.schema()
-        return self.spark.read.schema(schema).parquet(self.location.path).select(schema.names)
+        return self._scan([self.location])
 
     def read_folders(self, names: Collection[str]) -> DataFrame:
         """The rows in some top-level partition folders. The others are not even listed."""
-        schema = self.schema()
         if not names:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*[(self.location / name).path for name in names]).select(schema.names)
+            return no_rows(self.spark, self.schema())
+        return self._scan([self.location / name for name in names], basePath=self.location.path)
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         schema = self.schema()
@@ -117,6 +117,12 @@ class ParquetTable:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         return self
 
+    def _scan(self, folders: Sequence[Location], **options: str) -> DataFrame:
+        schema = self.schema()
+        reader = self.spark.read.schema(schema).options(**options)
+        with settings(self.spark, _LIST_WITHOUT_A_JOB if is_one_machine(self.spark) else {}):
+            return reader.parquet(*[folder.path for folder in folders]).select(schema.names)
+
     def _declare(self, schema: StructType) -> None:
         (self.location / _SCHEMA_FILE).write_text(schema.json())
 
@@ -142,6 +148,10 @@ class DailyTable(ParquetTable):
     partition_by: Sequence[str] = ("trade_date",)
     key: Sequence[str] = ()
 
+    def create(self, schema: StructType) -> Self:
+        types = {column.name: column.dataType for column in schema}
+        return super().create(schemas.struct(**types | {"trade_date": schemas.TIMESTAMP}))
+
     def days(self) -> set[Day]:
         """The days that have a partition, from the folder names alone."""
         values = [name.partition("=")[2] for name in self.location.folders()]
@@ -166,10 +176,11 @@ class DailyTable(ParquetTable):
         both = stack([rows.withColumn("_is_new", F.lit(True)), self.read_days(days)])
         order = list(dict.fromkeys([*self.sort_by, *self.key]))
         slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(self.spark) / len(days))
-        by_key = Window.partitionBy("trade_date", "_slice", *order)
+        by_key = Window.partitionBy("trade_date", *order, "_slice")
         has_better = F.lag(F.lit(True)).over(by_key.orderBy(*prefer, F.desc_nulls_last("_is_new")))
         return (
-            both.withColumn("_slice", F.expr(f"pmod(xxhash64({order[0]}), {slices})"))
+            _with_plain_date(both)
+            .withColumn("_slice", F.expr(f"pmod(xxhash64({order[0]}), {slices})"))
             .repartition("trade_date", "_slice")
             .withColumn("_has_better", has_better)
             .where("_has_better IS NULL")
@@ -190,13 +201,18 @@ class DailyTable(ParquetTable):
         """Make ``rows`` the whole content of ``days``, whatever state those were left in."""
         stored = self.days() & set(days)
         self.replace_partitions(rows)
-        for day in stored and stored - distinct_days(rows):
+        emptied = stored - distinct_days(rows) if stored else set()
+        for day in emptied:
             nothing = rows.drop("trade_date").limit(0)
             nothing.write.mode("overwrite").parquet((self.location / _folder(day)).path)
         return self
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        super()._write(rows.withColumn("trade_date", F.expr("date(trade_date)")), mode, **options)
+        super()._write(_with_plain_date(rows), mode, **options)
+
+
+def _with_plain_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("trade_date", F.expr("date(trade_date)"))
 
 
 def _folder(day: Day) -> str:

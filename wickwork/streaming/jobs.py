@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from wickwork.functions.clock import duration_text
-from wickwork.session import settings
+from wickwork.session import SHUFFLE_SETTING, settings, shuffle_partitions
 from wickwork.sources.files import Location
 
 # The time between two batches, or None to work off what has arrived and then end.
@@ -74,12 +74,10 @@ class Job:
 def start_job(checkpoint: Location, interval: Interval, **writers: DataStreamWriter) -> Job:
     """Start each writer with its own checkpoint, in a folder named after its keyword.
 
-    The shuffles of a stream keep the number of partitions of its first start, so they get one per
-    core unless the session sets a number. A job that ends when it has caught up leaves the
-    release of old state to its next run.
+    A job that ends when it has caught up leaves the release of old state to its next run.
     """
     spark = checkpoint.spark
-    defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {SHUFFLE_SETTING: str(shuffle_partitions(spark))}
     if interval is UNTIL_CAUGHT_UP:
         trigger = {"availableNow": True}
         defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork.operators.rows import stack
 from wickwork.sources.candle_log import CandleLog
@@ -142,12 +143,17 @@ class Warehouse:
 
 def describe(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model, even an empty one, with its ``row_count`` and ``control_sum``."""
-    return stack(
-        rows.selectExpr(
-            f"'{MODELS[name].layer}' AS layer",
-            f"'{name}' AS model",
-            "count(*) AS row_count",
-            f"sum(double({MODELS[name].control or 'NULL'})) AS control_sum",
-        )
-        for name, rows in models.items()
+
+    def controls(model: Model) -> DataFrame:
+        identity = f"'{model.layer}' AS layer", f"'{model.name}' AS model"
+        control = f"double({model.control or 'NULL'}) AS control"
+        return models[model.name].selectExpr(*identity, control, "true AS is_row")
+
+    described = [MODELS[name] for name in models]
+    rows = stack(map(controls, described))
+    names = ", ".join(f"('{model.layer}', '{model.name}')" for model in described)
+    return (
+        stack([rows, rows.sparkSession.sql(f"VALUES {names} AS described(layer, model)")])
+        .groupBy("layer", "model")
+        .agg(F.expr("count(is_row) AS row_count"), F.expr("sum(control) AS control_sum"))
     )
