@@ -3,9 +3,9 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_tables
+from wickwork.session import build_session
 from wickwork.sources.files import Location
 
 
@@ -13,17 +13,18 @@ from wickwork.sources.files import Location
 def spark(tmp_path_factory):
     """A session whose zone changes to summer time within the data, which must not matter."""
     home = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(home / "shared"))
-        .config("spark.sql.warehouse.dir", str(home / "catalog"))
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
+            "spark.buffer.pageSize": "2m",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(home / "shared"),
+            "spark.sql.warehouse.dir": str(home / "catalog"),
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import awkward, rows
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, physical_plan, run_sql
 from tests.support.rows import DAY_MINUTES, at, candle
 from wickwork import schemas, sql
+from wickwork.sources.candle_log import DatabaseLog
 from wickwork.sources.tables import DailyTable
 from wickwork.warehouse.bronze import staged_candles
 from wickwork.warehouse.incremental import IncrementalUpdate
@@ -23,10 +24,10 @@ FOUR_DAYS = [candle(symbol, day * DAY_MINUTES + 600, 10) for symbol in "AB" for
 class Loads:
     """A warehouse that is fed load by load, and compared with SQL over all that it was fed."""
 
-    def __init__(self, folder, *models):
+    def __init__(self, folder, *models, outside_log=None):
         self.spark, self.models, self.log = folder.spark, models, []
         self.listings = rows.frame(self.spark, schemas.SYMBOL_LISTINGS, [rows.listing("A")])
-        self.warehouse = Warehouse(folder).store_symbols(self.listings)
+        self.warehouse = Warehouse(folder, outside_log=outside_log).store_symbols(self.listings)
 
     def add(self, load):
         self.log += load
@@ -117,6 +118,15 @@ def test_an_update_is_not_misled_by_a_refresh_in_between(folder):
     loads.assert_current()
 
 
+def test_a_log_in_a_database_is_read_only_where_it_has_grown(spark, folder, database_url):
+    log = DatabaseLog(spark, database_url, "log")
+    loads = Loads(folder, "daily_candles", outside_log=log)
+    loads.run([*FOUR_DAYS, candle("A", 0, 1, window_start=None)])
+    assert loads.run([candle("A", 600, 10, volume=5.0, updated_at=LATER)]) == march(8)
+    loads.assert_current()
+    assert "*LessThan(window_start,2025-03-09" in physical_plan(log.read_days(march(8)))
+
+
 def test_an_empty_log_gives_empty_tables_that_pass_all_checks(folder):
     loads = Loads(folder, "continuous_candles", "periodic_performance")
     assert IncrementalUpdate(loads.warehouse, loads.models).check(loads.run()).passed

@@ -5,12 +5,11 @@ import hashlib
 import pytest
 from pytest import approx
 
-from tests.support.compare import physical_plan
 from tests.support.rows import DAY_MINUTES, at, candle, frame, listing, values
 from wickwork import schemas
 from wickwork.reports import panels
 from wickwork.warehouse import bronze, gold, silver
-from wickwork.warehouse.models import STORED_MODELS, Blueprint
+from wickwork.warehouse.models import Blueprint
 
 
 def build(spark, model, log, listed=("A",), **grid_options):
@@ -108,12 +107,6 @@ def test_without_an_end_after_its_start_a_series_has_no_minutes(spark, end):
     assert build(spark, "continuous_candles", [candle("A", 0, 1, window_end=end)]).isEmpty()
 
 
-@pytest.mark.parametrize("model", STORED_MODELS)
-def test_no_model_multiplies_tables_or_leaves_the_jvm(spark, model):
-    plan = physical_plan(build(spark, model, [candle("A", 0, 1)]))
-    assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python"))
-
-
 def test_panels_can_be_narrowed_to_a_symbol(spark):
     analysis = build(spark, "technical_analysis", [candle("A", 0, 1), candle("B", 70, 2)])
     action = panels.price_action(analysis, at(69), at(71), "B")

@@ -7,11 +7,14 @@ from tests.support import rows
 from tests.support.compare import assert_same_rows, physical_plan
 from wickwork import schemas
 from wickwork.session import materialize, settings
+from wickwork.sources import dataset
 from wickwork.sources.csv_files import MalformedCsvError, read_csv, write_csv
 from wickwork.sources.jdbc import JdbcTable
 from wickwork.sources.layers import CatalogLayer, FolderLayer
+from wickwork.sources.replay import replay
 from wickwork.sources.tables import DailyTable, ParquetTable
 from wickwork.sources.topics import KafkaTopic, Subscription, from_kafka_columns
+from wickwork.streaming.jobs import UNTIL_CAUGHT_UP, start_job
 from wickwork.warehouse import export
 
 DAY = date(2025, 3, 8)
@@ -126,6 +129,23 @@ def test_kafka_gets_the_subscription_and_gives_topic_records(spark):
     assert from_kafka_columns(delivered).first() == ("trades", 1, 5, rows.at(), b"A", b"\x00")
 
 
+def test_a_large_table_is_replayed_whole_and_in_order(folder, awkward_dir, monkeypatch):
+    table = dataset.table_location(folder.spark, awkward_dir, "trade_frames")
+    cores = folder.spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(dataset, "STREAM_BYTES_PER_CORE", table.size() / cores / 4.5)
+    batches = []
+
+    def consume(stream):
+        writer = stream.writeStream.foreachBatch(
+            lambda batch, _: batches.append(rows.values(batch, "appended_at"))
+        )
+        start_job(folder, UNTIL_CAUGHT_UP, times=writer).wait()
+
+    replay(awkward_dir, "trade_frames", "appended_at", folder, consume)
+    assert len(batches) == 5
+    assert sum(batches, []) == rows.values(folder.spark.read.parquet(table.path), "appended_at")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -14,8 +14,7 @@ from wickwork.functions.clock import MINUTE, SECOND
 from wickwork.plans import streaming
 from wickwork.sources.archive import TradeArchive
 from wickwork.sources.batch_state import BatchOutput
-from wickwork.sources.candle_log import CandleLog
-from wickwork.sources.jdbc import JdbcTable
+from wickwork.sources.candle_log import CandleLog, DatabaseLog
 from wickwork.sources.tables import DailyTable, ParquetTable
 from wickwork.sources.topics import FolderTopic, Subscription
 from wickwork.streaming import consumers
@@ -113,7 +112,7 @@ def test_console_candles_miss_only_trades_behind_the_watermark(spark, data_dir):
 def test_candles_grow_across_restarts_and_closed_minutes_are_released(spark, folder, database_url):
     inbox = Inbox(folder, schemas.TRADE_FRAMES)
     stream = consumers.TradeStream(inbox.stream, wire.TRADE_SCHEMA, ParquetTable(folder / "bad"))
-    log = JdbcTable(spark, database_url, "log", schemas.CANDLES_LOG)
+    log = DatabaseLog(spark, database_url, "log")
 
     def run(*batches):
         inbox.put(*batches)

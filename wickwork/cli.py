@@ -97,8 +97,10 @@ def _watch(spark: SparkSession, options: Options) -> None:
 def _signals(spark: SparkSession, options: Options) -> None:
     """Follow the candle log and keep every symbol's current signal."""
     site = _deployment(spark, options)
+    if site.jdbc_url:
+        raise SystemExit("only a candle log in a folder can be followed as a stream")
     signals = LiveSignals(site.work("signals"))
-    _keep_running(signals.start(site.folder_log.read_stream(), **_pace(options)))
+    _keep_running(signals.start(site.log.read_stream(), **_pace(options)))
     _deliver(signals.current(), options)
 
 
@@ -122,7 +124,6 @@ def _refresh(spark: SparkSession, options: Options) -> int:
 def _update(spark: SparkSession, options: Options) -> int:
     """Merge the new rows of the candle log into all models, and check the days that changed."""
     site = _deployment(spark, options)
-    site.folder_log.create()
     listings = read_csv(spark, options.symbols, schemas.SYMBOL_LISTINGS, header=True)
     update = IncrementalUpdate(site.warehouse.store_symbols(listings))
     return SUCCESS if update.check(update.run()).passed else CHECKS_FAILED

@@ -3,11 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from wickwork import schemas
 from wickwork.sources.archive import TradeArchive
-from wickwork.sources.candle_log import CandleLog, CandleStore
+from wickwork.sources.candle_log import CandleStore, DatabaseLog
 from wickwork.sources.files import Location
-from wickwork.sources.jdbc import JdbcTable
 from wickwork.sources.topics import FolderTopic, KafkaTopic, Topic
 from wickwork.warehouse.gold import MARKET_LEADER
 from wickwork.warehouse.models import Warehouse
@@ -34,23 +32,15 @@ class Deployment:
         return FolderTopic(self.home / "topics" / self.topic_name, self.topic_name)
 
     @property
-    def log(self) -> CandleStore:
-        if self.jdbc_url:
-            spark, schema = self.home.spark, schemas.CANDLES_LOG
-            return JdbcTable(spark, self.jdbc_url, self.jdbc_table, schema, self.jdbc_options)
-        return self.warehouse.log
+    def warehouse(self) -> Warehouse:
+        spark, options = self.home.spark, self.jdbc_options
+        log = DatabaseLog(spark, self.jdbc_url, self.jdbc_table, options=options)
+        return Warehouse(self.home / "warehouse", self.leader, log if self.jdbc_url else None)
 
     @property
-    def folder_log(self) -> CandleLog:
-        """The log for the jobs that follow its files."""
-        if self.jdbc_url:
-            raise ValueError("a log in a database can only be refreshed in full, not followed")
+    def log(self) -> CandleStore:
         return self.warehouse.log
 
-    @property
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.home / "warehouse", self.leader)
-
     @property
     def archive(self) -> TradeArchive:
         return TradeArchive(self.home / "archive" / "live")

@@ -20,15 +20,19 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 4
 
+# The last two make planning cheaper, which counts for jobs made of many short steps.
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(app_name: str = "wickwork") -> SparkSession:
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName("wickwork")
+    return builder.config(map={**_SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from wickwork.operators.rows import no_rows
 from wickwork.sources.files import Location
 from wickwork.sources.tables import ParquetTable
 
@@ -34,9 +35,12 @@ class BatchState:
         text = (self.location / "latest").read_text()
         return None if text is None else int(text)
 
-    def latest(self) -> DataFrame | None:
+    def latest(self, schema: StructType) -> DataFrame:
+        """The columns of ``schema`` as they were saved last, or no rows before the first batch."""
         batch_id = self.latest_batch()
-        return None if batch_id is None else self._slot(batch_id).read()
+        if batch_id is None:
+            return no_rows(self.location.spark, schema)
+        return self._slot(batch_id).read().select(schema.names)
 
     def _slot(self, batch_id: int) -> ParquetTable:
         return ParquetTable(self.location / ("odd" if batch_id % 2 else "even"))

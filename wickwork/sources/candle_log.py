@@ -2,23 +2,25 @@
 
 import math
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickwork import schemas
 from wickwork.functions.clock import day_of, utc_now
 from wickwork.sources.files import Location
-from wickwork.sources.tables import DailyTable, Day
+from wickwork.sources.jdbc import JdbcTable
+from wickwork.sources.tables import DailyTable, Day, on_days
 
 _STORED = schemas.extended(schemas.CANDLES_LOG, trade_date=schemas.TIMESTAMP)
 _CANDLES_PER_TASK = 500_000
 
 
 class CandleStore(Protocol):
-    """What the candle job needs of a log, be it a folder or a database table."""
+    """A candle log, be it a folder or a database table."""
 
     def create(self) -> object: ...
 
@@ -27,6 +29,12 @@ class CandleStore(Protocol):
 
     def read(self) -> DataFrame: ...
 
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        """All versions of the candles that start on ``days``."""
+
+    def day_sizes(self) -> dict[Day, int]:
+        """For each day, a number that grows with every row that is added to it."""
+
 
 def as_log_rows(candles: DataFrame, batch_id: int) -> DataFrame:
     """Stamp candles with their batch and the time of writing, in the log's declared schema."""
@@ -76,3 +84,18 @@ class CandleLog:
 
     def read_stream(self) -> DataFrame:
         return self._table.read_stream().drop("trade_date")
+
+
+@dataclass(frozen=True)
+class DatabaseLog(JdbcTable):
+    """The log as a database table, which should have an index on ``window_start``."""
+
+    schema: StructType = field(default_factory=lambda: schemas.CANDLES_LOG)
+
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        return self.read().where(on_days(days, "window_start"))
+
+    def day_sizes(self) -> dict[Day, int]:
+        day = 'CAST("window_start" AS DATE)'
+        counts = f"SELECT {day} AS logged_on, COUNT(*) AS logged FROM {self.name} GROUP BY {day}"
+        return {day: int(count) for day, count in self.query(counts).collect()}

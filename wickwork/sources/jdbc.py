@@ -10,27 +10,23 @@ from pyspark.sql.types import StructType
 
 from wickwork.operators.rows import no_rows
 
+_SPLITTING = ("partitionColumn", "lowerBound", "upperBound")
+
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A database table with a declared schema, which can serve as the candle job's log.
+    """A database table with a declared schema.
 
     ``options`` go to Spark's JDBC source: credentials, ``batchsize``, and for a parallel read
     ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
     """
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
     name: str
     schema: StructType
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def _options(self) -> dict[str, str]:
-        return {"url": self.url, "dbtable": self.name, "preferTimestampNTZ": "true", **self.options}
-
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in self.schema])
-
     def create(self) -> Self:
         """Create the table if it is missing. Fails at once if the database can't be reached."""
         return self.append(no_rows(self.spark, self.schema))
@@ -38,9 +34,21 @@ class JdbcTable:
     def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
         """Every task opens a connection, so rows are evened out unless they are ``laid_out``."""
         rows = self._declared(rows if laid_out else rows.hint("rebalance"))
-        rows.write.format("jdbc").options(**self._options()).mode("append").save()
+        rows.write.save(format="jdbc", mode="append", dbtable=self.name, **self._options())
         return self
 
     def read(self) -> DataFrame:
         """The table's rows. Filters and column choices are passed on to the database."""
-        return self._declared(self.spark.read.format("jdbc").options(**self._options()).load())
+        reader = self.spark.read.format("jdbc").options(**self._options(), dbtable=self.name)
+        return self._declared(reader.load())
+
+    def query(self, statement: str) -> DataFrame:
+        """The small result of a statement that the database runs itself."""
+        options = {key: value for key, value in self._options().items() if key not in _SPLITTING}
+        return self.spark.read.format("jdbc").options(**options, query=statement).load()
+
+    def _options(self) -> dict[str, str]:
+        return {"url": self.url, "preferTimestampNTZ": "true", **self.options}
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in self.schema])

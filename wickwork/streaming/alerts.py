@@ -7,6 +7,7 @@ readings. Each batch is judged by the batch operators, so a busy site is still s
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from wickwork import schemas
 from wickwork.functions.clock import MINUTE
 from wickwork.monitoring import alerts
 from wickwork.monitoring.samples import minute_readings
-from wickwork.operators.rows import no_rows, stack
+from wickwork.operators.rows import stack
+from wickwork.session import meanwhile
 from wickwork.sources.batch_state import BatchState
 from wickwork.sources.files import Location
 from wickwork.streaming.jobs import Interval, Job, start_job
@@ -51,14 +53,13 @@ class AlertTracker:
 
     def states(self) -> DataFrame:
         """Each site's current state under each rule, and how often and long the rule has fired."""
-        states = self._state("totals").latest() or no_rows(self.location.spark, STATES)
-        return states.select(STATES.names)
+        return self._state("totals").latest(STATES)
 
     def advance(self, samples: DataFrame, batch_id: int) -> None:
         spans = self._state("spans").save(batch_id, self._spans(samples, batch_id))
         watched = [alerts.watched_samples(samples, self.rules)]
         settled = []
-        if batch_id:
+        if batch_id > 0:
             watched.append(self._state("readings").before(batch_id))
             settled.append(
                 self._state("totals").before(batch_id).select("site", "rule_name", "settled.*")
@@ -66,20 +67,21 @@ class AlertTracker:
         readings = minute_readings(stack(watched))
         is_recent = F.col("tick") >= F.col("last_minute") - alerts.memory_of(self.rules)
         recent = readings.join(spans, "site").where(is_recent).select(readings.columns)
-        self._state("readings").save(batch_id, recent)
-
         ticks = (
             alerts.judge(readings, spans, self.rules)
             .join(spans, "site")
             .where("tick >= first_unsettled")
             .withColumns({name: F.expr(share) for name, (_, share) in _TOTALS.items()})
         )
-        self._state("totals").save(batch_id, _add_up(stack([ticks, *settled])))
+        save_readings = partial(self._state("readings").save, batch_id, recent)
+        with meanwhile(samples.sparkSession, save_readings):
+            self._state("totals").save(batch_id, _add_up(stack([ticks, *settled])))
 
     def _spans(self, samples: DataFrame, batch_id: int) -> DataFrame:
         """The minutes to judge for every known site: those still unsettled, and their run-up."""
         spans = alerts.site_spans(samples).selectExpr("*", "CAST(NULL AS timestamp_ntz) AS open")
-        if earlier := self._state("spans").before(batch_id):
+        if batch_id > 0:
+            earlier = self._state("spans").before(batch_id)
             run_up = F.greatest("first_minute", F.col("last_minute") - alerts.memory_of(self.rules))
             known = earlier.withColumns({"first_minute": run_up, "open": F.col("last_minute")})
             spans = stack([spans, known])

@@ -14,7 +14,7 @@ from wickwork import schemas
 from wickwork.functions.clock import DAY, day_of, every
 from wickwork.operators.gapfill import series_end
 from wickwork.operators.ohlcv import CANDLE_INTERVAL
-from wickwork.operators.rows import greatest_per_key, no_rows, stack
+from wickwork.operators.rows import greatest_per_key, stack
 from wickwork.sources.batch_state import BatchOutput, BatchState
 from wickwork.sources.candle_log import CandleLog
 from wickwork.sources.files import Location
@@ -52,17 +52,17 @@ class LiveSignals:
 
     def current(self) -> DataFrame:
         """Each symbol's signal in its newest minute with trades."""
-        return self._current.latest() or no_rows(self.location.spark, SIGNALS)
+        return self._current.latest(SIGNALS)
 
     def advance(self, versions: DataFrame, batch_id: int) -> None:
         log = CandleLog(self.location / "versions").append(versions)
         ledger = Ledger(self.location / "ledger", log)
         summaries, openings = ledger.advance(batch_id, distinct_days(versions, "window_start"))
         last_days, unchanged = _last_trading_days(summaries), []
-        if earlier := self._current.before(batch_id):
+        if batch_id > 0:
             changed = openings.where("is_changed").select("symbol")
             last_days = last_days.join(changed, "symbol", "semi")
-            unchanged = [earlier.join(changed, "symbol", "anti")]
+            unchanged = [self._current.before(batch_id).join(changed, "symbol", "anti")]
 
         openings = openings.join(last_days, ["symbol", "trade_date"], "semi")
         runs = silver.minute_runs(ledger.grid(openings, distinct_days(last_days)))

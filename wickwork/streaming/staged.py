@@ -41,7 +41,7 @@ class StagedCandles:
         """
         table, journal = self.table, BatchState(self.location / "journal")
         if journal.latest_batch() == batch_id:
-            content = journal.latest()
+            content = journal.latest(table.schema())
         else:
             content = _dated(bronze.staged_candles(versions))
             stored = table.days()

@@ -2,7 +2,7 @@
 
 After every run each table equals a full refresh over all rows that have arrived, however old the
 minutes that they touch. Only the changed symbol-days are merged and only their days rewritten.
-The log is append-only, so the days with new rows are those whose folders have grown.
+The log is append-only, so the days with new rows are those that have grown.
 """
 
 import json
@@ -24,6 +24,8 @@ from wickwork.warehouse.ledger import Ledger
 from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, stages_of
 from wickwork.warehouse.quality import QualityReport, check_models
 
+Models = dict[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -31,7 +33,7 @@ class Progress:
 
     refresh_mark: str | None = None
     finished_runs: int = 0
-    log_bytes: dict[str, int] = field(default_factory=dict)
+    day_sizes: dict[str, int] = field(default_factory=dict)
     unfinished_days: list[str] = field(default_factory=list)
 
     @classmethod
@@ -69,6 +71,8 @@ class IncrementalUpdate:
         self.stages = stages_of({*models, *implied} - {"dim_symbols"})
         self.tables = {name: warehouse.table(name) for stage in self.stages for name in stage}
         self.work = warehouse.location / "updates" / "-".join(self.tables)
+        # Market breadth sums up all symbols of a day, not only the changed ones.
+        self._needs_whole_days = "market_breadth" in self.tables
         self.ledger = Ledger(self.work / "ledger", warehouse.log)
 
     def run(self) -> set[date]:
@@ -79,7 +83,7 @@ class IncrementalUpdate:
         if not has_tables or progress.refresh_mark != refresh_mark:
             progress = Progress(refresh_mark)
         sizes = self.warehouse.log.create().day_sizes()
-        grown = {day for day, size in sizes.items() if size != progress.log_bytes.get(str(day))}
+        grown = {day for day, size in sizes.items() if size != progress.day_sizes.get(str(day))}
         if progress.finished_runs and not grown:
             return set()
 
@@ -100,15 +104,15 @@ class IncrementalUpdate:
         tables = {name: table.read_days(days) for name, table in self.tables.items()}
         return check_models(self._with_sources(staged, tables), self.warehouse.check_results)
 
-    def models(self) -> dict[str, DataFrame]:
+    def models(self) -> Models:
         """The bronze view and the tables as they are now."""
         staged = bronze.expose_staged_candles(self.warehouse.log.read())
         tables = {name: table.read() for name, table in self.tables.items()}
         return self._with_sources(staged, tables)
 
-    def _with_sources(self, staged: DataFrame, tables: dict) -> dict[str, DataFrame]:
-        symbols = self.warehouse.symbols()
-        return {"staged_candles": staged} | tables | ({"dim_symbols": symbols} if symbols else {})
+    def _with_sources(self, staged: DataFrame, tables: Models) -> Models:
+        models = {"staged_candles": staged, **tables, "dim_symbols": self.warehouse.symbols()}
+        return {name: rows for name, rows in models.items() if rows is not None}
 
     def _assess(self, progress: Progress, grown: Collection[date]) -> Change:
         _, openings = self.ledger.advance(progress.finished_runs, grown)
@@ -122,9 +126,9 @@ class IncrementalUpdate:
         return Change(doubtful | is_cut_short.keys(), openings, can_merge)
 
     def _runs(self, change: Change) -> DataFrame:
-        """The series that the models are updated from. Breadth needs every symbol of a day."""
+        """The series that the models are updated from, stored if several of them read it."""
         openings = change.openings
-        if change.can_merge and "market_breadth" not in self.tables:
+        if change.can_merge and not self._needs_whole_days:
             openings = openings.where("is_changed")
         runs = silver.minute_runs(self.ledger.grid(openings, change.days))
         is_shared = len(self.tables.keys() - {"periodic_performance"}) > 1
@@ -139,7 +143,7 @@ class IncrementalUpdate:
             history = daily.read_days(_shifted(days, (-distance for distance in reach)))
             rows = gold.periodic_performance(history, symbols).where(on_days(days))
         else:
-            if change.can_merge and "market_breadth" in self.tables.keys() - {name}:
+            if change.can_merge and self._needs_whole_days and name != "market_breadth":
                 changed = change.openings.where("is_changed")
                 runs = runs.join(changed, ["symbol", "trade_date"], "semi")
             rows = Blueprint(runs, symbols, self.warehouse.leader).build(name)

@@ -64,7 +64,9 @@ def _summarise(earlier: DataFrame | None, log: CandleLog, grown: Collection[Day]
         F.expr(f"{fingerprint} AS fingerprint"),
         F.expr(f"{fingerprint} FILTER (WHERE {before_midnight}) AS margin_fingerprint"),
     )
-    return stack([fresh, earlier.where(~on_days(days))]).hint("rebalance") if earlier else fresh
+    if earlier is None:
+        return fresh
+    return stack([fresh, earlier.where(~on_days(days))]).hint("rebalance")
 
 
 def _compared_openings(summaries: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -78,7 +80,7 @@ def _compared_openings(summaries: DataFrame, earlier: DataFrame | None) -> DataF
     # A summary's margin is also the end of the day before.
     prints = f"trade_date, fingerprint, trade_date - {interval(DAY)}, margin_fingerprint"
     candles = summaries.selectExpr("symbol", f"stack(2, {prints}) AS (trade_date, fingerprint)")
-    known = (earlier or openings.limit(0)).selectExpr(
+    known = (openings.limit(0) if earlier is None else earlier).selectExpr(
         "symbol", "trade_date", "chunk_end AS earlier_end", "fingerprint AS earlier_print"
     )
     return (

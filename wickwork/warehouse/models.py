@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.operators.rows import stack
-from wickwork.sources.candle_log import CandleLog
+from wickwork.sources.candle_log import CandleLog, CandleStore
 from wickwork.sources.files import Location
 from wickwork.sources.layers import FolderLayer
 from wickwork.sources.tables import DailyTable, ParquetTable
@@ -78,7 +78,7 @@ class Blueprint:
                 return silver.technical_indicators(self.runs)
             case "daily_candles":
                 return silver.daily_candles(self.runs)
-            case "dim_symbols" if self.symbols:
+            case "dim_symbols" if self.symbols is not None:
                 return self.symbols
             case "technical_analysis":
                 indicators = self.build("technical_indicators")
@@ -97,14 +97,16 @@ class Warehouse:
 
     location: Location
     leader: str = gold.MARKET_LEADER
+    outside_log: CandleStore | None = None
 
     @property
     def spark(self) -> SparkSession:
         return self.location.spark
 
     @property
-    def log(self) -> CandleLog:
-        return CandleLog(self.location / "raw" / "candles_log")
+    def log(self) -> CandleStore:
+        """The raw candle log, which lies in the raw layer unless it is kept outside."""
+        return self.outside_log or CandleLog(self.location / "raw" / "candles_log")
 
     @property
     def refresh_mark(self) -> Location:
