@@ -9,7 +9,7 @@ from tests.support.rows import DAY_MINUTES, at
 from wickwork import schemas, sql
 from wickwork.analytics import classifier, comovement, divergence, regimes, wilder
 from wickwork.plans import analytics
-from wickwork.warehouse import bronze
+from wickwork.warehouse import bronze, silver
 
 
 def model(name, data_dir):
@@ -99,7 +99,7 @@ def test_wilder_rsi_remembers_a_loss_through_days_without_another(spark):
     log = [rows.candle("A", minute, close) for minute, close in enumerate(closes)]
     staged = bronze.staged_candles(rows.frame(spark, schemas.CANDLES_LOG, log))
     expected = smoothed_one_by_one(candle | {"close_price": candle["close"]} for candle in log)
-    assert_rows(wilder.wilder_rsi(staged), expected)
+    assert_rows(wilder.wilder_rsi(silver.minute_runs(silver.minute_grid(staged))), expected)
 
 
 def test_comovement_groups_equal_a_comparison_of_all_pairs(spark, data_dir):

@@ -133,7 +133,7 @@ def test_candles_grow_across_restarts_and_closed_minutes_are_released(spark, fol
 
 
 def test_a_failed_write_fails_the_batch_which_is_then_repeated(folder, monkeypatch):
-    def refuse(log, candles):
+    def refuse(log, candles, **options):
         raise OSError("the store is down")
 
     inbox = Inbox(folder, schemas.TRADE_FRAMES).put([framed(1, at(), 5)])
