@@ -4,6 +4,7 @@
 shift values around daylight-saving changes. Nothing here depends on that zone.
 """
 
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,11 @@ def midnight(value: date) -> datetime:
     return datetime(value.year, value.month, value.day)
 
 
+def shifted_days(days: Collection[date], distances: Iterable[int]) -> set[date]:
+    """The days that lie at any of the distances from any of ``days``."""
+    return {day + distance * DAY for distance in distances for day in days}
+
+
 def interval(span: timedelta) -> str:
     """``span`` as SQL text."""
     return f"INTERVAL '{span / SECOND:f}' SECOND"

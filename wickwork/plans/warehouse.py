@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork import schemas
-from wickwork.functions.clock import DAY
+from wickwork.functions.clock import shifted_days
 from wickwork.operators.rows import stack
 from wickwork.plans import inputs
 from wickwork.plans.defaults import EXPORT_DAY, LOAD_CUTS
@@ -172,8 +172,8 @@ def _listed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _stored_gold(spark: SparkSession, data_dir: str, day: date) -> FolderLayer:
     """The gold layer for ``day`` and the day before, from the month of history that they need."""
-    days = {day - DAY, day}
-    history = {day - distance * DAY for distance in range(gold.PERFORMANCE_MEMORY_DAYS + 2)}
+    days = shifted_days([day], [-1, 0])
+    history = shifted_days(days, range(-gold.PERFORMANCE_MEMORY_DAYS, 1))
     runs = materialize(inputs.runs(spark, data_dir).where(on_days(history)), "minute-runs")
     warehouse, blueprint = _new_warehouse(spark), Blueprint(runs, inputs.symbols(spark, data_dir))
 

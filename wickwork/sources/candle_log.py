@@ -22,9 +22,9 @@ _CANDLES_PER_TASK = 500_000
 class CandleStore(Protocol):
     """A candle log, be it a folder or a database table."""
 
-    def create(self) -> object: ...
+    def create(self) -> Self: ...
 
-    def append(self, rows: DataFrame, *, laid_out: bool = False) -> object:
+    def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
         """Add rows. ``laid_out`` ones are written by the tasks that hold them, unshuffled."""
 
     def read(self) -> DataFrame: ...
@@ -39,7 +39,7 @@ class CandleStore(Protocol):
 def as_log_rows(candles: DataFrame, batch_id: int) -> DataFrame:
     """Stamp candles with their batch and the time of writing, in the log's declared schema."""
     stamped = candles.withColumns({"batch_id": F.lit(batch_id), "updated_at": utc_now()})
-    return stamped.select([F.col(field.name).cast(field.dataType) for field in schemas.CANDLES_LOG])
+    return stamped.to(schemas.CANDLES_LOG)
 
 
 def append_batch(log: CandleStore, candles: DataFrame, batch_id: int) -> None:
@@ -69,7 +69,7 @@ class CandleLog:
         return self
 
     def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
-        dated = rows.select(*schemas.CANDLES_LOG.names, day_of("window_start").alias("trade_date"))
+        dated = rows.to(schemas.CANDLES_LOG).withColumn("trade_date", day_of("window_start"))
         self._table.append(dated, laid_out=laid_out)
         return self
 

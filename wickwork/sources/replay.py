@@ -12,6 +12,7 @@ from wickwork.sources.dataset import batch_bytes, read_table, table_location
 from wickwork.sources.files import Location
 
 FEWEST_LOADS = 2
+_FEWEST_ROWS_PER_FILE = 25_000
 
 
 def loads_cut_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[DataFrame]:
@@ -41,13 +42,15 @@ def replay(
     size = table_location(spark, data_dir, table).size()
     count = max(FEWEST_LOADS, math.ceil(size / batch_bytes(spark)))
     shares = [load / count for load in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(time, shares, accuracy=10 * count)).first()[0] or []
+    cuts, total = rows.agg(F.percentile_approx(time, shares, 10 * count), F.count("*")).first()
+    rows_per_core = total // (count * spark.sparkContext.defaultParallelism)
 
     waiting, inbox = work / "waiting", work / "inbox"
-    numbered = rows.withColumn("load_no", _cuts_passed(F.col(time), cuts))
-    numbered.write.partitionBy("load_no").parquet(waiting.path)
+    writer = rows.withColumn("load_no", _cuts_passed(F.col(time), cuts or [])).write
+    writer = writer.option("maxRecordsPerFile", max(rows_per_core, _FEWEST_ROWS_PER_FILE))
+    writer.partitionBy("load_no").parquet(waiting.path)
     stream = spark.readStream.schema(rows.schema).parquet((inbox / "*").path)
-    for load_no in range(len(cuts) + 1):
+    for load_no in range(count):
         if (load := waiting / f"load_no={load_no}").exists():
             load.move_into(inbox)
         consume(stream)

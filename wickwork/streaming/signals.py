@@ -21,7 +21,8 @@ from wickwork.sources.files import Location
 from wickwork.sources.tables import distinct_days
 from wickwork.streaming.jobs import Interval, Job, start_job
 from wickwork.warehouse import gold, silver
-from wickwork.warehouse.ledger import Ledger
+from wickwork.warehouse.bronze import newest_versions
+from wickwork.warehouse.ledger import Ledger, advanced_ledger
 
 SIGNALS = schemas.struct(
     symbol=schemas.STRING,
@@ -55,16 +56,19 @@ class LiveSignals:
         return self._current.latest(SIGNALS)
 
     def advance(self, versions: DataFrame, batch_id: int) -> None:
-        log = CandleLog(self.location / "versions").append(versions)
-        ledger = Ledger(self.location / "ledger", log)
-        summaries, openings = ledger.advance(batch_id, distinct_days(versions, "window_start"))
-        last_days, unchanged = _last_trading_days(summaries), []
+        log = CandleLog(self.location / "versions").append(newest_versions(versions))
+        grown = distinct_days(versions, "window_start")
+        with advanced_ledger(self.location / "ledger", log, batch_id, grown) as ledger:
+            self._emit(ledger, batch_id)
+
+    def _emit(self, ledger: Ledger, batch_id: int) -> None:
+        last_days, unchanged = _last_trading_days(ledger.summaries), []
         if batch_id > 0:
-            changed = openings.where("is_changed").select("symbol")
+            changed = ledger.openings.where("is_changed").select("symbol")
             last_days = last_days.join(changed, "symbol", "semi")
             unchanged = [self._current.before(batch_id).join(changed, "symbol", "anti")]
 
-        openings = openings.join(last_days, ["symbol", "trade_date"], "semi")
+        openings = ledger.openings.join(last_days, ["symbol", "trade_date"], "semi")
         runs = silver.minute_runs(ledger.grid(openings, distinct_days(last_days)))
         newest = greatest_per_key(runs.where("NOT is_gap_filled"), ["symbol"], ["window_start"])
         signals = self.emitted.write(gold.with_signals(newest).select(SIGNALS.names), batch_id)

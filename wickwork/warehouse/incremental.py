@@ -6,7 +6,7 @@ The log is append-only, so the days with new rows are those that have grown.
 """
 
 import json
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -15,12 +15,12 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY
+from wickwork.functions.clock import shifted_days
 from wickwork.session import side_by_side
 from wickwork.sources.files import Location
 from wickwork.sources.tables import ParquetTable, on_days
 from wickwork.warehouse import bronze, gold, silver
-from wickwork.warehouse.ledger import Ledger
+from wickwork.warehouse.ledger import Ledger, advanced_ledger
 from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, stages_of
 from wickwork.warehouse.quality import QualityReport, check_models
 
@@ -73,7 +73,6 @@ class IncrementalUpdate:
         self.work = warehouse.location / "updates" / "-".join(self.tables)
         # Market breadth sums up all symbols of a day, not only the changed ones.
         self._needs_whole_days = "market_breadth" in self.tables
-        self.ledger = Ledger(self.work / "ledger", warehouse.log)
 
     def run(self) -> set[date]:
         """Apply what has been added to the log, and return the days that were written."""
@@ -82,18 +81,20 @@ class IncrementalUpdate:
         progress, refresh_mark = Progress.load(marker), self.warehouse.refresh_mark.read_text()
         if not has_tables or progress.refresh_mark != refresh_mark:
             progress = Progress(refresh_mark)
-        sizes = self.warehouse.log.create().day_sizes()
+        log = self.warehouse.log.create()
+        sizes = log.day_sizes()
         grown = {day for day, size in sizes.items() if size != progress.day_sizes.get(str(day))}
         if progress.finished_runs and not grown:
             return set()
 
-        change = self._assess(progress, grown)
-        replace(progress, unfinished_days=sorted(map(str, change.days))).save(marker)
         written: set[date] = set()
-        if change.days or not has_tables:
-            update = partial(self._update, change, self._runs(change))
-            for stage in self.stages:
-                written.update(*side_by_side(self.warehouse.spark, update, stage))
+        with advanced_ledger(self.work / "ledger", log, progress.finished_runs, grown) as ledger:
+            change = self._assess(progress, ledger.openings)
+            replace(progress, unfinished_days=sorted(map(str, change.days))).save(marker)
+            if change.days or not has_tables:
+                update = partial(self._update, change, self._runs(change, ledger))
+                for stage in self.stages:
+                    written.update(*side_by_side(self.warehouse.spark, update, stage))
         seen = {str(day): size for day, size in sizes.items()}
         Progress(refresh_mark, progress.finished_runs + 1, seen).save(marker)
         return written
@@ -114,8 +115,7 @@ class IncrementalUpdate:
         models = {"staged_candles": staged, **tables, "dim_symbols": self.warehouse.symbols()}
         return {name: rows for name, rows in models.items() if rows is not None}
 
-    def _assess(self, progress: Progress, grown: Collection[date]) -> Change:
-        _, openings = self.ledger.advance(progress.finished_runs, grown)
+    def _assess(self, progress: Progress, openings: DataFrame) -> Change:
         by_day = openings.where("is_changed").groupBy(F.expr("date(trade_date)"))
         is_cut_short = dict(by_day.agg(F.expr("bool_or(is_cut_short)")).collect())
 
@@ -125,12 +125,12 @@ class IncrementalUpdate:
         can_merge = progress.finished_runs > 0 and not doubtful and not any(is_cut_short.values())
         return Change(doubtful | is_cut_short.keys(), openings, can_merge)
 
-    def _runs(self, change: Change) -> DataFrame:
+    def _runs(self, change: Change, ledger: Ledger) -> DataFrame:
         """The series that the models are updated from, stored if several of them read it."""
         openings = change.openings
         if change.can_merge and not self._needs_whole_days:
             openings = openings.where("is_changed")
-        runs = silver.minute_runs(self.ledger.grid(openings, change.days))
+        runs = silver.minute_runs(ledger.grid(openings, change.days))
         is_shared = len(self.tables.keys() - {"periodic_performance"}) > 1
         return ParquetTable(self.work / "runs").overwrite(runs).read() if is_shared else runs
 
@@ -139,8 +139,8 @@ class IncrementalUpdate:
         days, symbols = change.days, self.warehouse.symbols()
         if name == "periodic_performance":
             daily, reach = self.tables["daily_candles"], range(gold.PERFORMANCE_MEMORY_DAYS + 1)
-            days = days | (_shifted(days, reach) & daily.days())
-            history = daily.read_days(_shifted(days, (-distance for distance in reach)))
+            days = days | (shifted_days(days, reach) & daily.days())
+            history = daily.read_days(shifted_days(days, (-distance for distance in reach)))
             rows = gold.periodic_performance(history, symbols).where(on_days(days))
         else:
             if change.can_merge and self._needs_whole_days and name != "market_breadth":
@@ -152,7 +152,3 @@ class IncrementalUpdate:
         else:
             self.tables[name].rebuild_days(rows, days)
         return days
-
-
-def _shifted(days: Collection[date], distances: Iterable[int]) -> set[date]:
-    return {day + distance * DAY for distance in distances for day in days}

@@ -6,18 +6,20 @@ ledger has a one-row summary per symbol-day, with a fingerprint of the candles,
 follow from those summaries. Comparing both with the last run's gives the days to compute again.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, interval
+from wickwork.functions.clock import DAY, interval, shifted_days
 from wickwork.operators.gapfill import MinuteGrid, day_openings, day_summaries, series_end
 from wickwork.operators.rows import stack
+from wickwork.session import cached
 from wickwork.sources.batch_state import BatchState
-from wickwork.sources.candle_log import CandleLog
+from wickwork.sources.candle_log import CandleStore
 from wickwork.sources.files import Location
 from wickwork.sources.tables import Day, on_days
 from wickwork.warehouse.bronze import staged_candles
@@ -29,37 +31,56 @@ _OPENING = ("window_start", "chunk_end", "close_price")
 
 @dataclass(frozen=True)
 class Ledger:
-    """The summaries and openings of ``log``, kept in ``location`` from one run to the next."""
+    """The summaries and compared openings after a run, and the candles that it has at hand."""
 
-    location: Location
-    log: CandleLog
-
-    def advance(self, run_no: int, grown: Collection[Day]) -> tuple[DataFrame, DataFrame]:
-        """Take in the days that have ``grown``. Returns the summaries and the compared openings."""
-        summaries = BatchState(self.location / "summaries")
-        openings = BatchState(self.location / "openings")
-        now = summaries.save(run_no, _summarise(summaries.before(run_no), self.log, grown))
-        return now, openings.save(run_no, _compared_openings(now, openings.before(run_no)))
+    summaries: DataFrame
+    openings: DataFrame
+    log: CandleStore
+    days_at_hand: set[date]
+    candles_at_hand: DataFrame
 
     def grid(self, openings: DataFrame, days: Collection[date]) -> MinuteGrid:
         """The series of those openings that lie on ``days``. Older candles are not read."""
-        needed = on_days(days, "window_start") | on_days(days, _SUMMARISED_TIME)
+        candles = self.candles_at_hand
+        if further_days := shifted_days(days, [-1, 0]) - self.days_at_hand:
+            candles = candles.union(_candles(self.log, further_days))
         openings = openings.where(on_days(days) & F.isnotnull("chunk_end"))
         return MinuteGrid(
-            _candles_around(self.log, days).where(needed),
+            candles.where(on_days(days, "window_start") | on_days(days, _SUMMARISED_TIME)),
             openings.selectExpr("symbol", "trade_date", *_OPENING),
             INDICATOR_DAYS,
         )
 
 
-def _summarise(earlier: DataFrame | None, log: CandleLog, grown: Collection[Day]) -> DataFrame:
-    """The summaries of ``log``, for which only the ``grown`` days and their neighbours are read."""
-    days = {day + later * DAY for day in grown if day for later in (0, 1)}
-    candles = _candles_around(log, days).where(on_days(days, _SUMMARISED_TIME))
+@contextmanager
+def advanced_ledger(
+    location: Location, log: CandleStore, run_no: int, grown: Collection[Day]
+) -> Iterator[Ledger]:
+    """Enter the days of ``log`` that have ``grown`` in the ledger that is kept in ``location``.
+
+    Only those days and their neighbours are read, and they stay cached for the length of a block.
+    """
+    all_summaries = BatchState(location / "summaries")
+    all_openings = BatchState(location / "openings")
+    grown = set(grown) - {None}
+    days = shifted_days(grown, [-1, 0, 1])
+    with cached(_candles(log, days)) as candles:
+        summaries = _summarise(candles, shifted_days(grown, [0, 1]), all_summaries.before(run_no))
+        summaries = all_summaries.save(run_no, summaries)
+        openings = _compared_openings(summaries, all_openings.before(run_no))
+        yield Ledger(summaries, all_openings.save(run_no, openings), log, days, candles)
+
+
+def _candles(log: CandleStore, days: Collection[date]) -> DataFrame:
+    return grid_candles(staged_candles(log.read_days(days)))
+
+
+def _summarise(candles: DataFrame, days: Collection[date], earlier: DataFrame | None) -> DataFrame:
+    """New summaries for ``days``, and the ``earlier`` ones for all others."""
     fingerprint = f"bit_xor({_hash_of(candles.columns)})"
     before_midnight = f"date(window_start) < date({_SUMMARISED_TIME})"
     fresh = day_summaries(
-        candles,
+        candles.where(on_days(days, _SUMMARISED_TIME)),
         INDICATOR_DAYS,
         F.expr(f"{fingerprint} AS fingerprint"),
         F.expr(f"{fingerprint} FILTER (WHERE {before_midnight}) AS margin_fingerprint"),
@@ -96,10 +117,6 @@ def _compared_openings(summaries: DataFrame, earlier: DataFrame | None) -> DataF
     )
 
 
-def _candles_around(log: CandleLog, days: Collection[date]) -> DataFrame:
-    return grid_candles(staged_candles(log.read_days({*days, *(day - DAY for day in days)})))
-
-
 def _hash_of(columns: Collection[str]) -> str:
     """The hash skips nulls, so it is also told where they are."""
     return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
