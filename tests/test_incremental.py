@@ -36,7 +36,7 @@ class Loads:
     def run(self, load=()):
         if load:
             self.add(load)
-        return IncrementalUpdate(self.warehouse, self.models).run()
+        return IncrementalUpdate(self.warehouse, self.models).run()[self.models[0]]
 
     def assert_current(self):
         tables = {
@@ -129,5 +129,13 @@ def test_a_log_in_a_database_is_read_only_where_it_has_grown(spark, folder, data
 
 def test_an_empty_log_gives_empty_tables_that_pass_all_checks(folder):
     loads = Loads(folder, "continuous_candles", "periodic_performance")
-    assert IncrementalUpdate(loads.warehouse, loads.models).check(loads.run()).passed
+    update = IncrementalUpdate(loads.warehouse, loads.models)
+    assert update.check(update.run()).passed
     loads.assert_current()
+
+
+def test_a_bad_candle_is_reported_even_if_it_changes_no_table(folder):
+    loads = Loads(folder, "daily_candles")
+    loads.add([candle(None, 0, 1)])
+    update = IncrementalUpdate(loads.warehouse, loads.models)
+    assert update.check(update.run()).failed == ["staged_candles.symbol not_null"]

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import shifted_days
 from wickwork.session import side_by_side
 from wickwork.sources.files import Location
-from wickwork.sources.tables import ParquetTable, on_days
+from wickwork.sources.tables import Day, ParquetTable, on_days
 from wickwork.warehouse import bronze, gold, silver
 from wickwork.warehouse.ledger import Ledger, advanced_ledger
 from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, stages_of
 from wickwork.warehouse.quality import QualityReport, check_models
 
 Models = dict[str, DataFrame]
+WrittenDays = dict[str, set[Day]]
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ class IncrementalUpdate:
         # Market breadth sums up all symbols of a day, not only the changed ones.
         self._needs_whole_days = "market_breadth" in self.tables
 
-    def run(self) -> set[date]:
-        """Apply what has been added to the log, and return the days that were written."""
+    def run(self) -> WrittenDays:
+        """Apply what has been added to the log, and return the days that changed in each model."""
         marker = self.work / "progress.json"
         has_tables = all(table.exists() for table in self.tables.values())
         progress, refresh_mark = Progress.load(marker), self.warehouse.refresh_mark.read_text()
@@ -84,25 +85,25 @@ class IncrementalUpdate:
         log = self.warehouse.log.create()
         sizes = log.day_sizes()
         grown = {day for day, size in sizes.items() if size != progress.day_sizes.get(str(day))}
+        written = {"staged_candles": grown} | {name: set() for name in self.tables}
         if progress.finished_runs and not grown:
-            return set()
+            return written
 
-        written: set[date] = set()
         with advanced_ledger(self.work / "ledger", log, progress.finished_runs, grown) as ledger:
             change = self._assess(progress, ledger.openings)
             replace(progress, unfinished_days=sorted(map(str, change.days))).save(marker)
             if change.days or not has_tables:
                 update = partial(self._update, change, self._runs(change, ledger))
                 for stage in self.stages:
-                    written.update(*side_by_side(self.warehouse.spark, update, stage))
+                    written.update(zip(stage, side_by_side(self.warehouse.spark, update, stage)))
         seen = {str(day): size for day, size in sizes.items()}
         Progress(refresh_mark, progress.finished_runs + 1, seen).save(marker)
         return written
 
-    def check(self, days: Collection[date]) -> QualityReport:
-        """Run the quality checks on ``days``. Every key holds its day, so none can span two."""
-        staged = bronze.staged_candles(self.warehouse.log.read_days({*days, None}))
-        tables = {name: table.read_days(days) for name, table in self.tables.items()}
+    def check(self, written: WrittenDays) -> QualityReport:
+        """Run the quality checks on the written days. A key holds its day, so none spans two."""
+        staged = bronze.staged_candles(self.warehouse.log.read_days(written["staged_candles"]))
+        tables = {name: table.read_days(written[name]) for name, table in self.tables.items()}
         return check_models(self._with_sources(staged, tables), self.warehouse.check_results)
 
     def models(self) -> Models:
