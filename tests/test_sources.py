@@ -47,6 +47,15 @@ def test_a_table_with_other_columns_is_refused(folder):
         table.create(schemas.TRADE_FRAMES)
 
 
+def test_batches_and_a_stream_cannot_hide_each_others_rows(spark, folder):
+    source, copy = ParquetTable(folder / "a").append(spark.range(3)), ParquetTable(folder / "b")
+    start_job(folder, UNTIL_CAUGHT_UP, copy=copy.append_stream(source.read_stream())).wait()
+    with pytest.raises(ValueError, match="only its stream"):
+        copy.append(spark.range(3))
+    with pytest.raises(ValueError, match="would hide"):
+        source.append_stream(copy.read_stream())
+
+
 @pytest.mark.parametrize("header", [True, False])
 def test_csv_gives_back_exactly_what_was_written(spark, folder, header):
     skipped_hour = rows.at(1440 + 150, seconds=1e-6)

@@ -18,8 +18,11 @@ from wickwork.operators.rows import no_rows, stack
 from wickwork.session import is_one_machine, settings, shuffle_partitions
 from wickwork.sources.files import Location
 
-_SCHEMA_FILE = "_schema.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_SCHEMA_FILE = "_schema.json"
+# Where a streaming sink has left this list of its files, Spark reads no others.
+_STREAM_MANIFEST = "_spark_metadata"
 # Creating a file takes time however small it is, so few rows are no reason for few tasks.
 _WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # On one machine, a job that lists folders takes longer to start than the listing does.
@@ -101,12 +104,16 @@ class ParquetTable:
 
     def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
         """``laid_out`` rows are already spread over the tasks as their files should be."""
+        if (self.location / _STREAM_MANIFEST).exists():
+            raise ValueError(f"only its stream can add rows to the table at {self.location.path}")
         self.create(rows.schema)._write(rows if laid_out else self._lay_out(rows), "append")
         return self
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
         self.create(rows.schema)
+        if not (self.location / _STREAM_MANIFEST).exists() and self.read().inputFiles():
+            raise ValueError(f"a stream would hide the rows of the table at {self.location.path}")
         writer = rows.writeStream.format("parquet").outputMode("append")
         return writer.partitionBy(*self.partition_by).option("path", self.location.path)
 
