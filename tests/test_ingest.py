@@ -1,5 +1,9 @@
 """Messages and topic records. All payloads are made up, and some are damaged on purpose."""
 
+import json
+import math
+import random
+import re
 from datetime import datetime
 
 import pytest
@@ -7,6 +11,7 @@ import pytest
 from tests.support import captured, rows, wire
 from tests.support.compare import assert_rows
 from wickwork import schemas
+from wickwork.functions.clock import MAX_EPOCH_MILLIS
 from wickwork.ingest import frames, messages
 from wickwork.plans import ingest
 from wickwork.sources.registry import UnknownSubjectError, newest_schema
@@ -17,6 +22,50 @@ def classify(spark, texts):
     return messages.classify_messages(rows.frame(spark, schemas.TRADE_MESSAGES, numbered))
 
 
+def reason_by_hand(text):
+    def is_decimal(value):
+        has_form = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", str(value), re.ASCII)
+        return has_form and math.isfinite(float(str(value)))
+
+    try:
+        fields = json.loads(text, parse_constant=int)
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return "not_json_object"
+    if fields.get("e") != "trade":
+        return "not_trade"
+    symbol, price, quantity, time = used = [fields.get(key) for key in "spqT"]
+    if None in used:
+        return "missing_field"
+    is_timed = type(time) is int and 0 <= time <= MAX_EPOCH_MILLIS
+    is_valid = isinstance(symbol, str) and is_decimal(price) and is_decimal(quantity) and is_timed
+    return None if is_valid else "bad_value"
+
+
+def test_randomly_edited_messages_are_judged_as_by_a_strict_parser(spark):
+    chance = random.Random(6)
+    edits = [*'"{}[],:\\ \n\t\0\'/+-.e09é', "", "", "null", "NaN", "\\u0041"]
+    edits += ["e999999999", "9" * 40]
+    edits += [',"e":"trade"', ',"p":{"a":1}', ',"x":{"a":1,"a":2}', ',"_seal":"x"', "},{"]
+
+    def edited(text):
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice(edits) + text[place + chance.randint(0, 1) :]
+        return text
+
+    texts = [edited(rows.payload(p=chance.choice(["10.5", 10.5]))) for _ in range(20_000)]
+    found = classify(spark, texts).select("payload", "reason").collect()
+    assert [row for row in found if row.reason != reason_by_hand(row.payload)] == []
+
+
+def test_json_beyond_the_parser_is_set_aside_without_stopping_the_job(spark):
+    extras = ['"x":' + "[" * 1500 + "]" * 1500, '"x":' + "1" * 1500, '"t":{"a":1,"a":2}']
+    classified = classify(spark, [f"{rows.payload()[:-1]},{extra}}}" for extra in extras])
+    assert rows.values(classified, "reason") == ["not_json_object"] * 3
+
+
 def test_a_trade_reads_the_same_in_any_layout(spark):
     plain = rows.payload(p="250.75", q="0.004", T=1735689600123)
     spaced = plain.replace(",", " ,\n").replace("AAA", "A\\u0041A")

@@ -30,15 +30,18 @@ def parse_object(text: Column, keys: Mapping[str, str]) -> Column:
     Spark's parser stops after the first value and would accept trailing garbage. The text is
     therefore read as an array item between two seals, which stay in place only if it is exactly
     one value.
+
+    Some well-formed text is beyond that parser and also gives null: nesting over 1,000 levels, a
+    number of over 1,000 digits, and an object under one of ``keys`` that repeats a key of its own.
     """
-    seal = F.xxhash64(text)
-    seal_item = F.concat(F.lit('{"_seal":'), seal, F.lit("}"))
+    seal = F.xxhash64(text).cast("string")
+    seal_item = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
     comma = F.lit(",")
     sealed = F.concat(F.lit('{"items":['), seal_item, comma, text, comma, seal_item, F.lit("]}"))
 
     def layout(names: Iterable[str]) -> str:
         fields = ", ".join(f"`{name}`: variant" for name in names)
-        return f"struct<items: array<struct<{fields}, _seal: bigint>>, damage: string>"
+        return f"struct<items: array<struct<{fields}, _seal: string>>, damage: string>"
 
     def unseal(parsed: Column) -> Column:
         items = parsed["items"]

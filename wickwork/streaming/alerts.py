@@ -44,6 +44,8 @@ _TOTALS = {
 
 @dataclass(frozen=True)
 class AlertTracker:
+    """The alert job, with its checkpoint and state in ``location``."""
+
     location: Location
     rules: Sequence[alerts.AlertRule] = alerts.PRODUCTION_RULES
 
@@ -56,6 +58,7 @@ class AlertTracker:
         return self._state("totals").latest(STATES)
 
     def advance(self, samples: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Doing so again with the same ``batch_id`` changes nothing."""
         spans = self._state("spans").save(batch_id, self._spans(samples, batch_id))
         watched = [alerts.watched_samples(samples, self.rules)]
         settled = []

@@ -39,6 +39,8 @@ SIGNALS = schemas.struct(
 
 @dataclass(frozen=True)
 class LiveSignals:
+    """The signal job, with its checkpoint, state and output in ``location``."""
+
     location: Location
 
     @property
@@ -56,6 +58,7 @@ class LiveSignals:
         return self._current.latest(SIGNALS)
 
     def advance(self, versions: DataFrame, batch_id: int) -> None:
+        """Take in one batch. Doing so again with the same ``batch_id`` changes nothing."""
         log = CandleLog(self.location / "versions").append(newest_versions(versions))
         grown = distinct_days(versions, "window_start")
         with advanced_ledger(self.location / "ledger", log, batch_id, grown) as ledger:
