@@ -11,11 +11,14 @@ from wickwork.sources.files import Location
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone changes to summer time within the data, which must not matter."""
+    """A session whose zone changes to summer time within the data, which must not matter.
+
+    As on a cluster, a failed task is tried again.
+    """
     home = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",

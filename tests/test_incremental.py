@@ -86,6 +86,22 @@ def test_a_changed_day_revises_the_thirty_days_after_it(folder):
     loads.assert_current()
 
 
+def test_changes_to_the_symbol_list_reach_earlier_days(spark, folder):
+    loads = Loads(folder, "technical_analysis", "periodic_performance")
+    loads.run(FOUR_DAYS)
+
+    def run_with(*listings):
+        loads.listings = rows.frame(spark, schemas.SYMBOL_LISTINGS, listings)
+        loads.warehouse.store_symbols(loads.listings)
+        return loads.run()
+
+    assert run_with(rows.listing("A"), rows.listing("UNTRADED")) == set()
+    run_with(rows.listing("A", sector="Other"), rows.listing("B"))
+    loads.assert_current()
+    run_with(rows.listing("B"))
+    loads.assert_current()
+
+
 def test_a_withdrawn_end_takes_its_minutes_along(folder):
     loads = Loads(folder, "continuous_candles")
     loads.run([candle("B", 2, 1), candle("A", 5, 1, window_end=at(3 * DAY_MINUTES))])

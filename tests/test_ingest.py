@@ -13,7 +13,7 @@ from tests.support.compare import assert_rows
 from wickwork import schemas
 from wickwork.functions.clock import MAX_EPOCH_MILLIS
 from wickwork.ingest import frames, messages
-from wickwork.plans import ingest
+from wickwork.plans import audits, ingest
 from wickwork.sources.registry import UnknownSubjectError, newest_schema
 
 
@@ -140,3 +140,17 @@ def test_frames_decode_under_the_schema_that_their_header_names(spark, data_dir)
         and (trade := wire.decode_trade(record["msg_value"], schema.fields))
     ]
     assert_rows(ingest.frame_decode_by_schema(spark, data_dir), expected)
+
+
+def test_the_key_audit_counts_records_that_are_not_keyed_by_their_symbol(spark, data_dir):
+    def audited(trades):
+        keys = [trade["msg_key"] for trade in trades]
+        return trades[0] | {
+            "trades": len(keys),
+            "missing_keys": keys.count(None),
+            "wrong_keys": sum(key not in (None, trades[0]["symbol"].encode()) for key in keys),
+            "partition_count": len({trade["partition_no"] for trade in trades}),
+        }
+
+    groups = captured.grouped(captured.trades(data_dir), "topic", "symbol")
+    assert_rows(audits.topic_key_audit(spark, data_dir), map(audited, groups.values()))

@@ -4,6 +4,7 @@ import random
 import time
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.support import awkward, captured, rows, wire
@@ -145,6 +146,24 @@ def test_a_failed_write_fails_the_batch_which_is_then_repeated(folder, monkeypat
     assert rows.values(log.read(), "num_trades") == [1]
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_repeat_a_trade(folder):
+    def die_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the machine went down")
+
+    records = [framed(offset, at(seconds=offset % 50), 5) for offset in range(45_000)]
+    inbox = Inbox(folder, schemas.TRADE_FRAMES).put(records)
+    frames = inbox.stream.mapInArrow(die_at_first, schemas.TRADE_FRAMES)
+    stream, copy = consumers.TradeStream(frames, wire.TRADE_SCHEMA), ParquetTable(folder / "raw")
+    log, archive = CandleLog(folder / "log"), TradeArchive(folder / "kept")
+    consumers.start_copy(frames, copy, folder, UNTIL_CAUGHT_UP).wait()
+    consumers.start_trade_archive(stream, archive, folder, UNTIL_CAUGHT_UP).wait()
+    consumers.start_candle_log(stream, log, folder, UNTIL_CAUGHT_UP).wait()
+    assert copy.read().count() == archive.read().count() == len(records)
+    assert rows.values(log.read(), "num_trades") == [len(records)]
+
+
 def test_the_console_prints_whole_values_and_reports_dropped_rows(folder, capsys):
     times = [at(0, 30), at(2, 10), at(2, 20), at(0, 50)]
     batches = [[framed(offset, time, 5)] for offset, time in enumerate(times)]

@@ -1,4 +1,4 @@
-"""What repeated batches and lost state did to the candle log, and how it fits the archive."""
+"""How faithfully trades were delivered: to the topic, to the candle log and to the archive."""
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -12,6 +12,19 @@ _CANDLE = ["window_start", "symbol"]
 _COUNT_ORDER = VERSION_ORDER[: VERSION_ORDER.index("num_trades") + 1]
 
 
+def key_audit(trades: DataFrame) -> DataFrame:
+    """Per topic and symbol: the records not keyed by it, and the partitions that its trades took.
+
+    A broker keeps a symbol's trades in order only as long as they share one partition.
+    """
+    return trades.groupBy("topic", "symbol").agg(
+        F.expr("count(*) AS trades"),
+        F.expr("count_if(msg_key IS NULL) AS missing_keys"),
+        F.expr("count_if(msg_key != binary(symbol)) AS wrong_keys"),
+        F.expr("count(DISTINCT partition_no) AS partition_count"),
+    )
+
+
 def candle_log_audit(log: DataFrame) -> DataFrame:
     """Per symbol and day: replayed inserts, and candles that started over and so lost trades."""
     candles = _logged_candles(log).selectExpr("*", "most_trades - newest_trades AS lost")

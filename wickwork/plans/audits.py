@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.audits import delivery, gaps, lateness
+from wickwork.ingest.frames import decode_frames
 from wickwork.ingest.messages import accepted_trades, classify_messages
 from wickwork.plans import inputs
 from wickwork.sources.dataset import read_table
@@ -40,6 +41,13 @@ def trade_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.trade_number_gaps(accepted_trades(classified, "feed", "trade_no"))
 
 
+def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's records bear its key and share a partition, as their order needs."""
+    frames = read_table(spark, data_dir, "trade_frames")
+    trades = decode_frames(frames, inputs.trade_schema(spark, data_dir), "msg_key")
+    return delivery.key_audit(trades)
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges lost from the trade topics, which the streaming jobs skip silently."""
     return gaps.offset_gaps(read_table(spark, data_dir, "trade_frames"))

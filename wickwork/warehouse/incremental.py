@@ -49,7 +49,7 @@ class Progress:
 class Change:
     """The ``days`` to write, and the compared ``openings``.
 
-    A merge can neither remove minutes nor trust days whose last rewrite broke off. Unless
+    A merge can neither remove rows nor trust days whose last rewrite broke off. Unless
     ``can_merge``, the days are therefore rebuilt for all symbols.
     """
 
@@ -59,10 +59,9 @@ class Change:
 
 
 class IncrementalUpdate:
-    """Keeps the tables of ``models`` in step with the warehouse's raw log, one run at a time.
+    """Keeps the tables of ``models`` in step with the raw log and the stored symbol dimension.
 
-    A change to the symbol list reaches earlier days only with a full refresh. The first run after
-    one, or after a table was lost, rebuilds all days.
+    Runs must not overlap. The first after a full refresh or the loss of a table rebuilds all days.
     """
 
     def __init__(self, warehouse: Warehouse, models: Collection[str] = STORED_MODELS):
@@ -82,22 +81,21 @@ class IncrementalUpdate:
         progress, refresh_mark = Progress.load(marker), self.warehouse.refresh_mark.read_text()
         if not has_tables or progress.refresh_mark != refresh_mark:
             progress = Progress(refresh_mark)
+
         log = self.warehouse.log.create()
         sizes = log.day_sizes()
         grown = {day for day, size in sizes.items() if size != progress.day_sizes.get(str(day))}
         written = {"staged_candles": grown} | {name: set() for name in self.tables}
-        if progress.finished_runs and not grown:
-            return written
-
-        with advanced_ledger(self.work / "ledger", log, progress.finished_runs, grown) as ledger:
+        run_no, symbols = progress.finished_runs, self.warehouse.symbols()
+        with advanced_ledger(self.work / "ledger", log, run_no, grown, symbols) as ledger:
             change = self._assess(progress, ledger.openings)
             replace(progress, unfinished_days=sorted(map(str, change.days))).save(marker)
             if change.days or not has_tables:
-                update = partial(self._update, change, self._runs(change, ledger))
+                update = partial(self._update, change, self._runs(change, ledger), symbols)
                 for stage in self.stages:
                     written.update(zip(stage, side_by_side(self.warehouse.spark, update, stage)))
         seen = {str(day): size for day, size in sizes.items()}
-        Progress(refresh_mark, progress.finished_runs + 1, seen).save(marker)
+        Progress(refresh_mark, run_no + 1, seen).save(marker)
         return written
 
     def check(self, written: WrittenDays) -> QualityReport:
@@ -118,13 +116,13 @@ class IncrementalUpdate:
 
     def _assess(self, progress: Progress, openings: DataFrame) -> Change:
         by_day = openings.where("is_changed").groupBy(F.expr("date(trade_date)"))
-        is_cut_short = dict(by_day.agg(F.expr("bool_or(is_cut_short)")).collect())
+        loses_rows = dict(by_day.agg(F.expr("bool_or(loses_rows)")).collect())
 
         doubtful = set(map(date.fromisoformat, progress.unfinished_days))
         if not progress.finished_runs:
             doubtful.update(*(table.days() for table in self.tables.values()))
-        can_merge = progress.finished_runs > 0 and not doubtful and not any(is_cut_short.values())
-        return Change(doubtful | is_cut_short.keys(), openings, can_merge)
+        can_merge = progress.finished_runs > 0 and not doubtful and not any(loses_rows.values())
+        return Change(doubtful | loses_rows.keys(), openings, can_merge)
 
     def _runs(self, change: Change, ledger: Ledger) -> DataFrame:
         """The series that the models are updated from, stored if several of them read it."""
@@ -135,9 +133,11 @@ class IncrementalUpdate:
         is_shared = len(self.tables.keys() - {"periodic_performance"}) > 1
         return ParquetTable(self.work / "runs").overwrite(runs).read() if is_shared else runs
 
-    def _update(self, change: Change, runs: DataFrame, name: str) -> set[date]:
+    def _update(
+        self, change: Change, runs: DataFrame, symbols: DataFrame | None, name: str
+    ) -> set[date]:
         """Bring one table up to date, and return the days that were written."""
-        days, symbols = change.days, self.warehouse.symbols()
+        days = change.days
         if name == "periodic_performance":
             daily, reach = self.tables["daily_candles"], range(gold.PERFORMANCE_MEMORY_DAYS + 1)
             days = days | (shifted_days(days, reach) & daily.days())

@@ -54,11 +54,16 @@ class Ledger:
 
 @contextmanager
 def advanced_ledger(
-    location: Location, log: CandleStore, run_no: int, grown: Collection[Day]
+    location: Location,
+    log: CandleStore,
+    run_no: int,
+    grown: Collection[Day],
+    symbols: DataFrame | None = None,
 ) -> Iterator[Ledger]:
     """Enter the days of ``log`` that have ``grown`` in the ledger that is kept in ``location``.
 
     Only those days and their neighbours are read, and they stay cached for the length of a block.
+    Given the dimension ``symbols``, a symbol's days also change when its row there does.
     """
     all_summaries = BatchState(location / "summaries")
     all_openings = BatchState(location / "openings")
@@ -67,7 +72,7 @@ def advanced_ledger(
     with cached(_candles(log, days)) as candles:
         summaries = _summarise(candles, shifted_days(grown, [0, 1]), all_summaries.before(run_no))
         summaries = all_summaries.save(run_no, summaries)
-        openings = _compared_openings(summaries, all_openings.before(run_no))
+        openings = _compared(_openings(summaries, symbols), summaries, all_openings.before(run_no))
         yield Ledger(summaries, all_openings.save(run_no, openings), log, days, candles)
 
 
@@ -90,30 +95,43 @@ def _summarise(candles: DataFrame, days: Collection[date], earlier: DataFrame |
     return stack([fresh, earlier.where(~on_days(days))]).hint("rebalance")
 
 
-def _compared_openings(summaries: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """The openings, each with a ``fingerprint`` of all that its symbol-day depends on.
+def _openings(summaries: DataFrame, symbols: DataFrame | None) -> DataFrame:
+    """The openings with a hash of their symbol's ``listing``, and a ``fingerprint`` of both."""
+    openings = day_openings(summaries, series_end(summaries).scalar(), INDICATOR_DAYS)
+    if symbols is None:
+        openings = openings.selectExpr("*", "bigint(NULL) AS listing")
+    else:
+        listing = f"{_hash_of(symbols.columns)} AS listing"
+        listed = symbols.selectExpr("symbol_code AS symbol", listing)
+        openings = openings.join(listed, "symbol", "left")
+    return openings.selectExpr("*", f"{_hash_of([*_OPENING, 'listing'])} AS fingerprint")
+
 
-    Against ``earlier`` rows of this kind, a day ``is_changed`` or even ``is_cut_short``. A day
-    that is gone altogether still gets a row, without a span of minutes.
+def _compared(openings: DataFrame, summaries: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The openings, with their ``fingerprint`` extended to the candles of their symbol-day.
+
+    Against ``earlier`` rows of this kind, a day ``is_changed``, and it ``loses_rows`` if it was
+    cut short or its symbol delisted. A day that is gone still gets a row, without any minutes.
     """
-    openings = day_openings(summaries, series_end(summaries).scalar(), INDICATOR_DAYS)
-    openings = openings.selectExpr("*", f"{_hash_of(_OPENING)} AS fingerprint")
     # A summary's margin is also the end of the day before.
     prints = f"trade_date, fingerprint, trade_date - {interval(DAY)}, margin_fingerprint"
     candles = summaries.selectExpr("symbol", f"stack(2, {prints}) AS (trade_date, fingerprint)")
     known = (openings.limit(0) if earlier is None else earlier).selectExpr(
-        "symbol", "trade_date", "chunk_end AS earlier_end", "fingerprint AS earlier_print"
+        "symbol",
+        "trade_date",
+        *[f"{name} AS earlier_{name}" for name in ("chunk_end", "listing", "fingerprint")],
     )
+    is_cut_short = "NOT max(chunk_end) <=> max(greatest(chunk_end, earlier_chunk_end))"
     return (
         stack([openings, candles, known])
         .groupBy("symbol", "trade_date")
         .agg(
-            *[F.expr(f"max({name}) AS {name}") for name in _OPENING],
+            *[F.expr(f"max({name}) AS {name}") for name in (*_OPENING, "listing")],
             F.expr("bit_xor(fingerprint) AS fingerprint"),
-            F.expr("NOT bit_xor(fingerprint) <=> max(earlier_print) AS is_changed"),
-            F.expr("NOT max(chunk_end) <=> max(greatest(chunk_end, earlier_end)) AS is_cut_short"),
+            F.expr("NOT bit_xor(fingerprint) <=> max(earlier_fingerprint) AS is_changed"),
+            F.expr(f"{is_cut_short} OR count(earlier_listing) > count(listing) AS loses_rows"),
         )
-        .where("chunk_end IS NOT NULL OR is_cut_short")
+        .where("chunk_end IS NOT NULL OR loses_rows")
     )
 
 
