@@ -1,4 +1,5 @@
 import uuid
+from contextlib import ExitStack
 from datetime import date
 
 import pytest
@@ -165,3 +166,12 @@ def test_settings_yield_to_the_user_and_are_taken_back(spark):
     with settings(spark, {chosen: "1", free: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "5")
     assert spark.conf.get(free, None) is None
+
+
+def test_a_setting_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as second:
+        with settings(spark, {key: "5"}):
+            second.enter_context(settings(spark, {key: "5"}))
+        assert spark.conf.get(key, None) == "5"
+    assert spark.conf.get(key, None) is None

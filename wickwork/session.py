@@ -2,7 +2,9 @@
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +30,10 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many blocks, in any thread, are using each setting that :func:`settings` has made.
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_setting_lock = threading.Lock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master and sizing come from ``spark-submit``."""
@@ -83,15 +89,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the user has made."""
-    unset = [key for key in values if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, values[key])
+    """Apply settings for the length of a block, except those that the user has made.
+
+    Where blocks of several threads overlap, a setting stays until the last of them has ended.
+    """
+    with _setting_lock:
+        unset = [key for key in values if spark.conf.get(key, None) is None]
+        used = [(spark, key) for key in values if key in unset or _setting_users[spark, key]]
+        _setting_users.update(used)
+        for key in unset:
+            spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _setting_lock:
+            _setting_users.subtract(used)
+            for _, key in used:
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

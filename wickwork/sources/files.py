@@ -1,9 +1,12 @@
 """Folders and small marker files, on any file system that Spark can reach."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -19,6 +22,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
+    def uri(self) -> str:
+        """The path in full, so that two spellings of it compare equal."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -28,13 +36,20 @@ class Location:
         file_system, path = self._resolve()
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
 
     def size(self) -> int:
         """The bytes in all files below this path."""
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each data file directly inside."""
+        file_system, path = self._resolve()
+        files = [entry for entry in file_system.listStatus(path) if entry.isFile()]
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in files}
+        return {name: size for name, size in sizes.items() if not name.startswith(_HIDDEN)}
+
     def move_into(self, folder: "Location") -> None:
         """Move this file or folder into ``folder``, which must have nothing of that name."""
         file_system, path = self._resolve()
@@ -44,7 +59,7 @@ class Location:
             raise OSError(f"{self.path} could not be moved into {folder.path}")
 
     def read_text(self) -> str | None:
-        """The text of a marker file, or None if it is missing or was left empty by a crash."""
+        """The text of a marker file, or None if it is missing or empty."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return None
@@ -55,9 +70,20 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Write under a hidden name and rename, so that a crash leaves the old text or the new."""
         file_system, path = self._resolve()
-        stream = file_system.create(path, True)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        unfinished = hadoop.Path(path.getParent(), f".{uuid.uuid4().hex}.open")
+        stream = file_system.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if file_system.exists(path):
+            # A plain rename refuses a name that is taken.
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(unfinished, path, options)
+        elif not file_system.rename(unfinished, path):
+            raise OSError(f"{self.path} could not be written")
