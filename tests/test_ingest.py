@@ -12,7 +12,9 @@ from tests.support import captured, rows, wire
 from tests.support.compare import assert_rows
 from wickwork import schemas
 from wickwork.functions.clock import MAX_EPOCH_MILLIS
+from wickwork.functions.json_limits import within_limits
 from wickwork.ingest import frames, messages
+from wickwork.monitoring import progress
 from wickwork.plans import audits, ingest
 from wickwork.sources.registry import UnknownSubjectError, newest_schema
 
@@ -60,10 +62,46 @@ def test_randomly_edited_messages_are_judged_as_by_a_strict_parser(spark):
     assert [row for row in found if row.reason != reason_by_hand(row.payload)] == []
 
 
-def test_json_beyond_the_parser_is_set_aside_without_stopping_the_job(spark):
-    extras = ['"x":' + "[" * 1500 + "]" * 1500, '"x":' + "1" * 1500, '"t":{"a":1,"a":2}']
-    classified = classify(spark, [f"{rows.payload()[:-1]},{extra}}}" for extra in extras])
-    assert rows.values(classified, "reason") == ["not_json_object"] * 3
+BEYOND_SPARKS_PARSER = [
+    '"x":' + "[" * 50_000 + "]" * 50_000,
+    '"x":' + "1" * 5000,
+    '"t":{"a":1,"a":2}',
+    '"t":' + '{"a":' * 1500 + "1" + "}" * 1500,
+    f'"{"k" * 60_000}":1',
+]
+
+
+def test_well_formed_json_of_any_size_or_depth_is_accepted(spark):
+    def reasons(extras):
+        texts = [f"{rows.payload()[:-1]},{extra}}}" for extra in extras]
+        return [row.reason for row in classify(spark, texts).orderBy("message_id").collect()]
+
+    assert reasons([*BEYOND_SPARKS_PARSER, '"p":0.' + "3" * 2000]) == [None] * 6
+    assert reasons(['"p":{"a":1,"a":2}', '"q":' + "9" * 2000]) == ["bad_value"] * 2
+    assert reasons(f"{extra}," for extra in BEYOND_SPARKS_PARSER) == ["not_json_object"] * 5
+
+
+def test_restating_agrees_with_a_strict_parser():
+    chance = random.Random(8)
+    pieces = [*"{}[]:,  ", '"a"', '"a":', '"\\u0061":', '"\\x"', "1", "-0.5e3", "01", "null", "{}"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(60_000)]
+    for text in [*texts, *(f'{{"b":[{text}],"b2":{{{text}}}}}' for text in texts)]:
+        try:
+            expected = [json.loads(text)]
+        except ValueError:
+            expected = None
+        restated = within_limits(text)
+        assert (restated and [json.loads(restated)]) == expected, text
+
+
+def test_both_progress_queries_accept_the_same_reports(spark):
+    report = (
+        '{"runId":"r","timestamp":"2025-03-08T00:00:00Z","sources":[{"endOffset":{"t":{"0":1}},'
+        '"latestOffset":{"t":{"0":4}}}],"durationMs":{"triggerExecution":1,"triggerExecution":2}}'
+    )
+    reports = rows.frame(spark, schemas.STREAM_PROGRESS, [{"site": "a", "report": report}])
+    assert rows.values(progress.progress_samples(reports), "reading") == [2]
+    assert rows.values(progress.true_lag(reports), "total_lag") == [3]
 
 
 def test_a_trade_reads_the_same_in_any_layout(spark):

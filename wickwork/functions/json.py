@@ -5,16 +5,21 @@ Values are read as variants, which remember whether they were quoted, whole or n
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import MINUTE, column
+from wickwork.functions.json_limits import within_limits
+from wickwork.operators.rows import evaluate_once
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "damage",
 }
+_IN_BRACES = r"(?s)\A\s*+\{.*\}\s*+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # The groups are the local time and the sign, hours and minutes of its offset from UTC.
 _ISO_TIME = (
@@ -22,17 +27,33 @@ _ISO_TIME = (
 )
 
 
-def parse_object(text: Column, keys: Mapping[str, str]) -> Column:
-    """The top-level ``keys`` of a JSON object, as a struct of variants; null for other text.
+def with_object(rows: DataFrame, name: str, text: Column, keys: Mapping[str, str]) -> DataFrame:
+    """Add the top-level ``keys`` of a JSON object, as a struct of variants; null for other text.
 
     ``keys`` maps each field of the result to its key, so keys may differ only by case.
 
-    Spark's parser stops after the first value and would accept trailing garbage. The text is
-    therefore read as an array item between two seals, which stay in place only if it is exactly
-    one value.
+    Spark's parser refuses some well-formed text, such as very deep nesting or a repeated inner
+    key. Only what it refuses, and what stands in braces, is sent to Python to be restated.
+    """
+
+    @F.arrow_udf("string")
+    def restated(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return texts
+        return pa.array([text and within_limits(text) for text in texts.to_pylist()], texts.type)
+
+    rows = evaluate_once(rows, name, _parse_object(text, keys))
+    refused = F.when(F.isnull(name) & text.rlike(_IN_BRACES), text)
+    rows = evaluate_once(rows, "_restated", restated(refused))
+    second_try = _parse_object(F.col("_restated"), keys)
+    return evaluate_once(rows, name, F.coalesce(name, second_try)).drop("_restated")
+
+
+def _parse_object(text: Column, keys: Mapping[str, str]) -> Column:
+    """Spark's parser stops after the first value and would accept trailing garbage.
 
-    Some well-formed text is beyond that parser and also gives null: nesting over 1,000 levels, a
-    number of over 1,000 digits, and an object under one of ``keys`` that repeats a key of its own.
+    The text is therefore read as an array item between two seals, which stay in place only if it
+    is exactly one value.
     """
     seal = F.xxhash64(text).cast("string")
     seal_item = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))

@@ -47,7 +47,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """
     rows = messages.withColumn("is_plain", F.col("payload").rlike(_PLAIN_TRADE))
     other_text = F.expr("IF(is_plain, NULL, payload)")
-    rows = evaluate_once(rows, "fields", json.parse_object(other_text, MESSAGE_KEYS))
+    rows = json.with_object(rows, "fields", other_text, MESSAGE_KEYS)
     rows = evaluate_once(rows, "pieces", F.when(F.col("is_plain"), F.split("payload", '"', 24)))
     outcome = F.when(F.col("is_plain"), F.expr(_PLAIN_OUTCOME)).otherwise(_parsed_outcome())
     is_valid = " AND ".join(f"outcome.{name} IS NOT NULL" for name in _REQUIRED)

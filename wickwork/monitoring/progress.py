@@ -67,8 +67,7 @@ def true_lag(progress: DataFrame) -> DataFrame:
 def _reports(progress: DataFrame, *keys: str) -> DataFrame:
     """The well-formed reports that name their run and time, with the values under ``keys``."""
     wanted = {key: key for key in ("runId", "timestamp", *keys)}
-    fields = json.parse_object(F.col("report"), wanted)
-    parsed = evaluate_once(on_all_cores(progress), "fields", fields)
+    parsed = json.with_object(on_all_cores(progress), "fields", F.col("report"), wanted)
     identity = F.struct(
         json.as_text("fields.runId").alias("run_id"),
         json.as_utc_time("fields.timestamp").alias("ts"),
