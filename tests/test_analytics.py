@@ -172,6 +172,14 @@ def test_regimes_are_nearly_as_tight_as_the_best_of_many_tries(spark, data_dir):
     assert_good_regimes(hours.toArrow().to_pandas())
 
 
+def test_regimes_split_a_dense_cluster_among_scattered_points(spark):
+    chance = np.random.default_rng(4)
+    cells = np.stack(np.meshgrid(*[np.arange(-2, 3)] * 3), axis=-1).reshape(-1, 3)
+    points = np.vstack([chance.uniform(0.501, 0.519, (6000, 3)), 0.51 + 0.02 * cells])
+    hours = regimes.with_regimes(spark.createDataFrame(points.tolist(), regimes.FEATURES))
+    assert_good_regimes(hours.toArrow().to_pandas())
+
+
 def test_five_distinct_points_make_five_regimes_however_close_and_rare(spark):
     points = [(0.9, 0.5, 1.0)] * 300 + [(0.1 + n * 1e-6, 0.0, 0.05) for n in range(4)]
     hours = regimes.with_regimes(spark.createDataFrame(points, regimes.FEATURES))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.components import connected_components
-from wickwork.session import materialize, ship_with_tasks
+from wickwork.session import materialize, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -23,6 +23,7 @@ SYMBOLS_PER_BLOCK = 1_000
 
 # Below this share of the sum of squares, a variance has lost too many digits to be trusted.
 _CANCELLATION = 1e-6
+_VALUES_AT_ONCE = 1 << 20
 
 
 def comovement_groups(
@@ -46,6 +47,8 @@ def comovement_groups(
         .selectExpr("*", f"pmod(xxhash64(symbol), {blocks}) AS block")
         .selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS partner")
         .selectExpr("*", "least(block, partner) AS lower", "greatest(block, partner) AS upper")
+        # Tiles are small but costly, so their shuffle must not be coalesced by its size.
+        .repartition(min(blocks**2, shuffle_partitions(series.sparkSession)), "lower", "upper")
         .groupBy("lower", "upper")
         .applyInPandas(link, "node string, other string, links long")
     )
@@ -99,12 +102,21 @@ def _correlations(left: np.ndarray, right: np.ndarray, min_days: int) -> np.ndar
         spread_x, spread_y = squares_x - sum_x**2 / days, squares_y - sum_y**2 / days
         correlations = (x @ y.T - sum_x * sum_y / days) / np.sqrt(spread_x * spread_y)
     doubtful = (spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y)
-    for i, j in np.argwhere(doubtful & (days >= min_days)):
-        pair = np.stack([left[i], right[j]])[:, in_left[i] * in_right[j] > 0]
-        correlations[i, j] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    pairs = np.argwhere(doubtful & (days >= min_days))
+    for some in np.array_split(pairs, len(pairs) * left.shape[1] // _VALUES_AT_ONCE + 1):
+        correlations[*some.T] = _paired_correlations(left[some[:, 0]], right[some[:, 1]])
     return np.where(days >= min_days, correlations, np.nan)
 
 
+def _paired_correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Pearson's r of each left row with the right row beside it, centred on their common days."""
+    pairs = np.where(np.isfinite(left) & np.isfinite(right), [left, right], np.nan)
+    pairs -= np.nanmin(pairs, axis=2, keepdims=True)
+    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1))
+
+
 def _first_reached(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric adjacency matrix, the first node that it is connected to."""
     first = np.full(len(linked), -1)

@@ -1,24 +1,25 @@
 """Typical trading regimes, learned from the hours in which symbols traded."""
 
-from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import HOUR, with_floor
 from wickwork.functions.numbers import is_above
-from wickwork.session import materialize, side_by_side
+from wickwork.session import materialize
 
 FEATURES = ("momentum", "trend_share", "activity")
 REGIMES = 5
-# k-means ends in the local optimum nearest to its start, so the best of several fits is kept.
-STARTS = 4
-# The fits run on the cells of a fine grid, whose number doesn't grow with the data. Only if the
-# hours crowd into too few cells do they run on the distinct points.
-GRID_STEPS = 50
-CELLS_PER_REGIME = 20
+# k-means ends in the local optimum nearest to its start. So the points are first summed up as many
+# small groups, and the best of many starts on those seeds the fit on all points.
+GROUPS_PER_REGIME = 20
+STARTS = 100
+# The fit ends when a step lowers the squared error by less than this share.
+TOLERANCE = 1e-4
 
 
 def symbol_hours(traded: DataFrame) -> DataFrame:
@@ -40,28 +41,61 @@ def with_regimes(hours: DataFrame, regimes: int = REGIMES, starts: int = STARTS)
     hours = materialize(hours, "symbol-hours")
     if hours.isEmpty():
         return hours.withColumn("regime", F.lit(0))
-    points = _weighted_points(hours, [F.floor(F.col(name) * GRID_STEPS) for name in FEATURES])
-    if points.count() < CELLS_PER_REGIME * regimes:
-        points = _weighted_points(hours, FEATURES)
+    points = materialize(hours.groupBy(*FEATURES).agg(F.expr("count(*) AS hours")), "points")
+    centres = _seeds(points, regimes, starts)
+    while True:
+        nearest = points.selectExpr("*", f"inline(array({_nearest(centres)}))")
+        means, weights, errors = _group_means(nearest)
+        moves = ((means[:, None] - centres) ** 2).sum(2).min(1)
+        if weights @ moves <= TOLERANCE * errors.sum() or np.allclose(moves, 0, atol=1e-28):
+            break
+        centres = means
+    return hours.selectExpr("*", f"{_nearest(means)}.regime AS regime")
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=regimes, seed=seed, weightCol="hours", tol=0.1 / GRID_STEPS).fit(points)
 
-    models = side_by_side(hours.sparkSession, fit, range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    candidates = [
-        f"struct({_squared_distance(centre)} AS distance, {number} AS regime)"
-        for number, centre in enumerate(centres)
-    ]
-    return hours.selectExpr("*", f"array_min(array({', '.join(candidates)})).regime AS regime")
+def _seeds(points: DataFrame, regimes: int, starts: int) -> np.ndarray:
+    vectors = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    fine = KMeans(k=GROUPS_PER_REGIME * regimes, seed=0, maxIter=3, weightCol="hours")
+    grouped = fine.setPredictionCol("regime").fit(vectors).transform(vectors)
+    means, weights, _ = _group_means(grouped.withColumn("distance", F.lit(0.0)))
+    random = np.random.default_rng(0)
+    fits = [_fit_groups(means, weights, regimes, random) for _ in range(starts)]
+    return min(fits, key=lambda fit: fit[0])[1]
 
 
-def _weighted_points(hours: DataFrame, cell: Sequence[Column | str]) -> DataFrame:
-    centre = array_to_vector(F.array(*map(F.avg, FEATURES))).alias("features")
-    cells = hours.groupBy(*cell).agg(centre, F.expr("count(*) AS hours"))
-    return materialize(cells.select("features", "hours"), "points")
+def _fit_groups(
+    means: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The squared error and centres of weighted k-means++ on a few groups."""
 
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((means[:, None] - centres) ** 2).sum(2)
 
-def _squared_distance(centre: list[float]) -> str:
-    return " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre))
+    centres, chances = means[:0], weights
+    while len(centres) < count and chances.any():
+        centres = np.vstack([centres, random.choice(means, p=chances / chances.sum())])
+        chances = weights * distances(centres).min(1)
+    error = np.inf
+    while (lower := weights @ distances(centres).min(1)) < error:
+        error, labels = lower, distances(centres).argmin(1)
+        shares = (labels == np.unique(labels)[:, None]) * weights
+        centres = shares @ means / shares.sum(1, keepdims=True)
+    return error, centres
+
+
+def _group_means(points: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each ``regime``'s mean, its hours and their summed ``distance``."""
+    sums = [F.expr(f"sum(hours * {name})") for name in (*FEATURES, "1", "distance")]
+    table = np.array(sorted(points.groupBy("regime").agg(*sums).collect()), float)
+    return table[:, 1:-2] / table[:, -2:-1], table[:, -2], table[:, -1]
+
+
+def _nearest(centres: np.ndarray) -> str:
+    """The squared ``distance`` to the nearest centre, and as ``regime`` its place among them."""
+
+    def candidate(number: int, centre: list[float]) -> str:
+        terms = (f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre))
+        return f"struct({' + '.join(terms)} AS distance, {number} AS regime)"
+
+    candidates = starmap(candidate, enumerate(sorted(centres.tolist())))
+    return f"array_min(array({', '.join(candidates)}))"

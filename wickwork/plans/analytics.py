@@ -57,9 +57,10 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_move_classifier(
     spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
 ) -> DataFrame:
-    """Learn from the indicators how likely the next close is to be higher."""
+    """Learn from the indicators how likely a rise is. ``p_up``'s metadata has the log losses."""
     examples = classifier.move_examples(inputs.staged(spark, data_dir), training_end)
-    return classifier.forecast_moves(examples).predictions
+    losses = classifier.forecast_moves(examples)._asdict()
+    return losses.pop("predictions").withMetadata("p_up", losses)
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
