@@ -4,6 +4,7 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import awkward, rows
@@ -13,7 +14,7 @@ from wickwork import schemas, sql
 from wickwork.sources.candle_log import DatabaseLog
 from wickwork.sources.tables import DailyTable
 from wickwork.warehouse.bronze import staged_candles
-from wickwork.warehouse.incremental import IncrementalUpdate
+from wickwork.warehouse.incremental import IncrementalUpdate, Progress
 from wickwork.warehouse.models import Warehouse
 from wickwork.warehouse.refresh import build_models
 
@@ -140,13 +141,16 @@ def test_a_log_in_a_database_is_read_only_where_it_has_grown(spark, folder, data
     loads.run([*FOUR_DAYS, candle("A", 0, 1, window_start=None)])
     assert loads.run([candle("A", 600, 10, volume=5.0, updated_at=LATER)]) == march(8)
     loads.assert_current()
+    assert log.read().rdd.getNumPartitions() == 16 and log.read().count() == len(loads.log)
+    assert log.read_days([None]).count() == 1
     assert "*LessThan(window_start,2025-03-09" in physical_plan(log.read_days(march(8)))
 
 
 def test_an_empty_log_gives_empty_tables_that_pass_all_checks(folder):
     loads = Loads(folder, "continuous_candles", "periodic_performance")
     update = IncrementalUpdate(loads.warehouse, loads.models)
-    assert update.check(update.run()).passed
+    update.run()
+    assert update.check().passed
     loads.assert_current()
 
 
@@ -154,4 +158,56 @@ def test_a_bad_candle_is_reported_even_if_it_changes_no_table(folder):
     loads = Loads(folder, "daily_candles")
     loads.add([candle(None, 0, 1)])
     update = IncrementalUpdate(loads.warehouse, loads.models)
-    assert update.check(update.run()).failed == ["staged_candles.symbol not_null"]
+    update.run()
+    assert update.check().failed == ["staged_candles.symbol not_null"]
+
+
+def test_an_old_bad_candle_fails_every_run_until_it_is_corrected(folder):
+    loads = Loads(folder, "continuous_candles")
+    update = IncrementalUpdate(loads.warehouse, loads.models)
+    bad = candle("A", 5, 1, volume=-1.0)
+    for load in ([*FOUR_DAYS, bad], [candle("A", 9 * DAY_MINUTES, 1)], []):
+        loads.run(load)
+        assert update.check().failed == [
+            "continuous_candles.trade_volume expression",
+            "staged_candles.trade_volume expression",
+        ]
+    loads.run([candle("A", 5, 1, updated_at=LATER)])
+    loads.run([candle("A", 9 * DAY_MINUTES + 1, 1)])
+    assert update.check().passed
+    history = update.quality_history.read().select("run_no", "warehouse_passed").distinct()
+    assert sorted(history.collect()) == [(1, False), (2, False), (3, False), (4, True)]
+
+
+def test_a_check_that_broke_off_is_recorded_once(folder, monkeypatch):
+    def refuse(progress, file):
+        raise OSError("the machine went down")
+
+    update = IncrementalUpdate(Loads(folder).warehouse, ["daily_candles"])
+    update.run()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Progress, "save", refuse)
+        update.check()
+    assert update.check().results.count() == update.quality_history.read().count()
+
+
+def test_a_new_minute_leaves_older_days_alone_and_an_idle_run_writes_nothing(folder):
+    def written_by(load):
+        def files():
+            return {(f, f.stat().st_mtime_ns) for f in Path(folder.path).rglob("*") if f.is_file()}
+
+        before = files()
+        loads.warehouse.store_symbols(loads.listings)
+        loads.run(load)
+        return [file for file, _ in files() - before]
+
+    loads, noon = Loads(folder, "continuous_candles"), 30 * DAY_MINUTES + 720
+    loads.run([*FOUR_DAYS, candle("A", noon, 3)])
+    loads.run([candle("A", noon + 1, 4)])
+    assert written_by([]) == []
+    written = [file for file in written_by([candle("A", noon + 2, 5)]) if file.suffix == ".parquet"]
+    assert {f.parent.name for f in written if "=" in f.parent.name} == {"trade_date=2025-04-07"}
+    assert sum(pq.read_metadata(f).num_rows for f in written if "ledger" in f.parts) == 6
+    loads.assert_current()
+    loads.run([candle("B", 3 * DAY_MINUTES + 600, None, updated_at=LATER), candle("C", -5, 2)])
+    loads.assert_current()

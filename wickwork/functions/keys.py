@@ -6,5 +6,9 @@ from pyspark.sql import functions as F
 
 def surrogate_key(*columns: str) -> Column:
     """The MD5 of the columns' text, joined by dashes, with null standing as empty text."""
+    return F.expr(surrogate_key_sql(*columns))
+
+
+def surrogate_key_sql(*columns: str) -> str:
     texts = ", ".join(f"coalesce(string({name}), '')" for name in columns)
-    return F.expr(f"md5(concat_ws('-', {texts}))")
+    return f"md5(concat_ws('-', {texts}))"

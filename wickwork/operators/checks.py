@@ -2,9 +2,10 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.operators.rows import stack
@@ -43,6 +44,9 @@ class Check(NamedTuple):
     column: str
     rule: Rule
 
+    def __str__(self) -> str:
+        return f"{self.model}.{self.column} {self.rule.name}"
+
     def models(self) -> set[str]:
         """The models that the check reads."""
         return {self.model, self.rule.parent[0]} if self.rule.parent else {self.model}
@@ -63,39 +67,48 @@ def declare(**models: Mapping[str, Sequence[Rule]]) -> list[Check]:
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures``: offending rows, or repeated values for ``unique``.
+    """One row per check with its ``failures``: offending rows, or repeated values for ``unique``."""
+    found = count_failures(models, checks, defaultdict(lambda: "NULL"))
+    spark = next(iter(models.values())).sparkSession
+    return outcomes(spark, {check: found.get((check, None), 0) for check in checks})
+
+
+def count_failures(
+    models: Mapping[str, DataFrame], checks: Sequence[Check], times: Mapping[str, str]
+) -> dict[tuple[Check, date | None], int]:
+    """The failures of each check on each day that has any. ``times`` dates each model's rows.
 
     Each row of a model leaves evidence only for the checks that need it: a broken rule, or a
     value to count. All evidence meets in one aggregation, in which copies collapse before the
-    shuffle and a value finds its parent without a join.
+    shuffle and a value finds its parent without a join. Values are unique within their day.
     """
     evidence = stack(
-        models[model].selectExpr(f"explode(array({', '.join(probes)})) AS probe")
+        models[model].selectExpr(
+            f"date({times[model]}) AS day", f"explode(array({', '.join(probes)})) AS probe"
+        )
         for model, probes in _probes(checks).items()
     )
-    values = (
-        evidence.where("probe IS NOT NULL")
-        .groupBy("probe.check_no", "probe.value")
-        .agg(F.expr("sum(probe.own) AS copies"), F.expr("min(probe.own) AS orphaned"))
-    )
-    unique_checks = [number for number, check in enumerate(checks) if check.rule == UNIQUE]
-    failures = F.when(F.col("check_no").isin(unique_checks), F.expr("bigint(copies > 1)"))
-    found = values.select(
-        "check_no", failures.otherwise(F.expr("copies * orphaned")).alias("failures")
-    ).where("failures > 0")
-    declared = evidence.sparkSession.range(len(checks), numPartitions=1).selectExpr(
-        "int(id) AS check_no", "0L AS failures"
+    keys = ("probe.check_no", "probe.value", "probe.own", "day")
+    values = evidence.where("probe IS NOT NULL").groupBy(*keys).count()
+    unique = F.col("check_no").isin([n for n, check in enumerate(checks) if check.rule == UNIQUE])
+    orphaned = F.expr("min(own) OVER (PARTITION BY check_no, value)")
+    found = (
+        values.where(~unique | (F.col("count") > 1))
+        .withColumn("failures", F.when(unique, 1).otherwise(F.col("count") * orphaned))
+        .where("failures > 0")
+        .groupBy("check_no", "day")
+        .sum("failures")
     )
-    descriptions = ", ".join(
-        f"struct({_quote(check.model)} AS model, {_description(check)})" for check in checks
-    )
-    return (
-        stack([found, declared])
-        .groupBy("check_no")
-        .agg(F.expr("sum(failures) AS failures"))
-        .selectExpr(f"array({descriptions})[check_no] AS declared", "failures")
-        .selectExpr("declared.*", "failures", "failures = 0 AS passed")
+    return {(checks[number], day): failures for number, day, failures in found.collect()}
+
+
+def outcomes(spark: SparkSession, failures: Mapping[Check, int]) -> DataFrame:
+    """The table of some checks' failures, and whether each ``passed``."""
+    rows = ", ".join(
+        f"struct({_quote(check.model)} AS model, {_description(check)}, {count}L AS failures)"
+        for check, count in failures.items()
     )
+    return spark.sql(f"SELECT *, failures = 0 AS passed FROM inline(array({rows}))")
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -11,10 +11,19 @@ EXPORT_DAY = date(2025, 4, 3)
 HISTORY_FIRST_DAY = date(2025, 3, 24)
 HISTORY_LAST_DAY = date(2025, 4, 3)
 
-# The number of appends in which a captured archive is stored before it is compacted.
+# The numbers of appends in which a captured archive and log are stored before they are compacted.
 ARCHIVE_APPENDS = 3
+LOG_APPENDS = 3
 
 # The insert times at which a captured candle log is cut into loads.
 LOAD_CUTS = (datetime(2025, 3, 20), datetime(2025, 4, 4, 11, 45, 30))
 
+# A mart from stale parents, then those parents, the mart again, and a test of two other models.
+SELECTED_COMMANDS = (
+    ("run", ["technical_analysis"]),
+    ("run", ["technical_indicators", "continuous_candles"]),
+    ("run", ["technical_analysis"]),
+    ("test", ["staged_candles", "market_breadth"]),
+)
+
 TRAINING_END = datetime(2025, 4, 1)

@@ -2,25 +2,33 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
-from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork import schemas
-from wickwork.functions.clock import shifted_days
 from wickwork.operators.rows import stack
 from wickwork.plans import inputs
-from wickwork.plans.defaults import EXPORT_DAY, LOAD_CUTS
-from wickwork.session import materialize, meanwhile, scratch_folder, side_by_side
+from wickwork.plans.defaults import EXPORT_DAY, LOAD_CUTS, LOG_APPENDS, SELECTED_COMMANDS
+from wickwork.session import materialize, meanwhile, scratch_folder
 from wickwork.sources.csv_files import read_csv
 from wickwork.sources.dataset import read_table
-from wickwork.sources.layers import FolderLayer, ViewLayer
-from wickwork.sources.replay import loads_cut_at
-from wickwork.sources.tables import on_days
+from wickwork.sources.layers import ViewLayer
+from wickwork.sources.replay import interleaved_loads, loads_cut_at
 from wickwork.warehouse import bronze, export, gold, quality, refresh, serving, silver
-from wickwork.warehouse.incremental import IncrementalUpdate
-from wickwork.warehouse.models import GOLD_MODELS, STORED_MODELS, Blueprint, Warehouse, describe
+from wickwork.warehouse.incremental import IncrementalUpdate, WrittenDays
+from wickwork.warehouse.maintenance import maintain
+from wickwork.warehouse.models import (
+    GOLD_MODELS,
+    MODELS,
+    STORED_MODELS,
+    Blueprint,
+    Warehouse,
+    describe,
+    describe_catalog,
+)
+from wickwork.warehouse.selection import check_selected, run_selected
 
 
 def staged_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +96,82 @@ def warehouse_incremental_run(
     """Feed the log to a warehouse in loads, and update, check and describe it after each."""
     update = IncrementalUpdate(_listed_warehouse(spark, data_dir))
     descriptions = []
-    for load_no, written_days in enumerate(_run_in_loads(update, data_dir, cuts), start=1):
-        with meanwhile(spark, partial(update.check, written_days)):
+    for load_no, _ in enumerate(_run_in_loads(update, data_dir, cuts), start=1):
+        with meanwhile(spark, update.check):
             described = materialize(describe(update.models()), "description")
         descriptions.append(described.select(F.lit(load_no).alias("load_no"), "*"))
     return stack(descriptions)
 
 
+def warehouse_quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole warehouse's check results after each load, and after one more run without any."""
+    update = IncrementalUpdate(_listed_warehouse(spark, data_dir))
+    for _ in _run_in_loads(update, data_dir, LOAD_CUTS):
+        update.check()
+    update.run()
+    update.check()
+    return update.quality_history.read()
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """What SQL finds under the layers' names after a refresh, an append and an update."""
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"), catalog_prefix=prefix).publish()
+    log = read_table(spark, data_dir, "candles_log")
+    early, late = loads_cut_at(log, "updated_at", LOAD_CUTS[-1:])
+
+    def seen_at(stage_no: int) -> DataFrame:
+        seen = describe_catalog(warehouse).select(F.lit(stage_no).alias("stage_no"), "*")
+        return materialize(seen, "catalog")
+
+    listings = read_table(spark, data_dir, "symbol_listings")
+    refresh.full_refresh(warehouse, warehouse.log.append(early).read(), listings)
+    refreshed = seen_at(1)
+    warehouse.log.append(late)
+    appended = seen_at(2)
+    IncrementalUpdate(warehouse).run()
+    return stack([refreshed, appended, seen_at(3)])
+
+
+def warehouse_selected_run(
+    spark: SparkSession,
+    data_dir: str,
+    commands: Sequence[tuple[Literal["run", "test"], Sequence[str]]] = SELECTED_COMMANDS,
+) -> DataFrame:
+    """Run or test chosen models of a stale warehouse, and describe all after each command."""
+    warehouse, log = _new_warehouse(spark), read_table(spark, data_dir, "candles_log")
+    early, late = loads_cut_at(log, "updated_at", LOAD_CUTS[:1])
+    listings = read_table(spark, data_dir, "symbol_listings")
+    refresh.full_refresh(warehouse, warehouse.log.append(early).read(), listings)
+    warehouse.log.append(late)
+
+    def execute(command_no: int, action: str, models: Sequence[str]) -> DataFrame:
+        report = {"run": run_selected, "test": check_selected}[action](warehouse, models)
+        tested = report.results.groupBy("model").sum("failures").collect() if report else []
+        failures = [F.when(F.col("model") == model, count) for model, count in tested]
+        described = describe({name: warehouse.read(name) for name in MODELS}).select(
+            F.lit(command_no).alias("command_no"),
+            "model",
+            F.col("model").isin(*models).alias("selected"),
+            "row_count",
+            "control_sum",
+            F.coalesce(*failures, F.lit(None)).cast("long").alias("failures"),
+        )
+        return materialize(described, "description")
+
+    return stack([execute(number, *command) for number, command in enumerate(commands, start=1)])
+
+
+def warehouse_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files of the log and the signal mart, and list their column statistics."""
+    warehouse, log = _new_warehouse(spark), read_table(spark, data_dir, "candles_log")
+    for load in interleaved_loads(log, "updated_at", LOG_APPENDS):
+        warehouse.log.append(load)
+    listings = read_table(spark, data_dir, "symbol_listings")
+    staged = warehouse.read("staged_candles")
+    refresh.build_models(warehouse, staged, listings, ["technical_analysis"])
+    return maintain(warehouse)
+
+
 def upsert_continuous_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored minute series after the log has been merged into it load by load."""
     return _merged_in_loads(_new_warehouse(spark), data_dir, "continuous_candles")
@@ -141,8 +218,10 @@ def quality_failing_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_daily_export(spark: SparkSession, data_dir: str, day: date = EXPORT_DAY) -> DataFrame:
     """Export one day of every gold table as CSV, and count what the files hold."""
-    lake = scratch_folder(spark, "lake")
-    snapshots = export.export_layer(_stored_gold(spark, data_dir, day), lake, day)
+    warehouse, lake = _new_warehouse(spark), scratch_folder(spark, "lake")
+    listings = read_table(spark, data_dir, "symbol_listings")
+    refresh.build_models(warehouse, inputs.staged(spark, data_dir), listings, GOLD_MODELS)
+    snapshots = export.export_layer(warehouse.layer("gold"), lake, day)
     return export.describe_snapshots(lake, snapshots)
 
 
@@ -170,25 +249,9 @@ def _listed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return _new_warehouse(spark).store_symbols(read_table(spark, data_dir, "symbol_listings"))
 
 
-def _stored_gold(spark: SparkSession, data_dir: str, day: date) -> FolderLayer:
-    """The gold layer for ``day`` and the day before, from the month of history that they need."""
-    days = shifted_days([day], [-1, 0])
-    history = shifted_days(days, range(-gold.PERFORMANCE_MEMORY_DAYS, 1))
-    runs = materialize(inputs.runs(spark, data_dir).where(on_days(history)), "minute-runs")
-    warehouse, blueprint = _new_warehouse(spark), Blueprint(runs, inputs.symbols(spark, data_dir))
-
-    def store(name: str) -> None:
-        rows = blueprint.build(name)
-        rows = rows.where(on_days(days)) if "trade_date" in rows.columns else rows
-        warehouse.table(name).overwrite(rows)
-
-    side_by_side(spark, store, GOLD_MODELS)
-    return warehouse.layer("gold")
-
-
 def _run_in_loads(
     update: IncrementalUpdate, data_dir: str, cuts: Sequence[datetime]
-) -> Iterator[set[date]]:
+) -> Iterator[WrittenDays]:
     """Append one load to the raw log at each step, run the update and yield the written days."""
     log = read_table(update.warehouse.spark, data_dir, "candles_log")
     for load in loads_cut_at(log, "updated_at", cuts):

@@ -1,14 +1,18 @@
 """Tables that the batches of a stream write, safe against a batch that is repeated."""
 
+import json
 from dataclasses import dataclass
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickwork.operators.rows import no_rows
+from wickwork.functions.clock import moment
+from wickwork.operators.rows import no_rows, stack
 from wickwork.sources.files import Location
-from wickwork.sources.tables import ParquetTable
+from wickwork.sources.tables import DailyTable, ParquetTable
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,16 @@ class BatchState:
         (self.location / "latest").write_text(str(batch_id))
         return saved
 
+    def note_times(self, batch_id: int, **times: date) -> None:
+        """Keep some times with what the batch has saved."""
+        notes = {name: time.isoformat() for name, time in times.items()}
+        (self._slot(batch_id).location / "_times.json").write_text(json.dumps(notes))
+
+    def time_before(self, batch_id: int, name: str) -> datetime:
+        """A time that the previous batch noted, or the earliest of all if it noted none."""
+        text = batch_id and (self._slot(batch_id - 1).location / "_times.json").read_text()
+        return datetime.fromisoformat(json.loads(text)[name]) if text else datetime.min
+
     def latest_batch(self) -> int | None:
         text = (self.location / "latest").read_text()
         return None if text is None else int(text)
@@ -46,6 +60,51 @@ class BatchState:
         return ParquetTable(self.location / ("odd" if batch_id % 2 else "even"))
 
 
+@dataclass(frozen=True)
+class DailyState:
+    """A table with a ``trade_date``, of which every batch replaces the days from some day on.
+
+    Those days are a :class:`BatchState`. When the day moves forward, the days that it has passed
+    settle into daily partitions, and they are not touched again unless it moves back.
+    """
+
+    location: Location
+
+    def first_recent_day(self, batch_id: int) -> date:
+        """The day from which the batch before ``batch_id`` replaced the table."""
+        return self._recent.time_before(batch_id, "first_day").date()
+
+    def before(self, batch_id: int, since: date = date.min) -> DataFrame | None:
+        """The days from ``since`` on, as the previous batch left them, or None for the first."""
+        recent = self._recent.before(batch_id)
+        if recent is None:
+            return None
+        first_recent = self.first_recent_day(batch_id)
+        if since >= first_recent:
+            return recent.where(F.col("trade_date") >= moment(since))
+        days = [day for day in self._settled.days() if since <= day < first_recent]
+        return stack([recent, self._settled.read_days(days)]) if days else recent
+
+    def save(self, batch_id: int, since: date, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the content of all days from ``since`` on, and return them as stored."""
+        first_recent = self.first_recent_day(batch_id)
+        if batch_id and since > first_recent:
+            passed = self._recent.before(batch_id).where(F.col("trade_date") < moment(since))
+            stale = [day for day in self._settled.days() if first_recent <= day < since]
+            self._settled.rebuild_days(passed, stale)
+        saved = self._recent.save(batch_id, rows)
+        self._recent.note_times(batch_id, first_day=since)
+        return saved
+
+    @property
+    def _recent(self) -> BatchState:
+        return BatchState(self.location / "recent")
+
+    @property
+    def _settled(self) -> DailyTable:
+        return DailyTable(self.location / "settled")
+
+
 @dataclass(frozen=True)
 class BatchOutput:
     """A table to which every batch adds a folder. A repeated batch replaces its own."""

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Collection
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
@@ -10,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickwork import schemas
-from wickwork.functions.clock import day_of, utc_now
+from wickwork.functions.clock import DAY, EPOCH, day_of, midnight, utc_now
 from wickwork.sources.files import Location
 from wickwork.sources.jdbc import JdbcTable
 from wickwork.sources.tables import DailyTable, Day, on_days
 
 _STORED = schemas.extended(schemas.CANDLES_LOG, trade_date=schemas.TIMESTAMP)
 _CANDLES_PER_TASK = 500_000
+_DATABASE_READERS = 16
+_START = '"window_start"'
 
 
 class CandleStore(Protocol):
@@ -43,7 +47,7 @@ def as_log_rows(candles: DataFrame, batch_id: int) -> DataFrame:
 
 
 def append_batch(log: CandleStore, candles: DataFrame, batch_id: int) -> None:
-    """Log the cached candles of a streaming batch, with as few tasks as their number allows.
+    """Log the cached or stored candles of a batch, with as few tasks as their number allows.
 
     Stateful streams run without adaptive execution, which would otherwise choose that number.
     """
@@ -59,43 +63,64 @@ class CandleLog:
     """
 
     location: Location
+    catalog_name: str | None = None
 
     @property
-    def _table(self) -> DailyTable:
-        return DailyTable(self.location)
+    def table(self) -> DailyTable:
+        return DailyTable(self.location, catalog_name=self.catalog_name)
 
     def create(self) -> Self:
-        self._table.create(_STORED)
+        self.table.create(_STORED)
         return self
 
     def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
         dated = rows.to(schemas.CANDLES_LOG).withColumn("trade_date", day_of("window_start"))
-        self._table.append(dated, laid_out=laid_out)
+        self.table.append(dated, laid_out=laid_out)
         return self
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("trade_date")
+        return self.table.read().drop("trade_date")
 
     def day_sizes(self) -> dict[Day, int]:
-        return self._table.day_sizes()
+        return self.table.recover().day_sizes()
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        return self._table.read_days(days).drop("trade_date")
+        return self.table.read_days(days).drop("trade_date")
 
     def read_stream(self) -> DataFrame:
-        return self._table.read_stream().drop("trade_date")
+        return self.table.read_stream().drop("trade_date")
 
 
 @dataclass(frozen=True)
 class DatabaseLog(JdbcTable):
-    """The log as a database table, which should have an index on ``window_start``."""
+    """The log as a database table, which should have an index on ``window_start``.
+
+    It is read in ranges of that column, as many as the option ``numPartitions`` says.
+    """
 
     schema: StructType = field(default_factory=lambda: schemas.CANDLES_LOG)
 
+    def read(self) -> DataFrame:
+        bounds = f"SELECT MIN({_START}) AS earliest, MAX({_START}) AS latest FROM {self.name}"
+        earliest, latest = self.query(bounds).first()
+        return self._read_split(earliest or EPOCH, latest or EPOCH)
+
     def read_days(self, days: Collection[Day]) -> DataFrame:
-        return self.read().where(on_days(days, "window_start"))
+        starts = [midnight(day) for day in days if day] or [EPOCH]
+        rows = self._read_split(min(starts), max(starts) + DAY)
+        return rows.where(on_days(days, "window_start"))
 
     def day_sizes(self) -> dict[Day, int]:
-        day = 'CAST("window_start" AS DATE)'
+        day = f"CAST({_START} AS DATE)"
         counts = f"SELECT {day} AS logged_on, COUNT(*) AS logged FROM {self.name} GROUP BY {day}"
         return {day: int(count) for day, count in self.query(counts).collect()}
+
+    def _read_split(self, start: datetime, end: datetime) -> DataFrame:
+        """All rows, in ranges that divide the given span evenly. The outer ones are open."""
+        count = int(self.options.get("numPartitions", _DATABASE_READERS))
+        cuts = sorted({start + (end - start) * step / count for step in range(1, count)})
+        if not cuts:
+            return super().read()
+        inner = [f"{_START} >= '{low}' AND {_START} < '{high}'" for low, high in pairwise(cuts)]
+        first, last = f"{_START} < '{cuts[0]}' OR {_START} IS NULL", f"{_START} >= '{cuts[-1]}'"
+        return self.read_where([first, *inner, last])

@@ -1,6 +1,6 @@
 """Tables in a relational database, reached through JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -42,10 +42,18 @@ class JdbcTable:
         reader = self.spark.read.format("jdbc").options(**self._options(), dbtable=self.name)
         return self._declared(reader.load())
 
+    def read_where(self, conditions: Sequence[str]) -> DataFrame:
+        """The rows that meet any of the database's own, disjoint conditions, with a task each."""
+        options = self._unsplit_options()
+        rows = self.spark.read.jdbc(self.url, self.name, predicates=conditions, properties=options)
+        return self._declared(rows)
+
     def query(self, statement: str) -> DataFrame:
         """The small result of a statement that the database runs itself."""
-        options = {key: value for key, value in self._options().items() if key not in _SPLITTING}
-        return self.spark.read.format("jdbc").options(**options, query=statement).load()
+        return self.spark.read.load(format="jdbc", query=statement, **self._unsplit_options())
+
+    def _unsplit_options(self) -> dict[str, str]:
+        return {key: value for key, value in self._options().items() if key not in _SPLITTING}
 
     def _options(self) -> dict[str, str]:
         return {"url": self.url, "preferTimestampNTZ": "true", **self.options}

@@ -26,7 +26,7 @@ def loads_cut_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> list[D
 
 def interleaved_loads(rows: DataFrame, time: str, count: int) -> list[DataFrame]:
     """``count`` loads that take turns minute by minute, so that each touches most days."""
-    return [rows.where(F.minute(time) % count == turn) for turn in range(count)]
+    return [rows.where(F.zeroifnull(F.minute(time)) % count == turn) for turn in range(count)]
 
 
 def replay(

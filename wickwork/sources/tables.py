@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -15,12 +15,14 @@ from pyspark.sql.types import StructType
 from wickwork import schemas
 from wickwork.functions.clock import DAY
 from wickwork.operators.rows import no_rows, stack
-from wickwork.session import is_one_machine, settings, shuffle_partitions
+from wickwork.session import is_one_machine, settings, shuffle_partitions, side_by_side
 from wickwork.sources.files import Location
+from wickwork.sources.names import publish_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _SCHEMA_FILE = "_schema.json"
+_READY_FILE = "_ready"
 # Where a streaming sink has left this list of its files, Spark reads no others.
 _STREAM_MANIFEST = "_spark_metadata"
 # Creating a file takes time however small it is, so few rows are no reason for few tasks.
@@ -51,11 +53,15 @@ def distinct_days(rows: DataFrame, column: str = "trade_date") -> set[Day]:
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet folder that remembers its schema, so it keeps its column order and can be empty."""
+    """A Parquet folder that remembers its schema, so it keeps its column order and can be empty.
+
+    With a ``catalog_name``, every batch write also brings that name up to date for SQL readers.
+    """
 
     location: Location
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    catalog_name: str | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -96,18 +102,24 @@ class ParquetTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self.location.path).select(schema.names)
 
-    def overwrite(self, rows: DataFrame) -> Self:
+    def publish(self) -> Self:
+        if self.catalog_name:
+            publish_table(self.catalog_name, self.location, self.schema(), self.partition_by)
+        return self
+
+    def overwrite(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
         """Replace the whole table. It exists again only once the write has finished."""
-        self._write(self._lay_out(rows), "overwrite", partitionOverwriteMode="static")
+        rows = rows if laid_out else self._lay_out(rows)
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._declare(rows.schema)
-        return self
+        return self.publish()
 
     def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
         """``laid_out`` rows are already spread over the tasks as their files should be."""
         if (self.location / _STREAM_MANIFEST).exists():
             raise ValueError(f"only its stream can add rows to the table at {self.location.path}")
         self.create(rows.schema)._write(rows if laid_out else self._lay_out(rows), "append")
-        return self
+        return self.publish()
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
@@ -122,7 +134,7 @@ class ParquetTable:
         self.create(rows.schema)
         rows = rows if laid_out else self._lay_out(rows)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        return self
+        return self.publish()
 
     def _scan(self, folders: Sequence[Location], **options: str) -> DataFrame:
         schema = self.schema()
@@ -156,8 +168,7 @@ class DailyTable(ParquetTable):
     key: Sequence[str] = ()
 
     def create(self, schema: StructType) -> Self:
-        types = {column.name: column.dataType for column in schema}
-        return super().create(schemas.struct(**types | {"trade_date": schemas.TIMESTAMP}))
+        return super().create(_with_midnight_type(schema))
 
     def days(self) -> set[Day]:
         """The days that have a partition, from the folder names alone."""
@@ -166,7 +177,11 @@ class DailyTable(ParquetTable):
 
     def day_sizes(self) -> dict[Day, int]:
         """The bytes in each day's folder."""
-        return {day: (self.location / _folder(day)).size() for day in self.days()}
+        days = list(self.days())
+        return dict(zip(days, side_by_side(self.spark, Location.size, map(self.folder_of, days))))
+
+    def folder_of(self, day: Day) -> Location:
+        return self.location / _folder(day)
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
         return self.read_folders([_folder(day) for day in self.days() & set(days)])
@@ -194,30 +209,63 @@ class DailyTable(ParquetTable):
             .select(rows.columns)
         )
 
-    def merge(self, rows: DataFrame, days: Collection[Day]) -> Self:
-        """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is.
+    def merge(self, rows: DataFrame, days: Collection[Day], prefer: Sequence[Column] = ()) -> Self:
+        """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is."""
+        if self.recover().days().isdisjoint(days):
+            return self.replace_partitions(rows)
+        return self.rewrite(self.merged(rows, days, prefer))
+
+    def rewrite(
+        self, rows: DataFrame, verify: Callable[[DataFrame], None] = lambda staged: None
+    ) -> Self:
+        """Replace days by laid-out ``rows`` that were computed from those same days.
 
-        A crash while the new files are moved into place can lose a day, so an interrupted merge
-        is repeated with :meth:`rebuild_days`.
+        The rows are staged in full, and shown to ``verify``, before a stored file is touched.
+        Should the replacement break off, the next write to the table first completes it.
         """
-        if self.days().isdisjoint(days):
-            return self.replace_partitions(rows)
-        return self.replace_partitions(self.merged(rows, days), laid_out=True)
+        verify(self.recover()._stage.overwrite(rows, laid_out=True).read())
+        (self._stage.location / _READY_FILE).write_text("ready")
+        return self.recover()
+
+    def recover(self) -> Self:
+        """Put the days that a :meth:`rewrite` has staged into place, and empty the stage."""
+        stage = self._stage
+        if (stage.location / _READY_FILE).read_text():
+            rows = _with_plain_date(stage.read())
+            super()._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+            (stage.location / _READY_FILE).write_text("")
+            stage.overwrite(rows.limit(0), laid_out=True)
+            self.publish()
+        return self
 
     def rebuild_days(self, rows: DataFrame, days: Collection[Day]) -> Self:
         """Make ``rows`` the whole content of ``days``, whatever state those were left in."""
-        stored = self.days() & set(days)
+        stored = self.recover().days() & set(days)
         self.replace_partitions(rows)
         emptied = stored - distinct_days(rows) if stored else set()
         for day in emptied:
             nothing = rows.drop("trade_date").limit(0)
-            nothing.write.mode("overwrite").parquet((self.location / _folder(day)).path)
-        return self
+            nothing.write.mode("overwrite").parquet(self.folder_of(day).path)
+        return self.publish() if emptied else self
+
+    @property
+    def _stage(self) -> "DailyTable":
+        parent, _, name = self.location.path.rstrip("/").rpartition("/")
+        return DailyTable(Location(self.spark, f"{parent or '.'}/_staged/{name}"))
+
+    def _declare(self, schema: StructType) -> None:
+        super()._declare(_with_midnight_type(schema))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        self.recover()
         super()._write(_with_plain_date(rows), mode, **options)
 
 
+def _with_midnight_type(schema: StructType) -> StructType:
+    types = {column.name: column.dataType for column in schema}
+    return schemas.struct(**types | {"trade_date": schemas.TIMESTAMP})
+
+
 def _with_plain_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("trade_date", F.expr("date(trade_date)"))
 

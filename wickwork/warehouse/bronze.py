@@ -1,9 +1,11 @@
 """Bronze models: one version of each candle out of the at-least-once log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.keys import surrogate_key
+from wickwork.functions.keys import surrogate_key, surrogate_key_sql
 from wickwork.operators.rows import greatest_per_key
 
 STAGED_VIEW = "bronze_staged_candles"
@@ -34,10 +36,13 @@ VERSION_ORDER = (
     "window_end",
 )
 
+_CANDLE = ("window_start", "symbol")
+_CANDLE_IN_BATCH = (*_CANDLE, "batch_id")
+
 
 def newest_versions(log: DataFrame) -> DataFrame:
     """The newest row of each symbol and minute, under the log's own column names."""
-    return _with_wide_count(greatest_per_key(log, ["window_start", "symbol"], VERSION_ORDER))
+    return _with_wide_count(greatest_per_key(log, _CANDLE, VERSION_ORDER))
 
 
 def staged_candles(log: DataFrame) -> DataFrame:
@@ -54,8 +59,26 @@ def expose_staged_candles(log: DataFrame) -> DataFrame:
 
 def candles_latest(log: DataFrame) -> DataFrame:
     """How each candle moved: one version per batch, with replayed inserts collapsed."""
-    keys = ["window_start", "symbol", "batch_id"]
-    return _with_wide_count(greatest_per_key(log, keys, VERSION_ORDER))
+    return _with_wide_count(greatest_per_key(log, _CANDLE_IN_BATCH, VERSION_ORDER))
+
+
+def staged_candles_view(log_name: str) -> str:
+    """:func:`staged_candles` as the text of a lasting view."""
+    renamed = ", ".join(map(" AS ".join, BUSINESS_NAMES.items()))
+    key = surrogate_key_sql("symbol", "window_start")
+    return f"SELECT {key} AS candle_id, {renamed} FROM ({_newest_view(log_name, _CANDLE)})"
+
+
+def candles_latest_view(log_name: str) -> str:
+    """:func:`candles_latest` as the text of a lasting view."""
+    return _newest_view(log_name, _CANDLE_IN_BATCH)
+
+
+def _newest_view(log_name: str, keys: Sequence[str]) -> str:
+    order = ", ".join(f"{name} DESC NULLS FIRST" for name in VERSION_ORDER)
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    columns = ", ".join(BUSINESS_NAMES).replace("num_trades", "bigint(num_trades) AS num_trades")
+    return f"SELECT {columns} FROM (SELECT *, {place} AS place FROM {log_name}) WHERE place = 1"
 
 
 def _with_wide_count(log: DataFrame) -> DataFrame:

@@ -16,26 +16,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import shifted_days
+from wickwork.operators.checks import Check, count_failures, outcomes
 from wickwork.session import side_by_side
+from wickwork.sources.batch_state import BatchOutput
 from wickwork.sources.files import Location
 from wickwork.sources.tables import Day, ParquetTable, on_days
 from wickwork.warehouse import bronze, gold, silver
-from wickwork.warehouse.ledger import Ledger, advanced_ledger
-from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, stages_of
-from wickwork.warehouse.quality import QualityReport, check_models
+from wickwork.warehouse.ledger import Ledger, advanced_ledger, fingerprint_of
+from wickwork.warehouse.models import MODELS, STORED_MODELS, Blueprint, Warehouse, stages_of
+from wickwork.warehouse.quality import QualityReport, applicable_checks, report_on
 
 Models = dict[str, DataFrame]
 WrittenDays = dict[str, set[Day]]
 
+_SOURCE_TIMES = {"staged_candles": "start_time", "dim_symbols": "NULL"}
+
 
 @dataclass(frozen=True)
 class Progress:
-    """What the finished runs have seen of the log, and the days that an unfinished one began."""
+    """What the finished runs have seen of their inputs, and what is left to do.
+
+    ``unfinished_days`` were begun by a run that has not ended. ``unchecked_days`` of each model
+    were written since the last check, and ``failures`` of each check and day were found until then.
+    """
 
     refresh_mark: str | None = None
     finished_runs: int = 0
     day_sizes: dict[str, int] = field(default_factory=dict)
+    symbols_fingerprint: str | None = None
     unfinished_days: list[str] = field(default_factory=list)
+    finished_checks: int = 0
+    unchecked_days: dict[str, list[str]] = field(default_factory=dict)
+    failures: dict[str, dict[str, int]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, file: Location) -> Self:
@@ -74,35 +86,74 @@ class IncrementalUpdate:
         # Market breadth sums up all symbols of a day, not only the changed ones.
         self._needs_whole_days = "market_breadth" in self.tables
 
+    @property
+    def quality_history(self) -> BatchOutput:
+        """The outcome of every :meth:`check`, by ``run_no`` from 1."""
+        return BatchOutput(self.work / "quality_history")
+
     def run(self) -> WrittenDays:
-        """Apply what has been added to the log, and return the days that changed in each model."""
-        marker = self.work / "progress.json"
+        """Apply what has been added to the log, and return the days that changed in each model.
+
+        If neither the log nor the symbols have changed, nothing is written.
+        """
         has_tables = all(table.exists() for table in self.tables.values())
-        progress, refresh_mark = Progress.load(marker), self.warehouse.refresh_mark.read_text()
-        if not has_tables or progress.refresh_mark != refresh_mark:
-            progress = Progress(refresh_mark)
+        progress, mark = Progress.load(self._marker), self.warehouse.refresh_mark.read_text()
+        if not has_tables or progress.refresh_mark != mark:
+            progress = Progress(mark, finished_checks=progress.finished_checks)
 
-        log = self.warehouse.log.create()
+        log, symbols = self.warehouse.log.create(), self.warehouse.symbols()
         sizes = log.day_sizes()
         grown = {day for day, size in sizes.items() if size != progress.day_sizes.get(str(day))}
+        listed = None if symbols is None else fingerprint_of(symbols)
+        relisted = listed != progress.symbols_fingerprint
         written = {"staged_candles": grown} | {name: set() for name in self.tables}
-        run_no, symbols = progress.finished_runs, self.warehouse.symbols()
-        with advanced_ledger(self.work / "ledger", log, run_no, grown, symbols) as ledger:
+        run_no, unfinished = progress.finished_runs, _days(progress.unfinished_days)
+        if run_no and not (grown or relisted or unfinished):
+            return written
+
+        ledger_folder, days = self.work / "ledger", grown | unfinished
+        with advanced_ledger(ledger_folder, log, run_no, days, symbols, relisted) as ledger:
             change = self._assess(progress, ledger.openings)
-            replace(progress, unfinished_days=sorted(map(str, change.days))).save(marker)
+            replace(progress, unfinished_days=sorted(map(str, change.days))).save(self._marker)
             if change.days or not has_tables:
                 update = partial(self._update, change, self._runs(change, ledger), symbols)
                 for stage in self.stages:
                     written.update(zip(stage, side_by_side(self.warehouse.spark, update, stage)))
-        seen = {str(day): size for day, size in sizes.items()}
-        Progress(refresh_mark, run_no + 1, seen).save(marker)
+        unchecked = {
+            name: sorted({*progress.unchecked_days.get(name, ()), *map(str, days)})
+            for name, days in (written | {"dim_symbols": [None] if relisted else []}).items()
+        }
+        replace(
+            progress,
+            finished_runs=run_no + 1,
+            day_sizes={str(day): size for day, size in sizes.items()},
+            symbols_fingerprint=listed,
+            unfinished_days=[],
+            unchecked_days=unchecked,
+        ).save(self._marker)
         return written
 
-    def check(self, written: WrittenDays) -> QualityReport:
-        """Run the quality checks on the written days. A key holds its day, so none spans two."""
-        staged = bronze.staged_candles(self.warehouse.log.read_days(written["staged_candles"]))
-        tables = {name: table.read_days(written[name]) for name, table in self.tables.items()}
-        return check_models(self._with_sources(staged, tables), self.warehouse.check_results)
+    def check(self) -> QualityReport:
+        """Judge all rows of the stored models, and add the outcome to the history.
+
+        Failures are kept per day, so only the days written since the last check are read. A key
+        holds its day, so none spans two. A check that broke off replaces its own entry.
+        """
+        progress = Progress.load(self._marker)
+        failures = self._failures_by_day(progress)
+        totals = {check: sum(by_day.values()) for check, by_day in failures.items()}
+        report = report_on(outcomes(self.warehouse.spark, totals))
+        self.warehouse.check_results.overwrite(report.results)
+
+        run_no = progress.finished_checks + 1
+        entry = report.results.selectExpr(
+            f"{run_no} AS run_no", "*", f"{report.passed} AS warehouse_passed"
+        )
+        self.quality_history.create(entry.schema).write(entry, run_no)
+        named = {str(check): by_day for check, by_day in failures.items()}
+        progress = replace(progress, finished_checks=run_no, unchecked_days={}, failures=named)
+        progress.save(self._marker)
+        return report
 
     def models(self) -> Models:
         """The bronze view and the tables as they are now."""
@@ -110,6 +161,26 @@ class IncrementalUpdate:
         tables = {name: table.read() for name, table in self.tables.items()}
         return self._with_sources(staged, tables)
 
+    @property
+    def _marker(self) -> Location:
+        return self.work / "progress.json"
+
+    def _failures_by_day(self, progress: Progress) -> dict[Check, dict[str, int]]:
+        """The earlier failures, with those of the unchecked days counted anew."""
+        stale = {name: progress.unchecked_days.get(name, []) for name in MODELS}
+        staged = bronze.staged_candles(self.warehouse.log.read_days(_days(stale["staged_candles"])))
+        tables = {name: table.read_days(_days(stale[name])) for name, table in self.tables.items()}
+        models = self._with_sources(staged, tables)
+        failures = {}
+        for check in applicable_checks(models):
+            earlier = progress.failures.get(str(check), {})
+            failures[check] = {day: earlier[day] for day in earlier.keys() - stale[check.model]}
+        if any(stale.values()):
+            times = dict.fromkeys(tables, "trade_date") | _SOURCE_TIMES
+            for (check, day), count in count_failures(models, list(failures), times).items():
+                failures[check][str(day)] = count
+        return failures
+
     def _with_sources(self, staged: DataFrame, tables: Models) -> Models:
         models = {"staged_candles": staged, **tables, "dim_symbols": self.warehouse.symbols()}
         return {name: rows for name, rows in models.items() if rows is not None}
@@ -118,7 +189,7 @@ class IncrementalUpdate:
         by_day = openings.where("is_changed").groupBy(F.expr("date(trade_date)"))
         loses_rows = dict(by_day.agg(F.expr("bool_or(loses_rows)")).collect())
 
-        doubtful = set(map(date.fromisoformat, progress.unfinished_days))
+        doubtful = _days(progress.unfinished_days)
         if not progress.finished_runs:
             doubtful.update(*(table.days() for table in self.tables.values()))
         can_merge = progress.finished_runs > 0 and not doubtful and not any(loses_rows.values())
@@ -153,3 +224,7 @@ class IncrementalUpdate:
         else:
             self.tables[name].rebuild_days(rows, days)
         return days
+
+
+def _days(names: Collection[str]) -> set[Day]:
+    return {None if name == str(None) else date.fromisoformat(name) for name in names}

@@ -4,21 +4,25 @@ A day of a symbol's series depends on two things only: its candles, margin inclu
 opening row, which says where the series starts and ends and which close is carried in. The
 ledger has a one-row summary per symbol-day, with a fingerprint of the candles, and the openings
 follow from those summaries. Comparing both with the last run's gives the days to compute again.
+
+A run works only on the ledger's days from the first that it can affect. All that it needs of the
+earlier ones is folded into one summary per symbol, so its cost does not grow with the history.
 """
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, datetime
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, interval, shifted_days
+from wickwork.functions.clock import DAY, interval, moment, shifted_days
 from wickwork.operators.gapfill import MinuteGrid, day_openings, day_summaries, series_end
 from wickwork.operators.rows import stack
 from wickwork.session import cached
-from wickwork.sources.batch_state import BatchState
+from wickwork.sources.batch_state import BatchState, DailyState
 from wickwork.sources.candle_log import CandleStore
 from wickwork.sources.files import Location
 from wickwork.sources.tables import Day, on_days
@@ -27,18 +31,40 @@ from wickwork.warehouse.silver import INDICATOR_DAYS, WARM_UP, grid_candles
 
 _SUMMARISED_TIME = f"window_start + {interval(WARM_UP)}"
 _OPENING = ("window_start", "chunk_end", "close_price")
+_SUMMARY_COLUMNS = (
+    "trade_date",
+    "symbol",
+    "first_minute",
+    "last_real_minute",
+    "last_close",
+    "end_time",
+    "fingerprint",
+    "margin_fingerprint",
+)
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """The summaries and compared openings after a run, and the candles that it has at hand."""
+    """The summaries and compared openings after a run, and the candles that it has at hand.
+
+    Both begin on ``first_day``, before which each symbol has one summary for all its days.
+    Up to ``common_end``, a minute belongs to the series exactly if it did before the run.
+    """
 
     summaries: DataFrame
     openings: DataFrame
+    first_day: date
+    common_end: datetime
+    entries: DailyState
+    run_no: int
     log: CandleStore
     days_at_hand: set[date]
     candles_at_hand: DataFrame
 
+    def with_all_days(self) -> Self:
+        summaries, openings = _split(self.entries.before(self.run_no + 1))
+        return replace(self, summaries=summaries, openings=openings, first_day=date.min)
+
     def grid(self, openings: DataFrame, days: Collection[date]) -> MinuteGrid:
         """The series of those openings that lie on ``days``. Older candles are not read."""
         candles = self.candles_at_hand
@@ -59,21 +85,60 @@ def advanced_ledger(
     run_no: int,
     grown: Collection[Day],
     symbols: DataFrame | None = None,
+    symbols_changed: bool = False,
 ) -> Iterator[Ledger]:
     """Enter the days of ``log`` that have ``grown`` in the ledger that is kept in ``location``.
 
     Only those days and their neighbours are read, and they stay cached for the length of a block.
     Given the dimension ``symbols``, a symbol's days also change when its row there does.
     """
-    all_summaries = BatchState(location / "summaries")
-    all_openings = BatchState(location / "openings")
+    entries, folded = DailyState(location / "entries"), BatchState(location / "folded")
     grown = set(grown) - {None}
     days = shifted_days(grown, [-1, 0, 1])
+    earlier_end = folded.time_before(run_no, "series_end")
+
+    def summarise_from(first_day: date) -> tuple[DataFrame, datetime]:
+        if first_day >= entries.first_recent_day(run_no):
+            earlier = folded.before(run_no)
+        else:
+            earlier, _ = _split(entries.before(run_no))
+        summaries = _summarise(candles, shifted_days(grown, [0, 1]), earlier)
+        summaries = folded.save(run_no, _folded_before(summaries, first_day))
+        end = series_end(summaries).first()
+        return summaries, end[0] if end else datetime.min
+
     with cached(_candles(log, days)) as candles:
-        summaries = _summarise(candles, shifted_days(grown, [0, 1]), all_summaries.before(run_no))
-        summaries = all_summaries.save(run_no, summaries)
-        openings = _compared(_openings(summaries, symbols), summaries, all_openings.before(run_no))
-        yield Ledger(summaries, all_openings.save(run_no, openings), log, days, candles)
+        first_day = date.min if symbols_changed else min([*grown, earlier_end.date()])
+        summaries, end = summarise_from(first_day)
+        if end.date() < first_day:
+            summaries, end = summarise_from(first_day := end.date())
+        folded.note_times(run_no, series_end=end)
+
+        earlier = _split(entries.before(run_no, first_day))[1] if run_no else None
+        compared = _compared(_openings(summaries, end, symbols), summaries, earlier)
+        recent = stack([summaries, compared]).where(F.col("trade_date") >= moment(first_day))
+        _, openings = _split(entries.save(run_no, first_day, recent))
+        common_end = datetime.max if end == earlier_end else min(end, earlier_end)
+        yield Ledger(
+            summaries, openings, first_day, common_end, entries, run_no, log, days, candles
+        )
+
+
+def _split(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summaries and the openings, which are stored as one table."""
+    summaries = entries.where("is_changed IS NULL").select(*_SUMMARY_COLUMNS)
+    return summaries, entries.where("is_changed IS NOT NULL")
+
+
+def _folded_before(summaries: DataFrame, first_day: date) -> DataFrame:
+    """Merge each symbol's summaries before ``first_day`` into one, which begins on the eve."""
+    eve = moment(max(first_day, date.min + DAY) - DAY)
+    return summaries.groupBy(F.greatest("trade_date", eve).alias("trade_date"), "symbol").agg(
+        F.greatest(F.min("first_minute"), eve).alias("first_minute"),
+        F.expr("max(last_real_minute) AS last_real_minute"),
+        F.expr("max_by(last_close, nvl2(last_close, last_real_minute, NULL)) AS last_close"),
+        *[F.max(name).alias(name) for name in ("end_time", "fingerprint", "margin_fingerprint")],
+    )
 
 
 def _candles(log: CandleStore, days: Collection[date]) -> DataFrame:
@@ -90,14 +155,12 @@ def _summarise(candles: DataFrame, days: Collection[date], earlier: DataFrame |
         F.expr(f"{fingerprint} AS fingerprint"),
         F.expr(f"{fingerprint} FILTER (WHERE {before_midnight}) AS margin_fingerprint"),
     )
-    if earlier is None:
-        return fresh
-    return stack([fresh, earlier.where(~on_days(days))]).hint("rebalance")
+    return fresh if earlier is None else stack([fresh, earlier.where(~on_days(days))])
 
 
-def _openings(summaries: DataFrame, symbols: DataFrame | None) -> DataFrame:
+def _openings(summaries: DataFrame, end: datetime, symbols: DataFrame | None) -> DataFrame:
     """The openings with a hash of their symbol's ``listing``, and a ``fingerprint`` of both."""
-    openings = day_openings(summaries, series_end(summaries).scalar(), INDICATOR_DAYS)
+    openings = day_openings(summaries, moment(end), INDICATOR_DAYS)
     if symbols is None:
         openings = openings.selectExpr("*", "bigint(NULL) AS listing")
     else:
@@ -135,6 +198,11 @@ def _compared(openings: DataFrame, summaries: DataFrame, earlier: DataFrame | No
     )
 
 
+def fingerprint_of(rows: DataFrame) -> str:
+    """A digest of a table's rows, in any order."""
+    return str(rows.selectExpr(f"sum(CAST({_hash_of(rows.columns)} AS decimal(20)))").first()[0])
+
+
 def _hash_of(columns: Collection[str]) -> str:
     """The hash skips nulls, so it is also told where they are."""
     return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"

@@ -11,10 +11,18 @@ from wickwork.operators.rows import stack
 from wickwork.sources.candle_log import CandleLog, CandleStore
 from wickwork.sources.files import Location
 from wickwork.sources.layers import FolderLayer
+from wickwork.sources.names import publish_view
 from wickwork.sources.tables import DailyTable, ParquetTable
-from wickwork.warehouse import gold, silver
+from wickwork.warehouse import bronze, gold, silver
+from wickwork.warehouse.ledger import fingerprint_of
 
 _BY_SYMBOL_AND_TIME = ("symbol", "window_start")
+_TIME_COLUMNS = ("window_start", "start_time", "trade_date")
+_RAW_NAMES = ("candles_log", "symbol_listings", "candles_latest")
+_VIEWS = (
+    ("raw", "candles_latest", bronze.candles_latest_view),
+    ("bronze", "staged_candles", bronze.staged_candles_view),
+)
 
 
 @dataclass(frozen=True)
@@ -93,11 +101,15 @@ class Blueprint:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one subfolder per layer, and one table per model in those."""
+    """A folder with one subfolder per layer, and one table per model in those.
+
+    With a ``catalog_prefix``, which may be empty, SQL finds each table as ``PREFIXlayer.table``.
+    """
 
     location: Location
     leader: str = gold.MARKET_LEADER
     outside_log: CandleStore | None = None
+    catalog_prefix: str | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -106,11 +118,17 @@ class Warehouse:
     @property
     def log(self) -> CandleStore:
         """The raw candle log, which lies in the raw layer unless it is kept outside."""
-        return self.outside_log or CandleLog(self.location / "raw" / "candles_log")
+        name = self.catalog_name("raw", "candles_log")
+        return self.outside_log or CandleLog(self.location / "raw" / "candles_log", name)
+
+    @property
+    def listings(self) -> ParquetTable:
+        name = self.catalog_name("raw", "symbol_listings")
+        return ParquetTable(self.location / "raw" / "symbol_listings", catalog_name=name)
 
     @property
     def refresh_mark(self) -> Location:
-        """A file that every full refresh rewrites, so that updates know their progress is void."""
+        """A file that every rebuild rewrites, so that updates know their progress is void."""
         return self.location / "last_refresh"
 
     @property
@@ -123,18 +141,43 @@ class Warehouse:
 
     def table(self, name: str) -> ParquetTable:
         model = MODELS[name]
-        location = self.location / model.layer / name
+        location, alias = self.location / model.layer / name, self.catalog_name(model.layer, name)
         if model.sort_by:
-            return DailyTable(location, sort_by=model.sort_by, key=[model.key])
-        return ParquetTable(location)
+            return DailyTable(location, sort_by=model.sort_by, catalog_name=alias, key=[model.key])
+        return ParquetTable(location, catalog_name=alias)
+
+    def read(self, name: str) -> DataFrame:
+        """A model as it is now: the bronze view over the log, or a stored table."""
+        is_view = name == "staged_candles"
+        return bronze.staged_candles(self.log.read()) if is_view else self.table(name).read()
+
+    def catalog_name(self, layer: str, table: str) -> str | None:
+        return None if self.catalog_prefix is None else f"{self.catalog_prefix}{layer}.{table}"
+
+    def publish(self) -> Self:
+        """Register the existing tables, and the views over a log in a folder. It can be repeated.
+
+        From then on, every write keeps its table's name current.
+        """
+        for table in (self.listings, *map(self.table, STORED_MODELS)):
+            if table.exists():
+                table.publish()
+        log = self.log
+        if isinstance(log, CandleLog) and log.catalog_name:
+            log.create().table.publish()
+            for layer, name, view in _VIEWS:
+                publish_view(self.spark, self.catalog_name(layer, name), view(log.catalog_name))
+        return self
 
     def load_listings(self, listings: DataFrame) -> DataFrame:
         """Replace the symbol list in the raw layer and return it as stored."""
-        return ParquetTable(self.location / "raw" / "symbol_listings").overwrite(listings).read()
+        return self.listings.overwrite(listings).read()
 
     def store_symbols(self, listings: DataFrame) -> Self:
-        """Replace the symbol dimension."""
-        self.table("dim_symbols").overwrite(gold.dim_symbols(listings))
+        """Replace the symbol list and its dimension, unless they are the same."""
+        stored = self.symbols()
+        if stored is None or fingerprint_of(stored) != fingerprint_of(gold.dim_symbols(listings)):
+            self.table("dim_symbols").overwrite(gold.dim_symbols(self.load_listings(listings)))
         return self
 
     def symbols(self) -> DataFrame | None:
@@ -159,3 +202,23 @@ def describe(models: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("layer", "model")
         .agg(F.expr("count(is_row) AS row_count"), F.expr("sum(control) AS control_sum"))
     )
+
+
+def describe_catalog(warehouse: Warehouse) -> DataFrame:
+    """What a SQL reader gets by each published name: its kind, rows, control sum and newest time."""
+    spark = warehouse.spark
+
+    def described(layer: str, table: str, control: str | None) -> DataFrame:
+        name = warehouse.catalog_name(layer, table)
+        rows = spark.table(name)
+        time = next((column for column in _TIME_COLUMNS if column in rows.columns), "NULL")
+        return rows.selectExpr(
+            f"'{name}' AS table_name",
+            f"{spark.catalog.getTable(name).tableType == 'VIEW'} AS is_view",
+            "count(*) AS row_count",
+            f"sum(double({control or 'NULL'})) AS control_sum",
+            f"max(CAST({time} AS timestamp_ntz)) AS newest_time",
+        )
+
+    raw = [described("raw", table, None) for table in _RAW_NAMES]
+    return stack([*raw, *(described(m.layer, m.name, m.control) for m in MODELS.values())])

@@ -1,7 +1,7 @@
 """The warehouse's declared data-quality checks."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -85,16 +85,26 @@ class QualityReport(NamedTuple):
         return not self.failed
 
 
+def applicable_checks(models: Collection[str]) -> list[checks.Check]:
+    """The checks that read no other models than these."""
+    return [check for check in CHECKS if check.models() <= set(models)]
+
+
 def check_models(models: Mapping[str, DataFrame], outcome: ParquetTable) -> QualityReport:
     """Run every check that ``models`` allow, whether or not others fail, and store the outcome."""
-    applicable = [check for check in CHECKS if check.models() <= models.keys()]
-    results = outcome.overwrite(checks.run_checks(models, applicable)).read()
-    failures = results.where("NOT passed").collect()
-    failed = sorted(f"{row.model}.{row.column_name} {row.check_name}" for row in failures)
+    results = checks.run_checks(models, applicable_checks(models))
+    outcome.overwrite(results)
+    return report_on(results)
+
+
+def report_on(results: DataFrame) -> QualityReport:
+    """Sum up and log the results of some checks."""
+    rows = results.collect()
+    failed = sorted(f"{r.model}.{r.column_name} {r.check_name}" for r in rows if not r.passed)
     if failed:
-        logger.warning("%d of %d checks failed: %s", len(failed), len(applicable), failed)
+        logger.warning("%d of %d checks failed: %s", len(failed), len(rows), failed)
     else:
-        logger.info("all %d checks passed", len(applicable))
+        logger.info("all %d checks passed", len(rows))
     return QualityReport(results, failed)
 
 

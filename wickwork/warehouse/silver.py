@@ -68,6 +68,12 @@ def technical_indicators(runs: DataFrame) -> DataFrame:
     return _as_candles(runs, *INDICATOR_COLUMNS)
 
 
+def indicators_of(candles: DataFrame) -> DataFrame:
+    """The technical indicators of continuous candles that are already spelled out."""
+    indicators = INDICATOR_DAYS.own_rows(_with_indicators(INDICATOR_DAYS.spread(candles)))
+    return indicators.select(*candles.columns, *INDICATOR_COLUMNS)
+
+
 def daily_candles(runs: DataFrame) -> DataFrame:
     """One candle per symbol and day. Continuous candles can stand in for the runs."""
     volatility = "IF(daily_low > 0, (daily_high - daily_low) / daily_low, 0)"
