@@ -2,7 +2,10 @@
 
 import random
 import time
+from itertools import product
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
@@ -16,15 +19,17 @@ from wickwork.plans import streaming
 from wickwork.sources.archive import TradeArchive
 from wickwork.sources.batch_state import BatchOutput
 from wickwork.sources.candle_log import CandleLog, DatabaseLog
-from wickwork.sources.tables import DailyTable, ParquetTable
+from wickwork.sources.tables import ParquetTable
 from wickwork.sources.topics import FolderTopic, Subscription
 from wickwork.streaming import consumers
 from wickwork.streaming.alerts import AlertTracker
+from wickwork.streaming.candles import GrowingCandles
 from wickwork.streaming.dedup import start_dedup
 from wickwork.streaming.jobs import UNTIL_CAUGHT_UP
 from wickwork.streaming.live import LiveIngest
 from wickwork.streaming.signals import LiveSignals
 from wickwork.streaming.staged import StagedCandles
+from wickwork.warehouse.bronze import newest_versions
 
 
 class Inbox:
@@ -103,11 +108,37 @@ def test_console_candles_miss_only_trades_behind_the_watermark(spark, data_dir):
         return trade["window_end"] + MINUTE > seen
 
     candles = streaming.stream_console_candles(spark, data_dir).collect()
-    counts = {(row.symbol, row.window_start): row.number_of_trades for row in candles}
+    shown = {(row.symbol, row.window_start): row[3:] for row in candles}
     minutes = captured.grouped(trades, "symbol", "window_start")
-    assert counts.keys() <= minutes.keys()
+    assert shown.keys() <= minutes.keys()
     for key, own in minutes.items():
-        assert sum(map(is_timely, own)) <= counts.get(key, 0) <= len(own)
+        choices = product(*([[t]] if is_timely(t) else [[t], []] for t in own))
+        assert shown.get(key, ()) in [candle_values(sum(choice, [])) for choice in choices]
+
+
+def candle_values(trades):
+    if not trades:
+        return ()
+    prices, volume = [t["price"] for t in trades], sum(t["quantity"] for t in trades)
+    return prices[0], max(prices), min(prices), prices[-1], pytest.approx(volume), len(trades)
+
+
+def test_partitions_that_are_read_far_apart_give_the_same_candles(folder):
+    def part(number, *times):
+        return [framed(n, time, n + number) | {"partition_no": number} for n, time in times]
+
+    ahead = part(0, (1, at(0, 10)), (3, at(0, 40)), (5, at(10)), (7, at(DAY_MINUTES)))
+    behind = part(1, (1, at(0, 5)), (3, at(0, 20)), (5, at(10, 30)))
+
+    def candles(name, *batches):
+        inbox, log = Inbox(folder / name, schemas.TRADE_FRAMES), CandleLog(folder / name / "log")
+        stream = consumers.TradeStream(inbox.put(*batches).stream, wire.TRADE_SCHEMA)
+        consumers.start_candle_log(stream, log, folder / name, UNTIL_CAUGHT_UP).wait()
+        return rows.values(newest_versions(log.read()), "window_start", "open", "close", "num_trades")
+
+    apart = candles("apart", ahead[:3], ahead[3:], behind[:1], behind[2:], behind[1:2])
+    assert apart == candles("together", ahead + behind)
+    assert apart[0] == (at(), 2, 3, 4)
 
 
 def test_candles_grow_across_restarts_and_closed_minutes_are_released(spark, folder, database_url):
@@ -117,9 +148,9 @@ def test_candles_grow_across_restarts_and_closed_minutes_are_released(spark, fol
 
     def run(*batches):
         inbox.put(*batches)
-        job = consumers.start_candle_log(stream, log, folder / "checkpoint", UNTIL_CAUGHT_UP)
-        job.wait()
-        return job.queries[0].lastProgress.stateOperators[0].numRowsTotal
+        consumers.start_candle_log(stream, log, folder / "checkpoint", UNTIL_CAUGHT_UP).wait()
+        state = GrowingCandles(folder / "checkpoint" / "minutes", MINUTE).at_hand
+        return state.latest(schemas.struct(symbol=schemas.STRING)).count()
 
     next_week = framed(2, at(7 * DAY_MINUTES), 1, appended_at=at(0, 11))
     run([framed(1, at(0, 10), 5), next_week, rows.record(3, b"junk")], [framed(4, at(0, 20), 6)])
@@ -167,12 +198,15 @@ def test_tasks_that_die_halfway_neither_lose_nor_repeat_a_trade(folder):
 def test_the_console_prints_whole_values_and_reports_dropped_rows(folder, capsys):
     times = [at(0, 30), at(2, 10), at(2, 20), at(0, 50)]
     batches = [[framed(offset, time, 5)] for offset, time in enumerate(times)]
+    batches[0] += [framed(10 + n, at(-1 - n), 77) for n in range(129)]
+    batches[3] += [framed(200 + n, at(0, 51), 5) for n in range(6)]
     inbox = Inbox(folder, schemas.TRADE_FRAMES).put(*batches)
     stream = consumers.TradeStream(inbox.stream, wire.TRADE_SCHEMA)
     consumers.start_console_candles(stream, folder, UNTIL_CAUGHT_UP).wait()
     printed = capsys.readouterr().out
     assert "|2025-03-08 00:02:00|2025-03-08 00:03:00|" in printed
-    assert "Batch 2: 0 late rows dropped" in printed and "Batch 3: 1 late rows dropped" in printed
+    assert "Batch 2: 0 late rows dropped" in printed and "Batch 3: 7 late rows dropped" in printed
+    assert printed.count("|77.0|77.0|77.0| 77.0|") == 129
 
 
 @pytest.mark.parametrize("start, first_offset", [("earliest", 0), ("latest", 100)])
@@ -202,8 +236,10 @@ def test_a_resent_trade_is_dropped_however_late_it_comes(folder):
     first = [sent(1, 2), sent(3, 1), sent(2, 1, p="9.0"), sent(4, 1, t=...), sent(5, 1, t=...)]
     second = [sent(6, 900 * DAY_MINUTES), sent(7, 9, feed="g"), sent(8, 9, s="aaa"), first[2]]
     for batch in (first, second):
-        start_dedup(inbox.put(batch).stream, kept, folder, UNTIL_CAUGHT_UP).wait()
+        job = start_dedup(inbox.put(batch).stream, kept, folder, UNTIL_CAUGHT_UP)
+        job.wait()
     assert rows.values(kept.read(), "message_id") == [2, 4, 5, 7, 8]
+    assert job.queries[0].lastProgress.stateOperators[0].numRowsTotal == 3, "only numbered trades"
 
 
 def test_live_jobs_run_side_by_side_and_resume_after_a_stop(folder):
@@ -224,14 +260,16 @@ def test_staged_candles_ignore_order_repeats_and_a_crash(folder, monkeypatch):
     random.Random(3).shuffle(log)
     inbox, staged = Inbox(folder, schemas.CANDLES_LOG), StagedCandles(folder)
     staged.start(inbox.put(log[:200], log[:400]).stream, UNTIL_CAUGHT_UP).wait()
-    write = DailyTable.replace_partitions
+    write = ParquetTable._write
 
-    def write_some(table, candles, **options):
-        write(table, candles.where("total_trades = 1"), **options)
+    def write_some(table, candles, mode, **options):
+        if table != staged.table:
+            return write(table, candles, mode, **options)
+        write(table, candles.where("total_trades = 1"), mode, **options)
         raise OSError("the machine went down")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(DailyTable, "replace_partitions", write_some)
+        patch.setattr(ParquetTable, "_write", write_some)
         staged.start(inbox.put(log[400:]).stream, UNTIL_CAUGHT_UP).wait()
     staged.start(inbox.stream, UNTIL_CAUGHT_UP).wait()
     assert_same_rows(staged.read(), expected_from_log("staged_candles", log))
@@ -253,7 +291,20 @@ def test_signals_follow_corrections_of_any_age(spark, folder):
         assert_same_rows(signals.current(), expected_from_log("stream_live_signals", log))
     signals.advance(rows.frame(spark, schemas.CANDLES_LOG, batches[2]), batch_id=2)
     assert_same_rows(signals.current(), expected_from_log("stream_live_signals", log))
-    assert rows.values(signals.emitted.read(), "symbol") == [*"AAABBC"]
+    assert rows.values(signals.emitted.read(), "symbol") == [*"AABBC"]
+
+
+def test_a_signal_batch_writes_no_more_however_many_days_are_stored(spark, folder):
+    signals, log, written = LiveSignals(folder), [], []
+    for batch_id in range(10):
+        batch = [candle(symbol, 3 * batch_id * DAY_MINUTES + 600, batch_id) for symbol in "AB"]
+        log += batch + ([candle("SILENT", 5, 1)] if batch_id == 0 else [])
+        before = set(Path(folder.path).rglob("*.parquet"))
+        signals.advance(rows.frame(spark, schemas.CANDLES_LOG, batch if batch_id else log), batch_id)
+        new = set(Path(folder.path).rglob("*.parquet")) - before
+        written.append(sum(pq.read_metadata(file).num_rows for file in new))
+    assert max(written[3:]) <= written[2]
+    assert_same_rows(signals.current(), expected_from_log("stream_live_signals", log))
 
 
 def test_alert_states_ignore_where_batches_end(spark, folder):

@@ -20,7 +20,7 @@ def is_on_time(arrival: str, lateness: timedelta = ALLOWED_LATENESS) -> Column:
 
 
 def aggregate_trades(
-    trades: DataFrame, keys: Sequence[Column | str], order: Sequence[str]
+    trades: DataFrame, keys: Sequence[Column | str], order: Sequence[str], *further: Column
 ) -> DataFrame:
     """Sum up ``price`` and ``quantity`` by ``keys``.
 
@@ -37,10 +37,24 @@ def aggregate_trades(
             F.expr("max(_trade) AS last_trade"),
             F.expr("sum(quantity) AS volume"),
             F.expr("count(*) AS num_trades"),
+            *further,
         )
     )
 
 
+def combine_candles(parts: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Merge rows of :func:`aggregate_trades` into what all their trades together would give."""
+    return parts.groupBy(*keys).agg(
+        F.expr("min(first_trade) AS first_trade"),
+        F.expr("max(high) AS high"),
+        F.expr("min(low) AS low"),
+        F.expr("max(last_trade) AS last_trade"),
+        F.expr("sum(volume) AS volume"),
+        F.expr("sum(num_trades) AS num_trades"),
+        *further,
+    )
+
+
 def as_candles(aggregated: DataFrame, *identity: str) -> DataFrame:
     """The ``identity`` expressions and the candle values of :func:`aggregate_trades` rows."""
     return aggregated.selectExpr(

@@ -1,8 +1,8 @@
 """The jobs that read the trade topic: candle log, archive, console and plain copy."""
 
-import logging
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +18,19 @@ from wickwork.operators.ohlcv import (
     as_candles,
     is_on_time,
 )
-from wickwork.session import cached
+from wickwork.session import cached, settings
 from wickwork.sources.archive import TradeArchive, as_archive_rows
 from wickwork.sources.candle_log import CandleStore, append_batch
 from wickwork.sources.files import Location
 from wickwork.sources.registry import RecordSchema
 from wickwork.sources.tables import ParquetTable
-from wickwork.streaming.jobs import Interval, Job, start_job
-
-logger = logging.getLogger(__name__)
+from wickwork.streaming.candles import TRADE_ORDER, GrowingCandles
+from wickwork.streaming.jobs import STATE_ON_DISK, Interval, Job, start_job
 
 ARCHIVE_INTERVAL = MINUTE
 CONSOLE_INTERVAL = 5 * SECOND
-CONSOLE_ROWS = 20
-# How far the partitions of a topic may be read apart in append time without losing a trade.
+CONSOLE_PAGE_ROWS = 100
+# How far the partitions of a topic are usually read apart in append time.
 PARTITION_DRIFT = MINUTE
 
 
@@ -65,17 +64,17 @@ def start_candle_log(
 
     A trade is late by its own append time, and minutes are released by the broker's clock too.
     So the candles don't depend on how the batches fall, and a trade dated in the future can't
-    close the minutes of all the others.
+    close the minutes of all the others. A partition that lags by more than ``drift`` costs a
+    look into the closed candles, but no trade.
     """
     log.create()
     trades = _with_minute(stream.trades()).where(is_on_time("appended_at", lateness))
+    candles = GrowingCandles(checkpoint / "minutes", MINUTE + lateness + drift)
 
-    def append(candles: DataFrame, batch_id: int) -> None:
-        with cached(candles):
-            append_batch(log, candles, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(log, candles.advance(batch, batch_id), batch_id)
 
-    writer = _changing_candles(trades, "appended_at", lateness + drift).foreachBatch(append)
-    return stream.start(checkpoint, interval, candles=writer).reporting(_warn_of_drift)
+    return stream.start(checkpoint, interval, candles=trades.writeStream.foreachBatch(append))
 
 
 def start_console_candles(
@@ -83,24 +82,23 @@ def start_console_candles(
     checkpoint: Location,
     interval: Interval = CONSOLE_INTERVAL,
     transcript: CandleStore | None = None,
-    rows_shown: int = CONSOLE_ROWS,
+    rows_shown: int | None = None,
 ) -> Job:
-    """Print the changing candles under a watermark on trade time, and what that drops.
+    """Print the changing candles under a watermark on trade time, and how many trades it drops.
 
-    A ``transcript`` keeps all emitted versions, also those that don't fit on the screen.
+    All are printed, unless ``rows_shown`` limits them per batch. A ``transcript`` keeps them too.
     """
 
     def show(candles: DataFrame, batch_id: int) -> None:
         with cached(candles):
             print(f"Batch {batch_id}: {candles.count()} changed candles")
-            shown = candles.withColumnRenamed("num_trades", "number_of_trades")
-            shown.show(rows_shown, truncate=False)
+            _print_pages(candles.withColumnRenamed("num_trades", "number_of_trades"), rows_shown)
             if transcript:
                 append_batch(transcript, candles, batch_id)
 
-    writer = _changing_candles(_with_minute(stream.trades()), "event_time", ALLOWED_LATENESS)
-    job = stream.start(checkpoint, interval, console=writer.foreachBatch(show))
-    return job.reporting(_print_dropped_rows)
+    writer = _changing_candles(_with_minute(stream.trades())).foreachBatch(show)
+    with settings(checkpoint.spark, STATE_ON_DISK):
+        return stream.start(checkpoint, interval, console=writer).reporting(_print_dropped_rows)
 
 
 def start_trade_archive(
@@ -139,29 +137,32 @@ def _with_minute(trades: DataFrame) -> DataFrame:
     return with_floor(trades, "window_start", "event_time", MINUTE)
 
 
-def _changing_candles(trades: DataFrame, clock: str, delay: timedelta) -> DataStreamWriter:
-    """A candle's state is released once the ``clock`` column has passed its end by ``delay``."""
-    clocked = trades.withColumn("clock", to_instant(clock))
-    clocked = clocked.withWatermark("clock", duration_text(delay))
+def _changing_candles(trades: DataFrame) -> DataStreamWriter:
+    """A candle's state is released once a trade's time has passed its end by the lateness."""
+    clocked = trades.withColumn("clock", to_instant("event_time"))
+    clocked = clocked.withWatermark("clock", duration_text(ALLOWED_LATENESS))
     # A watermark applies to the column that bears its metadata, so the minute's end takes it over.
     ending = (
         clocked.withColumn("window_end", F.col("window_start") + MINUTE)
         .withColumn("clock", to_instant("window_end"))
         .withMetadata("clock", clocked.schema["clock"].metadata)
     )
+    # This step drops and counts late trades one by one; the aggregate would count whole groups.
+    timely = ending.dropDuplicates(["clock", *RECORD_ADDRESS])
     identity = ("symbol", "window_start", "window_end")
-    candles = aggregate_trades(ending, ["clock", *identity], ["event_time", *RECORD_ADDRESS])
+    candles = aggregate_trades(timely, ["clock", *identity], TRADE_ORDER)
     return as_candles(candles, *identity).writeStream.outputMode("update")
 
 
-def _dropped_rows(report: StreamingQueryProgress) -> int:
-    return sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+def _print_pages(rows: DataFrame, limit: int | None) -> None:
+    """Print whole values in aligned pages, holding no more than a partition at a time."""
+    remaining = islice(rows.toLocalIterator(), limit)
+    while page := list(islice(remaining, CONSOLE_PAGE_ROWS)):
+        lines = [rows.columns, *([str(value) for value in row] for row in page)]
+        widths = [max(map(len, column)) for column in zip(*lines)]
+        print("\n".join(f"|{'|'.join(map(str.rjust, line, widths))}|" for line in lines))
 
 
 def _print_dropped_rows(report: StreamingQueryProgress) -> None:
-    print(f"Batch {report.batchId}: {_dropped_rows(report)} late rows dropped")
-
-
-def _warn_of_drift(report: StreamingQueryProgress) -> None:
-    if dropped := _dropped_rows(report):
-        logger.warning("%d timely rows found their minute released; allow more drift", dropped)
+    dropped = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+    print(f"Batch {report.batchId}: {dropped} late rows dropped")

@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 
 from wickwork.ingest.messages import accepted_trades, classify_messages
 from wickwork.operators.ohlcv import CANDLE_INTERVAL
+from wickwork.operators.rows import stack
 from wickwork.session import settings
 from wickwork.sources.batch_state import BatchOutput
 from wickwork.sources.files import Location
-from wickwork.streaming.jobs import Interval, Job, start_job
+from wickwork.streaming.jobs import STATE_ON_DISK, Interval, Job, start_job
 
-# Every trade is remembered for good, so the state belongs on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_TRADE = ("feed", "symbol", "trade_no")
 
 
 def start_dedup(
@@ -27,26 +22,32 @@ def start_dedup(
 ) -> Job:
     """Keep the first message of each feed, symbol and trade number, and all without a number.
 
-    ``dropDuplicates`` would keep any one of a batch's copies and shuffle them all. An aggregate
-    keeps the earliest and collapses the copies first. It is passed on in the batch that brought it.
+    ``dropDuplicates`` would keep any one of a batch's copies and shuffle them all. The state is
+    instead a count of each numbered trade's copies: a trade is new if all of them are in the batch.
     """
     trades = accepted_trades(classify_messages(messages), "feed", "trade_no", "received_at")
-    arrival = "batch_time, received_at, message_id"
-    firsts = (
-        trades.withColumn("batch_time", F.current_timestamp())
-        .groupBy("trade_no", "feed", "symbol", F.expr("nvl2(trade_no, NULL, message_id)"))
-        .agg(F.expr(f"min(struct({arrival}, price, quantity, event_time)) AS first"))
-        .where("first.batch_time = current_timestamp()")
-        .select(
-            "first.message_id",
-            "feed",
-            "symbol",
-            "trade_no",
-            "first.price",
-            "first.quantity",
-            "first.event_time",
+    copies = trades.where("trade_no IS NOT NULL").groupBy(*_TRADE).count()
+    both = stack([trades, copies])
+    kept.create(_first_sightings(both).schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept.write(_first_sightings(batch), batch_id)
+
+    writer = both.writeStream.outputMode("update").foreachBatch(write)
+    with settings(messages.sparkSession, STATE_ON_DISK):
+        return start_job(checkpoint, interval, dedup=writer)
+
+
+def _first_sightings(trades_and_counts: DataFrame) -> DataFrame:
+    return (
+        trades_and_counts.groupBy(*_TRADE, F.expr("nvl2(trade_no, NULL, message_id)"))
+        .agg(
+            F.expr(
+                "min(struct(received_at, message_id, price, quantity, event_time))"
+                " FILTER (WHERE count IS NULL) AS first"
+            ),
+            F.expr("coalesce(max(count) = count_if(count IS NULL), true) AS is_new"),
         )
+        .where("is_new")
+        .select("first.message_id", *_TRADE, "first.price", "first.quantity", "first.event_time")
     )
-    writer = firsts.writeStream.outputMode("update").foreachBatch(kept.create(firsts.schema).write)
-    with settings(messages.sparkSession, _STATE_ON_DISK):
-        return start_job(checkpoint, interval, dedup=writer)

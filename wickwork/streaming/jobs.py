@@ -20,6 +20,14 @@ UNTIL_CAUGHT_UP = None
 
 Reporter = Callable[[StreamingQueryProgress], None]
 
+# For state with an entry per trade, which belongs on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _WATCH_SECONDS = 1
 _STOP_POLL_SECONDS = 0.02
 

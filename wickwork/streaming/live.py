@@ -1,6 +1,7 @@
 """The live path: one producer, one topic, and the candle log and the archive behind it."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,12 @@ from wickwork.sources.files import Location
 from wickwork.sources.registry import RecordSchema
 from wickwork.sources.tables import ParquetTable
 from wickwork.sources.topics import Subscription, Topic
-from wickwork.streaming.consumers import TradeStream, start_candle_log, start_trade_archive
+from wickwork.streaming.consumers import (
+    PARTITION_DRIFT,
+    TradeStream,
+    start_candle_log,
+    start_trade_archive,
+)
 from wickwork.streaming.jobs import UNTIL_CAUGHT_UP, Interval, Job, start_together
 from wickwork.streaming.producer import start_producer
 from wickwork.warehouse.bronze import newest_versions
@@ -30,35 +36,50 @@ class LiveIngest:
     archive: TradeArchive
     work: Location
     subscription: Subscription = Subscription()
+    drift: timedelta = PARTITION_DRIFT
 
     def set_up(self) -> Self:
-        """Create the missing stores. Fails if one can't be reached or has other columns."""
+        """Create the missing stores. Fails if one is unfit, or can't serve the subscription."""
         for store in (self.topic, self.log, self.archive):
             store.create()
+        self._frames()
         return self
 
-    def start(self, messages: DataFrame) -> Job:
-        """Start the producer and both consumers, each at its own pace, until they are stopped."""
-        self._prepare(messages)
-        return start_together(lambda: self._producer(messages), self.start_consumers)
+    def start(self, messages: DataFrame, **pace: Interval) -> Job:
+        """Start the producer and both consumers, each at its own pace unless one is given."""
+        self.set_up()
+        return start_together(
+            lambda: self.start_producer(messages, **pace), lambda: self.start_consumers(**pace)
+        )
 
     def catch_up(self, messages: DataFrame) -> Job:
         """Publish the messages that have arrived, then start the consumers to work them off."""
-        self._prepare(messages)
-        self._producer(messages, interval=UNTIL_CAUGHT_UP).wait()
+        self.set_up()
+        self.start_producer(messages, interval=UNTIL_CAUGHT_UP).wait()
         return self.start_consumers(interval=UNTIL_CAUGHT_UP)
 
+    def start_producer(self, messages: DataFrame, **pace: Interval) -> Job:
+        if not messages.isStreaming or set(schemas.TRADE_MESSAGES.names) - set(messages.columns):
+            raise ValueError(f"a stream of {schemas.TRADE_MESSAGES.simpleString()} is required")
+        quarantine = ParquetTable(self.work / "rejected_messages")
+        checkpoint = self._checkpoints / "producer"
+        return start_producer(messages, self.schema, self.topic, quarantine, checkpoint, **pace)
+
     def start_consumers(self, **pace: Interval) -> Job:
-        """Start the candle and archive jobs. Both see the same records, so one sets them aside."""
-        checkpoints = self.work / "checkpoints"
-        frames = self.topic.read_stream(self.subscription, checkpoints)
-        for_candles = TradeStream(frames, self.schema)
-        for_archive = TradeStream(frames, self.schema, ParquetTable(self.work / "rejected_frames"))
         return start_together(
-            lambda: start_candle_log(for_candles, self.log, checkpoints / "candles", **pace),
-            lambda: start_trade_archive(for_archive, self.archive, checkpoints / "archive", **pace),
+            lambda: self.start_candles(**pace), lambda: self.start_archive(**pace)
         )
 
+    def start_candles(self, **pace: Interval) -> Job:
+        stream, checkpoint = TradeStream(self._frames(), self.schema), self._checkpoints / "candles"
+        return start_candle_log(stream, self.log, checkpoint, drift=self.drift, **pace)
+
+    def start_archive(self, **pace: Interval) -> Job:
+        """Both consumers see the same records, so only this one sets the undecodable aside."""
+        quarantine = ParquetTable(self.work / "rejected_frames")
+        stream = TradeStream(self._frames(), self.schema, quarantine)
+        return start_trade_archive(stream, self.archive, self._checkpoints / "archive", **pace)
+
     def describe(self) -> DataFrame:
         """Per symbol and day: what the archive holds, and what the newest candles add up to."""
         archived = self.archive.read().select("symbol", "event_date", "quantity")
@@ -77,12 +98,9 @@ class LiveIngest:
             )
         )
 
-    def _prepare(self, messages: DataFrame) -> None:
-        if not messages.isStreaming or set(schemas.TRADE_MESSAGES.names) - set(messages.columns):
-            raise ValueError(f"a stream of {schemas.TRADE_MESSAGES.simpleString()} is required")
-        self.set_up()
+    @property
+    def _checkpoints(self) -> Location:
+        return self.work / "checkpoints"
 
-    def _producer(self, messages: DataFrame, **pace: Interval) -> Job:
-        quarantine = ParquetTable(self.work / "rejected_messages")
-        checkpoint = self.work / "checkpoints" / "producer"
-        return start_producer(messages, self.schema, self.topic, quarantine, checkpoint, **pace)
+    def _frames(self) -> DataFrame:
+        return self.topic.read_stream(self.subscription, self._checkpoints)

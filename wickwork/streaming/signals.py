@@ -6,12 +6,13 @@ back only the days that it touched and those on which a changed symbol last trad
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork import schemas
-from wickwork.functions.clock import DAY, day_of, every
+from wickwork.functions.clock import DAY, day_of, every, moment
 from wickwork.operators.gapfill import series_end
 from wickwork.operators.ohlcv import CANDLE_INTERVAL
 from wickwork.operators.rows import greatest_per_key, stack
@@ -45,7 +46,7 @@ class LiveSignals:
 
     @property
     def emitted(self) -> BatchOutput:
-        """After every batch, the signal of each symbol whose series the batch changed."""
+        """After every batch, the signal of each symbol whose candles the batch changed."""
         return BatchOutput(self.location / "emitted")
 
     def start(self, log: DataFrame, interval: Interval = CANDLE_INTERVAL) -> Job:
@@ -62,19 +63,23 @@ class LiveSignals:
         log = CandleLog(self.location / "versions").append(newest_versions(versions))
         grown = distinct_days(versions, "window_start")
         with advanced_ledger(self.location / "ledger", log, batch_id, grown) as ledger:
-            self._emit(ledger, batch_id)
-
-    def _emit(self, ledger: Ledger, batch_id: int) -> None:
-        last_days, unchanged = _last_trading_days(ledger.summaries), []
-        if batch_id > 0:
-            changed = ledger.openings.where("is_changed").select("symbol")
-            last_days = last_days.join(changed, "symbol", "semi")
-            unchanged = [self._current.before(batch_id).join(changed, "symbol", "anti")]
+            self._emit(ledger, versions, batch_id)
+
+    def _emit(self, ledger: Ledger, versions: DataFrame, batch_id: int) -> None:
+        changed = _changed_symbols(ledger, versions)
+        earlier = self._current.before(batch_id)
+        unchanged = [] if earlier is None else [earlier.join(changed, "symbol", "anti")]
+        last_days = _last_trading_days(ledger.summaries).join(changed, "symbol", "semi")
+        if min(days := distinct_days(last_days), default=date.max) < ledger.first_day:
+            ledger = ledger.with_all_days()
+            last_days = _last_trading_days(ledger.summaries).join(changed, "symbol", "semi")
+            days = distinct_days(last_days)
 
         openings = ledger.openings.join(last_days, ["symbol", "trade_date"], "semi")
-        runs = silver.minute_runs(ledger.grid(openings, distinct_days(last_days)))
+        runs = silver.minute_runs(ledger.grid(openings, days))
         newest = greatest_per_key(runs.where("NOT is_gap_filled"), ["symbol"], ["window_start"])
-        signals = self.emitted.write(gold.with_signals(newest).select(SIGNALS.names), batch_id)
+        signals = gold.with_signals(newest).select(SIGNALS.names)
+        signals = self.emitted.create(SIGNALS).write(signals, batch_id)
         self._current.save(batch_id, stack([signals, *unchanged]).hint("rebalance"))
 
     @property
@@ -82,6 +87,12 @@ class LiveSignals:
         return BatchState(self.location / "current")
 
 
+def _changed_symbols(ledger: Ledger, versions: DataFrame) -> DataFrame:
+    """The symbols with new versions, or with candles that a new end may take in or leave out."""
+    near_the_end = ledger.summaries.where(F.col("last_real_minute") > moment(ledger.common_end))
+    return versions.select("symbol").union(near_the_end.select("symbol")).distinct()
+
+
 def _last_trading_days(summaries: DataFrame) -> DataFrame:
     """The one or two days that each symbol's last summary within its series spans."""
     last = (
@@ -89,4 +100,5 @@ def _last_trading_days(summaries: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(F.expr("max(first_minute) AS first"), F.expr("max(last_real_minute) AS last"))
     )
-    return last.select("symbol", every(DAY, day_of("first"), day_of("last")).alias("trade_date"))
+    spanned = every(DAY, day_of("least(first, last)"), day_of("last"))
+    return last.select("symbol", spanned.alias("trade_date"))

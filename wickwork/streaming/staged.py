@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from wickwork.functions.clock import day_of
 from wickwork.operators.ohlcv import CANDLE_INTERVAL
 from wickwork.operators.rows import greatest_first
-from wickwork.sources.batch_state import BatchState
 from wickwork.sources.files import Location
 from wickwork.sources.tables import DailyTable, distinct_days
 from wickwork.streaming.jobs import Interval, Job, start_job
@@ -34,22 +33,10 @@ class StagedCandles:
         return self.table.read().drop("trade_date")
 
     def merge(self, versions: DataFrame, batch_id: int) -> None:
-        """Let each version replace the stored one if it ranks higher.
-
-        Stored days are replaced only from a complete copy of their new content, which a batch
-        that is repeated after a crash finds and uses again.
-        """
-        table, journal = self.table, BatchState(self.location / "journal")
-        if journal.latest_batch() == batch_id:
-            content = journal.latest(table.schema())
-        else:
-            content = _dated(bronze.staged_candles(versions))
-            stored = table.days()
-            days = distinct_days(versions, "window_start") if stored else set()
-            if stored & days:
-                newest = greatest_first(map(bronze.BUSINESS_NAMES.get, bronze.VERSION_ORDER))
-                content = journal.save(batch_id, table.merged(content, days, prefer=newest))
-        table.replace_partitions(content)
+        """Let each version replace the stored one if it ranks higher. A repeat changes nothing."""
+        newest = greatest_first(map(bronze.BUSINESS_NAMES.get, bronze.VERSION_ORDER))
+        days = distinct_days(versions, "window_start") if self.table.recover().days() else set()
+        self.table.merge(_dated(bronze.staged_candles(versions)), days, prefer=newest)
 
 
 def _dated(staged: DataFrame) -> DataFrame:
