@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY, MINUTE, column, day_of, every, interval, with_floor
 from wickwork.operators.chunks import Chunking
-from wickwork.operators.rows import stack
+from wickwork.operators.rows import evaluate_once, stack
 from wickwork.session import shuffle_partitions
 
 SYMBOL_DAYS = Chunking(keys=["symbol"], time="window_start", chunk="trade_date")
@@ -107,12 +107,23 @@ class MinuteGrid:
     def since(self, time: Column) -> Self:
         """The days from that of ``time`` on, and in any case the last, which every symbol has."""
         first_day = day_of(F.least(time, self.end))
+        # The openings read all candles anyway; a pushed filter would only cause a second scan.
+        is_recent = column("window_start") >= first_day - self.chunking.before
         return replace(
             self,
-            candles=self.candles.where(column("window_start") >= first_day - self.chunking.before),
+            candles=evaluate_once(self.candles, "recent", is_recent).where("recent").drop("recent"),
             openings=self.openings.where(column("trade_date") >= first_day),
         )
 
+    def newest_minutes(self) -> DataFrame:
+        """Two rows per symbol: its newest minute with a candle, and as gap-filled the last."""
+        within = F.when(column("window_start") <= self.end, column("window_start"))
+        traded = self.candles.select("symbol", within.alias("traded"))
+        newest = traded.groupBy("symbol").agg(F.max("traded").alias("traded")).dropna()
+        return newest.withColumn("last", self.end).selectExpr(
+            "symbol", "stack(2, traded, false, last, true) AS (window_start, is_gap_filled)"
+        )
+
     def runs(self) -> DataFrame:
         """The runs of each day and its margins. A minute without a candle holds the carried close.
 

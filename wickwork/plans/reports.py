@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY, HOUR, MINUTE, moment
 from wickwork.plans import inputs
@@ -35,8 +34,7 @@ def report_data_lag(
     spark: SparkSession, data_dir: str, now: datetime = REPORTING_TIME, symbol: str | None = None
 ) -> DataFrame:
     """How old each symbol's newest candle is."""
-    last_of_each_run = inputs.runs(spark, data_dir).withColumn("window_start", F.col("last_minute"))
-    return panels.data_lag(last_of_each_run, now, symbol)
+    return panels.data_lag(inputs.grid(spark, data_dir).newest_minutes(), now, symbol)
 
 
 def report_completeness(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork import schemas
 from wickwork.functions.clock import HOUR, MICROSECOND, SECOND, midnight, moment, steps_between
+from wickwork.operators.chunks import running, running_sum
 from wickwork.operators.ranking import with_rank
 
 # An hour counts as complete with this many of its 60 candles.
@@ -66,23 +67,21 @@ def price_action(
     analysis: DataFrame, start: datetime, end: datetime, symbol: str | None = None
 ) -> DataFrame:
     """Candlesticks with moving averages and RSI. A symbol has one point per minute of the range."""
-    point_no = F.row_number().over(Window.partitionBy("symbol").orderBy("window_start"))
-    return (
-        _in_range(_of_symbol(analysis, symbol), start, end)
-        .withColumn("point_no", point_no)
-        .selectExpr(
-            "symbol",
-            "window_start",
-            "bigint(point_no) AS point_no",
-            "open_price AS open",
-            "highest_price AS high",
-            "lowest_price AS low",
-            "close_price AS close",
-            "trade_volume AS volume",
-            "sma_5",
-            "sma_20",
-            "rsi_14",
-        )
+    points = _in_range(_of_symbol(analysis, symbol), start, end)
+    numbering = {"point_no": running_sum("1")}
+    numbered = running(points, ["symbol"], "window_start", numbering, chunk=F.col("trade_date"))
+    return numbered.selectExpr(
+        "symbol",
+        "window_start",
+        "point_no",
+        "open_price AS open",
+        "highest_price AS high",
+        "lowest_price AS low",
+        "close_price AS close",
+        "trade_volume AS volume",
+        "sma_5",
+        "sma_20",
+        "rsi_14",
     )
 
 
