@@ -1,3 +1,4 @@
+import os
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
@@ -14,6 +15,7 @@ from wickwork.audits.lateness import late_trades
 from wickwork.functions.clock import MILLISECOND
 from wickwork.history.backfill import backfill, candles_by_origin
 from wickwork.history.compaction import CompactionError, compact
+from wickwork.history.tiers import TieredArchive
 from wickwork.plans import audits, history
 from wickwork.sources.archive import TradeArchive
 from wickwork.sources.candle_log import CandleLog
@@ -60,6 +62,27 @@ def test_a_busy_folder_is_split_but_never_into_more_files_than_it_had(archive, f
     assert_same_rows(target.read(), archive.read())
 
 
+def test_history_reads_compacted_days_and_later_arrivals_once(spark, archive, folder):
+    tiers = TieredArchive(archive, TradeArchive(folder / "compacted"))
+    tiers.compact(date(2025, 3, 8), date(2025, 3, 8))
+    replaced = [file for file in files_of(archive) if "03-08" in file.parent.parent.name]
+    archive.append(rows.frame(spark, schemas.TRADE_ARCHIVE, [trade("HOT", at(5), 0.5)]))
+    expected = archive.read().toArrow()
+    for file in replaced:
+        times = file.stat().st_atime_ns, file.stat().st_mtime_ns
+        file.write_bytes(b"damaged on purpose, so that reading it would fail")
+        os.utime(file, ns=times)
+    assert_same_rows(tiers.read(), expected)
+    assert tiers.read(date(2025, 3, 8), date(2025, 3, 8), ["a/b"]).count() == 3
+
+
+def test_an_archive_that_is_already_filed_is_scanned_where_it_lies(spark, folder):
+    trades = rows.frame(spark, schemas.TRADE_ARCHIVE, [trade("A", at(20 * DAY_MINUTES), 2)])
+    TradeArchive(folder / "trade_archive.parquet").append(trades)
+    summary = history.archive_history_scan(spark, folder.path)
+    assert summary.count() == 1 and all(folder.path in file for file in summary.inputFiles())
+
+
 def test_compaction_notices_lost_rows(archive, folder, monkeypatch):
     write = ParquetTable.replace_partitions
 

@@ -10,7 +10,7 @@ from wickwork.plans.defaults import ARCHIVE_APPENDS, HISTORY_FIRST_DAY, HISTORY_
 from wickwork.session import scratch_folder
 from wickwork.sources.archive import TradeArchive
 from wickwork.sources.candle_log import CandleLog
-from wickwork.sources.dataset import read_table
+from wickwork.sources.dataset import read_table, table_location
 from wickwork.sources.replay import interleaved_loads
 from wickwork.warehouse.gold import SIGNAL_COLUMNS
 
@@ -50,9 +50,11 @@ def archive_history_scan(
     last_day: date = HISTORY_LAST_DAY,
     symbols: Collection[str] | None = None,
 ) -> DataFrame:
-    """Archive the trades by day and symbol, and summarise a date range from its folders alone."""
-    archive = TradeArchive(scratch_folder(spark, "archive"))
-    archive.append(read_table(spark, data_dir, "trade_archive"))
+    """Summarise a date range from the archive's folders, which a flat table is first filed in."""
+    archive = TradeArchive(table_location(spark, data_dir, "trade_archive"))
+    if not (archive.location.folders() and archive.table.exists()):
+        archive = TradeArchive(scratch_folder(spark, "archive"))
+        archive.append(read_table(spark, data_dir, "trade_archive"))
     return trading.daily_trading(archive.read(first_day, last_day, symbols))
 
 

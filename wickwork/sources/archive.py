@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickwork import schemas
+from wickwork.functions.clock import moment
 from wickwork.sources.files import Location
 from wickwork.sources.tables import NULL_PARTITION, ParquetTable
 
@@ -53,7 +54,10 @@ def as_archive_rows(trades: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TradeArchive:
+    """With ``only``, a condition on folders or files, reads see just that part of the archive."""
+
     location: Location
+    only: Column | None = None
 
     @property
     def table(self) -> ParquetTable:
@@ -73,10 +77,12 @@ class TradeArchive:
     def read_stored(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows of a date range as they lie in the files."""
         rows = self.table.read()
+        if self.only is not None:
+            rows = rows.where(self.only)
         if first_day:
-            rows = rows.where(F.col("event_date") >= first_day)
+            rows = rows.where(F.col("event_date") >= moment(first_day).cast("date"))
         if last_day:
-            rows = rows.where(F.col("event_date") <= last_day)
+            rows = rows.where(F.col("event_date") <= moment(last_day).cast("date"))
         return rows
 
     def read(
