@@ -1,5 +1,6 @@
 """A day in the life of an installation, driven through the command line."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,8 @@ import pyarrow.parquet as pq
 from tests.support import captured, rows
 from wickwork import cli
 from wickwork.sources.dataset import TABLE_SCHEMAS
+from wickwork.streaming.jobs import Job
+from wickwork.streaming.live import LiveIngest
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -31,14 +34,21 @@ def test_from_messages_to_panels_and_snapshots(spark, tmp_path, awkward_dir, cap
     listed = tmp_path / "symbols.csv"
     listed.write_text("symbol_code,base_asset_name,quote_asset,exchange,sector\nAAA,Ay,U,X,All\n")
     home, data, symbols = f"--home={tmp_path}/home", f"--data={tmp_path}", f"--symbols={listed}"
+    (tmp_path / "site.toml").write_text('catalog_prefix = "site_"')
 
     def run(*arguments, status=cli.SUCCESS):
-        assert cli.main(arguments, spark) == status
+        settings = [f"--settings={tmp_path}/site.toml"] if home in arguments else []
+        assert cli.main([*arguments, *settings], spark) == status
         return capsys.readouterr().out.replace(" ", "")
 
     assert "|topic|FolderTopic|" in run("setup", home)
+    run("publish", home, data, "--once")
+    run("candles", home, data, "--once")
+    assert "|2|" in run("sql", home, "SELECT count(*) FROM site_raw.candles_latest")
+    assert "|AAA|" not in run("history", home, "--day=2025-03-08")
+    run("archive", home, data, "--once", "--max-records=5000")
     run("ingest", home, data, "--once")
-    assert "3changedcandles" in run("watch", home, data, "--once")
+    assert "3changedcandles" in run("watch", home, data, "--once", "--max-records=5000")
     hour = ("report", "completeness", home, "--end=2025-03-08T00:05")
     run("update", home, symbols)
     assert "|AAA|4|2|false|" in run(*hour)
@@ -49,6 +59,9 @@ def test_from_messages_to_panels_and_snapshots(spark, tmp_path, awkward_dir, cap
     assert "|job_stopped|2025-03-0800:09:00|firing|" in run("alerts", home, data, "--once")
 
     run("compact", home, "--day=2025-03-08")
+    assert "|AAA|2025-03-08|3|" in run("history", home, "--day=2025-03-08")
+    assert "|candles_log|close|3|0|3|" in run("maintain", home)
+    assert "|4|" in run("sql", home, "SELECT count(*) FROM site_gold.technical_analysis")
     snapshots = run("export", home, "--day=2025-03-08").split()
     assert len(snapshots) == 4 and all(Path(path).is_dir() for path in snapshots)
     run("query", "message_parse", data, f"--output={tmp_path}/trades")
@@ -56,3 +69,18 @@ def test_from_messages_to_panels_and_snapshots(spark, tmp_path, awkward_dir, cap
 
     listed.write_text(listed.read_text().replace("AAA", "BBB"))
     assert "|gold|technical_analysis|4|" in run("refresh", home, symbols, status=cli.CHECKS_FAILED)
+    run("refresh", home, symbols, "--select", "daily_candles")
+    run("test", home, "--select", "market_breadth", "staged_candles")
+    assert "|symbol|relationships|4|false|" in run("test", home, status=cli.CHECKS_FAILED)
+
+
+def test_a_failed_suite_gives_a_failing_exit_status(spark, sample_dir):
+    arguments = ["query", "warehouse_quality_suite", f"--data={sample_dir}"]
+    assert cli.main(arguments, spark) == cli.CHECKS_FAILED
+
+
+def test_a_stream_takes_the_given_interval(spark, tmp_path, sample_dir, monkeypatch):
+    paces = []
+    monkeypatch.setattr(LiveIngest, "start_archive", lambda _, **pace: paces.append(pace) or Job())
+    cli.main(["archive", f"--home={tmp_path}", f"--data={sample_dir}", "--interval=90"], spark)
+    assert paces == [{"interval": timedelta(seconds=90)}]

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork import schemas
 from wickwork.deployment import Deployment
-from wickwork.functions.clock import DAY, HOUR
+from wickwork.functions.clock import DAY, HOUR, SECOND
 from wickwork.history.backfill import backfill
-from wickwork.history.compaction import compact
+from wickwork.history.trading import daily_trading
 from wickwork.plans import catalog
-from wickwork.reports import panels
+from wickwork.reports.dashboard import Dashboard
 from wickwork.session import build_session
 from wickwork.sources.csv_files import read_csv
 from wickwork.sources.dataset import read_table, stream_table
@@ -31,24 +31,30 @@ from wickwork.streaming.live import LiveIngest
 from wickwork.streaming.signals import LiveSignals
 from wickwork.warehouse.export import export_layer
 from wickwork.warehouse.incremental import IncrementalUpdate
+from wickwork.warehouse.maintenance import maintain
+from wickwork.warehouse.models import MODELS
+from wickwork.warehouse.quality import QualityReport
 from wickwork.warehouse.refresh import full_refresh
+from wickwork.warehouse.selection import check_selected, run_selected
 
 Options = argparse.Namespace
 
 SUCCESS = 0
 CHECKS_FAILED = 3
 
-# Each panel with the table that it reads and the options that it takes.
+# Each panel with the options that it takes.
 PANELS = {
-    "market_sentiment": (panels.market_sentiment, "market_breadth", ()),
-    "market_series": (panels.market_series, "market_breadth", ("start", "end")),
-    "data_lag": (panels.data_lag, "technical_analysis", ("end", "symbol")),
-    "completeness": (panels.completeness, "technical_analysis", ("end", "symbol")),
-    "price_action": (panels.price_action, "technical_analysis", ("start", "end", "symbol")),
-    "top_movers": (panels.top_movers, "periodic_performance", ()),
-    "live_signals": (panels.live_signals, "technical_analysis", ("symbol",)),
-    "symbol_directory": (panels.symbol_directory, "dim_symbols", ("symbol",)),
+    "market_sentiment": (Dashboard.market_sentiment, ()),
+    "market_series": (Dashboard.market_series, ("start", "end")),
+    "data_lag": (Dashboard.data_lag, ("end", "symbol")),
+    "completeness": (Dashboard.completeness, ("end", "symbol")),
+    "price_action": (Dashboard.price_action, ("start", "end", "symbol")),
+    "top_movers": (Dashboard.top_movers, ()),
+    "live_signals": (Dashboard.live_signals, ("symbol",)),
+    "symbol_directory": (Dashboard.symbol_directory, ("symbol",)),
 }
+# The columns in which a query's result counts failed quality checks.
+FAILURE_COUNTS = ("failures", "failed_checks")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -62,9 +68,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return options.run(spark or build_session(), options) or SUCCESS
 
 
-def _query(spark: SparkSession, options: Options) -> None:
+def _query(spark: SparkSession, options: Options) -> int:
     """Run one of the listed queries over a data folder."""
-    _deliver(catalog.queries()[options.name](spark, options.data), options)
+    rows = catalog.queries()[options.name](spark, options.data)
+    _deliver(rows, options)
+    counts = [name for name in FAILURE_COUNTS if name in rows.columns]
+    passed = all(rows.where(rows[name] > 0).isEmpty() for name in counts)
+    return SUCCESS if passed else CHECKS_FAILED
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run a statement over the warehouse's tables, which are named like gold.market_breadth."""
+    _deployment(spark, options).warehouse.publish()
+    _deliver(spark.sql(options.statement), options)
 
 
 def _setup(spark: SparkSession, options: Options) -> None:
@@ -77,12 +93,24 @@ def _setup(spark: SparkSession, options: Options) -> None:
 
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Publish the arriving exchange messages, and feed the candle log and the archive."""
-    site = _deployment(spark, options)
-    schema = newest_schema(read_table(spark, options.data, "schema_versions"))
-    subscription = Subscription(options.start_at, options.max_records)
-    job = LiveIngest(schema, site.topic, site.log, site.archive, site.work("ingest"), subscription)
+    job, messages = _live(spark, options), stream_table(spark, options.data, "trade_messages")
+    _keep_running(job.catch_up(messages) if options.once else job.start(messages, **_pace(options)))
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Only publish the arriving exchange messages to the topic."""
     messages = stream_table(spark, options.data, "trade_messages")
-    _keep_running(job.catch_up(messages) if options.once else job.start(messages))
+    _keep_running(_live(spark, options).start_producer(messages, **_pace(options)))
+
+
+def _candles(spark: SparkSession, options: Options) -> None:
+    """Only feed the candle log from the topic."""
+    _keep_running(_live(spark, options).start_candles(**_pace(options)))
+
+
+def _archive(spark: SparkSession, options: Options) -> None:
+    """Only feed the trade archive from the topic."""
+    _keep_running(_live(spark, options).start_archive(**_pace(options)))
 
 
 def _watch(spark: SparkSession, options: Options) -> None:
@@ -91,7 +119,7 @@ def _watch(spark: SparkSession, options: Options) -> None:
     work = site.work("console")
     frames = site.topic.read_stream(Subscription(options.start_at, options.max_records), work)
     stream = TradeStream(frames, newest_schema(read_table(spark, options.data, "schema_versions")))
-    _keep_running(start_console_candles(stream, work, **_pace(options)))
+    _keep_running(start_console_candles(stream, work, rows_shown=options.rows, **_pace(options)))
 
 
 def _signals(spark: SparkSession, options: Options) -> None:
@@ -113,20 +141,36 @@ def _alerts(spark: SparkSession, options: Options) -> None:
 
 
 def _refresh(spark: SparkSession, options: Options) -> int:
-    """Rebuild and check all models."""
-    site = _deployment(spark, options)
-    listings = read_csv(spark, options.symbols, schemas.SYMBOL_LISTINGS, header=True)
-    summary, report = full_refresh(site.warehouse, site.log.read(), listings)
+    """Rebuild and check all models, or the selected ones from their stored parents."""
+    warehouse, listings = _deployment(spark, options).warehouse.publish(), _listings(spark, options)
+    if options.select:
+        warehouse.load_listings(listings)
+        run_selected(warehouse, options.select)
+        return _status(check_selected(warehouse, options.select))
+    summary, report = full_refresh(warehouse, warehouse.log.read(), listings)
     summary.show(truncate=False)
-    return SUCCESS if report.passed else CHECKS_FAILED
+    return _status(report)
 
 
 def _update(spark: SparkSession, options: Options) -> int:
-    """Merge the new rows of the candle log into all models, and check the days that changed."""
-    site = _deployment(spark, options)
-    listings = read_csv(spark, options.symbols, schemas.SYMBOL_LISTINGS, header=True)
-    update = IncrementalUpdate(site.warehouse.store_symbols(listings))
-    return SUCCESS if update.check(update.run()).passed else CHECKS_FAILED
+    """Merge the new rows of the candle log into all or the selected models, and check them."""
+    warehouse = _deployment(spark, options).warehouse.publish()
+    warehouse.store_symbols(_listings(spark, options))
+    update = IncrementalUpdate(warehouse, set(options.select or MODELS) - {"staged_candles"})
+    update.run()
+    return _status(update.check())
+
+
+def _test(spark: SparkSession, options: Options) -> int:
+    """Check all or the selected models as they are stored."""
+    report = check_selected(_deployment(spark, options).warehouse, options.select or MODELS)
+    _deliver(report.results, options)
+    return _status(report)
+
+
+def _maintain(spark: SparkSession, options: Options) -> None:
+    """Merge the small files of the log and the signal mart through a day, and store statistics."""
+    _deliver(maintain(_deployment(spark, options).warehouse, options.day), options)
 
 
 def _export(spark: SparkSession, options: Options) -> None:
@@ -139,21 +183,26 @@ def _export(spark: SparkSession, options: Options) -> None:
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Add to the candle log the minutes of a day that only the archive has."""
     site = _deployment(spark, options)
-    backfill(site.log, site.archive.read(options.since or options.day, options.day))
+    backfill(site.log, site.history.read(options.since or options.day, options.day))
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite a day of the live archive into the compacted one."""
-    site = _deployment(spark, options)
-    compact(site.archive, site.compacted_archive, options.since or options.day, options.day)
+    _deployment(spark, options).history.compact(options.since or options.day, options.day)
+
+
+def _history(spark: SparkSession, options: Options) -> None:
+    """Summarise the archived trades of some days per symbol."""
+    trades = _deployment(spark, options).history.read(options.since or options.day, options.day)
+    _deliver(daily_trading(trades), options)
 
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Show a dashboard panel from the stored gold tables."""
-    panel, table, names = PANELS[options.panel]
+    panel, names = PANELS[options.panel]
     chosen = vars(options) | {"start": options.start or options.end - HOUR}
-    rows = _deployment(spark, options).warehouse.table(table).read()
-    _deliver(panel(rows, *[chosen[name] for name in names]), options)
+    dashboard = Dashboard(_deployment(spark, options).warehouse)
+    _deliver(panel(dashboard, *[chosen[name] for name in names]), options)
 
 
 def _deployment(spark: SparkSession, options: Options) -> Deployment:
@@ -161,8 +210,31 @@ def _deployment(spark: SparkSession, options: Options) -> Deployment:
     return Deployment(Location(spark, options.home), **settings)
 
 
+def _live(spark: SparkSession, options: Options) -> LiveIngest:
+    site = _deployment(spark, options)
+    return LiveIngest(
+        newest_schema(read_table(spark, options.data, "schema_versions")),
+        site.topic,
+        site.log,
+        site.archive,
+        site.work("ingest"),
+        Subscription(options.start_at, options.max_records),
+        site.partition_drift_seconds * SECOND,
+    ).set_up()
+
+
+def _listings(spark: SparkSession, options: Options) -> DataFrame:
+    return read_csv(spark, options.symbols, schemas.SYMBOL_LISTINGS, header=True)
+
+
+def _status(report: QualityReport) -> int:
+    return SUCCESS if report.passed else CHECKS_FAILED
+
+
 def _pace(options: Options) -> dict[str, Interval]:
-    return {"interval": UNTIL_CAUGHT_UP} if options.once else {}
+    if options.once:
+        return {"interval": UNTIL_CAUGHT_UP}
+    return {} if options.interval is None else {"interval": options.interval * SECOND}
 
 
 def _keep_running(job: Job) -> None:
@@ -181,19 +253,25 @@ def _deliver(rows: DataFrame, options: Options) -> None:
         rows.write.parquet(options.output)
     else:
         rows.show(options.rows, truncate=False)
+    for field in rows.schema:
+        if figures := {key: n for key, n in field.metadata.items() if isinstance(n, float)}:
+            print(f"{field.name}: {figures}")
 
 
 def _parser() -> argparse.ArgumentParser:
     now = datetime.now(UTC).replace(tzinfo=None)
-    home, data, result, stream, topic, symbols, day, since = (
-        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    home, data, result, stream, topic, symbols, select, day, since = (
+        argparse.ArgumentParser(add_help=False) for _ in range(9)
     )
     home.add_argument("--home", required=True, help="the folder of the lasting stores")
     home.add_argument("--settings", type=Path, help="a TOML file on broker, database and leader")
     data.add_argument("--data", required=True, help="the folder of the input tables")
     result.add_argument("--output", help="a new Parquet folder for the result")
     result.add_argument("--rows", type=int, default=60, help="the rows to show without --output")
-    stream.add_argument("--once", action="store_true", help="end after what has arrived so far")
+    pace = stream.add_mutually_exclusive_group()
+    pace.add_argument("--once", action="store_true", help="end after what has arrived so far")
+    pace.add_argument("--interval", type=float, metavar="SECONDS", help="the time between batches")
+    select.add_argument("--select", nargs="+", choices=MODELS, metavar="MODEL", help="only these")
     topic.add_argument("--start-at", choices=["earliest", "latest"], default="earliest")
     topic.add_argument("--max-records", type=int, help="the most records that a batch takes")
     symbols.add_argument("--symbols", required=True, help="the symbol list, as CSV with a header")
@@ -213,14 +291,22 @@ def _parser() -> argparse.ArgumentParser:
     add(_query, data, result).add_argument("name", choices=catalog.queries(), metavar="name")
     add(_setup, home)
     add(_ingest, home, data, stream, topic)
-    add(_watch, home, data, stream, topic)
+    add(_publish, home, data, stream, topic)
+    add(_candles, home, data, stream, topic)
+    add(_archive, home, data, stream, topic)
+    watch = add(_watch, home, data, stream, topic)
+    watch.add_argument("--rows", type=int, help="the most candles to print per batch; all")
     add(_signals, home, stream, result)
     add(_alerts, home, data, stream, result)
-    add(_refresh, home, symbols)
-    add(_update, home, symbols)
+    add(_refresh, home, symbols, select)
+    add(_update, home, symbols, select)
+    add(_test, home, select, result)
+    add(_maintain, home, day, result)
+    add(_sql, home, result).add_argument("statement")
     add(_export, home, day)
     add(_backfill, home, day, since)
     add(_compact, home, day, since)
+    add(_history, home, day, since, result)
     report = add(_report, home, result)
     report.add_argument("panel", choices=PANELS)
     report.add_argument("--symbol")

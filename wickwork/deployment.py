@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from wickwork.history.tiers import TieredArchive
 from wickwork.sources.archive import TradeArchive
 from wickwork.sources.candle_log import CandleStore, DatabaseLog
 from wickwork.sources.files import Location
@@ -18,6 +19,9 @@ class Deployment:
     home: Location
     leader: str = MARKET_LEADER
     topic_name: str = "trades"
+    segment_records: int = 5_000
+    partition_drift_seconds: float = 60
+    catalog_prefix: str = ""
     kafka_servers: str | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     jdbc_url: str | None = field(default=None, repr=False)
@@ -29,13 +33,15 @@ class Deployment:
         if self.kafka_servers:
             spark = self.home.spark
             return KafkaTopic(spark, self.kafka_servers, self.topic_name, self.kafka_options)
-        return FolderTopic(self.home / "topics" / self.topic_name, self.topic_name)
+        folder = self.home / "topics" / self.topic_name
+        return FolderTopic(folder, self.topic_name, segment_records=self.segment_records)
 
     @property
     def warehouse(self) -> Warehouse:
         spark, options = self.home.spark, self.jdbc_options
         log = DatabaseLog(spark, self.jdbc_url, self.jdbc_table, options=options)
-        return Warehouse(self.home / "warehouse", self.leader, log if self.jdbc_url else None)
+        outside_log = log if self.jdbc_url else None
+        return Warehouse(self.home / "warehouse", self.leader, outside_log, self.catalog_prefix)
 
     @property
     def log(self) -> CandleStore:
@@ -46,8 +52,8 @@ class Deployment:
         return TradeArchive(self.home / "archive" / "live")
 
     @property
-    def compacted_archive(self) -> TradeArchive:
-        return TradeArchive(self.home / "archive" / "compacted")
+    def history(self) -> TieredArchive:
+        return TieredArchive(self.archive, TradeArchive(self.home / "archive" / "compacted"))
 
     @property
     def lake(self) -> Location:
