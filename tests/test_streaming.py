@@ -134,7 +134,8 @@ def test_partitions_that_are_read_far_apart_give_the_same_candles(folder):
         inbox, log = Inbox(folder / name, schemas.TRADE_FRAMES), CandleLog(folder / name / "log")
         stream = consumers.TradeStream(inbox.put(*batches).stream, wire.TRADE_SCHEMA)
         consumers.start_candle_log(stream, log, folder / name, UNTIL_CAUGHT_UP).wait()
-        return rows.values(newest_versions(log.read()), "window_start", "open", "close", "num_trades")
+        newest = newest_versions(log.read())
+        return rows.values(newest, "window_start", "open", "close", "num_trades")
 
     apart = candles("apart", ahead[:3], ahead[3:], behind[:1], behind[2:], behind[1:2])
     assert apart == candles("together", ahead + behind)
@@ -298,9 +299,10 @@ def test_a_signal_batch_writes_no_more_however_many_days_are_stored(spark, folde
     signals, log, written = LiveSignals(folder), [], []
     for batch_id in range(10):
         batch = [candle(symbol, 3 * batch_id * DAY_MINUTES + 600, batch_id) for symbol in "AB"]
-        log += batch + ([candle("SILENT", 5, 1)] if batch_id == 0 else [])
+        batch += [] if batch_id else [candle("SILENT", 5, 1)]
+        log += batch
         before = set(Path(folder.path).rglob("*.parquet"))
-        signals.advance(rows.frame(spark, schemas.CANDLES_LOG, batch if batch_id else log), batch_id)
+        signals.advance(rows.frame(spark, schemas.CANDLES_LOG, batch), batch_id)
         new = set(Path(folder.path).rglob("*.parquet")) - before
         written.append(sum(pq.read_metadata(file).num_rows for file in new))
     assert max(written[3:]) <= written[2]

@@ -67,7 +67,7 @@ def declare(**models: Mapping[str, Sequence[Rule]]) -> list[Check]:
 
 
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures``: offending rows, or repeated values for ``unique``."""
+    """Each check with its ``failures``: offending rows, or repeated values for ``unique``."""
     found = count_failures(models, checks, defaultdict(lambda: "NULL"))
     spark = next(iter(models.values())).sparkSession
     return outcomes(spark, {check: found.get((check, None), 0) for check in checks})

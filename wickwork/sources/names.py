@@ -46,7 +46,8 @@ def _is_registered(name: str, location: Location) -> bool:
     current = unquote(details.get("Location", ""))
     if current == unquote(location.uri()):
         return True
-    if details.get("Type") != "EXTERNAL" or not current.startswith(f"{shared_folder(spark).uri()}/"):
+    is_scratch = current.startswith(f"{shared_folder(spark).uri()}/")
+    if details.get("Type") != "EXTERNAL" or not is_scratch:
         raise ValueError(f"the name {name} is taken by another table; choose a catalog prefix")
     spark.sql(f"DROP TABLE {name}")
     return False

@@ -205,7 +205,7 @@ def describe(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def describe_catalog(warehouse: Warehouse) -> DataFrame:
-    """What a SQL reader gets by each published name: its kind, rows, control sum and newest time."""
+    """What a SQL reader gets by each name: its kind, rows, control sum and newest time."""
     spark = warehouse.spark
 
     def described(layer: str, table: str, control: str | None) -> DataFrame:
