@@ -12,8 +12,8 @@ def tokenizer():
 @pytest.fixture(scope="session")
 def odd_rows():
     """Every odd text, then a repeated row, an id used for two texts, and two rows without an id."""
-    rows = list(enumerate(ODD_TEXTS))
-    return [*rows, rows[5], (4, "another text under a used id"), (None, "no id"), (None, "nor here")]
+    rows, unnamed = list(enumerate(ODD_TEXTS)), [(None, "no id"), (None, "nor here")]
+    return [*rows, rows[5], (4, "another text under a used id"), *unnamed]
 
 
 @pytest.fixture(scope="session")

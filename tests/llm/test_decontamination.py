@@ -69,7 +69,8 @@ def test_the_report_equals_brute_force_in_any_number_of_shards(spark, shard_byte
 
 
 def test_the_query_equals_its_statement(spark, sample_dir):
-    tables = {n: read_corpus_table(spark, sample_dir, n).toArrow() for n in ("documents", "benchmark")}
+    names = ("documents", "benchmark")
+    tables = {name: read_corpus_table(spark, sample_dir, name).toArrow() for name in names}
     report = queries.benchmark_contamination(spark, sample_dir)
     assert_same_rows(report, run_sql(statement("benchmark_contamination"), **tables))
     assert not report.where("contaminated").isEmpty()

@@ -65,7 +65,8 @@ def test_sketching_in_parts_changes_nothing(spark, part_bytes):
 def test_the_sketches_of_parts_merge_to_that_of_the_whole(spark):
     sketcher, words = BottomK(k=32), prose(3, 1000).split()
     parts = [(1, " ".join(words[start : start + 104])) for start in range(0, 1000, 100)]
-    rows = sketcher.fingerprints(documents(spark, [*parts, parts[0], (2, " ".join(words)), (3, "")]))
+    parts += [parts[0], (2, " ".join(words)), (3, "")]
+    rows = sketcher.fingerprints(documents(spark, parts))
     merged = dict(sketcher.merge_groups(rows, ["doc_id"]).collect())
     assert merged[1] == merged[2] and len(merged[1]) == 32 and merged[3] == []
 

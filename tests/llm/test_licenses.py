@@ -31,7 +31,7 @@ CASES = [
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
     ("Available under Creative Commons Attribution-ShareAlike 3.0", ["CC-BY-SA-3.0"], "copyleft"),
     ("Licensed under CC BY-ND.", ["CC-BY-ND"], "no_derivatives"),
-    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("Released under GPLv2.", ["GPL-2.0-only"], "copyleft"),
     ("Distributed under the GPL.", ["GPL"], "copyleft"),
     ("// SPDX-License-Identifier: AGPL-3.0-or-later", ["AGPL-3.0-or-later"], "copyleft"),
@@ -81,7 +81,8 @@ def test_own_rules_can_be_given(spark):
 
 
 def test_every_rule_uses_known_sentences():
-    assert all(set(rule.sentences) <= set(SENTENCES) and rule.category in CATEGORIES for rule in RULES)
+    for rule in RULES:
+        assert set(rule.sentences) <= set(SENTENCES) and rule.category in CATEGORIES
 
 
 def test_the_query_finds_exactly_the_licence_lines_of_the_sample(spark, sample_dir):

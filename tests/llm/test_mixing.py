@@ -67,9 +67,10 @@ def test_quotas_equal_repeated_redistribution(spark, rows, budget):
 def test_a_shortage_goes_to_siblings_before_it_goes_to_cousins(spark):
     sizes = [("en", "small", 10), ("en", "large", 100), ("de", "other", 1000)]
     leaves = table(spark, [(n, "web", *leaf) for n, leaf in enumerate(sizes)], SCHEMA)
+    evenly = [Level("lang"), Level("source")]
 
     def quotas(budget):
-        recipe = Recipe([Level("lang"), Level("source")], budget, max_epochs=1, tokens_column="tokens")
+        recipe = replace(RECIPE, levels=evenly, tokens=budget, max_epochs=1)
         return {leaf.path[1]: leaf.quota for leaf in allocate(leaves, recipe).collect()}
 
     assert quotas(200) == {"small": 10, "large": 90, "other": 100}

@@ -29,8 +29,9 @@ def plain_components(rows):
         if (one ^ other).bit_count() <= 2:
             joined = group[one] | group[other]
             group.update(dict.fromkeys(joined, joined))
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
     return [
-        (doc_id, own, min((i for i, v in prints if v in group[own] and i is not None), default=None))
+        (doc_id, own, min((other for other, value in named if value in group[own]), default=None))
         for doc_id, own in prints
     ]
 
@@ -81,7 +82,8 @@ def test_a_chain_of_small_edits_forms_components_across_distant_texts(spark):
 
 def test_odd_rows(odd_documents, odd_rows, no_documents):
     found = bag(simhash.components(odd_documents), "doc_id", "fingerprint", "component_id")
-    assert found == Counter((i, signed(value), least) for i, value, least in plain_components(odd_rows))
+    expected = plain_components(odd_rows)
+    assert found == Counter((doc_id, signed(value), least) for doc_id, value, least in expected)
     assert simhash.components(no_documents).isEmpty()
     assert simhash.drop_near_duplicates(no_documents).isEmpty()
 

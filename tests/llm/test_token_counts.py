@@ -26,8 +26,8 @@ def whole_text_counter(name):
 def treacherous_text(seed):
     """Runs, special strings and multi-byte characters, on which a cut changes the tokens."""
     chance = random.Random(seed)
-    pieces = [" ", "\n", "a", "ab", "=", "0", "'s", "𝔘", "中", "é", "▁", "<s>", "<|endoftext|>"]
-    pieces += ["the ", " international", "ing", "\t", "\x00", ". "]
+    pieces = [" ", "\n", "a", "ab", "=", "0", "'s", "𝔘", "中", "é", "▁", "<s>"]
+    pieces += ["<|endoftext|>", "e\u0301", "the ", " international", "ing", "\t", "\x00", ". "]
     return "".join(chance.choice(pieces) * chance.choice([1, 1, 1, 2, 3, 150]) for _ in range(120))
 
 
@@ -54,7 +54,8 @@ def test_the_query_flags_documents_over_the_limit(spark, sample_dir):
     count = whole_text_counter("piece_bpe_32k.model")
     rows = read_corpus_table(spark, sample_dir, "documents").collect()
     expected = Counter((row.doc_id, n := count(row.text), n > 4096) for row in rows)
-    assert bag(queries.token_counts(spark, sample_dir), "doc_id", "n_tokens", "over_limit") == expected
+    found = queries.token_counts(spark, sample_dir)
+    assert bag(found, "doc_id", "n_tokens", "over_limit") == expected
 
 
 def test_other_tokenizer_files_are_refused():

@@ -67,7 +67,8 @@ def test_spans_of_several_words_are_learnt_from_token_labels(spark):
         tags = [False] * 4 + [len(inserted) == 2] * len(inserted) + [False] * 4
         sequences.append((words[:4] + inserted + words[4:], tags))
     sequences += [(None, None), ([], []), ([None, "a b"], [None, False]), (["uneven"], [])]
-    tagger = toxicity.fit_tagger(table(spark, sequences, "tokens array<string>, tags array<boolean>"))
+    labelled = table(spark, sequences, "tokens array<string>, tags array<boolean>")
+    tagger = toxicity.fit_tagger(labelled)
     texts = ["w1 Soggy turnip w2", "w1 soggy w3 turnip w2"]
     found = toxicity.ToxicityModel(tagger).score(documents(spark, enumerate(texts)))
     assert [row.spans for row in sorted(found.collect())] == [[(3, 15)], []]
@@ -111,6 +112,7 @@ def test_without_toxic_labels_nothing_is_toxic(spark, odd_documents, labels):
 def test_held_out_accuracy(spark):
     data_dir = str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
-    outcomes = bag(scored.join(read_corpus_table(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    outcomes = bag(scored.join(labels, "doc_id"), "toxic", "predicted")
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) > 50
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])

@@ -52,7 +52,8 @@ def test_odd_pages_come_back_whole(spark, folder, odd_pages, min_revisit_bytes):
 
 def test_the_query_lists_every_page(spark, sample_dir):
     pages = read_corpus_table(spark, sample_dir, "pages").collect()
-    assert bag(queries.warc_round_trip(spark, sample_dir), *COLUMNS) == Counter(expected_records(pages))
+    found = queries.warc_round_trip(spark, sample_dir)
+    assert bag(found, *COLUMNS) == Counter(expected_records(pages))
 
 
 def test_archives_are_plain_gzip_and_can_be_found_by_folder(spark, tmp_path):

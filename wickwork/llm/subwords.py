@@ -1,4 +1,4 @@
-"""Ready-made tokenizers: SentencePiece BPE models (``.model``) and ``tokenizers`` files (``.json``).
+"""Ready-made tokenizers: SentencePiece BPE (``.model``) and ``tokenizers`` files (``.json``).
 
 Texts are encoded as the libraries do by default, but without begin, end or other added tokens,
 truncation or padding.
