@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickwork.llm.crf import PREFIX_LENGTHS
 from wickwork.llm.fingerprints import BottomK
 from wickwork.llm.tables import or_empty, salted_join
-from wickwork.operators.rows import evaluate_once, stack
+from wickwork.operators.rows import evaluate_once, greatest_per_key, stack
 from wickwork.session import materialize
 
 MAX_CUES = 10_000
@@ -21,9 +21,9 @@ _LONGEST_WORD = 64
 def labelled_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """A stored sample ``(toxic, weight, text)`` of at most ``max_examples`` texts per class.
 
-    Ids are chosen by hash, and ``weight`` restores the classes' true proportions. An id with
-    conflicting labels is toxic. Of a family of near copies one is kept, or else all its words
-    would look like evidence.
+    Ids are chosen by hash, and ``weight`` restores the classes' true proportions. An id gives one
+    text, which is toxic if any of its labels says so. Of a family of near copies one is kept, or
+    else all its words would look like evidence.
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     classes = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
@@ -38,11 +38,11 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, max_examples: int
         for toxic in (True, False)
     )
     texts = documents.select("doc_id", or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
-    key = F.xxhash64("doc_id", "text").alias("key")
+    key = F.xxhash64("doc_id").alias("key")
     sample = materialize(texts.select(key, "toxic", "weight", "text"), "toxicity-sample")
     originals = sample.join(_near_copies(sample), "key", "left_anti")
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    unique = originals.repartition(cores, "key").dropDuplicates(["key"])
+    unique = greatest_per_key(originals.repartition(cores, "key"), ["key"], ["text"])
     return materialize(unique.drop("key"), "toxicity-examples")
 
 

@@ -156,12 +156,12 @@ def _page_record(page: dict, crawl: uuid.UUID, date: str) -> bytes:
     )
     if original is None:
         return encode_record(fields, http_header + payload)
-    reference = {
+    revisit = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         REFERS_TO_PAGE_FIELD: original,
     }
-    return encode_record(fields | reference, http_header)
+    return encode_record(fields | revisit, http_header)
 
 
 def _write_file(uri: str, members: Iterator[bytes]) -> int:
