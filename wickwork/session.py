@@ -70,11 +70,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
+    The new folder lasts as long as the application.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

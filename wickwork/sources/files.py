@@ -50,6 +50,11 @@ class Location:
         sizes = {entry.getPath().getName(): entry.getLen() for entry in files}
         return {name: size for name, size in sizes.items() if not name.startswith(_HIDDEN)}
 
+    def remove_at_exit(self) -> None:
+        """Have this folder, which the caller has just made, removed when Spark's process ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def move_into(self, folder: "Location") -> None:
         """Move this file or folder into ``folder``, which must have nothing of that name."""
         file_system, path = self._resolve()
