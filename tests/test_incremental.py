@@ -49,7 +49,7 @@ class Loads:
             assert_same_rows(self.warehouse.table(model).read(), expected)
 
     def files(self):
-        return set(Path(self.warehouse.table(self.models[0]).location.path).glob("*/*.parquet"))
+        return set(Path(self.warehouse.table(self.models[0]).location.path).rglob("*.parquet"))
 
 
 def march(*days):
@@ -75,7 +75,7 @@ def test_only_the_days_that_a_load_affects_are_rewritten(folder):
 
     assert loads.run([candle("A", 600, 10, volume=5.0, updated_at=LATER)]) == march(8)
     assert loads.run([candle("B", 600, 11, updated_at=LATER)]) == march(8, 9, 10)
-    assert {file.parent.name for file in files & loads.files()} == {"trade_date=2025-03-11"}
+    assert {file.parts[-3] for file in files & loads.files()} == {"trade_date=2025-03-11"}
     loads.assert_current()
 
 
@@ -191,7 +191,7 @@ def test_a_check_that_broke_off_is_recorded_once(folder, monkeypatch):
     assert update.check().results.count() == update.quality_history.read().count()
 
 
-def test_a_new_minute_leaves_older_days_alone_and_an_idle_run_writes_nothing(folder):
+def test_a_new_minute_leaves_earlier_hours_alone_and_an_idle_run_writes_nothing(folder):
     def written_by(load):
         def files():
             return {(f, f.stat().st_mtime_ns) for f in Path(folder.path).rglob("*") if f.is_file()}
@@ -201,13 +201,24 @@ def test_a_new_minute_leaves_older_days_alone_and_an_idle_run_writes_nothing(fol
         loads.run(load)
         return [file for file, _ in files() - before]
 
-    loads, noon = Loads(folder, "continuous_candles"), 30 * DAY_MINUTES + 720
-    loads.run([*FOUR_DAYS, candle("A", noon, 3)])
+    loads = Loads(folder, "technical_indicators", "daily_candles", "market_breadth")
+    noon = 30 * DAY_MINUTES + 720
+    loads.run([*FOUR_DAYS, candle("B", noon - 300, 8), candle("A", noon, 3)])
     loads.run([candle("A", noon + 1, 4)])
     assert written_by([]) == []
     written = [file for file in written_by([candle("A", noon + 2, 5)]) if file.suffix == ".parquet"]
-    assert {f.parent.name for f in written if "=" in f.parent.name} == {"trade_date=2025-04-07"}
-    assert sum(pq.read_metadata(f).num_rows for f in written if "ledger" in f.parts) == 6
-    loads.assert_current()
-    loads.run([candle("B", 3 * DAY_MINUTES + 600, None, updated_at=LATER), candle("C", -5, 2)])
+
+    def rows_in(name):
+        return sum(pq.read_metadata(file).num_rows for file in written if name in file.parts)
+
+    assert (rows_in("technical_indicators"), rows_in("ledger")) == (2 * 4, 8)
     loads.assert_current()
+    later_loads = [
+        [candle("A", noon + 130, 6)],
+        [candle("A", noon - 3, 9), candle("C", noon - 100, 1)],
+        [candle("B", 3 * DAY_MINUTES + 600, None, updated_at=LATER), candle("C", -5, 2)],
+        [candle("A", noon + 130, 6, window_end=at(noon), updated_at=LATER)],
+    ]
+    for load in later_loads:
+        loads.run(load)
+        loads.assert_current()

@@ -1,5 +1,6 @@
 """Folders and small marker files, on any file system that Spark can reach."""
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -38,6 +39,12 @@ class Location:
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
+    def count(self, pattern: str) -> int:
+        """How many paths inside match a glob pattern."""
+        literal = Location(self.spark, re.sub(r"([][*?{}\\])", r"\\\1", self.path))
+        file_system, paths = (literal / pattern)._resolve()
+        return len(file_system.globStatus(paths))
+
     def size(self) -> int:
         """The bytes in all files below this path."""
         file_system, path = self._resolve()

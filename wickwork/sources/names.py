@@ -11,19 +11,25 @@ from wickwork.sources.files import Location
 
 
 def publish_table(
-    name: str, location: Location, schema: StructType, partition_by: Sequence[str]
+    name: str, location: Location, schema: StructType, partition_by: Sequence[str], is_new: bool
 ) -> None:
-    """Let ``namespace.table`` show what the folder holds now. The table is external."""
+    """Let ``namespace.table`` show what the folder holds now. The table is external.
+
+    Partitions are only ever added, unless the content ``is_new``. One that the schema lacks is a
+    number.
+    """
     spark = location.spark
     if not _is_registered(name, location):
         _create_namespace(spark, name)
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+        types = dict.fromkeys(partition_by, "int")
+        types |= {field.name: field.dataType.simpleString() for field in schema}
+        columns = ", ".join(f"`{column}` {kind}" for column, kind in types.items())
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         path = location.uri().replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{path}'")
     if partition_by:
-        registered = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if registered != set(location.folders()):
+        registered = len(spark.sql(f"SHOW PARTITIONS {name}").collect())
+        if is_new or registered != location.count("/".join(f"{c}=*" for c in partition_by)):
             spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
 

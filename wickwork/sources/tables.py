@@ -102,9 +102,9 @@ class ParquetTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return reader.parquet(self.location.path).select(schema.names)
 
-    def publish(self) -> Self:
-        if self.catalog_name:
-            publish_table(self.catalog_name, self.location, self.schema(), self.partition_by)
+    def publish(self, *, is_new: bool = False) -> Self:
+        if name := self.catalog_name:
+            publish_table(name, self.location, self.schema(), self.partition_by, is_new)
         return self
 
     def overwrite(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
@@ -112,7 +112,7 @@ class ParquetTable:
         rows = rows if laid_out else self._lay_out(rows)
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._declare(rows.schema)
-        return self.publish()
+        return self.publish(is_new=True)
 
     def append(self, rows: DataFrame, *, laid_out: bool = False) -> Self:
         """``laid_out`` rows are already spread over the tasks as their files should be."""
@@ -168,7 +168,7 @@ class DailyTable(ParquetTable):
     key: Sequence[str] = ()
 
     def create(self, schema: StructType) -> Self:
-        return super().create(_with_midnight_type(schema))
+        return super().create(self._as_read(schema))
 
     def days(self) -> set[Day]:
         """The days that have a partition, from the folder names alone."""
@@ -180,40 +180,29 @@ class DailyTable(ParquetTable):
         days = list(self.days())
         return dict(zip(days, side_by_side(self.spark, Location.size, map(self.folder_of, days))))
 
-    def folder_of(self, day: Day) -> Location:
-        return self.location / _folder(day)
+    def partitions(self, day: Day) -> list[tuple]:
+        """The values of ``partition_by`` for each folder that holds files of a stored day."""
+        return [(day,)]
 
-    def read_days(self, days: Collection[Day]) -> DataFrame:
-        return self.read_folders([_folder(day) for day in self.days() & set(days)])
+    def folder_of(self, *values: object) -> Location:
+        return self.location / self._folder(*values)
 
-    def merged(
-        self, rows: DataFrame, days: Collection[Day], prefer: Sequence[Column] = ()
-    ) -> DataFrame:
-        """The content of ``days`` once ``rows``, which all lie on them, replace rows of their key.
+    def in_folders(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
+        """``rows`` of some stored ``days`` with all the columns that choose their folder."""
+        return rows
 
-        With ``prefer``, the row that comes first in that order stays, whether stored or new. The
-        one shuffle that brings a key's rows together also lays the result out for writing: a day
-        is cut into just enough slices to keep all tasks busy.
-        """
-        both = stack([rows.withColumn("_is_new", F.lit(True)), self.read_days(days)])
-        order = list(dict.fromkeys([*self.sort_by, *self.key]))
-        slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(self.spark) / len(days))
-        by_key = Window.partitionBy("trade_date", *order, "_slice")
-        has_better = F.lag(F.lit(True)).over(by_key.orderBy(*prefer, F.desc_nulls_last("_is_new")))
-        return (
-            _with_plain_date(both)
-            .withColumn("_slice", F.expr(f"pmod(xxhash64({order[0]}), {slices})"))
-            .repartition("trade_date", "_slice")
-            .withColumn("_has_better", has_better)
-            .where("_has_better IS NULL")
-            .select(rows.columns)
-        )
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        return self.read_folders([self._folder(day) for day in self.days() & set(days)])
 
     def merge(self, rows: DataFrame, days: Collection[Day], prefer: Sequence[Column] = ()) -> Self:
-        """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is."""
+        """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is.
+
+        With ``prefer``, the row that comes first in that order stays, whether stored or new.
+        """
         if self.recover().days().isdisjoint(days):
             return self.replace_partitions(rows)
-        return self.rewrite(self.merged(rows, days, prefer))
+        merged = self._merged(rows, self.read_days(days), len(days), prefer)
+        return self.rewrite(self.in_folders(merged, days))
 
     def rewrite(
         self, rows: DataFrame, verify: Callable[[DataFrame], None] = lambda staged: None
@@ -241,11 +230,13 @@ class DailyTable(ParquetTable):
     def rebuild_days(self, rows: DataFrame, days: Collection[Day]) -> Self:
         """Make ``rows`` the whole content of ``days``, whatever state those were left in."""
         stored = self.recover().days() & set(days)
+        rows = _with_plain_date(self.in_folders(rows, stored))
         self.replace_partitions(rows)
-        emptied = stored - distinct_days(rows) if stored else set()
-        for day in emptied:
-            nothing = rows.drop("trade_date").limit(0)
-            nothing.write.mode("overwrite").parquet(self.folder_of(day).path)
+        filled = rows.select(*self.partition_by).distinct().collect() if stored else []
+        emptied = set().union(*map(self.partitions, stored)) - set(map(tuple, filled))
+        for values in emptied:
+            nothing = rows.drop(*self.partition_by).limit(0)
+            nothing.write.mode("overwrite").parquet(self.folder_of(*values).path)
         return self.publish() if emptied else self
 
     @property
@@ -253,22 +244,83 @@ class DailyTable(ParquetTable):
         parent, _, name = self.location.path.rstrip("/").rpartition("/")
         return DailyTable(Location(self.spark, f"{parent or '.'}/_staged/{name}"))
 
+    def _merged(
+        self, rows: DataFrame, stored: DataFrame, day_count: int, prefer: Sequence[Column] = ()
+    ) -> DataFrame:
+        """The one shuffle that brings a key's rows together also lays the result out for writing.
+
+        A day is cut into just enough slices to keep all tasks busy.
+        """
+        both = stack([rows.withColumn("_is_new", F.lit(True)), stored])
+        order = list(dict.fromkeys([*self.sort_by, *self.key]))
+        slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(self.spark) / day_count)
+        by_key = Window.partitionBy("trade_date", *order, "_slice")
+        has_better = F.lag(F.lit(True)).over(by_key.orderBy(*prefer, F.desc_nulls_last("_is_new")))
+        return (
+            _with_plain_date(both)
+            .withColumn("_slice", F.expr(f"pmod(xxhash64({order[0]}), {slices})"))
+            .repartition("trade_date", "_slice")
+            .withColumn("_has_better", has_better)
+            .where("_has_better IS NULL")
+            .select(rows.columns)
+        )
+
+    def _folder(self, *values: object) -> str:
+        texts = (NULL_PARTITION if value is None else value for value in values)
+        return "/".join(f"{name}={text}" for name, text in zip(self.partition_by, texts))
+
+    def _as_read(self, schema: StructType) -> StructType:
+        types = {c.name: c.dataType for c in schema if c.name not in self.partition_by[1:]}
+        return schemas.struct(**types | {"trade_date": schemas.TIMESTAMP})
+
     def _declare(self, schema: StructType) -> None:
-        super()._declare(_with_midnight_type(schema))
+        super()._declare(self._as_read(schema))
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        is_filed = set(self.partition_by) <= set(rows.columns)
+        return super()._lay_out(rows if is_filed else self.in_folders(rows, ()))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         self.recover()
         super()._write(_with_plain_date(rows), mode, **options)
 
 
-def _with_midnight_type(schema: StructType) -> StructType:
-    types = {column.name: column.dataType for column in schema}
-    return schemas.struct(**types | {"trade_date": schemas.TIMESTAMP})
+@dataclass(frozen=True)
+class MinuteTable(DailyTable):
+    """A daily table of ``window_start`` minutes, whose days can be merged from some hour on.
 
+    A day starts as the one partition ``from_hour=0``. Such a merge splits it at that hour, so the
+    hours before are not written again.
+    """
 
-def _with_plain_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("trade_date", F.expr("date(trade_date)"))
+    partition_by: Sequence[str] = ("trade_date", "from_hour")
+
+    def partitions(self, day: Day) -> list[tuple]:
+        return [(day, int(name.partition("=")[2])) for name in self.folder_of(day).folders()]
+
+    def in_folders(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
+        return _with_from_hour(rows, [part for day in days for part in self.partitions(day)])
+
+    def merge_from(self, rows: DataFrame, day: date, hour: int) -> Self:
+        """Like :meth:`merge`, for ``rows`` that all lie on ``day`` and not before ``hour``."""
+        parts = self.recover().partitions(day)
+        first = max((part for part in parts if part <= (day, hour)), default=(day, 0))
+        stored = self.read_folders([self._folder(*part) for part in parts if part >= first])
+        if first < (day, hour) and not stored.where(F.hour("window_start") < hour).isEmpty():
+            parts.append((day, hour))
+        return self.rewrite(_with_from_hour(self._merged(rows, stored, 1), parts))
 
 
-def _folder(day: Day) -> str:
-    return f"trade_date={day or NULL_PARTITION}"
+def _with_from_hour(rows: DataFrame, partitions: Collection[tuple]) -> DataFrame:
+    """Add the latest hour, not after a row's own, at which one of its day's partitions starts."""
+
+    def if_reached(hour: int) -> Column:
+        split_days = [day for day, start in partitions if start == hour]
+        return F.when(on_days(split_days) & (F.hour("window_start") >= hour), hour)
+
+    hours = sorted({start for _, start in partitions} - {0}, reverse=True)
+    return rows.withColumn("from_hour", F.coalesce(*map(if_reached, hours), F.lit(0)))
+
+
+def _with_plain_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("trade_date", F.expr("date(trade_date)"))

@@ -89,7 +89,9 @@ class LiveSignals:
 
 def _changed_symbols(ledger: Ledger, versions: DataFrame) -> DataFrame:
     """The symbols with new versions, or with candles that a new end may take in or leave out."""
-    near_the_end = ledger.summaries.where(F.col("last_real_minute") > moment(ledger.common_end))
+    ends = {ledger.end, ledger.earlier_end}
+    settled = moment(min(ends) if len(ends) > 1 else date.max)
+    near_the_end = ledger.summaries.where(F.col("last_real_minute") > settled)
     return versions.select("symbol").union(near_the_end.select("symbol")).distinct()
 
 

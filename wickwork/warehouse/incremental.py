@@ -1,7 +1,8 @@
 """The scheduled update: merge what is new in the raw log into the stored models.
 
 After every run each table equals a full refresh over all rows that have arrived, however old the
-minutes that they touch. Only the changed symbol-days are merged and only their days rewritten.
+minutes that they touch. Only the changed symbol-days are merged and only their days rewritten;
+if that is just the current day, only its hours from the first that changed.
 The log is append-only, so the days with new rows are those that have grown.
 """
 
@@ -20,7 +21,7 @@ from wickwork.operators.checks import Check, count_failures, outcomes
 from wickwork.session import side_by_side
 from wickwork.sources.batch_state import BatchOutput
 from wickwork.sources.files import Location
-from wickwork.sources.tables import Day, ParquetTable, on_days
+from wickwork.sources.tables import Day, MinuteTable, ParquetTable, on_days
 from wickwork.warehouse import bronze, gold, silver
 from wickwork.warehouse.ledger import Ledger, advanced_ledger, fingerprint_of
 from wickwork.warehouse.models import MODELS, STORED_MODELS, Blueprint, Warehouse, stages_of
@@ -44,6 +45,7 @@ class Progress:
     finished_runs: int = 0
     day_sizes: dict[str, int] = field(default_factory=dict)
     symbols_fingerprint: str | None = None
+    hour_fingerprints: list[int] | None = None
     unfinished_days: list[str] = field(default_factory=list)
     finished_checks: int = 0
     unchecked_days: dict[str, list[str]] = field(default_factory=dict)
@@ -62,12 +64,14 @@ class Change:
     """The ``days`` to write, and the compared ``openings``.
 
     A merge can neither remove rows nor trust days whose last rewrite broke off. Unless
-    ``can_merge``, the days are therefore rebuilt for all symbols.
+    ``can_merge``, the days are therefore rebuilt for all symbols. If the change is confined to
+    one day's hours from some hour on, that is ``first_hour``.
     """
 
     days: set[date]
     openings: DataFrame
     can_merge: bool
+    first_hour: int | None
 
 
 class IncrementalUpdate:
@@ -113,10 +117,11 @@ class IncrementalUpdate:
 
         ledger_folder, days = self.work / "ledger", grown | unfinished
         with advanced_ledger(ledger_folder, log, run_no, days, symbols, relisted) as ledger:
-            change = self._assess(progress, ledger.openings)
+            hours = ledger.hour_fingerprints()
+            change = self._assess(progress, ledger, None if relisted else hours)
             replace(progress, unfinished_days=sorted(map(str, change.days))).save(self._marker)
             if change.days or not has_tables:
-                update = partial(self._update, change, self._runs(change, ledger), symbols)
+                update = partial(self._update, change, *self._runs(change, ledger), symbols)
                 for stage in self.stages:
                     written.update(zip(stage, side_by_side(self.warehouse.spark, update, stage)))
         unchecked = {
@@ -128,6 +133,7 @@ class IncrementalUpdate:
             finished_runs=run_no + 1,
             day_sizes={str(day): size for day, size in sizes.items()},
             symbols_fingerprint=listed,
+            hour_fingerprints=hours,
             unfinished_days=[],
             unchecked_days=unchecked,
         ).save(self._marker)
@@ -185,44 +191,63 @@ class IncrementalUpdate:
         models = {"staged_candles": staged, **tables, "dim_symbols": self.warehouse.symbols()}
         return {name: rows for name, rows in models.items() if rows is not None}
 
-    def _assess(self, progress: Progress, openings: DataFrame) -> Change:
-        by_day = openings.where("is_changed").groupBy(F.expr("date(trade_date)"))
+    def _assess(self, progress: Progress, ledger: Ledger, hours: list[int] | None) -> Change:
+        by_day = ledger.openings.where("is_changed").groupBy(F.expr("date(trade_date)"))
         loses_rows = dict(by_day.agg(F.expr("bool_or(loses_rows)")).collect())
 
         doubtful = _days(progress.unfinished_days)
         if not progress.finished_runs:
             doubtful.update(*(table.days() for table in self.tables.values()))
         can_merge = progress.finished_runs > 0 and not doubtful and not any(loses_rows.values())
-        return Change(doubtful | loses_rows.keys(), openings, can_merge)
-
-    def _runs(self, change: Change, ledger: Ledger) -> DataFrame:
-        """The series that the models are updated from, stored if several of them read it."""
+        days, first_hour = doubtful | loses_rows.keys(), None
+        ends = (ledger.end, ledger.earlier_end)
+        is_current = all(days == {end.date()} for end in ends)
+        if can_merge and is_current and hours and (earlier := progress.hour_fingerprints):
+            differing = [hour for hour, known in enumerate(earlier) if hours[hour] != known]
+            first_hour = min([*differing, min(ends).hour])
+        return Change(days, ledger.openings, can_merge, first_hour)
+
+    def _runs(self, change: Change, ledger: Ledger) -> tuple[DataFrame, DataFrame]:
+        """The series of the changed days and of their changed hours. What is shared is stored."""
         openings = change.openings
         if change.can_merge and not self._needs_whole_days:
             openings = openings.where("is_changed")
-        runs = silver.minute_runs(ledger.grid(openings, change.days))
-        is_shared = len(self.tables.keys() - {"periodic_performance"}) > 1
-        return ParquetTable(self.work / "runs").overwrite(runs).read() if is_shared else runs
+        whole = silver.minute_runs(ledger.grid(openings, change.days))
+        late = whole.where(F.hour("last_minute") >= (change.first_hour or 0))
+        if len(self.tables.keys() - {"periodic_performance"}) > 1:
+            late = ParquetTable(self.work / "runs").overwrite(late).read()
+        return whole if change.first_hour else late, late
 
     def _update(
-        self, change: Change, runs: DataFrame, symbols: DataFrame | None, name: str
+        self,
+        change: Change,
+        whole: DataFrame,
+        late: DataFrame,
+        symbols: DataFrame | None,
+        name: str,
     ) -> set[date]:
         """Bring one table up to date, and return the days that were written."""
-        days = change.days
+        table, days = self.tables[name], change.days
         if name == "periodic_performance":
             daily, reach = self.tables["daily_candles"], range(gold.PERFORMANCE_MEMORY_DAYS + 1)
             days = days | (shifted_days(days, reach) & daily.days())
             history = daily.read_days(shifted_days(days, (-distance for distance in reach)))
             rows = gold.periodic_performance(history, symbols).where(on_days(days))
         else:
+            runs = whole if name == "daily_candles" else late
             if change.can_merge and self._needs_whole_days and name != "market_breadth":
                 changed = change.openings.where("is_changed")
                 runs = runs.join(changed, ["symbol", "trade_date"], "semi")
             rows = Blueprint(runs, symbols, self.warehouse.leader).build(name)
-        if change.can_merge:
-            self.tables[name].merge(rows, days)
+        if change.first_hour and "window_start" in rows.columns:
+            rows = rows.where(F.hour("window_start") >= change.first_hour)
+
+        if change.first_hour and isinstance(table, MinuteTable):
+            table.merge_from(rows, min(days), change.first_hour)
+        elif change.can_merge:
+            table.merge(rows, days)
         else:
-            self.tables[name].rebuild_days(rows, days)
+            table.rebuild_days(rows, days)
         return days
 
 

@@ -18,7 +18,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import DAY, interval, moment, shifted_days
+from wickwork.functions.clock import DAY, HOUR, interval, moment, shifted_days
 from wickwork.operators.gapfill import MinuteGrid, day_openings, day_summaries, series_end
 from wickwork.operators.rows import stack
 from wickwork.session import cached
@@ -48,13 +48,14 @@ class Ledger:
     """The summaries and compared openings after a run, and the candles that it has at hand.
 
     Both begin on ``first_day``, before which each symbol has one summary for all its days.
-    Up to ``common_end``, a minute belongs to the series exactly if it did before the run.
+    ``end`` is the last minute of all series, and ``earlier_end`` was that before the run.
     """
 
     summaries: DataFrame
     openings: DataFrame
     first_day: date
-    common_end: datetime
+    end: datetime
+    earlier_end: datetime
     entries: DailyState
     run_no: int
     log: CandleStore
@@ -65,6 +66,15 @@ class Ledger:
         summaries, openings = _split(self.entries.before(self.run_no + 1))
         return replace(self, summaries=summaries, openings=openings, first_day=date.min)
 
+    def hour_fingerprints(self) -> list[int] | None:
+        """A fingerprint of each hour's candles on the day of the end, if those are at hand."""
+        if self.end.date() not in self.days_at_hand:
+            return None
+        candles = self.candles_at_hand.where(on_days([self.end.date()], "window_start"))
+        hours = candles.groupBy(F.hour("window_start"))
+        found = dict(hours.agg(F.expr(f"bit_xor({_hash_of(candles.columns)})")).collect())
+        return [found.get(hour, 0) for hour in range(DAY // HOUR)]
+
     def grid(self, openings: DataFrame, days: Collection[date]) -> MinuteGrid:
         """The series of those openings that lie on ``days``. Older candles are not read."""
         candles = self.candles_at_hand
@@ -118,9 +128,8 @@ def advanced_ledger(
         compared = _compared(_openings(summaries, end, symbols), summaries, earlier)
         recent = stack([summaries, compared]).where(F.col("trade_date") >= moment(first_day))
         _, openings = _split(entries.save(run_no, first_day, recent))
-        common_end = datetime.max if end == earlier_end else min(end, earlier_end)
         yield Ledger(
-            summaries, openings, first_day, common_end, entries, run_no, log, days, candles
+            summaries, openings, first_day, end, earlier_end, entries, run_no, log, days, candles
         )
 
 

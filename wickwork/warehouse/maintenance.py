@@ -43,9 +43,13 @@ def consolidate(
 ) -> None:
     """Rewrite the days through ``last_day`` that would fit fewer files than they have."""
     days = [day for day in table.recover().days() if day is None or day <= last_day]
-    files = {day: table.folder_of(day).file_sizes() for day in days}
-    needed = {day: math.ceil(sum(sizes.values()) / file_bytes) for day, sizes in files.items()}
-    needed = {day: count for day, count in needed.items() if count < len(files[day])}
+    files = {day: _files(table, day) for day in days}
+    needed = {}
+    for day, folders in files.items():
+        largest = max((sum(sizes.values()) for sizes in folders), default=0)
+        per_folder = math.ceil(largest / file_bytes)
+        if per_folder * len(folders) < sum(map(len, folders)):
+            needed[day] = per_folder
     if not needed:
         return
     rows = table.read_days(needed)
@@ -53,12 +57,12 @@ def consolidate(
     def verify(staged: DataFrame) -> None:
         if _rows_per_day(staged) != _rows_per_day(rows):
             raise MaintenanceError(f"rows of {table.location.path} would be lost or repeated")
-        if any(table.folder_of(day).file_sizes() != files[day] for day in needed):
+        if any(_files(table, day) != files[day] for day in needed):
             raise MaintenanceError(f"{table.location.path} was written to meanwhile")
 
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    numbered = rows.withColumn("_file_no", F.pmod(place, _of_day(needed)))
-    table.rewrite(numbered.repartition("trade_date", "_file_no").drop("_file_no"), verify)
+    numbered = table.in_folders(rows.withColumn("_file_no", F.pmod(place, _of_day(needed))), needed)
+    table.rewrite(numbered.repartition(*table.partition_by, "_file_no").drop("_file_no"), verify)
 
 
 def column_statistics(rows: DataFrame) -> DataFrame:
@@ -77,6 +81,10 @@ def column_statistics(rows: DataFrame) -> DataFrame:
     return rows.agg(columns.alias("columns")).select(F.inline("columns"))
 
 
+def _files(table: DailyTable, day: Day) -> list[dict[str, int]]:
+    return [table.folder_of(*values).file_sizes() for values in table.partitions(day)]
+
+
 def _rows_per_day(rows: DataFrame) -> dict[Day, int]:
     return dict(rows.groupBy(F.expr("date(trade_date)")).count().collect())
 
