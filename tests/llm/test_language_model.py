@@ -25,13 +25,15 @@ def network():
     """A network with random weights in double precision."""
     initial = Network.initial(SHAPE, 1 / np.arange(1.0, IDS + 1), seed=0)
     noise = np.random.default_rng(1).normal
-    return replace(initial, weights={k: noise(0, 0.5, v.shape) for k, v in initial.weights.items()})
+    weights = {name: noise(0, 0.5, values.shape) for name, values in initial.weights.items()}
+    return replace(initial, weights=weights)
 
 
 def token_scores(network, texts, size=1000):
     lengths = np.array([len(text) for text in texts])
     stream, starts = network.lay_out(np.concatenate(texts), lengths)
-    scores = np.concatenate(list(map(network.log_probabilities, network.slices(stream, repeat(size)))))
+    slices = network.slices(stream, repeat(size))
+    scores = np.concatenate([network.log_probabilities(tokens) for tokens in slices])
     assert np.count_nonzero(scores) == lengths.sum()
     return [scores[start - starts[0] :][:length] for start, length in zip(starts, lengths)]
 
@@ -41,7 +43,8 @@ def plain_score(network, text, place):
     weights, stride = network.weights, SHAPE.stride
     context = ([0] * (stride + 1) + list(text[:place]))[place // stride * stride :]
     keys = weights["embedding"][context]
-    attention = np.exp(keys @ (keys[-1] @ weights["query"]) + weights["distance"][: len(keys)][::-1])
+    by_distance = weights["distance"][: len(keys)][::-1]
+    attention = np.exp(keys @ (keys[-1] @ weights["query"]) + by_distance)
     state = keys[-1] + attention / attention.sum() @ keys @ weights["value"]
     state = state + np.maximum(state @ weights["expand"], 0) @ weights["contract"]
     own = np.searchsorted(network.class_starts, text[place], "right") - 1
@@ -60,7 +63,8 @@ def test_batched_windows_score_each_token_once_from_its_own_past(network, size):
 
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(network):
     continued = [np.array([5, 2, 9, 9, last]) for last in range(1, IDS + 1)]
-    assert sum(math.exp(scores[-1]) for scores in token_scores(network, continued)) == pytest.approx(1)
+    total = sum(math.exp(scores[-1]) for scores in token_scores(network, continued))
+    assert total == pytest.approx(1)
 
 
 def test_gradients_equal_finite_differences(network):
@@ -84,9 +88,11 @@ def test_it_learns_what_only_attention_can_see(spark, tokenizer):
     def text(sound_of):
         return " ".join(f"{a} can often {sound_of[a]}" for a in chance.choices(list(sounds), k=300))
 
-    model = language_model.train(documents(spark, ((n, text(sounds)) for n in range(800))), tokenizer)
+    training = documents(spark, [(number, text(sounds)) for number in range(800)])
+    model = language_model.train(training, tokenizer)
     wrong = dict(zip(sounds, ["talk", "bark", "sing", "cry"]))
-    fluent, odd = sorted(model.score(documents(spark, [(0, text(sounds)), (1, text(wrong))])).collect())
+    unseen = documents(spark, [(0, text(sounds)), (1, text(wrong))])
+    fluent, odd = sorted(model.score(unseen).collect())
     assert fluent.base_score == pytest.approx(odd.base_score, rel=0.01)
     assert fluent.score > 1.2 * 300 * math.log10(1 / 4)
     assert odd.score < 2 * fluent.score
@@ -94,7 +100,8 @@ def test_it_learns_what_only_attention_can_see(spark, tokenizer):
 
 @pytest.mark.parametrize("frequent_words", [0, 3, 100_000])
 def test_odd_rows_get_exact_counts(odd_documents, odd_rows, tokenizer, frequent_words):
-    model = language_model.train(odd_documents.where("doc_id != 3"), tokenizer)
+    training = odd_documents.where("doc_id != 3")
+    model = language_model.train(training, tokenizer, frequent_words=frequent_words)
     tokens = [(doc_id, [*lowered_words(text), None]) for doc_id, text in odd_rows]
     counts = Counter(token for doc_id, own in tokens if doc_id not in (3, None) for token in own)
     total = counts.total() + 0.1 * (len(counts) + 1)
@@ -107,7 +114,7 @@ def test_odd_rows_get_exact_counts(odd_documents, odd_rows, tokenizer, frequent_
         )
         for doc_id, own in tokens
     )
-    rows = model.score(odd_documents, frequent_words).collect()
+    rows = model.score(odd_documents).collect()
     assert Counter((*row[:3], round(row.base_score, 3)) for row in rows) == expected
     assert all(-6 * row.n_subwords * 3 < row.score < 0 for row in rows)
 
@@ -122,7 +129,7 @@ def test_without_training_rows_all_subwords_are_equally_likely(spark, no_documen
 
 def test_the_query_has_the_unigram_scores_of_its_statement(spark, sample_dir):
     texts = read_corpus_table(spark, sample_dir, "documents").toArrow()
-    held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in texts["doc_id"].to_pylist()]
+    held_out = [zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in texts["doc_id"].to_pylist()]
     split = texts.append_column("held_out", pa.array(held_out))
     expected = run_sql(statement("unigram_scores"), split_documents=split)
     scored = queries.language_model_scores(spark, sample_dir)

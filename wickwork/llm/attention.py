@@ -11,22 +11,25 @@ the second is predicted. So windows overlap by half, every token is scored once,
 more than ``stride`` tokens before it.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided
 
 from wickwork.llm.batches import offsets_of, ranges
 
 Weights = dict[str, np.ndarray]
+Part = tuple[slice, slice]
 
 PADDING = 0
 SCORING_TOKENS = 1 << 13
 
 _MAX_AFFINITY = 30.0
 _DECAY_STEPS = 100
+_TILE_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,7 @@ class Network:
 
 
 class Adam:
-    """Changes weights in place (Kingma and Ba, 2015), at a rate that decays with the steps' root."""
+    """Changes weights in place (Kingma and Ba, 2015), at a rate that falls with the steps."""
 
     def __init__(self, weights: Weights):
         self._weights, self._steps = weights, 0
@@ -120,33 +123,60 @@ class Adam:
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             # The floor keeps the moments of rare ids away from slow, subnormal numbers.
-            gradient += 1e-12
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-2)
+            work = gradient + 1e-12
+            mean *= 0.9
+            mean += work
+            square *= 0.99
+            square += np.square(work, out=work)
+            np.sqrt(square, out=work)
+            work += 0.1
+            np.divide(mean, work, out=work)
+            self._weights[name] -= np.multiply(work, rate, out=work)
 
 
 class _Softmax:
-    """A softmax layer over columns of ``states``, which keeps all sums along contiguous rows."""
-
-    def __init__(self, matrix: np.ndarray, bias: np.ndarray, states: np.ndarray, picks: np.ndarray):
-        self._matrix, self._states = matrix, states
-        self._picked = picks * len(picks) + np.arange(len(picks))
-        logits = matrix @ states.T
-        logits += bias[:, None]
-        logits -= logits.max(0)
-        self._chosen = logits.ravel().take(self._picked)
-        self._masses = np.exp(logits, out=logits)
-        self._totals = self._masses.sum(0)
+    """One level of the output layer. Each part is some rows of ``states`` and the ids open to them.
+
+    A part's logits have a column per token, which keeps all sums along contiguous rows. The bias
+    is not added to them, but weights those sums as a prior.
+    """
+
+    def __init__(
+        self,
+        layer: np.ndarray,
+        bias: np.ndarray,
+        states: np.ndarray,
+        picks: np.ndarray,
+        parts: list[Part],
+    ):
+        self._layer, self._priors, self._states, self._picks = layer, np.exp(bias), states, picks
+        self._chosen, self._totals = bias.take(picks), np.empty(len(states), states.dtype)
+        self._parts, columns = [], np.arange(len(states))
+        for rows, ids in parts:
+            logits = layer[ids] @ states[rows].T
+            logits -= np.maximum.reduce(logits)
+            picked = (picks[rows] - ids.start) * logits.shape[1] + columns[: logits.shape[1]]
+            self._chosen[rows] += logits.take(picked)
+            np.dot(self._priors[ids], np.exp(logits, out=logits), out=self._totals[rows])
+            self._parts.append((rows, ids, logits, picked))
 
     def log_probabilities(self) -> np.ndarray:
         return self._chosen - np.log(self._totals)
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of the matrix, the bias and the states. It can be called once."""
-        errors = np.multiply(self._masses, 1 / self._totals, out=self._masses)
-        errors.ravel()[self._picked] -= 1
-        return errors @ self._states, errors.sum(1), errors.T @ self._matrix
+        """Of the layer, the bias and the states. It can be called once."""
+        priors, states = self._priors[:, None], self._states
+        shares, hits = 1 / self._totals, 1 / self._priors.take(self._picks)
+        weighted_layer, ones = self._layer * priors, np.ones_like(shares)
+        of_layer, of_bias = np.zeros_like(self._layer), np.zeros_like(self._priors)
+        of_states = np.empty_like(states)
+        for rows, ids, errors, picked in self._parts:
+            errors *= shares[rows]
+            errors.put(picked, errors.take(picked) - hits[rows])
+            of_layer[ids] += errors @ states[rows]
+            of_bias[ids] += errors @ ones[rows]
+            np.dot(errors.T, weighted_layer[ids], out=of_states[rows])
+        return of_layer * priors, of_bias * self._priors, of_states
 
 
 class _Pass:
@@ -159,42 +189,41 @@ class _Pass:
 
         embedded = weights["embedding"].take(self._inputs, 0)
         self._own = embedded[stride:]
-        self._keys = sliding_window_view(embedded, (2 * stride, width))[::stride, 0]
-        self._queries = (self._own @ weights["query"]).reshape(-1, stride, width)
+        self._keys = _windows(embedded.T, stride).mT
+        self._key_columns = _windows(embedded.T.copy(), stride)
+        self._queries = _product(self._own, weights["query"]).reshape(-1, stride, width)
         self._distances = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         masked_prior = (self._distances >= 0) * np.exp(weights["distance"][self._distances])
-        attention = self._queries @ self._keys.mT
+        attention = self._queries @ self._key_columns
         np.exp(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
         attention *= masked_prior
         attention *= 1 / _row_sums(attention)
         self._attention = attention
         self._mixed = (attention @ self._keys).reshape(-1, width)
-        self._attended = self._mixed @ weights["value"]
+        self._attended = _product(self._mixed, weights["value"])
         self._attended += self._own
-        self._active = np.maximum(self._attended @ weights["expand"], 0)
-        states = self._active @ weights["contract"]
+        self._active = _product(self._attended, weights["expand"])
+        tiles = _tiles(self._active)
+        np.maximum(tiles, np.zeros_like(tiles[0]), out=tiles)
+        states = _product(self._active, weights["contract"])
         states += self._attended
 
         # Sorted by target, the tokens of each class lie together, and the padding comes first.
         order = np.argsort(targets, kind="stable")
-        sorted_targets = targets[order].astype(np.intp)
+        sorted_targets = targets.take(order).astype(np.intp)
         bounds = np.searchsorted(sorted_targets, network.class_starts)
-        self._order, sorted_targets = order[bounds[0] :], sorted_targets[bounds[0] :]
+        self._order, members = order[bounds[0] :], sorted_targets[bounds[0] :]
         bounds -= bounds[0]
         states = states.take(self._order, 0)
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        self._classes = _Softmax(weights["classes"], weights["class_bias"], states, classes)
-        self._members = []
-        for rows, ids in zip(_stretches(bounds), _stretches(network.class_starts)):
-            if rows.start < rows.stop:
-                layer = weights["members"][ids], weights["member_bias"][ids]
-                softmax = _Softmax(*layer, states[rows], sorted_targets[rows] - ids.start)
-                self._members.append((rows, ids, softmax))
+        step, all_classes = 4 * _TILE_ROWS, slice(0, len(bounds) - 1)
+        tiles = [(slice(row, row + step), all_classes) for row in range(0, len(states), step)]
+        own = list(zip(_stretches(bounds), _stretches(network.class_starts)))
+        self._classes = _Softmax(weights["classes"], weights["class_bias"], states, classes, tiles)
+        self._members = _Softmax(weights["members"], weights["member_bias"], states, members, own)
 
     def log_probabilities(self) -> np.ndarray:
-        by_target = self._classes.log_probabilities()
-        for rows, _, softmax in self._members:
-            by_target[rows] += softmax.log_probabilities()
+        by_target = self._classes.log_probabilities() + self._members.log_probabilities()
         result = np.zeros(len(self._own), by_target.dtype)
         result[self._order] = by_target
         return result
@@ -202,39 +231,37 @@ class _Pass:
     def gradients(self) -> Weights:
         weights, attention, keys = self._weights, self._attention, self._keys
         _, stride, width = self._queries.shape
-        found = {name: np.zeros_like(weights[name]) for name in ("members", "member_bias")}
+        found = {}
         found["classes"], found["class_bias"], by_target = self._classes.gradients()
-        for rows, ids, softmax in self._members:
-            found["members"][ids], found["member_bias"][ids], of_states = softmax.gradients()
-            by_target[rows] += of_states
+        found["members"], found["member_bias"], of_members = self._members.gradients()
+        by_target += of_members
         of_states = np.zeros_like(self._own)
         of_states[self._order] = by_target
 
-        found["contract"] = self._active.T @ of_states
-        of_active = of_states @ weights["contract"].T
+        found["contract"] = _outer_sum(self._active, of_states)
+        of_active = _product(of_states, weights["contract"].T)
         of_active *= self._active > 0
-        found["expand"] = self._attended.T @ of_active
-        of_states += of_active @ weights["expand"].T
-        found["value"] = self._mixed.T @ of_states
+        found["expand"] = _outer_sum(self._attended, of_active)
+        of_states += _product(of_active, weights["expand"].T)
+        found["value"] = _outer_sum(self._mixed, of_states)
 
-        of_mixed = (of_states @ weights["value"].T).reshape(-1, stride, width)
-        of_affinity = of_mixed @ keys.mT
+        of_mixed = _product(of_states, weights["value"].T).reshape(-1, stride, width)
+        of_affinity = of_mixed @ self._key_columns
         of_affinity -= _row_sums(of_mixed * self._mixed.reshape(of_mixed.shape))
         of_affinity *= attention
         by_distance = np.bincount(self._distances.clip(0).ravel(), of_affinity.sum(0).ravel())
         found["distance"] = by_distance.astype(attention.dtype)
         of_queries = (of_affinity @ keys).reshape(-1, width)
-        found["query"] = self._own.T @ of_queries
-        of_states += of_queries @ weights["query"].T
+        found["query"] = _outer_sum(self._own, of_queries)
+        of_states += _product(of_queries, weights["query"].T)
 
         of_keys = attention.mT @ of_mixed
         of_keys += of_affinity.mT @ self._queries
         of_embedded = np.zeros((len(keys) + 1, stride, width), attention.dtype)
         np.add(of_keys[:, stride:], of_states.reshape(-1, stride, width), out=of_embedded[1:])
         of_embedded[:-1] += of_keys[:, :stride]
-        found["embedding"] = _sum_by_id(
-            of_embedded.reshape(-1, width), self._inputs, len(weights["embedding"])
-        )
+        by_input = of_embedded.reshape(-1, width)
+        found["embedding"] = _sum_by_id(by_input, self._inputs, len(weights["embedding"]))
         return found
 
 
@@ -242,6 +269,26 @@ def _stretches(bounds: np.ndarray) -> Iterator[slice]:
     return (slice(*pair) for pair in pairwise(bounds.tolist()))
 
 
+def _windows(columns: np.ndarray, stride: int) -> np.ndarray:
+    """Views of all windows of a matrix that has a column per token."""
+    (width, length), (down, across) = columns.shape, columns.strides
+    shape = (length // stride - 1, width, 2 * stride)
+    return as_strided(columns, shape, (stride * across, down, across), writeable=False)
+
+
+def _tiles(rows: np.ndarray) -> np.ndarray:
+    """BLAS multiplies small matrices in place, twice as fast as tall ones, which it copies."""
+    return rows.reshape(-1, math.gcd(len(rows), _TILE_ROWS), rows.shape[1])
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_tiles(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_tiles(left).mT @ _tiles(right)).sum(0)
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, which a matrix product takes far faster than ``sum``."""
     length = values.shape[-1]
@@ -251,7 +298,7 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 def _sum_by_id(rows: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
     order = np.argsort(ids, kind="stable")
-    sorted_ids = ids[order]
+    sorted_ids = ids.take(order)
     firsts = np.flatnonzero(np.append(True, sorted_ids[1:] != sorted_ids[:-1]))
     sums = np.zeros((size, rows.shape[1]), rows.dtype)
     sums[sorted_ids[firsts]] = np.add.reduceat(rows.take(order, 0), firsts)

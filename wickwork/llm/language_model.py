@@ -22,7 +22,7 @@ from wickwork.llm.attention import SCORING_TOKENS, Adam, Network, Shape
 from wickwork.llm.batches import blocks, offsets_of
 from wickwork.llm.subwords import Encoder, TokenizerFile
 from wickwork.llm.tables import texts_of
-from wickwork.llm.word_counts import BLOCK_BYTES, FREQUENT_WORDS, Tokens, WordCounts
+from wickwork.llm.word_counts import BLOCK_BYTES, FREQUENT_WORDS, FrequentWords, Tokens, WordCounts
 from wickwork.session import materialize
 
 # The share of the documents that has been trained on after each phase. Copies agree best when
@@ -41,15 +41,18 @@ class Vocabulary:
     """Maps a tokenizer's ids, and then the end token, to the network's, most frequent first.
 
     Subwords that training never saw share the last id, and its probability in equal parts.
+    The ``spellings`` of the ``frequent`` words are worked out once, and not again in every task.
     """
 
     tokenizer: TokenizerFile
     network_ids: np.ndarray
     counts: np.ndarray
+    frequent: FrequentWords
+    spellings: pa.LargeListArray
 
     @classmethod
-    def of(cls, words: DataFrame, tokenizer: TokenizerFile) -> "Vocabulary":
-        """Count subwords from ``(word, count)`` rows. At most one row per subword is collected."""
+    def of(cls, words: WordCounts, tokenizer: TokenizerFile, frequent_words: int) -> "Vocabulary":
+        """Count subwords from the counts of words. At most one row per subword is collected."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = tokenizer.load()
@@ -58,18 +61,26 @@ class Vocabulary:
                 counts = np.bincount(ids, np.repeat(batch["count"].to_numpy(), lengths))
                 yield pa.record_batch({"id": (seen := np.flatnonzero(counts)), "n": counts[seen]})
 
-        totals = words.mapInArrow(count, "id long, n double").groupBy("id").sum("n")
+        totals = words.table.mapInArrow(count, "id long, n double").groupBy("id").sum("n")
         seen = sorted(totals.collect(), key=lambda row: (-row[1], row[0]))
-        unseen = len(seen) + 1
-        network_ids = np.full(tokenizer.load().size + 1, unseen, np.min_scalar_type(unseen))
+        unseen, encoder = len(seen) + 1, tokenizer.load()
+        network_ids = np.full(encoder.size + 1, unseen, np.min_scalar_type(unseen))
         network_ids[[row[0] for row in seen]] = np.arange(1, unseen)
-        return cls(tokenizer, network_ids, np.array([*(row[1] for row in seen), 1.0]))
-
-    def encode(self, encoder: Encoder, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The network's ids for a block, and how many each text has. Words are spelt only once."""
-        ids, lengths = _spell(encoder, tokens.words)
-        spellings = pa.LargeListArray.from_arrays(offsets_of(lengths), self.network_ids[ids])
-        return spellings.take(tokens.indices).flatten().to_numpy(), tokens.sum_per_text(lengths)
+        counts = np.array([*(row[1] for row in seen), 1.0])
+        frequent = words.frequent(frequent_words)
+        spellings = _spellings(encoder, frequent.words, network_ids)
+        return cls(tokenizer, network_ids, counts, frequent, spellings)
+
+    def encode(
+        self, encoder: Encoder, tokens: Tokens, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The network's ids for a block, and how many each text has, given its words' places."""
+        is_rare = places < 0
+        rare = _spellings(encoder, tokens.words.filter(is_rare), self.network_ids)
+        places = np.where(is_rare, len(self.spellings) + np.cumsum(is_rare) - 1, places)
+        spellings = pa.concat_arrays([self.spellings, rare]).take(places)
+        lengths = tokens.sum_per_text(spellings.value_lengths().to_numpy())
+        return spellings.take(tokens.indices).flatten().to_numpy(), lengths
 
     def log_shares(self, ids: np.ndarray) -> np.ndarray:
         """The log of the part of each id's probability that is one subword's."""
@@ -83,24 +94,24 @@ class LanguageModel:
     vocabulary: Vocabulary
     network: Network
 
-    def score(self, documents: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+    def score(self, documents: DataFrame) -> DataFrame:
         """One row for every row, repeated ones too. A null or blank text is just the end token.
 
         ``score`` is the model's log10 probability of the text's ``n_subwords``. ``base_score`` is
         that of the unigram model for its ``n_tokens`` words, of which ``n_known`` are among the
-        ``train_tokens``. ``frequent_words`` bounds the counts sent to tasks, and affects only cost.
+        ``train_tokens``.
         """
-        frequent = self.words.frequent(frequent_words)
-        vocabulary, network = self.vocabulary, self.network
+        vocabulary, frequent, network = self.vocabulary, self.vocabulary.frequent, self.network
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = vocabulary.tokenizer.load()
             for block in blocks(batches, "text", BLOCK_BYTES):
                 tokens = Tokens.of(block["text"])
-                ids, lengths = vocabulary.encode(encoder, tokens)
+                places = frequent.places_of(tokens.words)
+                ids, lengths = vocabulary.encode(encoder, tokens, places)
                 scores = _log_probabilities(network, vocabulary, ids, lengths) / np.log(10)
                 own = {"doc_id": block["doc_id"], "score": scores, "n_subwords": lengths}
-                yield pa.record_batch(own | frequent.partial_sums(tokens))
+                yield pa.record_batch(own | frequent.partial_sums(tokens, places))
 
         schema = f"doc_id long, score double, n_subwords long, {frequent.SCHEMA}"
         partial = texts_of(documents).mapInArrow(score, schema)
@@ -111,12 +122,19 @@ class LanguageModel:
 
 
 def train(
-    documents: DataFrame, tokenizer: TokenizerFile, shape: Shape = Shape(), seed: int = 0
+    documents: DataFrame,
+    tokenizer: TokenizerFile,
+    shape: Shape = Shape(),
+    seed: int = 0,
+    frequent_words: int = FREQUENT_WORDS,
 ) -> LanguageModel:
-    """Learn from every token of every row. Without rows, all subwords are equally likely."""
+    """Learn from every token of every row. Without rows, all subwords are equally likely.
+
+    ``frequent_words`` bounds the words that are sent to all tasks, and affects only the cost.
+    """
     texts = texts_of(documents)
     words = WordCounts.of(texts)
-    vocabulary = Vocabulary.of(words.table, tokenizer)
+    vocabulary = Vocabulary.of(words, tokenizer, frequent_words)
     network = Network.initial(shape, vocabulary.counts, seed)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
     for start, end in pairwise((0.0, *PHASE_ENDS)):
@@ -134,9 +152,11 @@ def _train_phase(network: Network, vocabulary: Vocabulary, texts: DataFrame) ->
         optimiser, seen = Adam(copy.weights), 0
         sizes = chain(range(_FIRST_BATCH_TOKENS, BATCH_TOKENS, 32), repeat(BATCH_TOKENS))
         for block in blocks(batches, "text", BLOCK_BYTES):
-            ids, lengths = vocabulary.encode(encoder, Tokens.of(block["text"]))
-            for tokens in copy.slices(copy.lay_out(ids, lengths)[0], sizes):
-                optimiser.step(copy.gradients(tokens), LEARNING_RATE)
+            tokens = Tokens.of(block["text"])
+            places = vocabulary.frequent.places_of(tokens.words)
+            ids, lengths = vocabulary.encode(encoder, tokens, places)
+            for batch in copy.slices(copy.lay_out(ids, lengths)[0], sizes):
+                optimiser.step(copy.gradients(batch), LEARNING_RATE)
             seen += len(ids)
         if seen:
             changes = (_values(copy) - _values(network)).reshape(-1, _SLICE_VALUES) * float(seen)
@@ -169,7 +189,7 @@ def _with_values(network: Network, values: np.ndarray) -> Network:
 
 def _spell(encoder: Encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokenizer's ids of all words in a row, and their number per word."""
-    ids, lengths = [], []
+    ids, lengths = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
     for start in range(0, len(words), _ENCODED_AT_ONCE):
         some = words.slice(start, _ENCODED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
         spelt = [own if word else [encoder.size] for word, own in zip(some, encoder.ids(some))]
@@ -178,6 +198,11 @@ def _spell(encoder: Encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.concatenate(lengths)
 
 
+def _spellings(encoder: Encoder, words: pa.Array, network_ids: np.ndarray) -> pa.LargeListArray:
+    ids, lengths = _spell(encoder, words)
+    return pa.LargeListArray.from_arrays(offsets_of(lengths), network_ids[ids])
+
+
 def _log_probabilities(
     network: Network, vocabulary: Vocabulary, ids: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:

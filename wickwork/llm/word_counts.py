@@ -25,7 +25,7 @@ _LONGEST_FREQUENT_BYTES = 64
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a block of texts: indices into its distinct ``words``, and how many each has."""
+    """The tokens of some texts: indices into their distinct ``words``, and how many each has."""
 
     words: pa.Array
     indices: np.ndarray
@@ -111,12 +111,16 @@ class FrequentWords:
 
     SCHEMA = "n_tokens long, n_known long, log_counts double, rare_words array<string>"
 
-    def partial_sums(self, tokens: Tokens) -> dict[str, object]:
+    def places_of(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words stands among the frequent ones, or -1."""
+        found = pc.index_in(self.words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        return places
+
+    def partial_sums(self, tokens: Tokens, places: np.ndarray) -> dict[str, object]:
         """Per text, the sums over its frequent tokens and the list of the others."""
-        places = pc.index_in(self.words, tokens.words)
-        counts = np.zeros(len(tokens.words), np.int64)
-        counts[places.drop_null().to_numpy()] = self.counts[np.asarray(places.is_valid())]
-        known = counts > 0
+        counts, known = np.append(self.counts, 0)[places], places >= 0
         n_known = tokens.sum_per_text(known.astype(np.int64))
         rare = tokens.words.take(tokens.indices[~known[tokens.indices]])
         return {
