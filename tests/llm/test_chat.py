@@ -59,6 +59,7 @@ def test_windows_keep_the_budget_and_train_on_each_target_once(spark, budget):
         own = [(role, text) for other, _, role, text, _ in rows if other == conv_id]
         system = own[:1] if own[0][0] == "system" else []
         assert new_turns(windows) == own
+        assert [window.is_last for window in windows] == [False] * (len(windows) - 1) + [True]
         targets = [target for window in windows for target in window.targets]
         assert targets == [text for role, text in own if role == "assistant"]
         if sum(size[text] for _, text in own) <= budget.tokens:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.tables import or_empty
-from wickwork.operators.rows import evaluate_once
+from wickwork.operators.rows import evaluate_once, stack
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -63,10 +63,10 @@ def format_windows(
     """One row per window of the ``(conv_id, turn, role, text)`` rows.
 
     The columns are ``conv_id``; ``first_token``, where the span starts in the conversation, which
-    orders its windows; ``text``; ``n_repeated``, the number of leading turns that an earlier
-    window had; ``loss_spans``, the ``(start, length)`` of each target in characters from 0;
-    ``n_tokens``; and ``over_budget``. That is true only if one turn alone, with the system turn,
-    exceeds the budget: no turn is ever cut or dropped.
+    orders its windows; ``is_last``; ``text``; ``n_repeated``, the number of leading turns that an
+    earlier window had; ``loss_spans``, the ``(start, length)`` of each target in characters from
+    0; ``n_tokens``; and ``over_budget``. That is true only if one turn alone, with the system
+    turn, exceeds the budget: no turn is ever cut or dropped.
 
     ``tokens_column`` may name exact token counts of the texts; missing ones are estimated. Null
     texts and roles are empty. Turns without a number come last, equal numbers go by role and
@@ -91,6 +91,7 @@ def format_windows(
     return windows.select(
         "conv_id",
         F.col("span.start").alias("first_token"),
+        (F.col("span.end") == F.col("total")).alias("is_last"),
         F.array_join(F.transform("members", _render), "").alias("text"),
         F.size(F.filter("members", lambda turn: ~_is_new(turn))).alias("n_repeated"),
         _loss_spans().alias("loss_spans"),
@@ -118,18 +119,22 @@ def masked_texts(text: Column, loss_spans: Column) -> Column:
 
 
 def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``end`` in tokens, and its conversation's ``system`` turn, if it has one."""
+    """Add each turn's ``end`` in tokens, and its conversation's ``total`` and ``system`` turn."""
     system = F.when(F.col("role") == "system", F.struct("text", "size"))
     blocks = turns.groupBy("conv_id", "block").agg(
         F.sum("size").alias("size"),
         F.min(F.struct("turn", "role", system.alias("system"))).alias("opener"),
     )
     so_far = Window.partitionBy("conv_id").orderBy("block")
+    all_blocks = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum("size").over(all_blocks)
     key = F.struct("conv_id", "block").alias("key")
     offsets = blocks.select(
         key,
         (F.sum("size").over(so_far) - F.col("size")).alias("offset"),
         F.first("opener.system").over(so_far).alias("system"),
+        total.alias("total"),
+        (total == F.col("size")).alias("in_one_block"),
     )
     within = Window.partitionBy("key").orderBy("turn", "role", "text", "size")
     running = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
@@ -142,16 +147,25 @@ def _segments(turns: DataFrame, budget: Budget) -> DataFrame:
     start = F.col("end") - F.col("size")
     numbers = F.sequence(_div(start, length), _div(start + budget.history, length))
     turn = _turn(start, F.col("end"), F.col("role"), F.col("text"))
-    gathered = (
-        turns.withColumn("segment", F.explode(numbers))
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.first("system").alias("system"))
+    placed = turns.withColumn("segment", F.explode(numbers))
+    # A conversation of one block already lies together, so grouping by that needs no shuffle.
+    gathered = stack(
+        groups.agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.first("system").alias("system"),
+            F.first("total").alias("total"),
+        )
+        for groups in (
+            placed.where("in_one_block").groupBy("key", "conv_id", "segment"),
+            placed.where("NOT in_one_block").groupBy("conv_id", "segment"),
+        )
     )
     system = F.col("system")
     opener = _turn(F.lit(0).cast("long"), system["size"], F.lit("system"), system.text)
     return gathered.select(
         "conv_id",
         "turns",
+        "total",
         (F.col("segment") * length).alias("segment_start"),
         F.when(system.isNotNull(), opener).alias("system"),
         F.coalesce(system["size"], F.lit(0)).alias("reserved"),
