@@ -127,16 +127,19 @@ def _allocate(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     capacity = F.when(F.array_min(weights) > 0, F.col("tokens") * recipe.max_epochs).otherwise(0)
     leaves = materialize(totals.withColumns({"path": path, "capacity": capacity}), "mixing-leaves")
 
-    share = F.round(F.sum("tokens") * recipe.corpus_share)
-    budget = F.coalesce(F.lit(recipe.tokens), share).cast("long")
-    quotas = leaves.agg(F.array().cast("array<string>").alias("path"), budget.alias("quota"))
+    budget, quotas = recipe.tokens, None
+    if budget is None:
+        budget = round(recipe.corpus_share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
     for depth, level in enumerate(recipe.levels):
         nodes = leaves.groupBy(F.slice("path", 1, depth + 1).alias("path"))
         nodes = nodes.agg(F.sum("capacity").alias("capacity")).where("capacity > 0")
         nodes = nodes.withColumns(
             {"parent": F.slice("path", 1, depth), "weight": level.weight(F.col("path")[depth])}
         )
-        quotas = _divide(nodes.join(quotas.toDF("parent", "budget"), "parent"))
+        if quotas is None:
+            quotas = _divide(nodes.withColumn("budget", F.lit(budget).cast("long")))
+        else:
+            quotas = _divide(nodes.join(quotas.toDF("parent", "budget"), "parent"))
     allotted = leaves.join(quotas, "path", "left").fillna(0, "quota")
     return materialize(allotted.drop("capacity"), "mixing-quotas")
 
