@@ -1,9 +1,26 @@
+from types import FunctionType
+
 import pytest
+from pyspark.cloudpickle import Pickler
 
 from tests.llm.support import ODD_TEXTS, documents
 from wickwork.llm.subwords import TokenizerFile
 
 
+@pytest.fixture(autouse=True)
+def executors_lack_the_package(monkeypatch):
+    """Fail if a task would have to import library code, instead of bringing it along."""
+    reduce = Pickler.reducer_override
+
+    def reduce_by_value(pickler, value):
+        reduced = reduce(pickler, value)
+        if reduced is NotImplemented and isinstance(value, type | FunctionType):
+            assert not value.__module__.startswith("wickwork"), f"{value} is sent only by name"
+        return reduced
+
+    monkeypatch.setattr(Pickler, "reducer_override", reduce_by_value)
+
+
 @pytest.fixture(scope="session")
 def tokenizer():
     return TokenizerFile.read("piece_bpe_32k.model")

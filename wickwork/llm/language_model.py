@@ -50,27 +50,6 @@ class Vocabulary:
     frequent: FrequentWords
     spellings: pa.LargeListArray
 
-    @classmethod
-    def of(cls, words: WordCounts, tokenizer: TokenizerFile, frequent_words: int) -> "Vocabulary":
-        """Count subwords from the counts of words. At most one row per subword is collected."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = tokenizer.load()
-            for batch in batches:
-                ids, lengths = _spell(encoder, batch["word"])
-                counts = np.bincount(ids, np.repeat(batch["count"].to_numpy(), lengths))
-                yield pa.record_batch({"id": (seen := np.flatnonzero(counts)), "n": counts[seen]})
-
-        totals = words.table.mapInArrow(count, "id long, n double").groupBy("id").sum("n")
-        seen = sorted(totals.collect(), key=lambda row: (-row[1], row[0]))
-        unseen, encoder = len(seen) + 1, tokenizer.load()
-        network_ids = np.full(encoder.size + 1, unseen, np.min_scalar_type(unseen))
-        network_ids[[row[0] for row in seen]] = np.arange(1, unseen)
-        counts = np.array([*(row[1] for row in seen), 1.0])
-        frequent = words.frequent(frequent_words)
-        spellings = _spellings(encoder, frequent.words, network_ids)
-        return cls(tokenizer, network_ids, counts, frequent, spellings)
-
     def encode(
         self, encoder: Encoder, tokens: Tokens, places: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +113,7 @@ def train(
     """
     texts = texts_of(documents)
     words = WordCounts.of(texts)
-    vocabulary = Vocabulary.of(words, tokenizer, frequent_words)
+    vocabulary = _vocabulary_of(words, tokenizer, frequent_words)
     network = Network.initial(shape, vocabulary.counts, seed)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
     for start, end in pairwise((0.0, *PHASE_ENDS)):
@@ -143,6 +122,27 @@ def train(
     return LanguageModel(words, vocabulary, network)
 
 
+def _vocabulary_of(words: WordCounts, tokenizer: TokenizerFile, frequent_words: int) -> Vocabulary:
+    """Count subwords from the counts of words. At most one row per subword is collected."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = tokenizer.load()
+        for batch in batches:
+            ids, lengths = _spell(encoder, batch["word"])
+            counts = np.bincount(ids, np.repeat(batch["count"].to_numpy(), lengths))
+            yield pa.record_batch({"id": (seen := np.flatnonzero(counts)), "n": counts[seen]})
+
+    totals = words.table.mapInArrow(count, "id long, n double").groupBy("id").sum("n")
+    seen = sorted(totals.collect(), key=lambda row: (-row[1], row[0]))
+    unseen, encoder = len(seen) + 1, tokenizer.load()
+    network_ids = np.full(encoder.size + 1, unseen, np.min_scalar_type(unseen))
+    network_ids[[row[0] for row in seen]] = np.arange(1, unseen)
+    counts = np.array([*(row[1] for row in seen), 1.0])
+    frequent = words.frequent(frequent_words)
+    spellings = _spellings(encoder, frequent.words, network_ids)
+    return Vocabulary(tokenizer, network_ids, counts, frequent, spellings)
+
+
 def _train_phase(network: Network, vocabulary: Vocabulary, texts: DataFrame) -> Network:
     """Tasks emit their weighted changes in slices, and only the sum of each slice is collected."""
 

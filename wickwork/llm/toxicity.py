@@ -56,6 +56,7 @@ class ToxicityModel:
 
         ``spans`` are the character offsets, from 0 and end exclusive, of the runs of words that
         are more likely toxic than not. A null or wordless text has none, and the lowest score.
+        A very long text is tagged in full, as one chain per megabyte.
         """
         rows = texts_of(documents).select("doc_id", _assess(self.tagger).alias("found"))
         return rows.select(
