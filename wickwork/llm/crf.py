@@ -88,9 +88,9 @@ class Tagger:
         tagger = cls(np.zeros((1 << FEATURE_BITS) + 2, np.float32))
         tagger.weights[_BIAS] = -8.0
         squares = np.ones_like(tagger.weights)
-        used = [np.unique(words.features, return_inverse=True) for words, _ in batches]
         for step in range(max(steps, len(batches)) if batches else 0):
-            (words, tags), (slots, inverse) = batches[step % len(batches)], used[step % len(used)]
+            words, tags = batches[step % len(batches)]
+            slots, inverse = np.unique(words.features, return_inverse=True)
             errors, stay_error = tagger.errors(words, tags)
             by_slot = np.bincount(inverse.ravel(), np.tile(errors, len(words.features)))
             gradient = np.append(by_slot, [errors.sum(), stay_error])
