@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -66,14 +66,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
-    The new folder lasts as long as the application.
+    The new folder lasts as long as the application. A filter on the columns ``partition_by``,
+    which then come last, opens only the files that it needs.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
     folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
