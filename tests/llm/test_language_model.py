@@ -12,7 +12,7 @@ import pytest
 from tests.llm.support import bag, documents, lowered_words
 from tests.support.compare import assert_same_rows, run_sql
 from wickwork.llm import language_model, queries
-from wickwork.llm.attention import Network, Shape
+from wickwork.llm.attention import Network, Shape, Workspace
 from wickwork.llm.tables import read_corpus_table
 from wickwork.sql import statement
 
@@ -80,6 +80,27 @@ def test_gradients_equal_finite_differences(network):
         assert (gradient * step).sum() == pytest.approx((loss(1) - loss(-1)) / 2, rel=1e-4), name
 
 
+def test_logits_beyond_the_range_of_single_precision_give_the_same_scores(network):
+    steep = {name: 60 * network.weights[name] for name in ("classes", "members")}
+    exact = replace(network, weights=network.weights | steep)
+    single = {name: values.astype(np.float32) for name, values in exact.weights.items()}
+    text = np.random.default_rng(3).integers(1, IDS + 1, 40)
+    tokens, _ = exact.lay_out(text, np.array([40]))
+    scores = replace(exact, weights=single).log_probabilities(tokens)[:40]
+    assert min(scores) < -100
+    assert scores == pytest.approx([plain_score(exact, text, n) for n in range(40)], abs=1e-3)
+
+
+def test_a_used_workspace_leaves_no_trace_in_the_next_pass(network):
+    space, chance = Workspace(), np.random.default_rng(4)
+    stream, _ = network.lay_out(chance.integers(1, IDS + 1, 90), np.array([3, 1, 50, 36]))
+    for tokens in network.slices(stream, [3, 3, 3, 60, 6, 1000]):
+        scores, fresh = network.log_probabilities(tokens, space), network.gradients(tokens)
+        assert np.array_equal(scores, network.log_probabilities(tokens))
+        for name, gradient in network.gradients(tokens, space).items():
+            assert np.array_equal(gradient, fresh[name]), name
+
+
 def test_it_learns_what_only_attention_can_see(spark, tokenizer):
     """The last word of each phrase follows from the first, three words back."""
     sounds = {"dog": "bark", "bird": "sing", "wolf": "cry", "man": "talk"}

@@ -14,22 +14,23 @@ more than ``stride`` tokens before it.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
-from wickwork.llm.batches import offsets_of, ranges
+from wickwork.llm.batches import offsets_of
 
 Weights = dict[str, np.ndarray]
-Part = tuple[slice, slice]
 
 PADDING = 0
 SCORING_TOKENS = 1 << 13
 
 _MAX_AFFINITY = 30.0
+# Within this bound, logits can be raised and summed in single precision without a shift.
+_SAFE_LOGIT = 40.0
 _DECAY_STEPS = 100
 _TILE_ROWS = 512
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,21 @@ class Shape:
     stride: int = 16
 
 
+class Workspace:
+    """Memory that one pass after another works in, since fresh pages cost more than the sums."""
+
+    def __init__(self):
+        self._blocks: dict[str, np.ndarray] = {}
+
+    def array(self, name: str, shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+        """An array of any content, in the place of the last one of that name."""
+        size = math.prod(shape) * dtype.itemsize
+        if name not in self._blocks or len(self._blocks[name]) < size:
+            block = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+            self._blocks[name] = block[-block.ctypes.data % _CACHE_LINE_BYTES :]
+        return np.ndarray(shape, dtype, self._blocks[name])
+
+
 @dataclass(frozen=True)
 class Network:
     """Ids run from 1, and class ``c`` holds those from ``class_starts[c]`` up to the next start."""
@@ -88,7 +104,8 @@ class Network:
         bounds = offsets_of((-(-lengths // stride) + 2) * stride)
         starts = bounds[:-1] + stride + 1
         stream = np.full(bounds[-1] + 1, PADDING, ids.dtype)
-        stream[ranges(starts, lengths)] = ids
+        edges = np.concatenate([[0], np.c_[starts, starts + lengths].ravel(), [len(stream)]])
+        stream[np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))] = ids
         return stream, starts
 
     def slices(self, stream: np.ndarray, sizes: Iterable[int]) -> Iterator[np.ndarray]:
@@ -99,13 +116,13 @@ class Network:
             yield stream[start : start + stride + 1 + size]
             start += size
 
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, tokens: np.ndarray, space: Workspace | None = None) -> np.ndarray:
         """The natural log of each target's probability in a slice, and zero for padding."""
-        return _Pass(self, tokens).log_probabilities()
+        return _Pass(self, tokens, space or Workspace()).log_probabilities()
 
-    def gradients(self, tokens: np.ndarray) -> Weights:
+    def gradients(self, tokens: np.ndarray, space: Workspace | None = None) -> Weights:
         """The gradient of the slice's summed negative log probability."""
-        return _Pass(self, tokens).gradients()
+        return _Pass(self, tokens, space or Workspace()).gradients()
 
 
 class Adam:
@@ -135,138 +152,189 @@ class Adam:
 
 
 class _Softmax:
-    """One level of the output layer. Each part is some rows of ``states`` and the ids open to them.
+    """One level of the output layer, in parts: some tokens, and the range of ids open to them.
 
-    A part's logits have a column per token, which keeps all sums along contiguous rows. The bias
-    is not added to them, but weights those sums as a prior.
+    A part's logits have a column per token, which keeps all sums along contiguous rows, and all
+    parts lie in one array. The bias is not added to them, but weights those sums as a prior.
     """
 
     def __init__(
         self,
         layer: np.ndarray,
         bias: np.ndarray,
-        states: np.ndarray,
+        state_columns: np.ndarray,
         picks: np.ndarray,
-        parts: list[Part],
+        parts: np.ndarray,
+        space: Workspace,
     ):
-        self._layer, self._priors, self._states, self._picks = layer, np.exp(bias), states, picks
-        self._chosen, self._totals = bias.take(picks), np.empty(len(states), states.dtype)
-        self._parts, columns = [], np.arange(len(states))
-        for rows, ids in parts:
-            logits = layer[ids] @ states[rows].T
-            logits -= np.maximum.reduce(logits)
-            picked = (picks[rows] - ids.start) * logits.shape[1] + columns[: logits.shape[1]]
-            self._chosen[rows] += logits.take(picked)
-            np.dot(self._priors[ids], np.exp(logits, out=logits), out=self._totals[rows])
-            self._parts.append((rows, ids, logits, picked))
+        self._layer, self._bias, self._priors, self._picks = layer, bias, np.exp(bias), picks
+        first_tokens, token_ends, first_ids, id_ends = parts
+        lengths = token_ends - first_tokens
+        offsets = offsets_of(lengths * (id_ends - first_ids))
+        self._values = values = space.array("wide", (offsets[-1],), layer.dtype)
+        self._parts = []
+        for (first, end, low, high), offset in zip(parts.T.tolist(), offsets.tolist()):
+            if first < end:
+                logits = values[offset : offset + (high - low) * (end - first)]
+                tokens, ids = slice(first, end), slice(low, high)
+                logits = logits.reshape(high - low, -1)
+                np.matmul(layer[ids], state_columns[:, tokens], out=logits)
+                self._parts.append((tokens, ids, logits))
+        if max(values.max(initial=0), -values.min(initial=0)) > _SAFE_LOGIT:
+            for _, _, logits in self._parts:
+                logits -= logits.max(0)
+
+        origins = offsets[:-1] - first_ids * lengths - first_tokens
+        self._picked = picks * lengths.repeat(lengths) + origins.repeat(lengths)
+        self._picked += np.arange(len(picks))
+        self._chosen, self._totals = values.take(self._picked), np.empty(len(picks), layer.dtype)
+        np.exp(values, out=values)
+        for tokens, ids, powers in self._parts:
+            np.dot(self._priors[ids], powers, out=self._totals[tokens])
 
     def log_probabilities(self) -> np.ndarray:
-        return self._chosen - np.log(self._totals)
-
-    def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of the layer, the bias and the states. It can be called once."""
-        priors, states = self._priors[:, None], self._states
-        shares, hits = 1 / self._totals, 1 / self._priors.take(self._picks)
+        return self._chosen + self._bias.take(self._picks) - np.log(self._totals)
+
+    def gradients(self, states: np.ndarray, of_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the layer and the bias; that of the states is filled in. It can be called once."""
+        priors, shares = self._priors[:, None], 1 / self._totals
+        for tokens, _, powers in self._parts:
+            powers *= shares[tokens]
+        self._values[self._picked] -= (1 / self._priors).take(self._picks)
         weighted_layer, ones = self._layer * priors, np.ones_like(shares)
-        of_layer, of_bias = np.zeros_like(self._layer), np.zeros_like(self._priors)
-        of_states = np.empty_like(states)
-        for rows, ids, errors, picked in self._parts:
-            errors *= shares[rows]
-            errors.put(picked, errors.take(picked) - hits[rows])
-            of_layer[ids] += errors @ states[rows]
-            of_bias[ids] += errors @ ones[rows]
-            np.dot(errors.T, weighted_layer[ids], out=of_states[rows])
-        return of_layer * priors, of_bias * self._priors, of_states
+        of_layer, of_bias = np.zeros_like(self._layer), np.zeros_like(self._bias)
+        for tokens, ids, errors in self._parts:
+            of_layer[ids] += errors.dot(states[tokens])
+            of_bias[ids] += errors.dot(ones[tokens])
+            np.matmul(errors.T, weighted_layer[ids], out=of_states[tokens])
+        return np.multiply(of_layer, priors, out=of_layer), of_bias * self._priors
 
 
 class _Pass:
-    """The forward computation over all windows of a slice, with what the backward one needs."""
+    """The forward computation over all windows of a slice, with what the backward one needs.
 
-    def __init__(self, network: Network, tokens: np.ndarray):
-        self._weights = weights = network.weights
+    The workspace's arrays ``narrow`` and ``wide`` hold what is used at once and not kept.
+    """
+
+    def __init__(self, network: Network, tokens: np.ndarray, space: Workspace):
+        self._network, self._space, weights = network, space, network.weights
         stride, width = network.shape.stride, network.shape.width
-        self._inputs, targets = tokens[:-1], tokens[stride + 1 :]
 
-        embedded = weights["embedding"].take(self._inputs, 0)
+        embedded = self._rows("embedded", weights["embedding"], tokens[:-1])
         self._own = embedded[stride:]
         self._keys = _windows(embedded.T, stride).mT
-        self._key_columns = _windows(embedded.T.copy(), stride)
-        self._queries = _product(self._own, weights["query"]).reshape(-1, stride, width)
+        self._key_columns = _windows(self._columns("key_columns", embedded), stride)
+        queries = self._product("queries", self._own, weights["query"])
+        self._queries = queries.reshape(-1, stride, width)
         self._distances = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         masked_prior = (self._distances >= 0) * np.exp(weights["distance"][self._distances])
-        attention = self._queries @ self._key_columns
+        self._attention = attention = self._batched("attention", self._queries, self._key_columns)
         np.exp(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
         attention *= masked_prior
         attention *= 1 / _row_sums(attention)
-        self._attention = attention
-        self._mixed = (attention @ self._keys).reshape(-1, width)
-        self._attended = _product(self._mixed, weights["value"])
+        self._mixed = self._batched("mixed", attention, self._keys).reshape(-1, width)
+        self._attended = self._product("attended", self._mixed, weights["value"])
         self._attended += self._own
-        self._active = _product(self._attended, weights["expand"])
+        self._active = self._product("active", self._attended, weights["expand"])
         tiles = _tiles(self._active)
         np.maximum(tiles, np.zeros_like(tiles[0]), out=tiles)
-        states = _product(self._active, weights["contract"])
+        states = self._product("narrow", self._active, weights["contract"])
         states += self._attended
 
-        # Sorted by target, the tokens of each class lie together, and the padding comes first.
-        order = np.argsort(targets, kind="stable")
-        sorted_targets = targets.take(order).astype(np.intp)
-        bounds = np.searchsorted(sorted_targets, network.class_starts)
-        self._order, members = order[bounds[0] :], sorted_targets[bounds[0] :]
-        bounds -= bounds[0]
-        states = states.take(self._order, 0)
-        classes = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        step, all_classes = 4 * _TILE_ROWS, slice(0, len(bounds) - 1)
-        tiles = [(slice(row, row + step), all_classes) for row in range(0, len(states), step)]
-        own = list(zip(_stretches(bounds), _stretches(network.class_starts)))
-        self._classes = _Softmax(weights["classes"], weights["class_bias"], states, classes, tiles)
-        self._members = _Softmax(weights["members"], weights["member_bias"], states, members, own)
+        # Sorted by target, the tokens of each class lie together.
+        self._by_id = np.argsort(tokens, kind="stable")
+        self._sorted_ids = tokens.take(self._by_id)
+        is_target = (self._by_id > stride) & (self._sorted_ids != PADDING)
+        self._order = self._by_id[is_target] - (stride + 1)
+        self._targets = self._sorted_ids[is_target].astype(np.intp)
+        self._states = self._rows("states", states, self._order)
 
     def log_probabilities(self) -> np.ndarray:
-        by_target = self._classes.log_probabilities() + self._members.log_probabilities()
-        result = np.zeros(len(self._own), by_target.dtype)
-        result[self._order] = by_target
+        result = np.zeros(len(self._own), self._own.dtype)
+        result[self._order] = sum(level.log_probabilities() for level in self._levels())
         return result
 
     def gradients(self) -> Weights:
-        weights, attention, keys = self._weights, self._attention, self._keys
+        weights, attention, keys = self._network.weights, self._attention, self._keys
         _, stride, width = self._queries.shape
         found = {}
-        found["classes"], found["class_bias"], by_target = self._classes.gradients()
-        found["members"], found["member_bias"], of_members = self._members.gradients()
-        by_target += of_members
-        of_states = np.zeros_like(self._own)
-        of_states[self._order] = by_target
-
-        found["contract"] = _outer_sum(self._active, of_states)
-        of_active = _product(of_states, weights["contract"].T)
+        of_states = self._through_output(found)
+
+        found["contract"] = _outer_sum(of_states, self._active).T
+        of_active = self._product("wide", of_states, weights["contract"].T)
         of_active *= self._active > 0
         found["expand"] = _outer_sum(self._attended, of_active)
-        of_states += _product(of_active, weights["expand"].T)
+        of_states += self._product("narrow", of_active, weights["expand"].T)
         found["value"] = _outer_sum(self._mixed, of_states)
 
-        of_mixed = _product(of_states, weights["value"].T).reshape(-1, stride, width)
-        of_affinity = of_mixed @ self._key_columns
-        of_affinity -= _row_sums(of_mixed * self._mixed.reshape(of_mixed.shape))
+        of_mixed = self._product("narrow", of_states, weights["value"].T)
+        self._mixed *= of_mixed
+        of_mixed = of_mixed.reshape(-1, stride, width)
+        of_affinity = self._batched("wide", of_mixed, self._key_columns)
+        of_affinity -= _row_sums(self._mixed.reshape(of_mixed.shape))
         of_affinity *= attention
         by_distance = np.bincount(self._distances.clip(0).ravel(), of_affinity.sum(0).ravel())
         found["distance"] = by_distance.astype(attention.dtype)
-        of_queries = (of_affinity @ keys).reshape(-1, width)
+        of_queries = self._batched("mixed", of_affinity, keys).reshape(-1, width)
         found["query"] = _outer_sum(self._own, of_queries)
-        of_states += _product(of_queries, weights["query"].T)
-
-        of_keys = attention.mT @ of_mixed
-        of_keys += of_affinity.mT @ self._queries
-        of_embedded = np.zeros((len(keys) + 1, stride, width), attention.dtype)
-        np.add(of_keys[:, stride:], of_states.reshape(-1, stride, width), out=of_embedded[1:])
-        of_embedded[:-1] += of_keys[:, :stride]
-        by_input = of_embedded.reshape(-1, width)
-        found["embedding"] = _sum_by_id(by_input, self._inputs, len(weights["embedding"]))
+        of_states += self._product("attended", of_queries, weights["query"].T)
+
+        # A row of tokens serves as keys and values in its own window and in the next one.
+        of_keys = self._batched("active", of_affinity.mT, self._queries)
+        of_keys += self._batched("wide", attention.mT, of_mixed)
+        of_embedded = self._space.array("narrow", (len(self._by_id), width), keys.dtype)
+        of_embedded[:stride] = of_embedded[-1] = 0
+        by_row = of_embedded[:-1].reshape(-1, stride, width)
+        np.add(of_keys[:, stride:], of_states.reshape(-1, stride, width), out=by_row[1:])
+        by_row[:-1] += of_keys[:, :stride]
+        by_id = self._rows("attended", of_embedded, self._by_id)
+        found["embedding"] = _sum_by_id(by_id, self._sorted_ids, len(weights["embedding"]))
         return found
 
-
-def _stretches(bounds: np.ndarray) -> Iterator[slice]:
-    return (slice(*pair) for pair in pairwise(bounds.tolist()))
+    def _levels(self) -> Iterator[_Softmax]:
+        """The softmax over the classes, and then, in its memory, that within each class."""
+        weights, starts, space = self._network.weights, self._network.class_starts, self._space
+        columns, targets = self._columns("narrow", self._states), self._targets
+        bounds, count = np.searchsorted(targets, starts), len(starts) - 1
+        classes = np.repeat(np.arange(count), np.diff(bounds))
+        cuts = np.append(np.arange(0, len(targets), 4 * _TILE_ROWS), len(targets))
+        tiles = np.array(np.broadcast_arrays(cuts[:-1], cuts[1:], 0, count))
+        yield _Softmax(weights["classes"], weights["class_bias"], columns, classes, tiles, space)
+        own = np.array([bounds[:-1], bounds[1:], starts[:-1], starts[1:]])
+        yield _Softmax(weights["members"], weights["member_bias"], columns, targets, own, space)
+
+    def _through_output(self, found: Weights) -> np.ndarray:
+        """Add the output layer's gradients to ``found``, and return that of all tokens' states."""
+        states, levels = self._states, self._levels()
+        (count, width), dtype = states.shape, states.dtype
+        by_target = self._space.array("by_target", (count + 1, width), dtype)
+        found["classes"], found["class_bias"] = next(levels).gradients(states, by_target[:-1])
+        members, within = next(levels), self._space.array("narrow", states.shape, dtype)
+        found["members"], found["member_bias"] = members.gradients(states, within)
+        by_target[:-1] += within
+        by_target[-1] = 0
+        places = np.full(len(self._own), count)
+        places[self._order] = np.arange(count)
+        return self._rows("states", by_target, places)
+
+    def _rows(self, name: str, matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Some rows of a matrix. In its default mode, ``take`` would write to a copy first."""
+        rows = self._space.array(name, (len(places), matrix.shape[1]), matrix.dtype)
+        return matrix.take(places, 0, rows, "clip")
+
+    def _columns(self, name: str, rows: np.ndarray) -> np.ndarray:
+        columns = self._space.array(name, rows.shape[::-1], rows.dtype)
+        for start in range(0, len(rows), _TILE_ROWS):
+            columns[:, start : start + _TILE_ROWS] = rows[start : start + _TILE_ROWS].T
+        return columns
+
+    def _batched(self, name: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        shape = (*left.shape[:-1], right.shape[-1])
+        return np.matmul(left, right, out=self._space.array(name, shape, left.dtype))
+
+    def _product(self, name: str, rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        tiles = self._batched(name, _tiles(rows), np.ascontiguousarray(matrix))
+        return tiles.reshape(len(rows), -1)
 
 
 def _windows(columns: np.ndarray, stride: int) -> np.ndarray:
@@ -281,10 +349,6 @@ def _tiles(rows: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, math.gcd(len(rows), _TILE_ROWS), rows.shape[1])
 
 
-def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_tiles(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
-
-
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (_tiles(left).mT @ _tiles(right)).sum(0)
 
@@ -296,10 +360,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return sums.reshape(*values.shape[:-1], 1)
 
 
-def _sum_by_id(rows: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
-    order = np.argsort(ids, kind="stable")
-    sorted_ids = ids.take(order)
+def _sum_by_id(rows: np.ndarray, sorted_ids: np.ndarray, size: int) -> np.ndarray:
     firsts = np.flatnonzero(np.append(True, sorted_ids[1:] != sorted_ids[:-1]))
     sums = np.zeros((size, rows.shape[1]), rows.dtype)
-    sums[sorted_ids[firsts]] = np.add.reduceat(rows.take(order, 0), firsts)
+    sums[sorted_ids[firsts]] = np.add.reduceat(rows, firsts)
     return sums

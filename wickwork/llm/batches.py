@@ -54,12 +54,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The integers of several ranges, one range after another."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit values evenly, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.llm.attention import SCORING_TOKENS, Adam, Network, Shape
+from wickwork.llm.attention import SCORING_TOKENS, Adam, Network, Shape, Workspace
 from wickwork.llm.batches import blocks, offsets_of
 from wickwork.llm.subwords import Encoder, TokenizerFile
 from wickwork.llm.tables import texts_of
@@ -149,14 +149,14 @@ def _train_phase(network: Network, vocabulary: Vocabulary, texts: DataFrame) ->
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.tokenizer.load()
         copy = _with_values(network, _values(network))
-        optimiser, seen = Adam(copy.weights), 0
+        optimiser, space, seen = Adam(copy.weights), Workspace(), 0
         sizes = chain(range(_FIRST_BATCH_TOKENS, BATCH_TOKENS, 32), repeat(BATCH_TOKENS))
         for block in blocks(batches, "text", BLOCK_BYTES):
             tokens = Tokens.of(block["text"])
             places = vocabulary.frequent.places_of(tokens.words)
             ids, lengths = vocabulary.encode(encoder, tokens, places)
             for batch in copy.slices(copy.lay_out(ids, lengths)[0], sizes):
-                optimiser.step(copy.gradients(batch), LEARNING_RATE)
+                optimiser.step(copy.gradients(batch, space), LEARNING_RATE)
             seen += len(ids)
         if seen:
             changes = (_values(copy) - _values(network)).reshape(-1, _SLICE_VALUES) * float(seen)
@@ -208,7 +208,7 @@ def _log_probabilities(
 ) -> np.ndarray:
     """The natural log of the probability of each of some consecutive texts."""
     stream, starts = network.lay_out(ids, lengths)
-    slices = network.slices(stream, repeat(SCORING_TOKENS))
-    by_token = np.concatenate([network.log_probabilities(tokens) for tokens in slices])
+    slices, space = network.slices(stream, repeat(SCORING_TOKENS)), Workspace()
+    by_token = np.concatenate([network.log_probabilities(tokens, space) for tokens in slices])
     by_token += vocabulary.log_shares(stream[starts[0] :])
     return np.add.reduceat(by_token, starts - starts[0], dtype=np.float64)
