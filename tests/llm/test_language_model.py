@@ -8,6 +8,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import bag, documents, lowered_words
 from tests.support.compare import assert_same_rows, run_sql
@@ -140,6 +141,19 @@ def test_odd_rows_get_exact_counts(odd_documents, odd_rows, tokenizer, frequent_
     assert all(-6 * row.n_subwords * 3 < row.score < 0 for row in rows)
 
 
+def test_held_out_rows_are_scored_but_not_learnt_from(odd_documents, odd_rows, tokenizer):
+    model = language_model.train(odd_documents, tokenizer, held_out=F.col("doc_id") % 2 == 1)
+    learnt = [text for doc_id, text in odd_rows if doc_id is None or doc_id % 2 == 0]
+    assert model.words.n_tokens == sum(len(lowered_words(text)) + 1 for text in learnt)
+    stored, anew = (
+        scored.orderBy("doc_id", "n_subwords", "score").collect()
+        for scored in (model.score_corpus(), model.score(odd_documents))
+    )
+    assert len(stored) == len(odd_rows)
+    assert [row.doc_id for row in stored] == [row.doc_id for row in anew]
+    assert [row[1:] for row in stored] == [pytest.approx(row[1:], rel=1e-5) for row in anew]
+
+
 def test_without_training_rows_all_subwords_are_equally_likely(spark, no_documents, tokenizer):
     model = language_model.train(no_documents, tokenizer)
     (row,) = model.score(documents(spark, [(0, "the end")])).collect()

@@ -6,16 +6,18 @@ task trains a copy of the model on its documents, and Spark averages the copies
 A lost task is simply run again from the weights that the phase began with.
 
 The model reads a text as the subwords of its lower-cased words, then an end token. Beside its
-score stands that of a unigram model of the same words, as a yardstick.
+score stands that of a unigram model of the same words, as a yardstick. Texts are encoded once,
+into a stored table with a folder per phase, which both training and scoring read.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, pairwise, repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.attention import SCORING_TOKENS, Adam, Network, Shape, Workspace
@@ -31,6 +33,7 @@ PHASE_ENDS = (1 / 32, 1 / 4, 1.0)
 LEARNING_RATE = 0.02
 BATCH_TOKENS = 1 << 13
 
+_NO_PHASE = -1
 _FIRST_BATCH_TOKENS = 256
 _SLICE_VALUES = 64
 _ENCODED_AT_ONCE = 1 << 14
@@ -42,36 +45,33 @@ class Vocabulary:
 
     Subwords that training never saw share the last id, and its probability in equal parts.
     The ``spellings`` of the ``frequent`` words are worked out once, and not again in every task.
+    Sequences of ids are held as their bytes, which Spark moves without looking at each id.
     """
 
     tokenizer: TokenizerFile
     network_ids: np.ndarray
     counts: np.ndarray
     frequent: FrequentWords
-    spellings: pa.LargeListArray
+    spellings: pa.LargeBinaryArray
 
-    def encode(
-        self, encoder: Encoder, tokens: Tokens, places: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The network's ids for a block, and how many each text has, given its words' places."""
+    def encode(self, encoder: Encoder, tokens: Tokens, places: np.ndarray) -> pa.LargeBinaryArray:
+        """The network's ids for each text of a block, given its words' places."""
         is_rare = places < 0
         rare = _spellings(encoder, tokens.words.filter(is_rare), self.network_ids)
         places = np.where(is_rare, len(self.spellings) + np.cumsum(is_rare) - 1, places)
-        spellings = pa.concat_arrays([self.spellings, rare]).take(places)
-        lengths = tokens.sum_per_text(spellings.value_lengths().to_numpy())
-        return spellings.take(tokens.indices).flatten().to_numpy(), lengths
-
-    def log_shares(self, ids: np.ndarray) -> np.ndarray:
-        """The log of the part of each id's probability that is one subword's."""
-        unseen = len(self.counts)
-        return (ids == unseen) * np.float32(-np.log(max(1, (self.network_ids == unseen).sum())))
+        spelt = pa.concat_arrays([self.spellings, rare]).take(places).take(tokens.indices)
+        ids, offsets = _unpack(spelt, self.network_ids.dtype)
+        return _pack(ids, offsets[offsets_of(tokens.lengths)])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """``corpus`` holds the encoded rows that :func:`train` was given, held-out ones included."""
+
     words: WordCounts
     vocabulary: Vocabulary
     network: Network
+    corpus: DataFrame
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row for every row, repeated ones too. A null or blank text is just the end token.
@@ -80,22 +80,28 @@ class LanguageModel:
         that of the unigram model for its ``n_tokens`` words, of which ``n_known`` are among the
         ``train_tokens``.
         """
-        vocabulary, frequent, network = self.vocabulary, self.vocabulary.frequent, self.network
+        texts = texts_of(documents, F.lit(_NO_PHASE).alias("phase"))
+        return self._score_encoded(_encode(self.vocabulary, texts))
+
+    def score_corpus(self) -> DataFrame:
+        """What :meth:`score` gives for the rows of ``corpus``, without encoding them again."""
+        return self._score_encoded(self.corpus)
+
+    def _score_encoded(self, encoded: DataFrame) -> DataFrame:
+        network, id_type = self.network, self.vocabulary.network_ids.dtype
+        n_unseen = int((self.vocabulary.network_ids == len(self.vocabulary.counts)).sum())
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = vocabulary.tokenizer.load()
-            for block in blocks(batches, "text", BLOCK_BYTES):
-                tokens = Tokens.of(block["text"])
-                places = frequent.places_of(tokens.words)
-                ids, lengths = vocabulary.encode(encoder, tokens, places)
-                scores = _log_probabilities(network, vocabulary, ids, lengths) / np.log(10)
-                own = {"doc_id": block["doc_id"], "score": scores, "n_subwords": lengths}
-                yield pa.record_batch(own | frequent.partial_sums(tokens, places))
-
-        schema = f"doc_id long, score double, n_subwords long, {frequent.SCHEMA}"
-        partial = texts_of(documents).mapInArrow(score, schema)
-        partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "scores")
-        return self.words.complete(partial).select(
+            space = Workspace()
+            for block in blocks(batches, "ids", BLOCK_BYTES):
+                ids, offsets = _unpack(block["ids"], id_type)
+                scores = _log_probabilities(network, space, ids, offsets, n_unseen) / np.log(10)
+                scored = block.drop_columns("ids").append_column("score", pa.array(scores))
+                yield scored.append_column("n_subwords", pa.array(np.diff(offsets)))
+
+        rows = encoded.drop("phase", "rare_words")
+        schema = f"{rows.drop('ids').schema.toDDL()}, score double, n_subwords long"
+        return self.words.complete(rows.mapInArrow(score, schema), encoded).select(
             "doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"
         )
 
@@ -106,20 +112,26 @@ def train(
     shape: Shape = Shape(),
     seed: int = 0,
     frequent_words: int = FREQUENT_WORDS,
+    held_out: Column | None = None,
 ) -> LanguageModel:
-    """Learn from every token of every row. Without rows, all subwords are equally likely.
+    """Learn from every token of every row, except the rows for which ``held_out`` is true.
 
-    ``frequent_words`` bounds the words that are sent to all tasks, and affects only the cost.
+    Without rows to learn from, all subwords are equally likely. ``frequent_words`` bounds the
+    words that are sent to all tasks, and affects only the cost.
     """
-    texts = texts_of(documents)
-    words = WordCounts.of(texts)
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 11) / 2**53
+    phase = sum((lot >= end).cast("int") for end in PHASE_ENDS)
+    if held_out is not None:
+        phase = F.when(held_out, _NO_PHASE).otherwise(phase)
+    texts = texts_of(documents, phase.alias("phase"))
+    words = WordCounts.of(texts.where(F.col("phase") != _NO_PHASE))
     vocabulary = _vocabulary_of(words, tokenizer, frequent_words)
+    corpus = _encode(vocabulary, texts)
     network = Network.initial(shape, vocabulary.counts, seed)
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2**53
-    for start, end in pairwise((0.0, *PHASE_ENDS)):
-        phase = texts.where((lot >= start) & (lot < end)).select("text")
-        network = _train_phase(network, vocabulary, phase)
-    return LanguageModel(words, vocabulary, network)
+    for number in range(len(PHASE_ENDS)):
+        encoded = corpus.where(F.col("phase") == number).select("ids")
+        network = _train_phase(network, encoded, vocabulary.network_ids.dtype)
+    return LanguageModel(words, vocabulary, network, corpus)
 
 
 def _vocabulary_of(words: WordCounts, tokenizer: TokenizerFile, frequent_words: int) -> Vocabulary:
@@ -143,19 +155,33 @@ def _vocabulary_of(words: WordCounts, tokenizer: TokenizerFile, frequent_words:
     return Vocabulary(tokenizer, network_ids, counts, frequent, spellings)
 
 
-def _train_phase(network: Network, vocabulary: Vocabulary, texts: DataFrame) -> Network:
+def _encode(vocabulary: Vocabulary, texts: DataFrame) -> DataFrame:
+    """Store each ``(doc_id, text, phase)`` as a numbered ``row`` of ``ids`` and word sums."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = vocabulary.tokenizer.load()
+        for block in blocks(batches, "text", BLOCK_BYTES):
+            tokens = Tokens.of(block["text"])
+            places = vocabulary.frequent.places_of(tokens.words)
+            ids = vocabulary.encode(encoder, tokens, places).cast(pa.binary())
+            own = {"doc_id": block["doc_id"], "phase": block["phase"], "ids": ids}
+            yield pa.record_batch(own | vocabulary.frequent.partial_sums(tokens, places))
+
+    schema = f"doc_id long, phase int, ids binary, {FrequentWords.SCHEMA}"
+    rows = texts.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id())
+    return materialize(rows, "subword-ids", partition_by=["phase"])
+
+
+def _train_phase(network: Network, encoded: DataFrame, id_type: np.dtype) -> Network:
     """Tasks emit their weighted changes in slices, and only the sum of each slice is collected."""
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.tokenizer.load()
         copy = _with_values(network, _values(network))
         optimiser, space, seen = Adam(copy.weights), Workspace(), 0
         sizes = chain(range(_FIRST_BATCH_TOKENS, BATCH_TOKENS, 32), repeat(BATCH_TOKENS))
-        for block in blocks(batches, "text", BLOCK_BYTES):
-            tokens = Tokens.of(block["text"])
-            places = vocabulary.frequent.places_of(tokens.words)
-            ids, lengths = vocabulary.encode(encoder, tokens, places)
-            for batch in copy.slices(copy.lay_out(ids, lengths)[0], sizes):
+        for block in blocks(batches, "ids", BLOCK_BYTES):
+            ids, offsets = _unpack(block["ids"], id_type)
+            for batch in copy.slices(copy.lay_out(ids, np.diff(offsets))[0], sizes):
                 optimiser.step(copy.gradients(batch, space), LEARNING_RATE)
             seen += len(ids)
         if seen:
@@ -165,7 +191,7 @@ def _train_phase(network: Network, vocabulary: Vocabulary, texts: DataFrame) ->
 
     columns = ["slice", "tokens", *(f"change_{place}" for place in range(_SLICE_VALUES))]
     schema = ", ".join(["slice long, tokens long", *(f"{name} float" for name in columns[2:])])
-    sums = texts.mapInArrow(train_copy, schema).groupBy("slice").sum(*columns[1:]).toArrow()
+    sums = encoded.mapInArrow(train_copy, schema).groupBy("slice").sum(*columns[1:]).toArrow()
     if not len(sums):
         return network
     _, tokens, *changes = (column.to_numpy() for column in sums.sort_by("slice").columns)
@@ -198,17 +224,32 @@ def _spell(encoder: Encoder, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.concatenate(lengths)
 
 
-def _spellings(encoder: Encoder, words: pa.Array, network_ids: np.ndarray) -> pa.LargeListArray:
+def _spellings(encoder: Encoder, words: pa.Array, network_ids: np.ndarray) -> pa.LargeBinaryArray:
     ids, lengths = _spell(encoder, words)
-    return pa.LargeListArray.from_arrays(offsets_of(lengths), network_ids[ids])
+    return _pack(network_ids[ids], offsets_of(lengths))
+
+
+def _pack(ids: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of the ids between each two neighbouring offsets."""
+    buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _unpack(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets from which :func:`_pack` makes these values."""
+    packed = packed.cast(pa.large_binary())
+    _, bounds, data = packed.buffers()
+    bounds = np.frombuffer(bounds, np.int64, packed.offset + len(packed) + 1)[packed.offset :]
+    offsets = (bounds - bounds[0]) // id_type.itemsize
+    return np.frombuffer(data, id_type, offsets[-1], bounds[0]), offsets
 
 
 def _log_probabilities(
-    network: Network, vocabulary: Vocabulary, ids: np.ndarray, lengths: np.ndarray
+    network: Network, space: Workspace, ids: np.ndarray, offsets: np.ndarray, n_unseen: int
 ) -> np.ndarray:
-    """The natural log of the probability of each of some consecutive texts."""
-    stream, starts = network.lay_out(ids, lengths)
-    slices, space = network.slices(stream, repeat(SCORING_TOKENS)), Workspace()
+    """The natural log of each text's probability. The last id stands for ``n_unseen`` subwords."""
+    stream, starts = network.lay_out(ids, np.diff(offsets))
+    slices = network.slices(stream, repeat(SCORING_TOKENS))
     by_token = np.concatenate([network.log_probabilities(tokens, space) for tokens in slices])
-    by_token += vocabulary.log_shares(stream[starts[0] :])
+    by_token[stream[starts[0] :] == network.class_starts[-1] - 1] -= math.log(max(1, n_unseen))
     return np.add.reduceat(by_token, starts - starts[0], dtype=np.float64)

@@ -106,6 +106,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a model trained on nine tenths of them."""
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = is_held_out(LANGUAGE_MODEL_FOLDS)
-    model = language_model.train(documents.where(~held_out), TokenizerFile.read(TOKENIZER))
-    scored = model.score(documents)
+    model = language_model.train(documents, TokenizerFile.read(TOKENIZER), held_out=held_out)
+    scored = model.score_corpus()
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -38,9 +38,10 @@ def text_hash() -> Column:
     return F.xxhash64(or_empty())
 
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a ``text`` that is never null, ready for costly work on all cores."""
-    return on_all_cores(documents.select(F.col("doc_id").cast("long"), or_empty().alias("text")))
+def texts_of(documents: DataFrame, *others: Column) -> DataFrame:
+    """``doc_id``, a ``text`` that is never null and ``others``, ready for work on all cores."""
+    own = F.col("doc_id").cast("long"), or_empty().alias("text")
+    return on_all_cores(documents.select(*own, *others))
 
 
 def is_held_out(folds: int) -> Column:

@@ -76,13 +76,13 @@ class WordCounts:
         chosen = short.where(octave > max(too_low, default=0)).toArrow()
         return FrequentWords(chosen["word"].combine_chunks(), chosen["count"].to_numpy())
 
-    def complete(self, partial: DataFrame) -> DataFrame:
-        """Turn the columns of :meth:`FrequentWords.partial_sums` into the unigram score.
+    def complete(self, partial: DataFrame, rare_words: DataFrame) -> DataFrame:
+        """Turn the sums and the lists of :meth:`FrequentWords.partial_sums` into the unigram score.
 
-        ``partial`` must be stored and have a unique ``row``. Its rare words are looked up by a
-        join, in which no key is hot, since all frequent words have been settled in the tasks.
+        Both tables identify a text by ``row``. Rare words are looked up by a join, in which no
+        key is hot, since all frequent words have been settled in the tasks.
         """
-        rare = partial.select("row", F.explode("rare_words").alias("word"))
+        rare = rare_words.select("row", F.explode("rare_words").alias("word"))
         found = rare.join(self.table.hint("shuffle_hash"), "word").groupBy("row")
         sums = found.agg(
             F.count("*").alias("rare_known"),
@@ -92,7 +92,7 @@ class WordCounts:
         n_known = F.col("n_known") + F.zeroifnull("rare_known")
         of_unknown = (F.col("n_tokens") - n_known) * F.log10(F.lit(SMOOTHING))
         log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + of_unknown
-        scored = partial.drop("rare_words").join(sums, "row", "left")
+        scored = partial.join(sums, "row", "left")
         return scored.withColumns(
             {
                 "n_known": n_known,
