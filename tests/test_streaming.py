@@ -276,6 +276,25 @@ def test_staged_candles_ignore_order_repeats_and_a_crash(folder, monkeypatch):
     assert_same_rows(staged.read(), expected_from_log("staged_candles", log))
 
 
+def test_a_following_stream_of_staged_candles_rewrites_only_the_current_hour(folder):
+    inbox, staged, log = Inbox(folder, schemas.CANDLES_LOG), StagedCandles(folder), []
+
+    def rows_written(*batch):
+        before = set(staged.read().inputFiles() if log else ())
+        staged.start(inbox.put(list(batch)).stream, UNTIL_CAUGHT_UP).wait()
+        log.extend(batch)
+        return folder.spark.read.parquet(*set(staged.read().inputFiles()) - before).count()
+
+    later = {"updated_at": at(2 * DAY_MINUTES)}
+    assert rows_written(*(candle("A", minute, 1) for minute in range(0, 1380, 30))) == 46
+    assert rows_written(candle("A", 1380, 2)) == 47
+    assert rows_written(candle("A", 1380, 3, **later), candle("A", 1381, 4)) == 2
+    undated = candle("A", 0, 5, window_start=None)
+    assert rows_written(candle("A", 1439, 6), candle("A", DAY_MINUTES, 7), undated) == 5
+    assert rows_written(candle("A", 90, 8, **later), undated) == 50
+    assert_same_rows(staged.read(), expected_from_log("staged_candles", log))
+
+
 def test_signals_follow_corrections_of_any_age(spark, folder):
     today = 9 * DAY_MINUTES
     batches = [

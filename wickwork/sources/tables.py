@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -194,14 +194,11 @@ class DailyTable(ParquetTable):
     def read_days(self, days: Collection[Day]) -> DataFrame:
         return self.read_folders([self._folder(day) for day in self.days() & set(days)])
 
-    def merge(self, rows: DataFrame, days: Collection[Day], prefer: Sequence[Column] = ()) -> Self:
-        """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is.
-
-        With ``prefer``, the row that comes first in that order stays, whether stored or new.
-        """
+    def merge(self, rows: DataFrame, days: Collection[Day]) -> Self:
+        """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is."""
         if self.recover().days().isdisjoint(days):
             return self.replace_partitions(rows)
-        merged = self._merged(rows, self.read_days(days), len(days), prefer)
+        merged = self._merged(rows, self.read_days(days), len(days))
         return self.rewrite(self.in_folders(merged, days))
 
     def rewrite(
@@ -287,39 +284,53 @@ class DailyTable(ParquetTable):
 
 @dataclass(frozen=True)
 class MinuteTable(DailyTable):
-    """A daily table of ``window_start`` minutes, whose days can be merged from some hour on.
+    """A daily table of the minutes in ``time``, whose days can be merged from some hour on.
 
-    A day starts as the one partition ``from_hour=0``. Such a merge splits it at that hour, so the
-    hours before are not written again.
+    A day starts as the one partition ``from_hour=0``. Such a merge splits its latest day at that
+    hour, so the hours before are not written again.
     """
 
     partition_by: Sequence[str] = ("trade_date", "from_hour")
+    time: str = "window_start"
 
     def partitions(self, day: Day) -> list[tuple]:
         return [(day, int(name.partition("=")[2])) for name in self.folder_of(day).folders()]
 
     def in_folders(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
-        return _with_from_hour(rows, [part for day in days for part in self.partitions(day)])
-
-    def merge_from(self, rows: DataFrame, day: date, hour: int) -> Self:
-        """Like :meth:`merge`, for ``rows`` that all lie on ``day`` and not before ``hour``."""
-        parts = self.recover().partitions(day)
-        first = max((part for part in parts if part <= (day, hour)), default=(day, 0))
-        stored = self.read_folders([self._folder(*part) for part in parts if part >= first])
-        if first < (day, hour) and not stored.where(F.hour("window_start") < hour).isEmpty():
-            parts.append((day, hour))
-        return self.rewrite(_with_from_hour(self._merged(rows, stored, 1), parts))
-
+        return self._with_from_hour(rows, [part for day in days for part in self.partitions(day)])
 
-def _with_from_hour(rows: DataFrame, partitions: Collection[tuple]) -> DataFrame:
-    """Add the latest hour, not after a row's own, at which one of its day's partitions starts."""
-
-    def if_reached(hour: int) -> Column:
-        split_days = [day for day, start in partitions if start == hour]
-        return F.when(on_days(split_days) & (F.hour("window_start") >= hour), hour)
+    def merge_from(
+        self, rows: DataFrame, first_hours: Mapping[Day, int], prefer: Sequence[Column] = ()
+    ) -> Self:
+        """Like :meth:`merge`, for ``rows`` that lie on the given days, from their hours on.
 
-    hours = sorted({start for _, start in partitions} - {0}, reverse=True)
-    return rows.withColumn("from_hour", F.coalesce(*map(if_reached, hours), F.lit(0)))
+        With ``prefer``, the row that comes first in that order stays, whether stored or new.
+        """
+        if self.recover().days().isdisjoint(first_hours):
+            return self.replace_partitions(rows)
+        parts, touched = [], []
+        for day, hour in first_hours.items():
+            own = self.partitions(day)
+            first = max((start for _, start in own if start <= hour), default=0)
+            parts += own
+            touched += [self._folder(day, start) for _, start in own if start >= first]
+        stored = self.read_folders(touched)
+        day = max(filter(None, first_hours), default=None)
+        if (hour := first_hours[day]) and (day, hour) not in parts:
+            if not stored.where(on_days([day]) & (F.hour(self.time) < hour)).isEmpty():
+                parts.append((day, hour))
+        merged = self._merged(rows, stored, len(first_hours), prefer)
+        return self.rewrite(self._with_from_hour(merged, parts))
+
+    def _with_from_hour(self, rows: DataFrame, partitions: Collection[tuple]) -> DataFrame:
+        """Add the latest hour, not after a row's own, at which a partition of its day starts."""
+
+        def if_reached(hour: int) -> Column:
+            split_days = [day for day, start in partitions if start == hour]
+            return F.when(on_days(split_days) & (F.hour(self.time) >= hour), hour)
+
+        hours = sorted({start for _, start in partitions} - {0}, reverse=True)
+        return rows.withColumn("from_hour", F.coalesce(*map(if_reached, hours), F.lit(0)))
 
 
 def _with_plain_date(rows: DataFrame) -> DataFrame:

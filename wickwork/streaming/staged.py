@@ -3,26 +3,30 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickwork.functions.clock import day_of
 from wickwork.operators.ohlcv import CANDLE_INTERVAL
 from wickwork.operators.rows import greatest_first
 from wickwork.sources.files import Location
-from wickwork.sources.tables import DailyTable, distinct_days
+from wickwork.sources.tables import Day, MinuteTable
 from wickwork.streaming.jobs import Interval, Job, start_job
 from wickwork.warehouse import bronze
 
 
 @dataclass(frozen=True)
 class StagedCandles:
-    """Versions may come in any order and any number of times; only their days are rewritten."""
+    """Versions may come in any order and any number of times.
+
+    Only their days are rewritten, and of a day that the stream is following, only the current hour.
+    """
 
     location: Location
 
     @property
-    def table(self) -> DailyTable:
-        order = ["symbol", "start_time"]
-        return DailyTable(self.location / "candles", sort_by=order, key=order[::-1])
+    def table(self) -> MinuteTable:
+        folder, order = self.location / "candles", ["symbol", "start_time"]
+        return MinuteTable(folder, sort_by=order, key=order[::-1], time="start_time")
 
     def start(self, log: DataFrame, interval: Interval = CANDLE_INTERVAL) -> Job:
         self.table.create(_dated(bronze.staged_candles(log)).schema)
@@ -35,8 +39,13 @@ class StagedCandles:
     def merge(self, versions: DataFrame, batch_id: int) -> None:
         """Let each version replace the stored one if it ranks higher. A repeat changes nothing."""
         newest = greatest_first(map(bronze.BUSINESS_NAMES.get, bronze.VERSION_ORDER))
-        days = distinct_days(versions, "window_start") if self.table.recover().days() else set()
-        self.table.merge(_dated(bronze.staged_candles(versions)), days, prefer=newest)
+        hours = _first_hours(versions) if self.table.recover().days() else {}
+        self.table.merge_from(_dated(bronze.staged_candles(versions)), hours, prefer=newest)
+
+
+def _first_hours(versions: DataFrame) -> dict[Day, int]:
+    days = versions.groupBy(F.expr("date(window_start)"))
+    return dict(days.agg(F.zeroifnull(F.min(F.hour("window_start")))).collect())
 
 
 def _dated(staged: DataFrame) -> DataFrame:

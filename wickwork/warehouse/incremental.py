@@ -243,7 +243,7 @@ class IncrementalUpdate:
             rows = rows.where(F.hour("window_start") >= change.first_hour)
 
         if change.first_hour and isinstance(table, MinuteTable):
-            table.merge_from(rows, min(days), change.first_hour)
+            table.merge_from(rows, dict.fromkeys(days, change.first_hour))
         elif change.can_merge:
             table.merge(rows, days)
         else:
