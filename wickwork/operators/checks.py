@@ -83,9 +83,7 @@ def count_failures(
     shuffle and a value finds its parent without a join. Values are unique within their day.
     """
     evidence = stack(
-        models[model].selectExpr(
-            f"date({times[model]}) AS day", f"explode(array({', '.join(probes)})) AS probe"
-        )
+        models[model].selectExpr(f"date({times[model]}) AS day", f"explode({probes}) AS probe")
         for model, probes in _probes(checks).items()
     )
     keys = ("probe.check_no", "probe.value", "probe.own", "day")
@@ -128,9 +126,9 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _probes(checks: Sequence[Check]) -> dict[str, list[str]]:
-    """Per model, the SQL expressions that yield a row's evidence, or null if it has none."""
-    probes = defaultdict(list)
+def _probes(checks: Sequence[Check]) -> dict[str, str]:
+    """Per model, the SQL array of a row's evidence. A row that breaks no rule has only values."""
+    violations, of_rules, of_values = (defaultdict(list) for _ in range(3))
 
     def probe(number: int, condition: str, value: str, own: int) -> str:
         evidence = f"struct({number} AS check_no, string({value}) AS value, {own} AS own)"
@@ -139,15 +137,21 @@ def _probes(checks: Sequence[Check]) -> dict[str, list[str]]:
     def value_probe(number: int, column: str, own: int) -> str:
         return probe(number, f"`{column}` IS NOT NULL", f"`{column}`", own)
 
+    def evidence_of(model: str) -> str:
+        is_broken = " OR ".join([*violations[model], "false"])
+        everything, values = of_rules[model] + of_values[model], of_values[model]
+        return f"IF({is_broken}, array({', '.join(everything)}), array({', '.join(values)}))"
+
     for number, check in enumerate(checks):
         if check.rule.predicate:
-            probes[check.model].append(probe(number, check.violation(), "NULL", own=1))
+            violations[check.model].append(check.violation())
+            of_rules[check.model].append(probe(number, check.violation(), "NULL", own=1))
         else:
-            probes[check.model].append(value_probe(number, check.column, own=1))
+            of_values[check.model].append(value_probe(number, check.column, own=1))
         if check.rule.parent:
             model, column = check.rule.parent
-            probes[model].append(value_probe(number, column, own=0))
-    return probes
+            of_values[model].append(value_probe(number, column, own=0))
+    return {model: evidence_of(model) for model in of_rules | of_values}
 
 
 def _description(check: Check) -> str:
