@@ -14,6 +14,7 @@ more than ``stride`` tokens before it.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import as_strided
@@ -25,11 +26,14 @@ Weights = dict[str, np.ndarray]
 PADDING = 0
 SCORING_TOKENS = 1 << 13
 
-_MAX_AFFINITY = 30.0
+# Affinities and logits are computed in bits, since powers of two take half the time.
+_BITS_PER_NAT = math.log2(math.e)
+_MAX_AFFINITY = 30 * _BITS_PER_NAT
 # Within this bound, logits can be raised and summed in single precision without a shift.
-_SAFE_LOGIT = 40.0
+_SAFE_LOGIT = 40 * _BITS_PER_NAT
 _DECAY_STEPS = 100
 _TILE_ROWS = 512
+_TILE_WINDOWS = 16
 _CACHE_LINE_BYTES = 64
 
 
@@ -130,25 +134,27 @@ class Adam:
 
     def __init__(self, weights: Weights):
         self._weights, self._steps = weights, 0
-        self._means = {name: np.zeros_like(values) for name, values in weights.items()}
-        self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
+        self._ends = np.cumsum([values.size for values in weights.values()]).tolist()
+        self._mean, self._square, self._work = np.zeros((3, self._ends[-1]), np.float32)
 
     def step(self, gradients: Weights, rate: float) -> None:
         self._steps += 1
         rate *= (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         rate /= (1 + self._steps / _DECAY_STEPS) ** 0.5
-        for name, gradient in gradients.items():
-            mean, square = self._means[name], self._squares[name]
-            # The floor keeps the moments of rare ids away from slow, subnormal numbers.
-            work = gradient + 1e-12
-            mean *= 0.9
-            mean += work
-            square *= 0.99
-            square += np.square(work, out=work)
-            np.sqrt(square, out=work)
-            work += 0.1
-            np.divide(mean, work, out=work)
-            self._weights[name] -= np.multiply(work, rate, out=work)
+        mean, square = self._mean, self._square
+        work = np.concatenate([gradients[name].ravel() for name in self._weights], out=self._work)
+        # The floor keeps the moments of rare ids away from slow, subnormal numbers.
+        work += 1e-12
+        mean *= 0.9
+        mean += work
+        square *= 0.99
+        square += np.square(work, out=work)
+        np.sqrt(square, out=work)
+        work += 0.1
+        np.divide(mean, work, out=work)
+        work *= rate
+        for values, end in zip(self._weights.values(), self._ends):
+            values -= work[end - values.size : end].reshape(values.shape)
 
 
 class _Softmax:
@@ -172,13 +178,13 @@ class _Softmax:
         lengths = token_ends - first_tokens
         offsets = offsets_of(lengths * (id_ends - first_ids))
         self._values = values = space.array("wide", (offsets[-1],), layer.dtype)
-        self._parts = []
+        self._parts, in_bits = [], layer * _BITS_PER_NAT
         for (first, end, low, high), offset in zip(parts.T.tolist(), offsets.tolist()):
             if first < end:
                 logits = values[offset : offset + (high - low) * (end - first)]
                 tokens, ids = slice(first, end), slice(low, high)
                 logits = logits.reshape(high - low, -1)
-                np.matmul(layer[ids], state_columns[:, tokens], out=logits)
+                np.matmul(in_bits[ids], state_columns[:, tokens], out=logits)
                 self._parts.append((tokens, ids, logits))
         if max(values.max(initial=0), -values.min(initial=0)) > _SAFE_LOGIT:
             for _, _, logits in self._parts:
@@ -188,16 +194,16 @@ class _Softmax:
         self._picked = picks * lengths.repeat(lengths) + origins.repeat(lengths)
         self._picked += np.arange(len(picks))
         self._chosen, self._totals = values.take(self._picked), np.empty(len(picks), layer.dtype)
-        np.exp(values, out=values)
+        np.exp2(values, out=values)
         for tokens, ids, powers in self._parts:
-            np.dot(self._priors[ids], powers, out=self._totals[tokens])
+            self._priors[ids].dot(powers, self._totals[tokens])
 
     def log_probabilities(self) -> np.ndarray:
-        return self._chosen + self._bias.take(self._picks) - np.log(self._totals)
+        return self._chosen / _BITS_PER_NAT + self._bias.take(self._picks) - np.log(self._totals)
 
     def gradients(self, states: np.ndarray, of_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the layer and the bias; that of the states is filled in. It can be called once."""
-        priors, shares = self._priors[:, None], 1 / self._totals
+        priors, shares = self._priors[:, None].repeat(states.shape[1], 1), 1 / self._totals
         for tokens, _, powers in self._parts:
             powers *= shares[tokens]
         self._values[self._picked] -= (1 / self._priors).take(self._picks)
@@ -224,13 +230,14 @@ class _Pass:
         self._own = embedded[stride:]
         self._keys = _windows(embedded.T, stride).mT
         self._key_columns = _windows(self._columns("key_columns", embedded), stride)
-        queries = self._product("queries", self._own, weights["query"])
+        queries = self._product("queries", self._own, weights["query"] * _BITS_PER_NAT)
         self._queries = queries.reshape(-1, stride, width)
         self._distances = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         masked_prior = (self._distances >= 0) * np.exp(weights["distance"][self._distances])
         self._attention = attention = self._batched("attention", self._queries, self._key_columns)
-        np.exp(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
-        attention *= masked_prior
+        np.exp2(attention.clip(-_MAX_AFFINITY, _MAX_AFFINITY, out=attention), out=attention)
+        tiles = attention.reshape(-1, math.gcd(len(attention), _TILE_WINDOWS) * masked_prior.size)
+        tiles *= masked_prior[None].repeat(len(attention) // len(tiles), 0).ravel()
         attention *= 1 / _row_sums(attention)
         self._mixed = self._batched("mixed", attention, self._keys).reshape(-1, width)
         self._attended = self._product("attended", self._mixed, weights["value"])
@@ -273,13 +280,15 @@ class _Pass:
         of_affinity = self._batched("wide", of_mixed, self._key_columns)
         of_affinity -= _row_sums(self._mixed.reshape(of_mixed.shape))
         of_affinity *= attention
-        by_distance = np.bincount(self._distances.clip(0).ravel(), of_affinity.sum(0).ravel())
+        by_place = np.ones(len(keys), keys.dtype) @ of_affinity.reshape(len(keys), -1)
+        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_place)
         found["distance"] = by_distance.astype(attention.dtype)
         of_queries = self._batched("mixed", of_affinity, keys).reshape(-1, width)
         found["query"] = _outer_sum(self._own, of_queries)
         of_states += self._product("attended", of_queries, weights["query"].T)
 
         # A row of tokens serves as keys and values in its own window and in the next one.
+        self._queries *= 1 / _BITS_PER_NAT
         of_keys = self._batched("active", of_affinity.mT, self._queries)
         of_keys += self._batched("wide", attention.mT, of_mixed)
         of_embedded = self._space.array("narrow", (len(self._by_id), width), keys.dtype)
@@ -297,8 +306,8 @@ class _Pass:
         columns, targets = self._columns("narrow", self._states), self._targets
         bounds, count = np.searchsorted(targets, starts), len(starts) - 1
         classes = np.repeat(np.arange(count), np.diff(bounds))
-        cuts = np.append(np.arange(0, len(targets), 4 * _TILE_ROWS), len(targets))
-        tiles = np.array(np.broadcast_arrays(cuts[:-1], cuts[1:], 0, count))
+        cuts = [0, *range(4 * _TILE_ROWS, len(targets), 4 * _TILE_ROWS), len(targets)]
+        tiles = np.array([(first, end, 0, count) for first, end in pairwise(cuts)]).T
         yield _Softmax(weights["classes"], weights["class_bias"], columns, classes, tiles, space)
         own = np.array([bounds[:-1], bounds[1:], starts[:-1], starts[1:]])
         yield _Softmax(weights["members"], weights["member_bias"], columns, targets, own, space)
