@@ -1,8 +1,6 @@
 """Comparing results with their SQL statements, in any row order."""
 
-import io
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,9 +51,9 @@ def assert_rows(actual: DataFrame, expected: Iterable[Mapping]) -> None:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` would print. Capturing that is not safe while other threads do so too."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
