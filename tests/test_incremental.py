@@ -10,8 +10,9 @@ import pytest
 from tests.support import awkward, rows
 from tests.support.compare import assert_same_rows, physical_plan, run_sql
 from tests.support.rows import DAY_MINUTES, at, candle
+from tests.support.writes import MINUTE_MODELS, Writes
 from wickwork import schemas, sql
-from wickwork.sources.candle_log import DatabaseLog
+from wickwork.sources.candle_log import CandleLog, DatabaseLog
 from wickwork.sources.tables import DailyTable
 from wickwork.warehouse.bronze import staged_candles
 from wickwork.warehouse.incremental import IncrementalUpdate, Progress
@@ -222,3 +223,33 @@ def test_a_new_minute_leaves_earlier_hours_alone_and_an_idle_run_writes_nothing(
     for load in later_loads:
         loads.run(load)
         loads.assert_current()
+
+
+def test_a_run_writes_each_minute_once_and_shuffles_none(folder, monkeypatch):
+    loads = Loads(folder, *MINUTE_MODELS, "market_breadth")
+    loads.run(FOUR_DAYS)
+    writes = Writes(monkeypatch)
+    assert loads.run([candle("B", 600, 11, updated_at=LATER)]) == march(8, 9, 10)
+    assert writes.rows == dict.fromkeys(MINUTE_MODELS, 2 * (3 * DAY_MINUTES - 600))
+    assert writes.shuffles == dict.fromkeys(MINUTE_MODELS, 0)
+    loads.assert_current()
+
+
+def test_a_check_takes_over_the_candles_that_its_run_has_staged(folder, monkeypatch):
+    def noting_days(log, days):
+        asked.append(set(days))
+        return read_days(log, days)
+
+    loads, asked, read_days = Loads(folder, "daily_candles"), [], CandleLog.read_days
+    loads.run(FOUR_DAYS)
+    loads.add([candle(None, 3 * DAY_MINUTES, 1), candle("A", 0, 1, window_start=None)])
+    update = IncrementalUpdate(loads.warehouse, loads.models)
+    with update.running():
+        monkeypatch.setattr(CandleLog, "read_days", noting_days)
+        assert update.check().failed == [
+            "staged_candles.start_time not_null",
+            "staged_candles.symbol not_null",
+        ]
+        staged = update.models()["staged_candles"].toArrow()
+    assert asked == 2 * [march(8) | {None}]
+    assert_same_rows(loads.warehouse.read("staged_candles"), staged)

@@ -157,8 +157,8 @@ def _update(spark: SparkSession, options: Options) -> int:
     warehouse = _deployment(spark, options).warehouse.publish()
     warehouse.store_symbols(_listings(spark, options))
     update = IncrementalUpdate(warehouse, set(options.select or MODELS) - {"staged_candles"})
-    update.run()
-    return _status(update.check())
+    with update.running():
+        return _status(update.check())
 
 
 def _test(spark: SparkSession, options: Options) -> int:

@@ -8,6 +8,7 @@ The series comes as *runs*: a row stands for all minutes from its ``window_start
 so windows cost as much as there is trading. :func:`unfold` generates the rest at the very end.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
@@ -23,6 +24,10 @@ from wickwork.session import shuffle_partitions
 SYMBOL_DAYS = Chunking(keys=["symbol"], time="window_start", chunk="trade_date")
 PRICES = ("open_price", "highest_price", "lowest_price", "close_price")
 
+# So many minutes are sorted in memory when they are written.
+_MINUTES_PER_TASK = 500_000
+_SLICES_PER_TASK = 4
+
 
 def on_the_grid(candles: DataFrame) -> DataFrame:
     """The candles that have a place in a series: a symbol, and a start on a whole minute."""
@@ -81,6 +86,34 @@ def unfold(runs: DataFrame) -> DataFrame:
     return runs.withColumn("window_start", every(MINUTE, "window_start", "last_minute"))
 
 
+@dataclass(frozen=True)
+class DaySlices:
+    """A way to deal out symbol-days that suits both their windows and a table stored by day.
+
+    Each day is cut by symbol into ``per_day`` slices, each of which becomes one file.
+    """
+
+    tasks: int
+    per_day: int
+
+    @classmethod
+    def fitting(cls, symbol_days: DataFrame) -> Self:
+        """Just enough slices to keep all tasks busy, and more tasks as the series grow."""
+        count, days = symbol_days.selectExpr("count(*)", "count(DISTINCT trade_date)").first()
+        needed = math.ceil(count * (DAY // MINUTE) / _MINUTES_PER_TASK)
+        tasks = max(needed, shuffle_partitions(symbol_days.sparkSession))
+        return cls(tasks, math.ceil(_SLICES_PER_TASK * tasks / max(days, 1)))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        sliced = rows.withColumn("_slice", F.expr(f"pmod(xxhash64(symbol), {self.per_day})"))
+        return sliced.repartition(self.tasks, "trade_date", "_slice")
+
+    @staticmethod
+    def within(chunking: Chunking) -> Chunking:
+        """The same chunks, with a window that leaves dealt rows where they are."""
+        return replace(chunking, keys=[*chunking.keys, "_slice"])
+
+
 @dataclass(frozen=True)
 class MinuteGrid:
     """The unbroken one-minute series of all symbols, as a plan.
@@ -92,6 +125,7 @@ class MinuteGrid:
     candles: DataFrame
     openings: DataFrame
     chunking: Chunking
+    slices: DaySlices | None = None
 
     @classmethod
     def of(cls, candles: DataFrame, chunking: Chunking = SYMBOL_DAYS) -> Self:
@@ -115,6 +149,11 @@ class MinuteGrid:
             openings=self.openings.where(column("trade_date") >= first_day),
         )
 
+    def in_day_slices(self) -> Self:
+        """The same series, computed by the tasks that will store it. This counts the openings."""
+        slices = DaySlices.fitting(self.openings)
+        return replace(self, chunking=slices.within(self.chunking), slices=slices)
+
     def newest_minutes(self) -> DataFrame:
         """Two rows per symbol: its newest minute with a candle, and as gap-filled the last."""
         within = F.when(column("window_start") <= self.end, column("window_start"))
@@ -141,7 +180,7 @@ class MinuteGrid:
             self._stretches()
             .withColumn("minute", every(MINUTE, "window_start", last_spelled))
             .selectExpr(
-                "symbol",
+                *self.chunking.keys,
                 "trade_date",
                 "minute AS window_start",
                 f"IF(minute = {last_spelled}, stretch_end, minute) AS last_minute",
@@ -156,7 +195,10 @@ class MinuteGrid:
         """Each opening and candle with ``stretch_end``, the last minute before the next candle."""
         rows = stack([self.chunking.spread(self.candles), self.openings])
         # The rows multiply after this shuffle, so it must not be coalesced by its input's size.
-        rows = rows.repartition(shuffle_partitions(rows.sparkSession), "trade_date", "symbol")
+        if self.slices:
+            rows = self.slices.deal(rows)
+        else:
+            rows = rows.repartition(shuffle_partitions(rows.sparkSession), "trade_date", "symbol")
         opening_first = F.asc_nulls_last("chunk_end")
         in_order = self.chunking.window().orderBy("window_start", opening_first)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -10,6 +10,11 @@ SALTS = 64
 _ROW_OVERHEAD_BYTES = 64
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a stored or cached table, and have joins broadcast it if it is small."""
+    return F.broadcast(lookup) if _measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -22,9 +27,13 @@ def join_lookup(
     and ``facts`` are not shuffled. Otherwise each key is salted by the task that reads it, which
     spreads even equal rows and stays the same when that task is retried.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + _ROW_OVERHEAD_BYTES
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit:
+    if _measured_bytes(lookup) <= broadcast_limit:
         return facts.join(F.broadcast(lookup), list(keys), "left")
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0

@@ -256,7 +256,8 @@ def _run_in_loads(
     log = read_table(update.warehouse.spark, data_dir, "candles_log")
     for load in loads_cut_at(log, "updated_at", cuts):
         update.warehouse.log.append(load)
-        yield update.run()
+        with update.running() as written:
+            yield written
 
 
 def _merged_in_loads(warehouse: Warehouse, data_dir: str, model: str) -> DataFrame:

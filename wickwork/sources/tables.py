@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from wickwork import schemas
 from wickwork.functions.clock import DAY
+from wickwork.operators.joins import broadcast_if_small
 from wickwork.operators.rows import no_rows, stack
-from wickwork.session import is_one_machine, settings, shuffle_partitions, side_by_side
+from wickwork.session import cached, is_one_machine, settings, shuffle_partitions, side_by_side
 from wickwork.sources.files import Location
 from wickwork.sources.names import publish_table
 
@@ -30,6 +31,7 @@ _WRITE_ON_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 # On one machine, a job that lists folders takes longer to start than the listing does.
 _LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 _SLICES_PER_TASK = 4
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 Day = date | None
 
@@ -149,9 +151,13 @@ class ParquetTable:
         """Gather small partitions into few files and split large ones over several tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _file_options(self, rows: DataFrame) -> dict[str, str]:
+        return {}
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        options |= self._file_options(rows)
         writer = rows.write.partitionBy(*self.partition_by).mode(mode).options(**options)
         with settings(self.spark, _WRITE_ON_ALL_CORES if self.partition_by else {}):
             writer.parquet(self.location.path)
@@ -198,8 +204,7 @@ class DailyTable(ParquetTable):
         """Insert or replace ``rows``, which all lie on ``days``, by key. Other days stay as is."""
         if self.recover().days().isdisjoint(days):
             return self.replace_partitions(rows)
-        merged = self._merged(rows, self.read_days(days), len(days))
-        return self.rewrite(self.in_folders(merged, days))
+        return self._merge_with_stored(rows, days)
 
     def rewrite(
         self, rows: DataFrame, verify: Callable[[DataFrame], None] = lambda staged: None
@@ -219,8 +224,7 @@ class DailyTable(ParquetTable):
         if (stage.location / _READY_FILE).read_text():
             rows = _with_plain_date(stage.read())
             super()._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-            (stage.location / _READY_FILE).write_text("")
-            stage.overwrite(rows.limit(0), laid_out=True)
+            _release(stage)
             self.publish()
         return self
 
@@ -241,6 +245,10 @@ class DailyTable(ParquetTable):
         parent, _, name = self.location.path.rstrip("/").rpartition("/")
         return DailyTable(Location(self.spark, f"{parent or '.'}/_staged/{name}"))
 
+    def _merge_with_stored(self, rows: DataFrame, days: Collection[Day]) -> Self:
+        merged = self._merged(rows, self.read_days(days), len(days))
+        return self.rewrite(self.in_folders(merged, days))
+
     def _merged(
         self, rows: DataFrame, stored: DataFrame, day_count: int, prefer: Sequence[Column] = ()
     ) -> DataFrame:
@@ -277,6 +285,12 @@ class DailyTable(ParquetTable):
         is_filed = set(self.partition_by) <= set(rows.columns)
         return super()._lay_out(rows if is_filed else self.in_folders(rows, ()))
 
+    def _file_options(self, rows: DataFrame) -> dict[str, str]:
+        """Zstandard nearly halves hexadecimal keys, and packs prices best without a dictionary."""
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
+        return plain | {"compression": self.spark.conf.get(_CODEC_SETTING, "zstd")}
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         self.recover()
         super()._write(_with_plain_date(rows), mode, **options)
@@ -333,5 +347,78 @@ class MinuteTable(DailyTable):
         return rows.withColumn("from_hour", F.coalesce(*map(if_reached, hours), F.lit(0)))
 
 
+@dataclass(frozen=True)
+class SeriesTable(MinuteTable):
+    """A minute table whose ``key`` stands for a ``symbol`` and a whole minute.
+
+    Such tables are the largest, so their rows are written by the tasks that hold them. They should
+    come with each symbol-day in one task and each day in few, as ``DaySlices`` deals them out.
+    """
+
+    def recover(self) -> Self:
+        """Also put back what a merge that broke off has lost of the rows that it had to keep."""
+        super().recover()
+        kept = self._kept
+        if (kept.location / _READY_FILE).read_text():
+            stored = self.read_days(kept.days())
+            self._write_with_kept(kept.read().join(stored, list(self.key), "anti"), "append")
+        return self
+
+    @property
+    def _kept(self) -> DailyTable:
+        return DailyTable(Location(self.spark, f"{self._stage.location.path}.kept"))
+
+    def _merge_with_stored(self, rows: DataFrame, days: Collection[Day]) -> Self:
+        """Match keys without a shuffle: those of unbroken minutes are known from their two ends.
+
+        Only the stored rows that stay are staged, so ``rows`` are written once. They are read
+        twice and should be cached.
+        """
+        with cached(self._spans(rows)) as spans:
+            if not spans.where("is_unbroken IS NOT TRUE").isEmpty():
+                return super()._merge_with_stored(rows, days)
+            replaced = broadcast_if_small(spans)
+            has_key = F.expr(
+                "trade_date <=> span_date AND symbol <=> span_symbol"
+                f" AND {self.time} BETWEEN span_start AND span_end"
+            )
+            if kept_days := distinct_days(self.read_days(days).join(replaced, has_key, "anti")):
+                kept = self.read_days(kept_days).join(replaced, has_key, "anti")
+                self._kept.overwrite(self.in_folders(kept, kept_days), laid_out=True)
+        rows = self.in_folders(rows, days)
+        if not kept_days:
+            return self.replace_partitions(rows)
+        (self._kept.location / _READY_FILE).write_text("ready")
+        self._write_with_kept(stack([rows, self._kept.read()]), "overwrite")
+        return self
+
+    def _spans(self, rows: DataFrame) -> DataFrame:
+        """The ends of each symbol-day, which ``is_unbroken`` if it has each minute between once."""
+        time = self.time
+        minute = f"IF(extract(SECOND FROM {time}) = 0, hour({time}) * 60 + minute({time}), NULL)"
+        are_distinct = f"bitmap_count(bitmap_construct_agg({minute})) = count(*)"
+        leave_no_gap = f"max({time}) - min({time}) = (count(*) - 1) * INTERVAL 1 MINUTE"
+        series = F.col("trade_date").alias("span_date"), F.col("symbol").alias("span_symbol")
+        return rows.groupBy(*series).agg(
+            F.min(time).alias("span_start"),
+            F.max(time).alias("span_end"),
+            F.expr(f"{are_distinct} AND {leave_no_gap} AS is_unbroken"),
+        )
+
+    def _write_with_kept(self, rows: DataFrame, mode: str) -> None:
+        """Write without the usual recovery, which would release the kept rows too early."""
+        ParquetTable._write(self, _with_plain_date(rows), mode, partitionOverwriteMode="dynamic")
+        _release(self._kept)
+        self.publish()
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return rows if "from_hour" in rows.columns else self.in_folders(rows, ())
+
+
+def _release(stage: DailyTable) -> None:
+    (stage.location / _READY_FILE).write_text("")
+    stage.overwrite(no_rows(stage.spark, stage.schema()), laid_out=True)
+
+
 def _with_plain_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("trade_date", F.expr("date(trade_date)"))

@@ -48,7 +48,12 @@ def newest_versions(log: DataFrame) -> DataFrame:
 def staged_candles(log: DataFrame) -> DataFrame:
     """The newest version of every candle. Rows without a symbol or a start are kept too."""
     renamed = newest_versions(log).selectExpr(*map(" AS ".join, BUSINESS_NAMES.items()))
-    return renamed.select(surrogate_key("symbol", "start_time").alias("candle_id"), "*")
+    return with_candle_id(renamed)
+
+
+def with_candle_id(candles: DataFrame) -> DataFrame:
+    """Add the key of staged candles, which is cheaper to compute again than to keep."""
+    return candles.select(surrogate_key("symbol", "start_time").alias("candle_id"), "*")
 
 
 def expose_staged_candles(log: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """The scheduled update: merge what is new in the raw log into the stored models.
 
 After every run each table equals a full refresh over all rows that have arrived, however old the
-minutes that they touch. Only the changed symbol-days are merged and only their days rewritten;
+minutes that they touch. Only the days of the changed symbol-days are merged and rewritten;
 if that is just the current day, only its hours from the first that changed.
 The log is append-only, so the days with new rows are those that have grown.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import shifted_days
 from wickwork.operators.checks import Check, count_failures, outcomes
-from wickwork.session import side_by_side
+from wickwork.session import cached, side_by_side
 from wickwork.sources.batch_state import BatchOutput
 from wickwork.sources.files import Location
-from wickwork.sources.tables import Day, MinuteTable, ParquetTable, on_days
+from wickwork.sources.tables import Day, SeriesTable, on_days
 from wickwork.warehouse import bronze, gold, silver
 from wickwork.warehouse.ledger import Ledger, advanced_ledger, fingerprint_of
 from wickwork.warehouse.models import MODELS, STORED_MODELS, Blueprint, Warehouse, stages_of
@@ -31,6 +32,7 @@ Models = dict[str, DataFrame]
 WrittenDays = dict[str, set[Day]]
 
 _SOURCE_TIMES = {"staged_candles": "start_time", "dim_symbols": "NULL"}
+_INDICATOR_MODELS = {"technical_indicators", "technical_analysis", "market_breadth"}
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,7 @@ class IncrementalUpdate:
         self.work = warehouse.location / "updates" / "-".join(self.tables)
         # Market breadth sums up all symbols of a day, not only the changed ones.
         self._needs_whole_days = "market_breadth" in self.tables
+        self._ledger: Ledger | None = None
 
     @property
     def quality_history(self) -> BatchOutput:
@@ -100,6 +103,15 @@ class IncrementalUpdate:
 
         If neither the log nor the symbols have changed, nothing is written.
         """
+        with self.running() as written:
+            return written
+
+    @contextmanager
+    def running(self) -> Iterator[WrittenDays]:
+        """Finish a :meth:`run`, and keep the candles that it has staged for the length of a block.
+
+        In there, :meth:`check` and :meth:`models` need not pick their newest versions again.
+        """
         has_tables = all(table.exists() for table in self.tables.values())
         progress, mark = Progress.load(self._marker), self.warehouse.refresh_mark.read_text()
         if not has_tables or progress.refresh_mark != mark:
@@ -113,7 +125,8 @@ class IncrementalUpdate:
         written = {"staged_candles": grown} | {name: set() for name in self.tables}
         run_no, unfinished = progress.finished_runs, _days(progress.unfinished_days)
         if run_no and not (grown or relisted or unfinished):
-            return written
+            yield written
+            return
 
         ledger_folder, days = self.work / "ledger", grown | unfinished
         with advanced_ledger(ledger_folder, log, run_no, days, symbols, relisted) as ledger:
@@ -121,23 +134,28 @@ class IncrementalUpdate:
             change = self._assess(progress, ledger, None if relisted else hours)
             replace(progress, unfinished_days=sorted(map(str, change.days))).save(self._marker)
             if change.days or not has_tables:
-                update = partial(self._update, change, *self._runs(change, ledger), symbols)
-                for stage in self.stages:
-                    written.update(zip(stage, side_by_side(self.warehouse.spark, update, stage)))
-        unchecked = {
-            name: sorted({*progress.unchecked_days.get(name, ()), *map(str, days)})
-            for name, days in (written | {"dim_symbols": [None] if relisted else []}).items()
-        }
-        replace(
-            progress,
-            finished_runs=run_no + 1,
-            day_sizes={str(day): size for day, size in sizes.items()},
-            symbols_fingerprint=listed,
-            hour_fingerprints=hours,
-            unfinished_days=[],
-            unchecked_days=unchecked,
-        ).save(self._marker)
-        return written
+                with self._runs(change, ledger) as runs:
+                    update = partial(self._update, change, *runs, symbols)
+                    for stage in self.stages:
+                        written |= zip(stage, side_by_side(self.warehouse.spark, update, stage))
+            unchecked = {
+                name: sorted({*progress.unchecked_days.get(name, ()), *map(str, days)})
+                for name, days in (written | {"dim_symbols": [None] if relisted else []}).items()
+            }
+            replace(
+                progress,
+                finished_runs=run_no + 1,
+                day_sizes={str(day): size for day, size in sizes.items()},
+                symbols_fingerprint=listed,
+                hour_fingerprints=hours,
+                unfinished_days=[],
+                unchecked_days=unchecked,
+            ).save(self._marker)
+            self._ledger = ledger
+            try:
+                yield written
+            finally:
+                self._ledger = None
 
     def check(self) -> QualityReport:
         """Judge all rows of the stored models, and add the outcome to the history.
@@ -164,6 +182,8 @@ class IncrementalUpdate:
     def models(self) -> Models:
         """The bronze view and the tables as they are now."""
         staged = bronze.expose_staged_candles(self.warehouse.log.read())
+        if self._ledger:
+            staged = self._ledger.staged(set(self.warehouse.log.day_sizes()))
         tables = {name: table.read() for name, table in self.tables.items()}
         return self._with_sources(staged, tables)
 
@@ -174,7 +194,7 @@ class IncrementalUpdate:
     def _failures_by_day(self, progress: Progress) -> dict[Check, dict[str, int]]:
         """The earlier failures, with those of the unchecked days counted anew."""
         stale = {name: progress.unchecked_days.get(name, []) for name in MODELS}
-        staged = bronze.staged_candles(self.warehouse.log.read_days(_days(stale["staged_candles"])))
+        staged = self._staged(_days(stale["staged_candles"]))
         tables = {name: table.read_days(_days(stale[name])) for name, table in self.tables.items()}
         models = self._with_sources(staged, tables)
         failures = {}
@@ -187,6 +207,11 @@ class IncrementalUpdate:
                 failures[check][str(day)] = count
         return failures
 
+    def _staged(self, days: set[Day]) -> DataFrame:
+        if self._ledger:
+            return self._ledger.staged(days)
+        return bronze.staged_candles(self.warehouse.log.read_days(days))
+
     def _with_sources(self, staged: DataFrame, tables: Models) -> Models:
         models = {"staged_candles": staged, **tables, "dim_symbols": self.warehouse.symbols()}
         return {name: rows for name, rows in models.items() if rows is not None}
@@ -207,16 +232,21 @@ class IncrementalUpdate:
             first_hour = min([*differing, min(ends).hour])
         return Change(days, ledger.openings, can_merge, first_hour)
 
-    def _runs(self, change: Change, ledger: Ledger) -> tuple[DataFrame, DataFrame]:
-        """The series of the changed days and of their changed hours. What is shared is stored."""
+    @contextmanager
+    def _runs(self, change: Change, ledger: Ledger) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The series of the changed days and of their changed hours. What is shared is cached."""
         openings = change.openings
         if change.can_merge and not self._needs_whole_days:
             openings = openings.where("is_changed")
-        whole = silver.minute_runs(ledger.grid(openings, change.days))
+        whole = silver.minute_runs(ledger.grid(openings, change.days).in_day_slices())
+        if _INDICATOR_MODELS.isdisjoint(self.tables):
+            whole = whole.drop(*silver.INDICATOR_COLUMNS)
         late = whole.where(F.hour("last_minute") >= (change.first_hour or 0))
-        if len(self.tables.keys() - {"periodic_performance"}) > 1:
-            late = ParquetTable(self.work / "runs").overwrite(late).read()
-        return whole if change.first_hour else late, late
+        is_shared = len(self.tables.keys() - {"periodic_performance"}) > 1 or any(
+            isinstance(table, SeriesTable) and table.exists() for table in self.tables.values()
+        )
+        with cached(late) if is_shared else nullcontext():
+            yield whole if change.first_hour else late, late
 
     def _update(
         self,
@@ -235,14 +265,16 @@ class IncrementalUpdate:
             rows = gold.periodic_performance(history, symbols).where(on_days(days))
         else:
             runs = whole if name == "daily_candles" else late
-            if change.can_merge and self._needs_whole_days and name != "market_breadth":
+            # Minutes that are computed anyway cost less to merge than their stored copies to keep.
+            takes_all = name == "market_breadth" or isinstance(table, SeriesTable)
+            if change.can_merge and self._needs_whole_days and not takes_all:
                 changed = change.openings.where("is_changed")
                 runs = runs.join(changed, ["symbol", "trade_date"], "semi")
             rows = Blueprint(runs, symbols, self.warehouse.leader).build(name)
         if change.first_hour and "window_start" in rows.columns:
             rows = rows.where(F.hour("window_start") >= change.first_hour)
 
-        if change.first_hour and isinstance(table, MinuteTable):
+        if change.first_hour and isinstance(table, SeriesTable):
             table.merge_from(rows, dict.fromkeys(days, change.first_hour))
         elif change.can_merge:
             table.merge(rows, days)

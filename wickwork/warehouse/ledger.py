@@ -26,7 +26,7 @@ from wickwork.sources.batch_state import BatchState, DailyState
 from wickwork.sources.candle_log import CandleStore
 from wickwork.sources.files import Location
 from wickwork.sources.tables import Day, on_days
-from wickwork.warehouse.bronze import staged_candles
+from wickwork.warehouse.bronze import staged_candles, with_candle_id
 from wickwork.warehouse.silver import INDICATOR_DAYS, WARM_UP, grid_candles
 
 _SUMMARISED_TIME = f"window_start + {interval(WARM_UP)}"
@@ -60,7 +60,16 @@ class Ledger:
     run_no: int
     log: CandleStore
     days_at_hand: set[date]
-    candles_at_hand: DataFrame
+    staged_at_hand: DataFrame
+
+    @property
+    def candles_at_hand(self) -> DataFrame:
+        return grid_candles(self.staged_at_hand)
+
+    def staged(self, days: set[Day]) -> DataFrame:
+        """The staged candles of ``days``. The log is read only for those that are not at hand."""
+        known = with_candle_id(self.staged_at_hand.where(on_days(days, "start_time")))
+        return known.union(staged_candles(self.log.read_days(days - self.days_at_hand)))
 
     def with_all_days(self) -> Self:
         summaries, openings = _split(self.entries.before(self.run_no + 1))
@@ -117,7 +126,8 @@ def advanced_ledger(
         end = series_end(summaries).first()
         return summaries, end[0] if end else datetime.min
 
-    with cached(_candles(log, days)) as candles:
+    with cached(staged_candles(log.read_days(days)).drop("candle_id")) as staged:
+        candles = grid_candles(staged)
         first_day = date.min if symbols_changed else min([*grown, earlier_end.date()])
         summaries, end = summarise_from(first_day)
         if end.date() < first_day:
@@ -129,7 +139,7 @@ def advanced_ledger(
         recent = stack([summaries, compared]).where(F.col("trade_date") >= moment(first_day))
         _, openings = _split(entries.save(run_no, first_day, recent))
         yield Ledger(
-            summaries, openings, first_day, end, earlier_end, entries, run_no, log, days, candles
+            summaries, openings, first_day, end, earlier_end, entries, run_no, log, days, staged
         )
 
 

@@ -12,7 +12,7 @@ from wickwork.sources.candle_log import CandleLog, CandleStore
 from wickwork.sources.files import Location
 from wickwork.sources.layers import FolderLayer
 from wickwork.sources.names import publish_view
-from wickwork.sources.tables import DailyTable, MinuteTable, ParquetTable
+from wickwork.sources.tables import DailyTable, ParquetTable, SeriesTable
 from wickwork.warehouse import bronze, gold, silver
 from wickwork.warehouse.ledger import fingerprint_of
 
@@ -143,7 +143,7 @@ class Warehouse:
         model = MODELS[name]
         location, alias = self.location / model.layer / name, self.catalog_name(model.layer, name)
         if model.sort_by:
-            kind = MinuteTable if model.sort_by == _BY_SYMBOL_AND_TIME else DailyTable
+            kind = SeriesTable if model.sort_by == _BY_SYMBOL_AND_TIME else DailyTable
             return kind(location, sort_by=model.sort_by, catalog_name=alias, key=[model.key])
         return ParquetTable(location, catalog_name=alias)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import MINUTE
 from wickwork.functions.keys import surrogate_key
+from wickwork.operators.chunks import Chunking
 from wickwork.operators.gapfill import PRICES, SYMBOL_DAYS, MinuteGrid, on_the_grid, unfold
 
 FAST_MINUTES = 5
@@ -55,7 +56,7 @@ def minute_grid(staged: DataFrame, include_open_end: bool = True) -> MinuteGrid:
 
 def minute_runs(grid: MinuteGrid) -> DataFrame:
     """The series with its indicators, with one row for each run of minutes that are all alike."""
-    return grid.chunking.own_rows(_with_indicators(grid.runs()))
+    return grid.chunking.own_rows(_with_indicators(grid.runs(), grid.chunking)).drop("_slice")
 
 
 def continuous_candles(runs: DataFrame) -> DataFrame:
@@ -109,9 +110,9 @@ def traded_minutes(staged: DataFrame, closes_after: Sequence[int] = ()) -> DataF
     return days.own_rows(_with_indicators(runs)).where("NOT is_gap_filled")
 
 
-def _with_indicators(runs: DataFrame) -> DataFrame:
+def _with_indicators(runs: DataFrame, days: Chunking = SYMBOL_DAYS) -> DataFrame:
     """Frames shrink at the start of a series. RSI takes plain means and is 100 without a loss."""
-    in_order = SYMBOL_DAYS.window()
+    in_order = days.window()
 
     def mean(name: str, minutes: int) -> Column:
         return F.avg(name).over(in_order.rowsBetween(1 - minutes, 0))
