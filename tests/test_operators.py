@@ -132,3 +132,25 @@ def test_each_kind_of_check_counts_its_own_failures_and_lets_null_pass(spark):
     failures = {(row.model, row.check_name): row.failures for row in results.collect()}
     assert [failures["child", rule.name] for rule in rules] == [2, 2, 5, 1, 3]
     assert [failures["empty", rule.name] for rule in rules] == [0] * 5
+
+
+@pytest.mark.parametrize(("keys", "repeated"), [("abc", 0), ("aaabbc", 2)])
+def test_keys_whose_digests_collide_are_still_counted_exactly(spark, monkeypatch, keys, repeated):
+    monkeypatch.setattr(checks, "_digest", lambda value: "7L")
+    table = spark.createDataFrame([(key,) for key in [*keys, None, None]], "id string")
+    declared = checks.declare(table={"id": [checks.UNIQUE, checks.NOT_NULL]})
+    results = checks.run_checks({"table": table}, declared)
+    assert [row.failures for row in results.collect()] == [repeated, 2]
+
+
+def test_distinct_keys_are_told_apart_by_their_digests_alone(spark, monkeypatch):
+    def noting_plan(found):
+        plans.append(physical_plan(found))
+        return collect(found)
+
+    table = spark.range(100).selectExpr("md5(string(id)) AS id")
+    plans, collect = [], type(table).collect
+    monkeypatch.setattr(type(table), "collect", noting_plan)
+    declared = checks.declare(table={"id": [checks.UNIQUE]})
+    assert checks.count_failures({"table": table}, declared, {"table": "NULL"}) == {}
+    assert len(plans) == 1 and "value, null, digest, xxhash64(" in plans[0]

@@ -1,4 +1,4 @@
-"""Declared data-quality checks, and a runner that reads every table once."""
+"""Declared data-quality checks, and a runner that reads a table without repeated keys once."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -81,15 +81,30 @@ def count_failures(
     Each row of a model leaves evidence only for the checks that need it: a broken rule, or a
     value to count. All evidence meets in one aggregation, in which copies collapse before the
     shuffle and a value finds its parent without a join. Values are unique within their day.
+
+    Keys are shuffled as short digests. Only if one repeats are that check's own values counted.
     """
+    found = _count_evidence(models, checks, times, digest_keys=True)
+    failures = {(check, day): n for (check, day), n in found.items() if check.rule != UNIQUE}
+    if suspects := list(dict.fromkeys(check for check, _ in found if check.rule == UNIQUE)):
+        failures |= _count_evidence(models, suspects, times, digest_keys=False)
+    return failures
+
+
+def _count_evidence(
+    models: Mapping[str, DataFrame],
+    checks: Sequence[Check],
+    times: Mapping[str, str],
+    digest_keys: bool,
+) -> dict[tuple[Check, date | None], int]:
     evidence = stack(
         models[model].selectExpr(f"date({times[model]}) AS day", f"explode({probes}) AS probe")
-        for model, probes in _probes(checks).items()
+        for model, probes in _probes(checks, digest_keys).items()
     )
-    keys = ("probe.check_no", "probe.value", "probe.own", "day")
+    keys = ("probe.check_no", "probe.value", "probe.digest", "probe.own", "day")
     values = evidence.where("probe IS NOT NULL").groupBy(*keys).count()
     unique = F.col("check_no").isin([n for n, check in enumerate(checks) if check.rule == UNIQUE])
-    orphaned = F.expr("min(own) OVER (PARTITION BY check_no, value)")
+    orphaned = F.expr("min(own) OVER (PARTITION BY check_no, value, digest)")
     found = (
         values.where(~unique | (F.col("count") > 1))
         .withColumn("failures", F.when(unique, 1).otherwise(F.col("count") * orphaned))
@@ -126,13 +141,16 @@ def failing_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def _probes(checks: Sequence[Check]) -> dict[str, str]:
+def _probes(checks: Sequence[Check], digest_keys: bool) -> dict[str, str]:
     """Per model, the SQL array of a row's evidence. A row that breaks no rule has only values."""
     violations, of_rules, of_values = (defaultdict(list) for _ in range(3))
 
     def probe(number: int, condition: str, value: str, own: int) -> str:
-        evidence = f"struct({number} AS check_no, string({value}) AS value, {own} AS own)"
-        return f"IF({condition}, {evidence}, NULL)"
+        if digest_keys and checks[number].rule == UNIQUE:
+            counted = f"string(NULL) AS value, {_digest(value)} AS digest"
+        else:
+            counted = f"string({value}) AS value, bigint(NULL) AS digest"
+        return f"IF({condition}, struct({number} AS check_no, {counted}, {own} AS own), NULL)"
 
     def value_probe(number: int, column: str, own: int) -> str:
         return probe(number, f"`{column}` IS NOT NULL", f"`{column}`", own)
@@ -154,6 +172,10 @@ def _probes(checks: Sequence[Check]) -> dict[str, str]:
     return {model: evidence_of(model) for model in of_rules | of_values}
 
 
+def _digest(value: str) -> str:
+    return f"xxhash64(string({value}))"
+
+
 def _description(check: Check) -> str:
     return f"{_quote(check.column)} AS column_name, {_quote(check.rule.name)} AS check_name"
 
