@@ -1,14 +1,16 @@
 """A stored warehouse: its names, selected runs, upkeep and dashboard."""
 
+import random
 import re
 import uuid
 from pathlib import Path
 
 import pytest
 
-from tests.support import rows
+from tests.support import awkward, rows
 from tests.support.compare import assert_same_rows, physical_plan, run_sql
 from tests.support.rows import DAY_MINUTES, at, candle
+from tests.support.writes import MINUTE_MODELS, Writes, shuffles_of
 from wickwork import schemas, sql
 from wickwork.plans import reports
 from wickwork.plans.warehouse import warehouse_maintenance
@@ -17,6 +19,7 @@ from wickwork.reports.dashboard import Dashboard
 from wickwork.sources.candle_log import CandleLog
 from wickwork.sources.files import Location
 from wickwork.sources.tables import ParquetTable
+from wickwork.warehouse.bronze import candles_latest
 from wickwork.warehouse.incremental import IncrementalUpdate
 from wickwork.warehouse.maintenance import consolidate
 from wickwork.warehouse.models import STORED_MODELS, Warehouse
@@ -145,3 +148,28 @@ def test_statistics_are_exact_or_close(spark, data_dir):
         assert 0 <= row.distinct_estimate <= row.row_count - row.null_count
         if column not in ("sma_5", "sma_20", "rsi_14"):
             assert abs(row.distinct_estimate - distinct) <= 0.05 * distinct + 1
+
+
+def assert_stored_together(warehouse, model):
+    """Each symbol-day lies in one file, in time order."""
+    place = "_metadata.row_index - hour(window_start) * 60 - minute(window_start)"
+    places = warehouse.read(model).selectExpr("symbol", "trade_date", "_metadata.file_path", place)
+    assert places.distinct().count() == places.select("symbol", "trade_date").distinct().count()
+
+
+def test_a_refresh_stores_the_minutes_without_shuffling_them(spark, folder, monkeypatch):
+    writes = Writes(monkeypatch)
+    warehouse = refreshed(spark, folder)
+    for model in MINUTE_MODELS:
+        assert (writes.rows[model], writes.shuffles[model]) == (warehouse.read(model).count(), 0)
+        assert_stored_together(warehouse, model)
+
+
+def test_the_view_of_candle_movement_shuffles_prices_only_if_they_are_read(spark, folder):
+    warehouse = Warehouse(folder, catalog_prefix=f"w{uuid.uuid4().hex}_").publish()
+    log = rows.frame(spark, schemas.CANDLES_LOG, awkward.candle_log(random.Random(5), [at()], 4000))
+    warehouse.log.append(log)
+    view = spark.table(warehouse.catalog_name("raw", "candles_latest"))
+    assert_same_rows(view, candles_latest(log))
+    counted = view.selectExpr("count(*)", "max(window_start)")
+    assert shuffles_of(counted, "symbol") == 1 and "close" not in physical_plan(counted)

@@ -75,8 +75,18 @@ def staged_candles_view(log_name: str) -> str:
 
 
 def candles_latest_view(log_name: str) -> str:
-    """:func:`candles_latest` as the text of a lasting view."""
-    return _newest_view(log_name, _CANDLE_IN_BATCH)
+    """:func:`candles_latest` as the text of a lasting view.
+
+    It keeps most rows of the log. As an aggregate it shuffles their values only if they are read.
+    """
+    values = [name for name in VERSION_ORDER if name not in _CANDLE_IN_BATCH]
+    order = ", ".join(f"{name} IS NULL AS lacks_{name}, {name}" for name in values)
+    sources = {name: f"newest.{name}" for name in values}
+    sources["num_trades"] = "bigint(newest.num_trades)"
+    columns = ", ".join(f"{sources.get(name, name)} AS {name}" for name in BUSINESS_NAMES)
+    keys = ", ".join(_CANDLE_IN_BATCH)
+    newest = f"SELECT {keys}, max(struct({order})) AS newest FROM {log_name} GROUP BY {keys}"
+    return f"SELECT {columns} FROM ({newest})"
 
 
 def _newest_view(log_name: str, keys: Sequence[str]) -> str:

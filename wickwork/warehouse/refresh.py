@@ -1,17 +1,26 @@
 """The full refresh: rebuild the layers from the raw log, whatever the tables held before."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.session import materialize, side_by_side
+from wickwork.session import cached, materialize, side_by_side
 from wickwork.warehouse import bronze, gold, silver
 from wickwork.warehouse.models import STORED_MODELS, Blueprint, Warehouse, describe, stages_of
 from wickwork.warehouse.quality import QualityReport, check_models
 
 
+@contextmanager
+def runs_to_store(staged: DataFrame) -> Iterator[DataFrame]:
+    """The minute runs, dealt out as the tables' files. Their candles are cached during a block."""
+    grid = silver.minute_grid(staged)
+    with cached(grid.candles):
+        yield silver.minute_runs(grid.in_day_slices())
+
+
 def build_models(
     warehouse: Warehouse,
     staged: DataFrame,
@@ -19,17 +28,19 @@ def build_models(
     models: Collection[str] = STORED_MODELS,
 ) -> dict[str, DataFrame]:
     """Replace the tables of ``models`` in dependency order, and return them as stored."""
-    runs = materialize(silver.minute_runs(silver.minute_grid(staged)), "minute-runs")
-    symbols = gold.dim_symbols(warehouse.load_listings(listings))
-    blueprint = Blueprint(runs, symbols, warehouse.leader)
     built = {}
 
     def rebuild(name: str) -> DataFrame:
         return warehouse.table(name).overwrite(blueprint.build(name)).read()
 
-    warehouse.refresh_mark.write_text(uuid.uuid4().hex)
-    for stage in stages_of(models):
-        built.update(zip(stage, side_by_side(warehouse.spark, rebuild, stage)))
+    with runs_to_store(staged) as runs, cached(runs):
+        # A log that can't be read must fail before any table is replaced.
+        runs.count()
+        symbols = gold.dim_symbols(warehouse.load_listings(listings))
+        blueprint = Blueprint(runs, symbols, warehouse.leader)
+        warehouse.refresh_mark.write_text(uuid.uuid4().hex)
+        for stage in stages_of(models):
+            built.update(zip(stage, side_by_side(warehouse.spark, rebuild, stage)))
     return built
 
 
@@ -38,7 +49,8 @@ def full_refresh(
 ) -> tuple[DataFrame, QualityReport]:
     """Build all models and then check them. Returns one summary row per model, and the checks."""
     # The log may grow meanwhile, so everything works from one reading of the bronze view.
-    staged = materialize(bronze.expose_staged_candles(log), "staged")
+    candles = materialize(bronze.expose_staged_candles(log).drop("candle_id"), "staged")
+    staged = bronze.with_candle_id(candles)
     models = {"staged_candles": staged} | build_models(warehouse, staged, listings)
     report = check_models(models, warehouse.check_results)
     failed = report.results.groupBy("model").agg(F.expr("count_if(NOT passed) AS failed_checks"))
