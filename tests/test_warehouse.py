@@ -173,3 +173,15 @@ def test_the_view_of_candle_movement_shuffles_prices_only_if_they_are_read(spark
     assert_same_rows(view, candles_latest(log))
     counted = view.selectExpr("count(*)", "max(window_start)")
     assert shuffles_of(counted, "symbol") == 1 and "close" not in physical_plan(counted)
+
+
+def test_a_selection_shuffles_minutes_only_for_the_indicators(spark, folder, monkeypatch):
+    warehouse = refreshed(spark, folder)
+    further = [candle(f"S{number}", 0, 1) for number in range(20)]
+    warehouse.log.append(rows.frame(spark, schemas.CANDLES_LOG, further))
+    writes = Writes(monkeypatch)
+    run_selected(warehouse, MINUTE_MODELS)
+    assert writes.shuffles == dict.fromkeys(MINUTE_MODELS, 0) | {"technical_indicators": 1}
+    for model in MINUTE_MODELS:
+        assert_stored_together(warehouse, model)
+        assert len(warehouse.read(model).inputFiles()) <= 4 * len(warehouse.table(model).days())

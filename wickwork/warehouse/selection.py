@@ -2,13 +2,17 @@
 
 import uuid
 from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
 from wickwork.operators.checks import run_checks
+from wickwork.operators.gapfill import DaySlices
+from wickwork.operators.joins import broadcast_if_small
 from wickwork.warehouse import gold, silver
 from wickwork.warehouse.models import MODELS, STORED_MODELS, Warehouse
 from wickwork.warehouse.quality import CHECKS, QualityReport, report_on
+from wickwork.warehouse.refresh import runs_to_store
 
 
 def run_selected(warehouse: Warehouse, models: Collection[str]) -> None:
@@ -17,7 +21,8 @@ def run_selected(warehouse: Warehouse, models: Collection[str]) -> None:
     warehouse.refresh_mark.write_text(uuid.uuid4().hex)
     for name in STORED_MODELS:
         if name in models:
-            warehouse.table(name).overwrite(_from_parents(warehouse, name))
+            with ExitStack() as caches:
+                warehouse.table(name).overwrite(_from_parents(warehouse, name, caches))
 
 
 def check_selected(warehouse: Warehouse, models: Collection[str]) -> QualityReport:
@@ -33,20 +38,23 @@ def _require_known(models: Collection[str]) -> None:
         raise ValueError(f"choose among the models {list(MODELS)}, not {sorted(unknown)}")
 
 
-def _from_parents(warehouse: Warehouse, name: str) -> DataFrame:
+def _from_parents(warehouse: Warehouse, name: str, caches: ExitStack) -> DataFrame:
     stored = warehouse.read
     match name:
         case "continuous_candles":
-            grid = silver.minute_grid(stored("staged_candles"))
-            return silver.continuous_candles(silver.minute_runs(grid))
+            runs = caches.enter_context(runs_to_store(stored("staged_candles")))
+            return silver.continuous_candles(runs)
         case "technical_indicators":
-            return silver.indicators_of(stored("continuous_candles"))
+            candles = stored("continuous_candles")
+            slices = DaySlices.fitting(candles.select("trade_date", "symbol").distinct())
+            return silver.indicators_of(candles, slices)
         case "daily_candles":
             return silver.daily_candles(stored("continuous_candles"))
         case "dim_symbols":
             return gold.dim_symbols(warehouse.listings.read())
         case "technical_analysis":
-            return gold.technical_analysis(stored("technical_indicators"), stored("dim_symbols"))
+            symbols = broadcast_if_small(stored("dim_symbols"))
+            return gold.technical_analysis(stored("technical_indicators"), symbols)
         case "market_breadth":
             return gold.market_breadth(stored("technical_indicators"), warehouse.leader)
         case "periodic_performance":

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import MINUTE
 from wickwork.functions.keys import surrogate_key
 from wickwork.operators.chunks import Chunking
-from wickwork.operators.gapfill import PRICES, SYMBOL_DAYS, MinuteGrid, on_the_grid, unfold
+from wickwork.operators.gapfill import (
+    PRICES,
+    SYMBOL_DAYS,
+    DaySlices,
+    MinuteGrid,
+    on_the_grid,
+    unfold,
+)
 
 FAST_MINUTES = 5
 SLOW_MINUTES = 20
@@ -69,9 +76,12 @@ def technical_indicators(runs: DataFrame) -> DataFrame:
     return _as_candles(runs, *INDICATOR_COLUMNS)
 
 
-def indicators_of(candles: DataFrame) -> DataFrame:
+def indicators_of(candles: DataFrame, slices: DaySlices | None = None) -> DataFrame:
     """The technical indicators of continuous candles that are already spelled out."""
-    indicators = INDICATOR_DAYS.own_rows(_with_indicators(INDICATOR_DAYS.spread(candles)))
+    rows, days = INDICATOR_DAYS.spread(candles), INDICATOR_DAYS
+    if slices:
+        rows, days = slices.deal(rows), slices.within(days)
+    indicators = days.own_rows(_with_indicators(rows, days))
     return indicators.select(*candles.columns, *INDICATOR_COLUMNS)
 
 
