@@ -253,3 +253,13 @@ def test_a_check_takes_over_the_candles_that_its_run_has_staged(folder, monkeypa
         staged = update.models()["staged_candles"].toArrow()
     assert asked == 2 * [march(8) | {None}]
     assert_same_rows(loads.warehouse.read("staged_candles"), staged)
+
+
+def test_a_merge_stages_only_the_minutes_that_it_keeps(folder, monkeypatch):
+    loads, minutes = Loads(folder, "technical_indicators"), 3 * DAY_MINUTES - 600
+    loads.run(FOUR_DAYS)
+    writes = Writes(monkeypatch)
+    loads.run([candle("B", 600, 11, updated_at=LATER)])
+    assert writes.rows["technical_indicators"] == 3 * minutes
+    assert writes.shuffles["technical_indicators"] == 0
+    loads.assert_current()

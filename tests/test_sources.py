@@ -13,7 +13,7 @@ from wickwork.sources.csv_files import MalformedCsvError, read_csv, write_csv
 from wickwork.sources.jdbc import JdbcTable
 from wickwork.sources.layers import CatalogLayer, FolderLayer
 from wickwork.sources.replay import replay
-from wickwork.sources.tables import DailyTable, ParquetTable
+from wickwork.sources.tables import DailyTable, ParquetTable, SeriesTable
 from wickwork.sources.topics import KafkaTopic, Subscription, from_kafka_columns
 from wickwork.streaming.jobs import UNTIL_CAUGHT_UP, start_job
 from wickwork.warehouse import export
@@ -175,3 +175,39 @@ def test_a_setting_lasts_until_the_last_of_two_overlapping_blocks_ends(spark):
             second.enter_context(settings(spark, {key: "5"}))
         assert spark.conf.get(key, None) == "5"
     assert spark.conf.get(key, None) is None
+
+
+def series(spark, note, **minutes):
+    times = "trade_date timestamp_ntz, window_start timestamp_ntz"
+    return spark.createDataFrame(
+        [(f"{s}{m}", s, rows.at(), rows.at(m), note) for s, own in minutes.items() for m in own],
+        f"id string, symbol string, {times}, note string",
+    )
+
+
+@pytest.fixture
+def series_table(spark, folder):
+    table = SeriesTable(folder / "series", sort_by=["symbol", "window_start"], key=["id"])
+    return table.overwrite(series(spark, "old", A=range(5), B=[2]))
+
+
+@pytest.mark.parametrize("minutes", [[1, 2], [4, 5], [1, 3], [1, 1, 3], []])
+def test_a_series_is_replaced_only_in_the_given_minutes(spark, series_table, minutes):
+    series_table.merge(series(spark, "new", A=minutes), [DAY])
+    expected = {f"A{m}": "old" for m in range(5)} | {f"A{m}": "new" for m in minutes}
+    assert rows.values(series_table.read(), "id", "note") == [*expected.items(), ("B2", "old")]
+
+
+def test_a_merge_that_lost_stored_minutes_can_be_repeated(spark, series_table, monkeypatch):
+    def lose_rows(table, minutes, mode, **options):
+        if table != series_table:
+            return write(table, minutes, mode, **options)
+        write(table, minutes.where("id IN ('A0', 'A3')"), mode, **options)
+        raise OSError("the machine went down")
+
+    news, write = series(spark, "new", A=[2, 3, 4]), ParquetTable._write
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ParquetTable, "_write", lose_rows)
+        series_table.merge(news, [DAY])
+    expected = news.union(series(spark, "old", A=[0, 1], B=[2]))
+    assert_same_rows(series_table.merge(news, [DAY]).read(), expected)
