@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, physical_plan, run_sql
 from tests.support.rows import DAY_MINUTES, at, candle
 from tests.support.writes import MINUTE_MODELS, Writes
 from wickwork import schemas, sql
+from wickwork.session import settings
 from wickwork.sources.candle_log import CandleLog, DatabaseLog
 from wickwork.sources.tables import DailyTable
 from wickwork.warehouse.bronze import staged_candles
@@ -263,3 +264,12 @@ def test_a_merge_stages_only_the_minutes_that_it_keeps(folder, monkeypatch):
     assert writes.rows["technical_indicators"] == 3 * minutes
     assert writes.shuffles["technical_indicators"] == 0
     loads.assert_current()
+
+
+def test_the_signal_mart_is_not_shuffled_to_meet_a_small_symbol_list(spark, folder, monkeypatch):
+    loads, writes = Loads(folder, "technical_analysis"), Writes(monkeypatch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        loads.run(FOUR_DAYS)
+        loads.run([candle("B", 600, 11, updated_at=LATER)])
+    assert writes.rows["technical_analysis"] and writes.shuffles["technical_analysis"] == 0
+    loads.assert_current()

@@ -211,3 +211,11 @@ def test_a_merge_that_lost_stored_minutes_can_be_repeated(spark, series_table, m
         series_table.merge(news, [DAY])
     expected = news.union(series(spark, "old", A=[0, 1], B=[2]))
     assert_same_rows(series_table.merge(news, [DAY]).read(), expected)
+
+
+def test_kept_rows_do_not_block_the_rebuild_of_a_lost_table(spark, folder):
+    table = SeriesTable(folder / "series", sort_by=["symbol", "window_start"], key=["id"])
+    table._kept.overwrite(table.in_folders(series(spark, "old", B=[2]), ()))
+    (table._kept.location / "_ready").write_text("ready")
+    news = series(spark, "new", A=[1])
+    assert_same_rows(table.rebuild_days(news, [DAY]).read(), news)

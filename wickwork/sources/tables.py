@@ -360,7 +360,7 @@ class SeriesTable(MinuteTable):
         super().recover()
         kept = self._kept
         if (kept.location / _READY_FILE).read_text():
-            stored = self.read_days(kept.days())
+            stored = self.create(kept.schema()).read_days(kept.days())
             self._write_with_kept(kept.read().join(stored, list(self.key), "anti"), "append")
         return self
 

@@ -1,7 +1,7 @@
 """Gold models: the symbol dimension and the marts that dashboards read.
 
-Joins with the dimension carry no hint. Spark broadcasts it while its measured size allows, and
-otherwise splits the partitions of heavily traded symbols.
+Joins with the dimension carry no hint but the caller's. Spark broadcasts it while its measured size
+allows, and otherwise splits the partitions of heavily traded symbols.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwork.operators.joins import broadcast_if_small
 from wickwork.operators.rows import stack
 from wickwork.sources.candle_log import CandleLog, CandleStore
 from wickwork.sources.files import Location
@@ -89,8 +90,8 @@ class Blueprint:
             case "dim_symbols" if self.symbols is not None:
                 return self.symbols
             case "technical_analysis":
-                indicators = self.build("technical_indicators")
-                return gold.technical_analysis(indicators, self.build("dim_symbols"))
+                symbols = broadcast_if_small(self.build("dim_symbols"))
+                return gold.technical_analysis(self.build("technical_indicators"), symbols)
             case "market_breadth":
                 return gold.market_breadth(self.build("technical_indicators"), self.leader)
             case "periodic_performance":
