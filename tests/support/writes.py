@@ -17,6 +17,12 @@ def shuffles_of(rows: DataFrame, column: str) -> int:
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a plan over a few rows, and count those that pass through its shuffles."""
+    rows.collect()
+    return sum(map(int, re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+)", physical_plan(rows))))
+
+
 class Writes:
     """From now on, the ``rows`` written and the ``shuffles`` of keyed rows for each minute model.
 

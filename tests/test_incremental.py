@@ -6,12 +6,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import awkward, rows
 from tests.support.compare import assert_same_rows, physical_plan, run_sql
 from tests.support.rows import DAY_MINUTES, at, candle
-from tests.support.writes import MINUTE_MODELS, Writes
+from tests.support.writes import MINUTE_MODELS, Writes, shuffled_rows
 from wickwork import schemas, sql
+from wickwork.operators import joins
+from wickwork.operators.gapfill import DaySlices
+from wickwork.plans.warehouse import upsert_technical_indicators
 from wickwork.session import settings
 from wickwork.sources.candle_log import CandleLog, DatabaseLog
 from wickwork.sources.tables import DailyTable
@@ -273,3 +277,35 @@ def test_the_signal_mart_is_not_shuffled_to_meet_a_small_symbol_list(spark, fold
         loads.run([candle("B", 600, 11, updated_at=LATER)])
     assert writes.rows["technical_analysis"] and writes.shuffles["technical_analysis"] == 0
     loads.assert_current()
+
+
+def test_loads_in_order_of_arrival_shuffle_only_their_late_rows(spark, tmp_path, monkeypatch):
+    def counting_shuffles(writer, path, **options):
+        if path.endswith("raw/candles_log"):
+            shuffled.append(shuffled_rows(writer._df))
+        write(writer, path, **options)
+
+    minutes = [day * DAY_MINUTES + 600 for day in (10, 13, 28)]
+    log = [candle(symbol, minute, minute) for minute in minutes for symbol in "AB"]
+    log += [candle("A", minutes[0], 1, updated_at=LATER), candle("B", 0, 2, updated_at=None)]
+    pq.write_table(rows.table(schemas.CANDLES_LOG, log), tmp_path / "candles_log.parquet")
+    shuffled, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting_shuffles)
+    merged = upsert_technical_indicators(spark, str(tmp_path))
+    assert shuffled == [0, 0, 2]
+    assert_same_rows(merged, run_sql(sql.statement("technical_indicators"), str(tmp_path)))
+
+
+@pytest.mark.parametrize(("limit", "symbols"), [(joins.BROADCAST_LIMIT_BYTES, "B"), (0, "AB")])
+def test_a_merge_deals_out_only_changed_symbols_if_it_can(folder, monkeypatch, limit, symbols):
+    def noting_symbols(slices, candles):
+        dealt.update(rows.values(candles, "symbol"))
+        return deal(slices, candles)
+
+    loads, dealt, deal = Loads(folder, "technical_indicators"), set(), DaySlices.deal
+    loads.run([*FOUR_DAYS, candle("B", 2 * DAY_MINUTES - 3, 20)])
+    monkeypatch.setattr(DaySlices, "deal", noting_symbols)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+    assert loads.run([candle("B", 2 * DAY_MINUTES + 5, 11)]) == march(10)
+    assert dealt == set(symbols)
+    loads.assert_current()

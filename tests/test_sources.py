@@ -2,6 +2,7 @@ import uuid
 from contextlib import ExitStack
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows
@@ -9,6 +10,7 @@ from tests.support.compare import assert_same_rows, physical_plan
 from wickwork import schemas
 from wickwork.session import materialize, settings
 from wickwork.sources import dataset
+from wickwork.sources.candle_log import CandleLog, append_load
 from wickwork.sources.csv_files import MalformedCsvError, read_csv, write_csv
 from wickwork.sources.jdbc import JdbcTable
 from wickwork.sources.layers import CatalogLayer, FolderLayer
@@ -219,3 +221,27 @@ def test_kept_rows_do_not_block_the_rebuild_of_a_lost_table(spark, folder):
     (table._kept.location / "_ready").write_text("ready")
     news = series(spark, "new", A=[1])
     assert_same_rows(table.rebuild_days(news, [DAY]).read(), news)
+
+
+def load_of(spark, path, *files):
+    path.mkdir()
+    for number, candles in enumerate(files):
+        pq.write_table(rows.table(schemas.CANDLES_LOG, candles), path / f"{number}.parquet")
+    return spark.read.schema(schemas.CANDLES_LOG).parquet(str(path))
+
+
+def test_a_load_is_logged_with_its_late_undated_and_repeated_rows(spark, folder, tmp_path):
+    times = [None, rows.at(), rows.at(1440)]
+    candles = [rows.candle("A", 0, 1, window_start=s, updated_at=u) for s in times for u in times]
+    load = load_of(spark, tmp_path / "load", 2 * candles)
+    log = append_load(CandleLog(folder), load.limit(0))
+    assert_same_rows(append_load(log, load).read(), load)
+
+
+def test_a_load_in_no_order_is_still_gathered_into_few_files(spark, folder, tmp_path):
+    files = [[rows.candle(symbol, day * 1440, 1) for day in range(3)] for symbol in "ABCD"]
+    load = load_of(spark, tmp_path / "load", *files)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        logged = append_load(CandleLog(folder), load).read()
+    assert len(logged.inputFiles()) == 3
+    assert_same_rows(logged, load)

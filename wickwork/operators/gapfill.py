@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY, MINUTE, column, day_of, every, interval, with_floor
 from wickwork.operators.chunks import Chunking
+from wickwork.operators.joins import prefilter
 from wickwork.operators.rows import evaluate_once, stack
 from wickwork.session import shuffle_partitions
 
@@ -119,13 +120,15 @@ class MinuteGrid:
     """The unbroken one-minute series of all symbols, as a plan.
 
     It covers the symbol-days that have a row in ``openings``. A filter on ``trade_date`` stops
-    the other days from being computed at all.
+    the other days from being computed at all. If the grid ``is_partial``, the candles of other
+    symbol-days are dropped before they are shuffled.
     """
 
     candles: DataFrame
     openings: DataFrame
     chunking: Chunking
     slices: DaySlices | None = None
+    is_partial: bool = False
 
     @classmethod
     def of(cls, candles: DataFrame, chunking: Chunking = SYMBOL_DAYS) -> Self:
@@ -193,7 +196,10 @@ class MinuteGrid:
 
     def _stretches(self) -> DataFrame:
         """Each opening and candle with ``stretch_end``, the last minute before the next candle."""
-        rows = stack([self.chunking.spread(self.candles), self.openings])
+        candles = self.chunking.spread(self.candles)
+        if self.is_partial:
+            candles = prefilter(candles, self.openings.select("symbol", "trade_date"))
+        rows = stack([candles, self.openings])
         # The rows multiply after this shuffle, so it must not be coalesced by its input's size.
         if self.slices:
             rows = self.slices.deal(rows)

@@ -15,6 +15,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _measured_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
 
 
+def prefilter(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the facts that match no row of the stored ``keys``, unless that would take a shuffle."""
+    if _measured_bytes(keys) > BROADCAST_LIMIT_BYTES:
+        return facts
+    return facts.join(F.broadcast(keys), keys.columns, "semi").select(facts.columns)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

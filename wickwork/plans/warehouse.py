@@ -12,6 +12,7 @@ from wickwork.operators.rows import stack
 from wickwork.plans import inputs
 from wickwork.plans.defaults import EXPORT_DAY, LOAD_CUTS, LOG_APPENDS, SELECTED_COMMANDS
 from wickwork.session import materialize, meanwhile, scratch_folder
+from wickwork.sources.candle_log import append_load
 from wickwork.sources.csv_files import read_csv
 from wickwork.sources.dataset import read_table
 from wickwork.sources.layers import ViewLayer
@@ -124,9 +125,9 @@ def warehouse_catalog(spark: SparkSession, data_dir: str, prefix: str = "") -> D
         return materialize(seen, "catalog")
 
     listings = read_table(spark, data_dir, "symbol_listings")
-    refresh.full_refresh(warehouse, warehouse.log.append(early).read(), listings)
+    refresh.full_refresh(warehouse, append_load(warehouse.log, early).read(), listings)
     refreshed = seen_at(1)
-    warehouse.log.append(late)
+    append_load(warehouse.log, late)
     appended = seen_at(2)
     IncrementalUpdate(warehouse).run()
     return stack([refreshed, appended, seen_at(3)])
@@ -141,8 +142,8 @@ def warehouse_selected_run(
     warehouse, log = _new_warehouse(spark), read_table(spark, data_dir, "candles_log")
     early, late = loads_cut_at(log, "updated_at", LOAD_CUTS[:1])
     listings = read_table(spark, data_dir, "symbol_listings")
-    refresh.full_refresh(warehouse, warehouse.log.append(early).read(), listings)
-    warehouse.log.append(late)
+    refresh.full_refresh(warehouse, append_load(warehouse.log, early).read(), listings)
+    append_load(warehouse.log, late)
 
     def execute(command_no: int, action: str, models: Sequence[str]) -> DataFrame:
         report = {"run": run_selected, "test": check_selected}[action](warehouse, models)
@@ -255,7 +256,7 @@ def _run_in_loads(
     """Append one load to the raw log at each step, run the update and yield the written days."""
     log = read_table(update.warehouse.spark, data_dir, "candles_log")
     for load in loads_cut_at(log, "updated_at", cuts):
-        update.warehouse.log.append(load)
+        append_load(update.warehouse.log, load)
         with update.running() as written:
             yield written
 

@@ -19,6 +19,7 @@ from wickwork.sources.tables import DailyTable, Day, on_days
 
 _STORED = schemas.extended(schemas.CANDLES_LOG, trade_date=schemas.TIMESTAMP)
 _CANDLES_PER_TASK = 500_000
+_ROWS_PER_FURTHER_FILE = 25_000
 _DATABASE_READERS = 16
 _START = '"window_start"'
 
@@ -55,6 +56,22 @@ def append_batch(log: CandleStore, candles: DataFrame, batch_id: int) -> None:
         log.append(as_log_rows(candles, batch_id).coalesce(tasks), laid_out=True)
 
 
+def append_load(log: CandleStore, load: DataFrame) -> CandleStore:
+    """Log rows that are read from files, and shuffle only the late ones if their order allows.
+
+    In the order of arrival, a task's other rows fall on few days, so it can write them itself.
+    A load that would give many small files that way is shuffled as a whole.
+    """
+    dated = load.withColumn("day", day_of("window_start"))
+    is_on_time = F.col("day").eqNullSafe(day_of("updated_at"))
+    on_time, late = dated.where(is_on_time), dated.where(~is_on_time)
+    files = on_time.groupBy(F.spark_partition_id(), "day").agg(F.expr("count(*) AS row_count"))
+    are_few = f"count(day) <= count(DISTINCT day) + sum(row_count) / {_ROWS_PER_FURTHER_FILE}"
+    if not files.selectExpr(are_few).first()[0]:
+        return log.append(load)
+    return log.append(on_time.union(late.hint("rebalance", "day")).drop("day"), laid_out=True)
+
+
 @dataclass(frozen=True)
 class CandleLog:
     """The log as a Parquet folder, partitioned by the day of the candle.

@@ -235,10 +235,10 @@ class IncrementalUpdate:
     @contextmanager
     def _runs(self, change: Change, ledger: Ledger) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The series of the changed days and of their changed hours. What is shared is cached."""
-        openings = change.openings
-        if change.can_merge and not self._needs_whole_days:
-            openings = openings.where("is_changed")
-        whole = silver.minute_runs(ledger.grid(openings, change.days).in_day_slices())
+        is_partial = change.can_merge and not self._needs_whole_days
+        openings = change.openings.where("is_changed") if is_partial else change.openings
+        grid = replace(ledger.grid(openings, change.days), is_partial=is_partial)
+        whole = silver.minute_runs(grid.in_day_slices())
         if _INDICATOR_MODELS.isdisjoint(self.tables):
             whole = whole.drop(*silver.INDICATOR_COLUMNS)
         late = whole.where(F.hour("last_minute") >= (change.first_hour or 0))
